@@ -1,8 +1,8 @@
 """Run NumPy on Arrow batches of vector rows, for the linear algebra that SQL cannot express.
 
-Vectors live in an ``array<double>`` column named ``features``. An integer ``space`` column tells
-unrelated collections apart, such as the folds and feature sets of an experiment, so that one Spark
-job can serve all of them. Vectors of one space have one length.
+Vectors live in an ``array<double>`` column named ``features``. A ``space`` column of small whole
+numbers tells unrelated collections apart, such as the folds and feature sets of an experiment, so that
+one Spark job can serve all of them. Vectors of one space have one length.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from alertrisk.session import materialize
+
 Summary = TypeVar("Summary")
 Columns = Mapping[str, Any]
 
@@ -34,9 +36,9 @@ def with_space(rows: DataFrame) -> DataFrame:
 
 
 def per_space(values: Mapping[int, str | int]) -> str:
-    """SQL that picks the value of the row's space."""
-    pairs = ", ".join(f"{space}, {value}" for space, value in values.items())
-    return f"try_element_at(map({pairs}), space)" if values else "NULL"
+    """SQL that picks the value of the row's space, or null if it has none."""
+    listed = ", ".join(str(values.get(space, "NULL")) for space in range(max(values, default=0) + 1))
+    return f"get(array({listed}), space)"
 
 
 def ddl(rows: DataFrame, prefix: str = "") -> str:
@@ -61,6 +63,19 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_block(table: pa.Table) -> bytes:
+    """Many rows as one binary value, which Spark moves far faster than the numbers in it one by one."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def from_block(block: pa.Scalar) -> pa.Table:
+    """The rows that ``to_block`` packed."""
+    return pa.ipc.open_stream(block.as_buffer()).read_all()
+
+
 def split_by(table: pa.Table, column: str = "space") -> Iterator[tuple[int, pa.Table]]:
     """The rows of ``table`` for each value of an integer column."""
     values = table[column].to_numpy()
@@ -122,3 +137,14 @@ def summarize(
         branches = partials.selectExpr("key", f"{parent} AS task", "pair", f"concat({parent}, ':', key) AS branch")
         partials, tasks = map_groups(branches, "branch", per_branch, schema), math.ceil(tasks / MERGE_FAN_IN)
     return fold(pickle.loads(row.pair) for row in partials.collect())
+
+
+class Blocks:
+    """Rows stored once as packed batches, for an algorithm that passes over them many times."""
+
+    def __init__(self, rows: DataFrame):
+        self._blocks = materialize(map_batches(rows, lambda batch: [{"block": [to_block(batch)]}], "block binary"))
+
+    def sum(self, measure: Callable[[pa.Table], Iterable[tuple[Hashable, np.ndarray]]]) -> dict[Hashable, np.ndarray]:
+        """``summarize`` the rows by adding up arrays."""
+        return summarize(self._blocks, lambda batch: (s for b in batch["block"] for s in measure(from_block(b))))

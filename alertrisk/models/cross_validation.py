@@ -199,7 +199,7 @@ def _pack(resampler: Resampler, plans: Sequence[Resampling], spaces: int, alerts
         "uses",
         f"space * {shards} + pmod(hash(alert_key, lot), {shards}) AS task",
     )
-    return materialize(packed.repartitionById(spaces * shards, "task").drop("task"))
+    return packed.repartitionById(spaces * shards, "task").drop("task")
 
 
 def _unpack(batch: pa.Table) -> Iterator[tuple[tuple[int, int], np.ndarray, np.ndarray]]:

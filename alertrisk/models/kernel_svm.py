@@ -15,7 +15,6 @@ from alertrisk.functions.expressions import derive, double_literal
 from alertrisk.models.base import ClassSizes, Model, logistic, with_score
 from alertrisk.models.linear import LinearModel, Objective, fit_linear, fit_linear_models, squared_hinge
 from alertrisk.operators.moments import measure_moments
-from alertrisk.session import materialize
 
 
 @dataclass(frozen=True)
@@ -74,5 +73,5 @@ def fit_kernel_svm(rows: DataFrame, cost: float = 0.025, rank: int = 256, seed:
     soft_margin = {"svm": Objective(squared_hinge, penalty=1 / cost)}
     machine = fit_linear_models(rows.select("features", "sar_flag"), soft_margin, examples)[0, "svm"]
     margins = KernelModel(kernel, machine).transform(rows).selectExpr("array(margin) AS features", "sar_flag")
-    curve = fit_linear(materialize(margins), Objective(penalty=1e-3))
+    curve = fit_linear(margins, Objective(penalty=1e-3))
     return KernelModel(kernel, machine, float(curve.weights[0]), curve.intercept)

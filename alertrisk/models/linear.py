@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from alertrisk.functions.batches import split_by, summarize, to_matrix, with_space
+from alertrisk.functions.batches import Blocks, split_by, to_matrix, with_space
 from alertrisk.functions.expressions import derive, double_literal, vector_literal
 from alertrisk.models.base import logistic
 
@@ -72,7 +72,7 @@ class LinearModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``sar_prob``, without leaving the JVM; also works on a stream."""
-        terms = f"transform({vector_literal(self.weights)}, (weight, i) -> weight * features[i])"
+        terms = f"zip_with(features, {vector_literal(self.weights)}, (x, weight) -> x * coalesce(weight, 0D))"
         value = f"aggregate({terms}, {double_literal(self.intercept)}, (total, term) -> total + term)"
         return derive(rows, sar_prob=logistic(value))
 
@@ -127,9 +127,9 @@ def fit_linear_models(
 ) -> dict[tuple[Hashable, str], LinearModel]:
     """Fit every objective on every training set that ``examples`` finds in ``rows``."""
     descents: dict[tuple[Hashable, str], _Descent] = {}
-    trials = None
+    blocks, trials = Blocks(rows), None
     while trials is None or trials:
-        for key, totals in _measure(rows, objectives, examples, trials).items():
+        for key, totals in _measure(blocks, objectives, examples, trials).items():
             width = math.isqrt(len(totals) - 3) - 1
             descents.setdefault(key, _Descent(objectives[key[1]], width)).advance(totals)
         trials = {key: descent.trial for key, descent in descents.items() if not descent.finished}
@@ -137,7 +137,7 @@ def fit_linear_models(
 
 
 def _measure(
-    rows: DataFrame, objectives: Mapping[str, Objective], examples: Examples, trials: Mapping | None
+    blocks: Blocks, objectives: Mapping[str, Objective], examples: Examples, trials: Mapping | None
 ) -> dict[tuple[Hashable, str], np.ndarray]:
     """Rows, positives, loss, gradient and curvature at each trial point; at zero in the first pass."""
 
@@ -154,7 +154,7 @@ def _measure(
                 parts = [len(labels), labels.sum(), loss.sum()], (sign * slope) @ design, weighted.T @ weighted
                 yield (training_set, name), np.concatenate(parts, axis=None)
 
-    return summarize(rows, measure)
+    return blocks.sum(measure)
 
 
 def fit_linear(rows: DataFrame, objective: Objective = LOGISTIC) -> LinearModel:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from alertrisk.functions.expressions import derive
 from alertrisk.models.base import Learner, Model
 from alertrisk.operators.preprocessing import Scaler, fit_scaler
-from alertrisk.session import materialize
 
 
 @dataclass(frozen=True)
@@ -29,6 +28,6 @@ def on_scaled_features(learner: Learner) -> Learner:
 
     def fit(rows: DataFrame) -> ScaledModel:
         scaler = fit_scaler(rows)
-        return ScaledModel(scaler, learner(materialize(scaler.transform(rows))))
+        return ScaledModel(scaler, learner(scaler.transform(rows)))
 
     return fit

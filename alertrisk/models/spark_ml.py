@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import (
@@ -14,14 +14,18 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from alertrisk.functions.draws import DEFAULT_SEED
+from alertrisk.functions.expressions import aggregate
 from alertrisk.models.base import ClassSizes, Model
 from alertrisk.models.linear import fit_linear
 from alertrisk.session import materialize
 
 # The deepest tree that Spark ML can grow.
 MAX_DEPTH = 30
+LARGE_LEAF_SHARE = 0.02
+MAX_GRAFTS = 8
 # These estimators run hundreds of short jobs, so a task is only worth starting for some thousand rows.
 MIN_ROWS_PER_TASK = 4000
 MAX_ROWS_PER_TASK = 200_000
@@ -43,11 +47,43 @@ class SparkModel:
         return scored.withColumns(added).select(*dict.fromkeys([*rows.columns, *added]))
 
 
-def _fit(rows: DataFrame, estimator: Estimator, min_rows_per_task: int = MIN_ROWS_PER_TASK, **extra: str) -> Model:
-    """Fit on rows arranged by their content, so that the model does not depend on their order."""
+@dataclass(frozen=True)
+class GraftedTree:
+    """A tree in which each of ``grafts`` replaces a leaf, and numbers its own ``max_leaves`` further on."""
+
+    trunk: Model
+    max_leaves: int
+    grafts: tuple[tuple[int, Model], ...] = ()
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        scored = self.trunk.transform(rows)
+        for number, (leaf, graft) in enumerate(self.grafts, 1):
+            both = graft.transform(scored.withColumnsRenamed({"leaf": "old_leaf", "sar_prob": "old_prob"}))
+            scored = both.selectExpr(
+                *rows.columns,
+                f"if(old_leaf = {leaf}, leaf + {number * self.max_leaves}, old_leaf) AS leaf",
+                f"if(old_leaf = {leaf}, sar_prob, old_prob) AS sar_prob",
+            )
+        return scored
+
+
+def _fit(
+    rows: DataFrame,
+    estimator: Estimator,
+    max_leaves: int | None = None,
+    min_rows_per_task: int = MIN_ROWS_PER_TASK,
+    **extra: str,
+) -> Model:
+    """Fit on rows arranged by their content, so that the model does not depend on their order.
+
+    A fully grown tree has about as many nodes as the rows it learns from, and must still fit in every
+    executor. So where there are more than ``max_leaves`` rows, leaves get a minimum size.
+    """
     sizes = ClassSizes.of(rows)
     if constant := sizes.constant_model(**extra):
         return constant
+    if max_leaves:
+        estimator.setMinInstancesPerNode(math.ceil(sum(sizes) / max_leaves))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, sum(sizes) // min_rows_per_task), math.ceil(sum(sizes) / MAX_ROWS_PER_TASK), 2)
     arranged = rows.selectExpr("features", "sar_flag", "xxhash64(*) AS ticket").repartition(tasks, "ticket")
@@ -57,18 +93,36 @@ def _fit(rows: DataFrame, estimator: Estimator, min_rows_per_task: int = MIN_ROW
     return SparkModel(estimator.fit(materialize(training)))
 
 
-def fit_decision_tree(rows: DataFrame, seed: int = DEFAULT_SEED) -> Model:
-    """One Gini tree, grown until its leaves are pure."""
-    tree = DecisionTreeClassifier(**_COLUMNS, maxDepth=MAX_DEPTH, maxBins=256, leafCol="ml_leaf", seed=seed)
-    return _fit(rows, tree, leaf="0L")
+def fit_decision_tree(rows: DataFrame, max_leaves: int = 1 << 18, seed: int = DEFAULT_SEED) -> Model:
+    """One Gini tree, grown until its leaves are pure.
+
+    Rare reports make for lopsided trees, in which Spark ML's depth limit can strand a third of the
+    rows in one mixed leaf. Such large leaves are grown further, by trees of their own.
+    """
+
+    def grow(members: DataFrame) -> Model:
+        tree = DecisionTreeClassifier(**_COLUMNS, maxDepth=MAX_DEPTH, leafCol="ml_leaf", seed=seed)
+        return _fit(members, tree, max_leaves, leaf="0L")
 
+    tree, large = GraftedTree(grow(rows), max_leaves), rows.count() * LARGE_LEAF_SHARE
+    while len(tree.grafts) < MAX_GRAFTS:
+        placed = tree.transform(rows)
+        leaves = aggregate(placed.where("sar_prob > 0 AND sar_prob < 1"), ["leaf"], size="count(*)")
+        largest = leaves.where(f"size >= {large}").orderBy(F.desc("size"), "leaf").first()
+        if largest is None or (graft := grow(placed.where(f"leaf = {largest.leaf}"))).fitted.depth == 0:
+            break
+        tree = replace(tree, grafts=(*tree.grafts, (largest.leaf, graft)))
+    return tree
 
-def fit_random_forest(rows: DataFrame, trees: int = 100, depth: int = MAX_DEPTH, seed: int = DEFAULT_SEED) -> Model:
+
+def fit_random_forest(
+    rows: DataFrame, trees: int = 100, depth: int = MAX_DEPTH, max_leaves: int = 2500, seed: int = DEFAULT_SEED
+) -> Model:
     """Gini trees on bootstrap samples, each split choosing among the square root of the features."""
     forest = RandomForestClassifier(
-        **_COLUMNS, numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed
+        **_COLUMNS, numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
     )
-    return _fit(rows, forest)
+    return _fit(rows, forest, max_leaves)
 
 
 def fit_boosting(

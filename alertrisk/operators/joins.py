@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,17 +20,23 @@ ROWS_PER_SALT = 1_000_000
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_bytes: int = NARROW_ROW_BYTES
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    row_bytes: int = NARROW_ROW_BYTES,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Append the columns of ``lookup``, ``row_bytes`` wide, in an inner, left or semi join.
 
-    The lookup is counted first, so pass one that is materialized or cheap. A small one is broadcast.
-    Otherwise the rows of each hot key are dealt over several salts and its lookup row is repeated
-    for each, which keeps any one task from receiving the whole key.
+    A small lookup is broadcast. Unless it is known to have ``at_most`` few enough rows it is counted
+    first, so pass one that is materialized or cheap. If it is large, the rows of each hot key are dealt
+    over several salts and its lookup row is repeated for each, so no task receives the whole key.
     """
     keys = list(keys)
     columns = [*rows.columns, *(name for name in lookup.columns if name not in keys)]
-    if lookup.count() * row_bytes <= BROADCAST_BYTES:
+    if at_most * row_bytes <= BROADCAST_BYTES or lookup.count() * row_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how).select(*columns)
 
     rows = materialize(rows.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS ticket"))

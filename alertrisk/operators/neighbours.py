@@ -15,16 +15,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from alertrisk.functions.batches import Columns, columns_of, ddl, map_batches, split_by, to_matrix, with_space
+from alertrisk.functions.batches import (
+    Columns,
+    columns_of,
+    ddl,
+    from_block,
+    map_batches,
+    map_groups,
+    split_by,
+    to_block,
+    to_matrix,
+    with_space,
+)
 from alertrisk.functions.expressions import aggregate, derive
 from alertrisk.operators.cells import fit_cells
 from alertrisk.operators.joins import attach
-from alertrisk.session import materialize, task_count
+from alertrisk.session import materialize, shuffle_width, task_count
 
 CELL_ROWS = 3000
-QUERIES_PER_TASK = 20_000
+QUERIES_PER_TASK = 8000
 # A corpus of at most one cell per space and at most this many numbers (16 MB) is broadcast.
 BROADCAST_VALUES = 2_000_000
+# Up to this many copies of one vector cost less to search than to weed out.
+HARMLESS_COPIES = 64
 
 DISTANCE_DECIMALS = 9
 NEIGHBOUR = "neighbour_"
@@ -46,8 +59,7 @@ class _Search:
         return np.sqrt(padded) if self.squared else padded
 
     def run(self, queries: pa.Table, corpus: pa.Table) -> tuple[Columns, np.ndarray]:
-        """The best pairs, and each query's k-th best distance, which is infinite if it has fewer."""
-        corpus = corpus.sort_by([(key, "ascending") for key in self.keys])
+        """The best pairs in a corpus sorted by key, and each query's k-th best distance or else infinity."""
         limit = queries["reach"].to_numpy() if "reach" in queries.column_names else np.full(len(queries), np.inf)
         steps = self._candidates(to_matrix(queries["features"]), to_matrix(corpus["features"]), limit)
         query, found, distance = map(np.concatenate, zip(*steps))
@@ -103,14 +115,32 @@ class NeighbourIndex:
         self, corpus: DataFrame, max_k: int, keys: Sequence[str] = ("alert_key",), cell_rows: int = CELL_ROWS
     ):
         self._corpus, self._max_k, self.keys = with_space(corpus), max_k, tuple(keys)
-        spaces = aggregate(self._corpus, ["space"], rows="count(*)", numbers="sum(size(features))").collect()
-        if all(s.rows <= cell_rows for s in spaces) and sum(s.numbers for s in spaces) <= BROADCAST_VALUES:
-            blocks = dict(split_by(self._without_surplus_copies().toArrow()))
-            self._tree, self._shared = None, corpus.sparkSession.sparkContext.broadcast(blocks)
-        else:
-            distinct = materialize(self._without_surplus_copies())
-            self._tree = fit_cells(distinct, {s.space: s.rows for s in spaces}, cell_rows)
-            self._cells = self._tree.assign(distinct)
+        spark, by_key = corpus.sparkSession, [(key, "ascending") for key in keys]
+        digests = self._corpus.selectExpr("space", "size(features) AS width", "xxhash64(features) AS digest")
+        spaces = aggregate(
+            aggregate(digests, digests.columns, copies="count(*)"),
+            ["space", "width"],
+            rows="sum(copies)",
+            useful=f"sum(least(copies, {max_k + 1}))",
+            copies="max(copies)",
+        ).collect()
+        weed = any(space.copies > HARMLESS_COPIES for space in spaces)
+        rows = materialize(self._without_surplus_copies()) if weed else self._corpus
+        sizes = {space.space: space.useful if weed else space.rows for space in spaces}
+
+        numbers = sum(sizes[space.space] * space.width for space in spaces)
+        if numbers <= BROADCAST_VALUES and all(size <= cell_rows for size in sizes.values()):
+            self._tree = None
+            self._shared = spark.sparkContext.broadcast(dict(split_by(rows.toArrow().sort_by(by_key))))
+            return
+
+        def pack(cell: pa.Table) -> Columns:
+            return {"cell": cell["cell"][:1], "block": [to_block(cell.drop_columns("cell").sort_by(by_key))]}
+
+        self._tree = fit_cells(rows, sizes, cell_rows)
+        self._tasks = max(shuffle_width(spark), task_count(spark, len(self._tree), 32))
+        assigned = self._tree.assign(rows).repartition(self._tasks, "cell")
+        self._cells = materialize(map_groups(assigned, "cell", pack, "cell bigint, block binary"))
 
     def search(
         self, queries: DataFrame, k: int, *, slack: float = 0.0, squared: bool = False, vectors: bool = False
@@ -132,12 +162,13 @@ class NeighbourIndex:
         if tree is None:
             return self._search_shared(queries, search, schema)
 
-        def visit(visitors: pa.Table, residents: pa.Table) -> Iterator[Columns]:
-            yield search.run(visitors, residents)[0]
+        def visit(visitors: pa.Table, residents: pa.Table | None) -> Iterator[Columns]:
+            if residents:
+                yield search.run(visitors, residents)[0]
 
-        def visit_home(visitors: pa.Table, residents: pa.Table) -> Iterator[Columns]:
+        def visit_home(visitors: pa.Table, residents: pa.Table | None) -> Iterator[Columns]:
             kth_best = np.full(len(visitors), np.inf)
-            if len(residents):
+            if residents:
                 pairs, kth_best = search.run(visitors, residents)
                 yield pairs
             reach, space = search.reach(kth_best), visitors["space"][0].as_py()
@@ -145,9 +176,9 @@ class NeighbourIndex:
             yield columns_of(visitors) | {"reach": reach, "onward": _lists_by_row(row, cell, len(visitors))}
 
         at_home = f"{ddl(queries)}, {found}, reach double, onward array<bigint>"
-        first = materialize(self._meet(tree.assign(queries), visit_home, at_home, needs_residents=False))
+        first = materialize(self._meet(tree.assign(queries), visit_home, at_home))
         onward = first.selectExpr(*queries.columns, "reach", "explode(onward) AS cell")
-        second = self._meet(onward, visit, schema, needs_residents=True)
+        second = self._meet(onward, visit, schema)
         rank = (
             f"row_number() OVER (PARTITION BY space, {', '.join(self.keys)} "
             f"ORDER BY distance, {', '.join(NEIGHBOUR + key for key in self.keys)})"
@@ -156,9 +187,12 @@ class NeighbourIndex:
         return derive(candidates, rank=rank).where(f"rank <= {k}")
 
     def _without_surplus_copies(self) -> DataFrame:
-        """Of equal vectors only the first ``max_k + 1`` can be anyone's neighbour; tasks drop the rest."""
-        copy = f"row_number() OVER (PARTITION BY space, digest, features ORDER BY {', '.join(self.keys)})"
-        copies = derive(derive(self._corpus, digest="xxhash64(features)"), copy=copy)
+        """Of equal vectors only the first ``max_k + 1`` can be anyone's neighbour.
+
+        Spark applies the rank limit before the shuffle too, so a huge group of copies never meets.
+        """
+        digested = derive(self._corpus, digest="struct(xxhash64(features), xxhash64('again', features))")
+        copies = derive(digested, copy=f"row_number() OVER (PARTITION BY space, digest ORDER BY {', '.join(self.keys)})")
         return copies.where(f"copy <= {self._max_k + 1}").drop("digest", "copy")
 
     def _search_shared(self, queries: DataFrame, search: _Search, schema: str) -> DataFrame:
@@ -172,26 +206,21 @@ class NeighbourIndex:
         return map_batches(queries, run, schema)
 
     def _meet(
-        self,
-        visits: DataFrame,
-        work: Callable[[pa.Table, pa.Table], Iterator[Columns]],
-        schema: str,
-        needs_residents: bool,
+        self, visits: DataFrame, work: Callable[[pa.Table, pa.Table | None], Iterator[Columns]], schema: str
     ) -> DataFrame:
         """Bring each cell's visitors and residents together; a busy cell is served by several tasks."""
         result = StructType.fromDDL(schema)
         layout = to_arrow_schema(result)
 
-        def run(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            idle = not len(visitors) or (needs_residents and not len(residents))
-            blocks = [] if idle else [_padded(block, layout) for block in work(visitors, residents)]
-            return pa.concat_tables([layout.empty_table(), *blocks])
+        def run(visitors: pa.Table, cell: pa.Table) -> pa.Table:
+            blocks = work(visitors, from_block(cell["block"][0]) if cell else None) if visitors else []
+            return pa.concat_tables([layout.empty_table(), *(_padded(block, layout) for block in blocks)])
 
         demand = materialize(aggregate(visits, ["cell"], shards=f"ceil(count(*) / {QUERIES_PER_TASK})"))
-        tasks = task_count(visits.sparkSession, demand.selectExpr("sum(shards)").first()[0] or 0, 8)
-        visitors = derive(attach(visits, demand, ["cell"]), shard=f"pmod(hash({', '.join(self.keys)}), shards)")
-        residents = derive(attach(self._cells, demand, ["cell"]), shard="explode(sequence(0L, shards - 1))")
-        sides = [side.repartition(tasks, "cell", "shard").groupBy("cell", "shard") for side in (visitors, residents)]
+        visitors, cells = (attach(side, demand, ["cell"], at_most=len(self._tree)) for side in (visits, self._cells))
+        visitors = derive(visitors, shard=f"pmod(hash({', '.join(self.keys)}), shards)")
+        cells = derive(cells, shard="explode(sequence(0L, shards - 1))")
+        sides = [side.repartition(self._tasks, "cell", "shard").groupBy("cell", "shard") for side in (visitors, cells)]
         return sides[0].cogroup(sides[1]).applyInArrow(run, result)
 
 

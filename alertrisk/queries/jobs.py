@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from alertrisk.operators.experiments import leaderboard
 from alertrisk.plans.cascade import run_cascade_backtest, run_cascade_scoring
 from alertrisk.plans.clustering import run_cluster_scoring, run_setting_search
-from alertrisk.plans.experiments import run_grid, run_kfold_ensemble
+from alertrisk.plans.experiments import Grid, run_grid, run_kfold_ensemble
 from alertrisk.plans.training import run_holdout_training, run_prune_and_refit, score_waiting_alerts, train_scorer
 from alertrisk.session import scratch_folder
 
@@ -53,6 +54,13 @@ def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_grid(spark, data_dir, scratch_folder(spark, "grid")).drop("place")
 
 
+def classifier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-validated precision of a linear, a neighbour and three Gaussian classifiers on one feature set."""
+    models = ("LR", "knn", "gaussian_nb", "linear_discriminant", "quadratic_discriminant")
+    grid = Grid(feature_sets=("PDA",), samplers=("smote",), models=models)
+    return leaderboard(run_grid(spark, data_dir, scratch_folder(spark, "classifiers"), grid))
+
+
 def kfold_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold scores of a linear model, boosted trees, a neural network and their mean."""
     return run_kfold_ensemble(spark, data_dir, scratch_folder(spark, "ensemble"))

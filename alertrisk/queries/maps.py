@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertrisk.functions.expressions import derive, vector_length
 from alertrisk.operators.alerts import REPORTED
+from alertrisk.operators.cluster_stats import describe_clusters, label_density
 from alertrisk.operators.embedding import embed
 from alertrisk.operators.preprocessing import Recipe, project
 from alertrisk.operators.splits import draw_cohort
+from alertrisk.plans.clustering import ClusterSettings, stage_clusters
 from alertrisk.queries.alerts import BALANCED_COHORT, INSPECTION_SAMPLE
 from alertrisk.queries.preprocessing import alert_vectors
+from alertrisk.session import scratch_folder
+from alertrisk.sources.extracts import Extracts
+from alertrisk.sources.store import Store
 
 
 def alert_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +24,17 @@ def alert_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     return embed(Recipe().fit(vectors).transform(vectors)).select("alert_key", "sar_flag", "x", "y")
 
 
+def map_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per label and cell of the map of all alerts, to see where reports gather."""
+    return label_density(alert_embedding(spark, data_dir))
+
+
+def map_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, label mix and extent of each density cluster on the map of all alerts."""
+    store = Store(spark, scratch_folder(spark, "clusters"))
+    return describe_clusters(stage_clusters(Extracts(spark, data_dir), store, ClusterSettings()))
+
+
 def class_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map per label, each scaled and reduced on its own, with a sample standing for the false alarms."""
     cohorts = derive(draw_cohort(alert_vectors(spark, data_dir), INSPECTION_SAMPLE), space="sar_flag")

@@ -19,7 +19,7 @@ from alertrisk.operators.daily import CARDS, DAILY_SUFFIX, DEPOSITS, REMITTANCES
 from alertrisk.operators.feature_sets import feature_names
 from alertrisk.operators.rolling import fill_idle_days, with_baselines, with_strict_sums
 from alertrisk.session import scratch_folder
-from alertrisk.sources.deliveries import DeliveryLedger
+from alertrisk.sources.deliveries import load_deliveries
 from alertrisk.sources.extracts import Extracts
 
 
@@ -144,9 +144,8 @@ FROM ({_every_day_sql(REMIT_DAILY_SQL)})
 """
 
 
-def deposit_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every active account day's 19 measures with their weekly baseline, trend and deviation."""
-    days = with_baselines(daily_totals(Extracts(spark, data_dir)["dp"], DEPOSITS, as_double=True))
+def _rolling(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
+    days = with_baselines(daily_totals(Extracts(spark, data_dir)[source.name], source, as_double=True))
     return days.selectExpr(*CUSTOMER_DAY, f"{array_of(feature_names(days))} AS features")
 
 
@@ -156,10 +155,32 @@ def baseline_names(source: Source) -> list[str]:
     return sorted(name.replace(DAILY_SUFFIX, suffix) for name in source.measures() for suffix in suffixes)
 
 
-DEPOSIT_ROLLING_SQL = f"""
-SELECT cust_id, day, [{", ".join(baseline_names(DEPOSITS))}] AS features
-FROM ({baselines_sql(DEPOSIT_DAILY_SQL, DEPOSITS)})
-"""
+def _rolling_sql(daily: str, source: Source) -> str:
+    return f"SELECT cust_id, day, [{', '.join(baseline_names(source))}] AS features FROM ({baselines_sql(daily, source)})"
+
+
+def deposit_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active account day's 19 measures with their weekly baseline, trend and deviation."""
+    return _rolling(spark, data_dir, DEPOSITS)
+
+
+DEPOSIT_ROLLING_SQL = _rolling_sql(DEPOSIT_DAILY_SQL, DEPOSITS)
+
+
+def card_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active card day's 10 measures with their weekly baseline, trend and deviation."""
+    return _rolling(spark, data_dir, CARDS)
+
+
+CARD_ROLLING_SQL = _rolling_sql(CARD_DAILY_SQL, CARDS)
+
+
+def remit_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active remittance day's 2 measures with their weekly baseline, trend and deviation."""
+    return _rolling(spark, data_dir, REMITTANCES)
+
+
+REMIT_ROLLING_SQL = _rolling_sql(REMIT_DAILY_SQL, REMITTANCES)
 
 
 def card_trailing_sum_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +240,4 @@ WHERE cust_id = (SELECT cust_id FROM custinfo GROUP BY cust_id ORDER BY count(DI
 
 def dp_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivered account-transaction files, typed if sound and with its status."""
-    ledger = DeliveryLedger(spark, scratch_folder(spark, "deliveries"))
-    ledger.load(spark.read.parquet(f"{data_dir}/dp_files.parquet"))
-    return ledger.lines().drop("text")
+    return load_deliveries(spark, data_dir, scratch_folder(spark, "deliveries")).lines().drop("text")

@@ -124,3 +124,10 @@ class DeliveryLedger:
         if not folders:
             return self._spark.createDataFrame([], schema)
         return self._spark.read.schema(schema).option("basePath", self._root).parquet(*folders)
+
+
+def load_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> DeliveryLedger:
+    """Add the files of ``dp_files.parquet`` that are not loaded yet to the ledger ``deliveries``."""
+    ledger = DeliveryLedger(spark, f"{output_dir}/deliveries")
+    ledger.load(spark.read.parquet(f"{input_dir}/dp_files.parquet"))
+    return ledger

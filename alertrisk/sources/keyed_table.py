@@ -43,7 +43,7 @@ class KeyedTable:
             changes = reader.parquet(*folders[1:])
             newest = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY commit_no DESC)"
             latest = derive(changes, recency=newest).where("recency = 1").drop("recency")
-            rows = rows.join(changes, self._keys, "left_anti").unionByName(latest)
+            rows = latest.unionByName(rows.join(changes, self._keys, "left_anti"))
         return rows.where(f"NOT {DELETED}").drop(DELETED, "commit_no")
 
     def replace(self, rows: DataFrame) -> None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from alertrisk.functions.batches import to_lists
 from alertrisk.sources.schemas import LAYOUTS
@@ -53,6 +54,20 @@ def frame(rows: DataFrame, *order: str) -> pd.DataFrame:
     return rows.toArrow().to_pandas().sort_values(list(order or ["alert_key"]), ignore_index=True)
 
 
+class Results:
+    """Queries run side by side on one folder. A failure surfaces in the test that asks for that query."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, queries: Iterable[Callable]):
+        with ThreadPoolExecutor(6) as pool:
+            self._futures = {query: pool.submit(lambda q: q(spark, data_dir).toArrow(), query) for query in queries}
+
+    def table(self, query: Callable) -> pa.Table:
+        return self._futures[query].result()
+
+    def frame(self, query: Callable, *order: str) -> pd.DataFrame:
+        return self.table(query).to_pandas().sort_values(list(order or ["alert_key"]), ignore_index=True)
+
+
 def matrix(column: pd.Series) -> np.ndarray:
     return np.array(column.tolist(), float)
 
@@ -70,8 +85,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-7) -> None:
     """Equal names, types and rows in any order; only doubles may differ, by ``tolerance``."""
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
+    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert len(actual) == len(expected)
     exact = [f.name for f in actual.schema if not pa.types.is_floating(f.type) and not pa.types.is_list(f.type)]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
