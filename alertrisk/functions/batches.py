@@ -27,7 +27,7 @@ Summary = TypeVar("Summary")
 Columns = Mapping[str, Any]
 
 # The most partial summaries of one key that are merged in one place.
-MERGE_FAN_IN = 64
+MERGE_FAN_IN = 48
 
 
 def with_space(rows: DataFrame) -> DataFrame:

@@ -179,7 +179,8 @@ def _pack(resampler: Resampler, plans: Sequence[Resampling], spaces: int, alerts
         use = f"named_struct('sampler', {sampler}, 'gap', 0D)"
         if plan.dropped is not None:
             marks = derive(plan.dropped, **{f"dropped_{sampler}": "true"})
-            originals, use = originals.join(marks, ["space", "alert_key"], "left"), f"if(dropped_{sampler}, NULL, {use})"
+            originals = originals.join(marks, ["space", "alert_key"], "left")
+            use = f"if(dropped_{sampler}, NULL, {use})"
         kept.append(use)
     parts = [derive(originals, neighbour_features="NULL", uses=f"array_compact(array({', '.join(kept)}))", lot="0L")]
 

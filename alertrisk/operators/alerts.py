@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from alertrisk.functions.expressions import aggregate, stack
+from alertrisk.functions.expressions import aggregate, derive, stack
 from alertrisk.operators.joins import attach
 from alertrisk.session import materialize
 from alertrisk.sources.extracts import Tables
@@ -56,7 +56,7 @@ def resolve_alerts(tables: Tables) -> DataFrame:
 def unresolved_alerts(alerts: DataFrame) -> DataFrame:
     """The alerts to quarantine, with the ``reason``."""
     reason = "concat_ws(',', if(day IS NULL, 'no_day', NULL), if(sar_flag IS NULL, 'no_label', NULL))"
-    return alerts.where(f"NOT ({RESOLVED})").selectExpr("*", f"{reason} AS reason")
+    return derive(alerts.where(f"NOT ({RESOLVED})").select(*ALERT_COLUMNS, *profile_columns(alerts)), reason=reason)
 
 
 def profile_columns(alerts: DataFrame) -> list[str]:

@@ -7,6 +7,7 @@ several cells that share its region.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -36,6 +37,11 @@ class CellTree:
         self._first_cell = np.cumsum(self._cells) - self._cells
         self._floor, self._ceiling = self._extents()
 
+    @classmethod
+    def over(cls, vectors: np.ndarray, cell_rows: int) -> CellTree:
+        """A tree for space 0 over the vectors that one task holds."""
+        return cls({0: 0}, _cut_sample(vectors, 1.0, cell_rows), cell_rows)
+
     def __len__(self) -> int:
         return int(self._cells.sum())
 
@@ -111,11 +117,16 @@ class CellTree:
         return floor, ceiling
 
 
+def leaf_size(total_rows: float, wanted: int) -> int:
+    """The ``wanted`` rows per leaf, or more if the tree would otherwise outgrow ``MAX_LEAVES``."""
+    return max(wanted, math.ceil(2 * total_rows / MAX_LEAVES))
+
+
 def fit_cells(rows: DataFrame, sizes: Mapping[int, float], cell_rows: int) -> CellTree:
     """Cut each space, which has about ``sizes[space]`` rows, into cells of up to about ``cell_rows``."""
     roots = {space: root for root, space in enumerate(sorted(sizes))}
     nodes = np.array([(-1, 0, 0.0, sizes[space], 0.0) for space in roots], dtype=_NODE)
-    leaf_rows = max(cell_rows, 2 * sum(sizes.values()) / MAX_LEAVES)
+    leaf_rows = leaf_size(sum(sizes.values()), cell_rows)
     settled = 0
     while len(nodes) < 2 * MAX_LEAVES:
         crowded = (nodes["left"] < 0) & (nodes["rows"] > leaf_rows) & (np.arange(len(nodes)) >= settled)

@@ -17,7 +17,7 @@ from alertrisk.operators.alerts import ALERT_COLUMNS, CUSTOMER_DAY, NO_ALERT, pr
 from alertrisk.operators.customers import profile_statements
 from alertrisk.operators.daily import DAILY_SUFFIX, SOURCES, Source, daily_totals
 from alertrisk.operators.rolling import BY_DAY, DEFAULT_WINDOW, days_since_first, with_baselines, with_strict_sums
-from alertrisk.session import shuffle_width
+from alertrisk.session import is_small, task_count
 from alertrisk.sources.extracts import Tables
 
 STRICT_WINDOW = 30
@@ -40,8 +40,9 @@ def _timeline(
     stacked = stack(
         part.selectExpr(*CUSTOMER_DAY, f"struct(* EXCEPT (cust_id, day)) AS {name}") for name, part in parts.items()
     )
+    small = all(is_small(tables[source.name]) for source in sources)
     lined_up = derive(
-        stacked.repartition(shuffle_width(alerts.sparkSession), "cust_id"),
+        stacked.repartition(task_count(alerts.sparkSession), "cust_id") if small else stacked.repartition("cust_id"),
         **{name: f"first({name}, true) OVER ({BY_DAY} RANGE CURRENT ROW)" for name in parts},
         **{f"{source.name}_history": days_since_first(f"{source.name} IS NOT NULL") for source in sources},
         opens_day=f"NOT day <=> lag(day) OVER ({BY_DAY})",

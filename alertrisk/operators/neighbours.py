@@ -30,7 +30,7 @@ from alertrisk.functions.batches import (
 from alertrisk.functions.expressions import aggregate, derive
 from alertrisk.operators.cells import fit_cells
 from alertrisk.operators.joins import attach
-from alertrisk.session import materialize, shuffle_width, task_count
+from alertrisk.session import materialize, task_count
 
 CELL_ROWS = 3000
 QUERIES_PER_TASK = 8000
@@ -138,7 +138,7 @@ class NeighbourIndex:
             return {"cell": cell["cell"][:1], "block": [to_block(cell.drop_columns("cell").sort_by(by_key))]}
 
         self._tree = fit_cells(rows, sizes, cell_rows)
-        self._tasks = max(shuffle_width(spark), task_count(spark, len(self._tree), 32))
+        self._tasks = task_count(spark, len(self._tree), 32)
         assigned = self._tree.assign(rows).repartition(self._tasks, "cell")
         self._cells = materialize(map_groups(assigned, "cell", pack, "cell bigint, block binary"))
 
@@ -192,8 +192,8 @@ class NeighbourIndex:
         Spark applies the rank limit before the shuffle too, so a huge group of copies never meets.
         """
         digested = derive(self._corpus, digest="struct(xxhash64(features), xxhash64('again', features))")
-        copies = derive(digested, copy=f"row_number() OVER (PARTITION BY space, digest ORDER BY {', '.join(self.keys)})")
-        return copies.where(f"copy <= {self._max_k + 1}").drop("digest", "copy")
+        copy = f"row_number() OVER (PARTITION BY space, digest ORDER BY {', '.join(self.keys)})"
+        return derive(digested, copy=copy).where(f"copy <= {self._max_k + 1}").drop("digest", "copy")
 
     def _search_shared(self, queries: DataFrame, search: _Search, schema: str) -> DataFrame:
         shared = self._shared

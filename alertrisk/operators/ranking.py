@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from alertrisk.functions.expressions import aggregate, derive, double_literal
 from alertrisk.operators.alerts import REPORTED
 from alertrisk.operators.joins import attach
-from alertrisk.session import materialize, shuffle_width
+from alertrisk.session import materialize
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], by: Sequence[str] = ()) -> DataFrame:
@@ -21,7 +21,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], by: Sequence[str
     meet in a window. ``order`` should end in a unique key, which also lets a run of equal values
     span several partitions. The input is read twice, so materialize a costly one.
     """
-    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *by, *order)
+    ranges = rows.repartitionByRange(*by, *order)
     ordered = materialize(
         derive(
             ranges.sortWithinPartitions(*by, *order),

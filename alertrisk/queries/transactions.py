@@ -156,7 +156,8 @@ def baseline_names(source: Source) -> list[str]:
 
 
 def _rolling_sql(daily: str, source: Source) -> str:
-    return f"SELECT cust_id, day, [{', '.join(baseline_names(source))}] AS features FROM ({baselines_sql(daily, source)})"
+    names = ", ".join(baseline_names(source))
+    return f"SELECT cust_id, day, [{names}] AS features FROM ({baselines_sql(daily, source)})"
 
 
 def deposit_rolling(spark: SparkSession, data_dir: str) -> DataFrame:

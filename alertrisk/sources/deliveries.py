@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, StringType
 
 from alertrisk.functions.expressions import aliased, derive
-from alertrisk.session import shuffle_width
 from alertrisk.sources import paths
 from alertrisk.sources.schemas import LAYOUTS, OPTIONAL_COLUMNS
 
@@ -64,7 +63,7 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
         headed.selectExpr("* EXCEPT (lines, header, fields)", "posexplode(lines) AS (position, text)")
         .where("position > 0 AND text != ''")
         .selectExpr("*", "position DIV 256 AS block")
-        .repartition(shuffle_width(files.sparkSession), "file_name", "block")
+        .repartition("file_name", "block")
     )
     field = "if(get(fields, {0}_at) IN {1}, NULL, get(fields, {0}_at))"
     raw = derive(_split_fields(lines, "text"), **{f"{name}_text": field.format(name, NULL_MARKS) for name in COLUMNS})

@@ -11,7 +11,7 @@ from alertrisk.sources.schemas import LAYOUTS
 
 def read_arrivals(spark: SparkSession, extract: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in ``folder``, in the declared schema of the named extract."""
-    return spark.readStream.schema(LAYOUTS[extract].schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(LAYOUTS[extract].schema).load(folder, "parquet", maxFilesPerTrigger=files_per_batch)
 
 
 def run_updates(updates: DataFrame, apply: Callable[[DataFrame], object], folder: str, interval: str | None) -> None:

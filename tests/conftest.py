@@ -5,9 +5,8 @@ import random
 import pandas as pd
 import pytest
 
-from alertrisk.queries.features import ALERT_FEATURES_SQL
 from alertrisk.session import build_session
-from tests.support import run_sql, supplied_tables, write_extracts
+from tests.support import feature_frame, supplied_tables, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,7 @@ def spark():
         "spark.driver.memory": "8g",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -30,14 +30,19 @@ def tiny_dir() -> str:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    """Large enough for accuracy and clustering to mean something."""
+    """Large enough for maps and clusters, and small enough for brute force."""
     return supplied_tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Large enough for a holdout with over 100 reports; with fewer, its accuracy is mostly chance."""
+    return supplied_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def alerts(data_dir) -> pd.DataFrame:
-    """The feature table of ``data_dir``, computed without Spark and ordered by key."""
-    return run_sql(ALERT_FEATURES_SQL, data_dir).to_pandas().sort_values("alert_key", ignore_index=True)
+    return feature_frame(data_dir)
 
 
 @pytest.fixture(scope="session")

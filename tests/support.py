@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from alertrisk.functions.batches import to_lists
+from alertrisk.queries.features import ALERT_FEATURES_SQL
 from alertrisk.sources.schemas import LAYOUTS
 
 
@@ -83,6 +84,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def feature_frame(data_dir: str) -> pd.DataFrame:
+    """The feature table, computed without Spark and ordered by key."""
+    return run_sql(ALERT_FEATURES_SQL, data_dir).to_pandas().sort_values("alert_key", ignore_index=True)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-7) -> None:
     """Equal names, types and rows in any order; only doubles may differ, by ``tolerance``."""
     assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()

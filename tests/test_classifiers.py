@@ -8,9 +8,9 @@ from alertrisk.models.linear import Objective, fit_linear, squared_hinge
 from alertrisk.models.spark_ml import fit_decision_tree
 from alertrisk.queries import classifiers
 from tests import brute_force
-from tests.support import Results, frame, vector_rows
+from tests.support import Results, feature_frame, frame, vector_rows
 
-# The least ROC AUC on the training rows and, given 100 reports among them, on the later labelled rows.
+# The least ROC AUC on the training rows and on the later labelled rows.
 LEAST_AUC = {
     classifiers.deep_boosting: (0.85, 0.75),
     classifiers.gradient_boosting: (0.8, 0.8),
@@ -29,8 +29,13 @@ GAUSSIAN = ("gaussian_nb", "linear_discriminant", "quadratic_discriminant")
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir):
-    return Results(spark, data_dir, LEAST_AUC)
+def results(spark, large_dir):
+    return Results(spark, large_dir, LEAST_AUC)
+
+
+@pytest.fixture(scope="module")
+def alerts(large_dir):
+    return feature_frame(large_dir)
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +58,7 @@ def test_classifier_ranks_reports_first(results, alerts, training, scaled, query
 
     later = scores[~training & (scores.sar_flag < 2)]
     assert brute_force.auc(scores.sar_prob[training], scores.sar_flag[training]) >= LEAST_AUC[query][0]
-    assert brute_force.auc(later.sar_prob, later.sar_flag) >= (LEAST_AUC[query][1] if later.sar_flag.sum() >= 100 else 0.5)
+    assert brute_force.auc(later.sar_prob, later.sar_flag) >= LEAST_AUC[query][1]
 
 
 def test_logistic_regression_reaches_the_optimum(results, alerts, training, scaled):

@@ -3,7 +3,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from alertrisk.operators import dbscan
+from alertrisk.operators import cells, dbscan
 from alertrisk.operators.cluster_stats import describe_clusters, label_density, with_cluster_rates
 from alertrisk.operators.components import label_components
 from alertrisk.operators.dbscan import cluster_sweep, density_clusters
@@ -44,16 +44,17 @@ def test_dense_rings_join_only_where_the_gap_closes(spark):
 
 
 def test_decimal_distances_of_exactly_eps_count(spark):
-    chain = "VALUES (1, 0.1, 0.7), (2, 0.28, 0.94), (3, 0.46, 1.18), (4, 0.64, 1.42), (5, 0.64, 1.73) AS t(alert_key, x, y)"
-    found = frame(density_clusters(spark.sql(f"SELECT * FROM {chain}"), eps=0.3, min_samples=3))
+    chain = "VALUES (1, 0.1, 0.7), (2, 0.28, 0.94), (3, 0.46, 1.18), (4, 0.64, 1.42), (5, 0.64, 1.73)"
+    found = frame(density_clusters(spark.sql(chain).toDF("alert_key", "x", "y"), eps=0.3, min_samples=3))
     assert found.role.tolist() == ["border", "core", "core", "border", "noise"]
     assert found.cluster_label.tolist() == [2, 2, 2, 2, -1]
 
 
 def test_long_chains_merge_across_tiles(spark):
     nodes = spark.range(600).selectExpr("0 AS graph", "id * 7 % 600 AS node", "id")
-    edges = spark.range(599).where("id != 299")
-    edges = edges.selectExpr("0 AS graph", "id * 7 % 600 AS a", "(id + 1) * 7 % 600 AS b", "id AS cell_x", "-id AS cell_y")
+    edges = nodes.where("id NOT IN (299, 599)").selectExpr(
+        "graph", "node AS a", "(id + 1) * 7 % 600 AS b", "id AS cell_x", "-id AS cell_y"
+    )
     found = frame(label_components(nodes, edges, tile_cells=2), "id")
     assert found.component.tolist() == found.groupby(found.id < 300).node.transform("min").tolist()
 
@@ -70,11 +71,13 @@ def test_cluster_rates_summary_and_density(spark):
     assert sorted(label_density(rows).collect())[:3] == [(-1, 1, 0, 1), (-1, 1, 1, 1), (1, 1, 0, 2)]
 
 
-def test_map_keeps_blobs_apart_over_several_levels(spark):
+@pytest.mark.parametrize("max_leaves", [cells.MAX_LEAVES, 3])
+def test_map_keeps_blobs_apart_over_several_levels(spark, monkeypatch, max_leaves):
+    monkeypatch.setattr(cells, "MAX_LEAVES", max_leaves)
     rng = np.random.default_rng(8)
     blob = np.arange(900) % 3
     vectors = rng.normal(size=(900, 3)) * (blob > 0)[:, None] + 30 * np.eye(3)[blob]
-    rows, settings = vector_rows(spark, vectors), MapSettings(landmarks=60, growth=4, tile_rows=200, sweeps=2)
+    rows, settings = vector_rows(spark, vectors), MapSettings(landmarks=60, growth=4, tile_rows=90, sweeps=2)
     points = frame(embed(rows, settings))[["x", "y"]].to_numpy()
     assert len(np.unique(points[blob == 0], axis=0)) == 1
     assert (blob[brute_force.nearest(points, range(900), range(900), 1)[0].ravel()] == blob).all()

@@ -48,7 +48,8 @@ def test_grid_log_agrees_with_predictions_and_a_restart_fits_only_new_runs(spark
     assert "the grid has 12 runs" in caplog.text and "8 runs remain" in caplog.text
     assert len(log) == 2 * (6 + 2 + 2 + 2 + 1) and not log.duplicated(RUN).any()
     assert log.precision.is_monotonic_decreasing
-    assert (log[["tr_precision", "tr_accuracy", "tr_recall", "time"]].isna().T == (log.model == "ensemble")).all(axis=None)
+    for name in ("tr_precision", "tr_accuracy", "tr_recall", "time"):
+        assert log[name].isna().equals(log.model == "ensemble")
 
     predictions = pd.concat(map(pd.read_parquet, tmp_path.glob("batches/*/*/predictions/*")))
     for entry in log.itertuples():

@@ -17,13 +17,14 @@ from alertrisk.sources.extracts import Extracts
 from alertrisk.sources.store import Store
 from tests.support import assert_same_rows, frame, plan_of, write_extracts
 
+SPENDING = {0: 10, 1: 20, 4: 40, 9: 70, 20: 5}
 TABLES = {
     "custinfo": [{"alert_key": key, "cust_id": customer} for key, customer in enumerate("aabbcaef", 1)],
     "train_alert": [{"alert_key": key, "date": day} for key, day in {1: 5, 2: 5, 3: 5, 4: 5, 6: 9, 7: 3}.items()],
     "train_answer": [{"alert_key": key, "sar_flag": flag} for key, flag in {1: 0, 2: 0, 3: 0, 4: 1, 6: 1}.items()],
     "public_alert": [{"alert_key": 5, "date": 370}, {"alert_key": 6, "date": 371}],
     "cdtx": [
-        *({"cust_id": "a", "date": d, "amt": x, "load_date": d} for d, x in {0: 10, 1: 20, 4: 40, 9: 70, 20: 5}.items()),
+        *({"cust_id": "a", "date": d, "amt": x, "load_date": d} for d, x in SPENDING.items()),
         {"cust_id": "z", "date": 1, "cur_type": 47, "country": 130, "amt": 100, "load_date": 1},
         {"cust_id": "z", "date": 1, "country": 130, "amt": 50, "load_date": 1},
         {"cust_id": "z", "date": 1, "cur_type": 47, "country": 130, "load_date": 1},

@@ -18,8 +18,9 @@ from tests.support import Results, frame, plan_of
 @pytest.fixture(scope="module")
 def scores(spark):
     """A third of the alerts share one score."""
-    columns = "id - 50 AS alert_key", "int(id % 7 = 0) AS sar_flag", "if(id % 3 = 0, 0.5D, id * 37 % 101 / 101) AS sar_prob"
-    return spark.range(503).selectExpr(*columns)
+    return spark.range(503).selectExpr(
+        "id - 50 AS alert_key", "int(id % 7 = 0) AS sar_flag", "if(id % 3 = 0, 0.5D, id * 37 % 101 / 101) AS sar_prob"
+    )
 
 
 @pytest.fixture(scope="module")

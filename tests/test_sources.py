@@ -31,7 +31,8 @@ def test_csv_round_trip_replaces_tables_without_doubling(spark, odd_dir, tmp_pat
 
 
 def test_csv_values_and_control_totals(spark, tmp_path):
-    (tmp_path / "remit.csv").write_text('trans_no,note,cust_id,trade_amount_usd,trans_date\n2.0,x," a,""b",1.5,3\n,,c,NaN,4')
+    header = "trans_no,note,cust_id,trade_amount_usd,trans_date"
+    (tmp_path / "remit.csv").write_text(f'{header}\n2.0,x," a,""b",1.5,3\n,,c,NaN,4')
     rows = Extracts(spark, str(tmp_path))["remit"]
     assert rows.collect() == [(' a,"b', 3, 2, Decimal("1.50"), None), ("c", 4, None, None, None)]
     totals = {row.column_name: row[2:] for row in control_totals({"remit": rows}).collect()}
@@ -101,8 +102,8 @@ def test_supplied_deliveries_agree_with_the_csv_module(spark, data_dir):
     for line, row in good.items():
         for name in COLUMNS:
             text = records[line].get(name, "")
-            expected = text if isinstance(row[name], str) else None if text in ("", "NA", "NaN", "NULL") else Decimal(text)
-            assert row[name] == expected
+            parse = str if name in ("cust_id", "debit_credit") else Decimal
+            assert row[name] == (None if text in ("", "NA", "NaN", "NULL") else parse(text))
 
 
 def test_ledger_loads_no_file_twice_and_redoes_a_stopped_load(spark, tmp_path):
