@@ -20,7 +20,7 @@ from alertrisk.session import materialize
 from alertrisk.sources.extracts import Tables
 from alertrisk.sources.keyed_table import DELETED, KeyedTable
 from alertrisk.sources.store import Store
-from alertrisk.streaming.runner import run_updates
+from alertrisk.streaming.runner import Pace, run_updates
 
 
 class AlertTables(NamedTuple):
@@ -30,9 +30,7 @@ class AlertTables(NamedTuple):
     quarantine: KeyedTable
 
 
-def maintain_valid_alerts(
-    custinfo: DataFrame, lookups: Tables, output_dir: str, interval: str | None = None
-) -> AlertTables:
+def maintain_valid_alerts(custinfo: DataFrame, lookups: Tables, output_dir: str, pace: Pace = Pace()) -> AlertTables:
     """Keep one alert per customer-day in ``valid_alerts``, with the day's number of ``alerts``.
 
     ``lookups`` are the three fixed lists of days and verdicts. A later alert with a smaller key
@@ -58,11 +56,11 @@ def maintain_valid_alerts(
         tables.valid.upsert(changed.where(RESOLVED))
         tables.quarantine.upsert(quarantined(changed))
 
-    run_updates(updates, apply, f"{output_dir}/progress", interval)
+    run_updates(updates, apply, f"{output_dir}/progress", pace)
     return tables
 
 
-def score_listed_alerts(listed: DataFrame, model_dir: str, output_dir: str, interval: str | None = None) -> KeyedTable:
+def score_listed_alerts(listed: DataFrame, model_dir: str, output_dir: str, pace: Pace = Pace()) -> KeyedTable:
     """Upsert a score for each listed ``alert_key`` into ``scores``, with status ``scored`` or ``no_features``.
 
     ``model_dir`` holds the ``features`` and the ``model`` that ``train_scorer`` wrote. Nothing is fitted.
@@ -77,7 +75,5 @@ def score_listed_alerts(listed: DataFrame, model_dir: str, output_dir: str, inte
 
     schema = scores_of(features.select("alert_key")).schema
     scores = KeyedTable(listed.sparkSession, f"{output_dir}/scores", ["alert_key"], schema)
-    run_updates(
-        listed.select("alert_key"), lambda keys: scores.upsert(scores_of(keys)), f"{output_dir}/progress", interval
-    )
+    run_updates(listed.select("alert_key"), lambda keys: scores.upsert(scores_of(keys)), f"{output_dir}/progress", pace)
     return scores

@@ -2,24 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from alertrisk.sources.schemas import LAYOUTS
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs.
+
+    With an ``interval`` such as ``"5 minutes"`` it runs until stopped; without, until the files at hand
+    are processed. Its first start fixes ``state_partitions`` for good, by default at the session's
+    number of shuffle partitions. Every batch writes files for each of them.
+    """
+
+    interval: str | None = None
+    state_partitions: int | None = None
+
 
 def read_arrivals(spark: SparkSession, extract: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in ``folder``, in the declared schema of the named extract."""
     return spark.readStream.schema(LAYOUTS[extract].schema).load(folder, "parquet", maxFilesPerTrigger=files_per_batch)
 
 
-def run_updates(updates: DataFrame, apply: Callable[[DataFrame], object], folder: str, interval: str | None) -> None:
+def run_updates(updates: DataFrame, apply: Callable[[DataFrame], object], folder: str, pace: Pace) -> None:
     """Call ``apply`` with the changed rows of every batch; progress and state are kept in ``folder``.
 
-    Without an ``interval`` such as ``"5 minutes"``, this returns once the files at hand are processed.
     After a stop Spark repeats the unfinished batch from the same state, so ``apply`` must be idempotent.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", folder).trigger(**trigger)
-    writer.foreachBatch(lambda batch, _: apply(batch)).start().awaitTermination()
+    with _state_partitions(updates.sparkSession, pace.state_partitions):
+        query = writer.foreachBatch(lambda batch, _: apply(batch)).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so this one need only hold until then."""
+    with _STARTING:
+        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or configured)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)

@@ -16,7 +16,7 @@ from alertrisk.operators.alerts import CUSTOMER_DAY
 from alertrisk.operators.daily import Source, daily_totals
 from alertrisk.operators.rolling import DEFAULT_WINDOW, with_baselines
 from alertrisk.sources.keyed_table import KeyedTable
-from alertrisk.streaming.runner import run_updates
+from alertrisk.streaming.runner import Pace, run_updates
 
 
 def _running_totals(transactions: DataFrame, source: Source) -> DataFrame:
@@ -28,18 +28,16 @@ def _running_totals(transactions: DataFrame, source: Source) -> DataFrame:
     return daily_totals(transactions, replace(source, other_measures=remembered))
 
 
-def maintain_daily_totals(
-    transactions: DataFrame, source: Source, output_dir: str, interval: str | None = None
-) -> KeyedTable:
+def maintain_daily_totals(transactions: DataFrame, source: Source, output_dir: str, pace: Pace = Pace()) -> KeyedTable:
     """Upsert the customer-days that each batch touches into ``daily``."""
     totals = _running_totals(transactions, source)
     daily = KeyedTable(transactions.sparkSession, f"{output_dir}/daily", CUSTOMER_DAY, totals.schema)
-    run_updates(totals, daily.upsert, f"{output_dir}/progress", interval)
+    run_updates(totals, daily.upsert, f"{output_dir}/progress", pace)
     return daily
 
 
 def maintain_baselines(
-    transactions: DataFrame, source: Source, output_dir: str, window: int = DEFAULT_WINDOW, interval: str | None = None
+    transactions: DataFrame, source: Source, output_dir: str, window: int = DEFAULT_WINDOW, pace: Pace = Pace()
 ) -> KeyedTable:
     """Keep ``daily`` current, and revise each touched customer's ``baselines`` from its earliest changed day on."""
     spark, totals = transactions.sparkSession, _running_totals(transactions, source)
@@ -51,5 +49,5 @@ def maintain_baselines(
         revised = with_baselines(daily.read().join(touched, "cust_id"), window)
         baselines.upsert(revised.where("day >= touched_from").drop("touched_from"))
 
-    run_updates(totals, apply, f"{output_dir}/progress", interval)
+    run_updates(totals, apply, f"{output_dir}/progress", pace)
     return baselines

@@ -93,8 +93,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     """Equal names, types and rows in any order; only doubles may differ, by ``tolerance``."""
     assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert len(actual) == len(expected)
-    exact = [f.name for f in actual.schema if not pa.types.is_floating(f.type) and not pa.types.is_list(f.type)]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
+    scalars = [field for field in actual.schema if not pa.types.is_list(field.type)]
+    order = [(field.name, "ascending") for field in sorted(scalars, key=lambda field: pa.types.is_floating(field.type))]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
         if pa.types.is_list(got.type):
