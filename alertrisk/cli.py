@@ -13,6 +13,7 @@ from alertrisk.plans.clustering import run_cluster_scoring, run_setting_search
 from alertrisk.plans.experiments import run_grid, run_kfold_ensemble
 from alertrisk.plans.feature_table import run_feature_table, run_strict_feature_table
 from alertrisk.plans.refresh import refresh_features, store_features_as_of
+from alertrisk.plans.streams import stream_alerts, stream_baselines, stream_scores, stream_totals
 from alertrisk.plans.training import run_holdout_training, run_prune_and_refit, score_waiting_alerts, train_scorer
 from alertrisk.session import build_session
 from alertrisk.sources.deliveries import load_deliveries
@@ -35,23 +36,28 @@ JOBS: dict[str, Callable] = {
     "score": score_waiting_alerts,
     "grid": run_grid,
     "kfold": run_kfold_ensemble,
+    "stream-totals": stream_totals,
+    "stream-baselines": stream_baselines,
+    "stream-alerts": stream_alerts,
+    "stream-scores": stream_scores,
 }
 
 
 def _defaults(job: Callable) -> dict[str, object]:
-    """A job's parameters after the session and the two folders."""
-    return {parameter.name: parameter.default for parameter in list(inspect.signature(job).parameters.values())[3:]}
+    """The default of each parameter after the session and the two folders, or its type if it has none."""
+    parameters = list(inspect.signature(job, eval_str=True).parameters.values())[3:]
+    return {each.name: each.annotation if each.default is each.empty else each.default for each in parameters}
 
 
 def _add_options(parser: argparse.ArgumentParser, defaults: Mapping[str, object], prefix: str = "") -> None:
-    """One option per setting; the fields of a settings object get dotted names. Only days lack a default."""
+    """One option per setting; the fields of a settings object get dotted names."""
     for name, default in defaults.items():
         flag = f"--{prefix}{name}".replace("_", "-")
         common = {"dest": prefix + name, "default": default, "help": "default: %(default)s"}
         if is_dataclass(default):
             _add_options(parser, vars(default), f"{prefix}{name}.")
-        elif default is inspect.Parameter.empty:
-            parser.add_argument(flag, type=int, required=True, metavar="DAY")
+        elif isinstance(default, type):
+            parser.add_argument(flag, type=default, required=True)
         elif isinstance(default, bool):
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
         elif isinstance(default, tuple):
@@ -77,7 +83,7 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[Callable, dict[str, o
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("input_dir", help="folder of extracts")
+        command.add_argument("input_dir", help="folder of extracts, or of arriving files for a stream")
         command.add_argument("output_dir", help="folder for results")
         _add_options(command, _defaults(job))
     given = vars(parser.parse_args(arguments))

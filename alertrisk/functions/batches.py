@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -104,6 +104,29 @@ def map_groups(rows: DataFrame, key: str, transform: Callable[[pa.Table], Column
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(dict(transform(group)), schema=layout), result)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    transform: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Hand each bounded group of ``left`` and its group of ``right`` to ``transform``; omitted columns are null."""
+    result = StructType.fromDDL(schema)
+    layout = to_arrow_schema(result)
+
+    def padded(block: Columns) -> pa.Table:
+        size = len(next(iter(block.values())))
+        nulls = {field.name: pa.nulls(size, field.type) for field in layout if field.name not in block}
+        return pa.table({**block, **nulls}, schema=layout)
+
+    def run(own: pa.Table, other: pa.Table) -> pa.Table:
+        blocks = transform(own, other) if len(own) else []
+        return pa.concat_tables([layout.empty_table(), *map(padded, blocks)])
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, result)
+
+
 def summarize(
     rows: DataFrame,
     measure: Callable[[pa.Table], Iterable[tuple[Hashable, Summary]]],

@@ -2,12 +2,11 @@
 
 Runs that share a fold, feature set and recipe share a *space*. One pass of moments fits the recipes of
 all spaces, each sampler then serves all spaces together, and all linear models descend in the same
-passes. Synthetic rows reach those passes as segments and gaps, a fraction of their full size.
+passes.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,30 +14,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from alertrisk.functions.batches import Columns, columns_of, map_batches, split_by, to_lists, to_matrix
+from alertrisk.functions.batches import Columns, columns_of, map_batches, to_lists, to_matrix
 from alertrisk.functions.draws import DEFAULT_SEED
-from alertrisk.functions.expressions import aggregate, derive, stack
+from alertrisk.functions.expressions import stack
 from alertrisk.models.adaboost import fit_adaboost
 from alertrisk.models.base import Learner
 from alertrisk.models.gaussian import fit_linear_discriminant, fit_naive_bayes, fit_quadratic_discriminant
 from alertrisk.models.kernel_svm import fit_kernel_svm
-from alertrisk.models.linear import BUDGETED_LOGISTIC, LOGISTIC, UNTRAINED, fit_linear_models, sigmoid
+from alertrisk.models.linear import BUDGETED_LOGISTIC, LOGISTIC, UNTRAINED, LinearModel, fit_linear_models, sigmoid
 from alertrisk.models.neighbour_votes import fit_neighbours
-from alertrisk.models.spark_ml import (
-    fit_boosting,
-    fit_decision_tree,
-    fit_deep_boosting,
-    fit_network,
-    fit_random_forest,
-)
-from alertrisk.operators.alerts import REPORTED
+from alertrisk.models.packed_examples import pack_examples, unpack_examples
+from alertrisk.models.spark_ml import fit_boosting, fit_decision_tree, fit_deep_boosting, fit_network, fit_random_forest
 from alertrisk.operators.moments import Moments, measure_moments
 from alertrisk.operators.preprocessing import Projection, Recipe
-from alertrisk.operators.resampling import ANCHOR, Resampler, Resampling
-from alertrisk.session import concurrently, materialize, task_count
+from alertrisk.operators.resampling import Resampler
+from alertrisk.session import concurrently, materialize
 
 LINEAR_MODELS = {"LR": LOGISTIC, "logistic_regression": LOGISTIC, "SGDC": BUDGETED_LOGISTIC}
 # These are fitted run by run.
@@ -56,8 +48,6 @@ OTHER_MODELS: dict[str, Learner] = {
     "rbf_svm": fit_kernel_svm,
 }
 
-ALERTS_PER_TASK = 50_000
-_EXAMPLES_PER_STEP = 2048
 _PREDICTIONS = "run int, alert_key bigint, sar_flag int, sar_prob double"
 
 
@@ -101,42 +91,61 @@ def cross_validate(
 
     ``feature_sets`` gives the positions in ``features`` of each set that the runs name.
     """
-    spark = rows.sparkSession
     unknown = {run.model for run in runs} - {*LINEAR_MODELS, *OTHER_MODELS}
     if unknown:
         raise ValueError(f"unknown models {sorted(unknown)}; use any of {(*LINEAR_MODELS, *OTHER_MODELS)}")
-    numbers = {key: number for number, key in enumerate(sorted({run.space for run in runs}))}
-    by_fold = measure_moments(rows, by="fold")
-    spaces = [_fit_space(by_fold, fold, feature_sets[feature], recipes[recipe]) for fold, feature, recipe in numbers]
-
-    resampler = Resampler(materialize(_space_rows(rows, spaces, held_out=False)), seed=seed)
-    samplers = sorted({run.sampling for run in runs})
-    plans = concurrently(spark, [partial(resampler.plan, sampler) for sampler in samplers])
-    training_sets = [(numbers[run.space], samplers.index(run.sampling)) for run in runs]
-
-    def fit_linear_runs() -> Predictions:
-        objectives = {run.model: LINEAR_MODELS[run.model] for run in runs if run.model in LINEAR_MODELS}
-        alerts = sum(moments.rows for moments in by_fold.values())
-        fitted = fit_linear_models(_pack(resampler, plans, len(spaces), alerts), objectives, _unpack)
-        models: dict[int, dict] = {number: {} for number in numbers.values()}
-        for number, (run, training_set) in enumerate(zip(runs, training_sets)):
-            if run.model in objectives:
-                models[training_set[0]][number] = fitted.get((training_set, run.model), UNTRAINED)
-        return Predictions(*(_linear_scores(rows, spaces, models, held_out) for held_out in (True, False)))
-
-    def fit_other_run(number: int) -> Predictions:
-        space, sampler = training_sets[number]
-        resampled = resampler.training_rows(plans[sampler]).where(f"space = {space}")
+    sets = _TrainingSets(rows, runs, feature_sets, recipes, seed)
+    linear = {number: run for number, run in enumerate(runs) if run.model in LINEAR_MODELS}
+    fits = [partial(sets.fit_together, linear)] if linear else []
+    fits += [partial(sets.fit_alone, number, run) for number, run in enumerate(runs) if number not in linear]
+    parts = concurrently(rows.sparkSession, fits)
+    return Predictions(stack(part.validation for part in parts), stack(part.training for part in parts))
+
+
+class _TrainingSets:
+    """The prepared and resampled rows of every space and sampler that some runs need."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        runs: Sequence[Run],
+        feature_sets: Mapping[str, Sequence[int]],
+        recipes: Mapping[str, Recipe],
+        seed: int,
+    ):
+        by_fold = measure_moments(rows, by="fold")
+        self._rows, self._alerts = rows, sum(moments.rows for moments in by_fold.values())
+        self._numbers = {key: number for number, key in enumerate(sorted({run.space for run in runs}))}
+        self._spaces = [
+            _fit_space(by_fold, fold, feature_sets[feature], recipes[recipe]) for fold, feature, recipe in self._numbers
+        ]
+        self._resampler = Resampler(materialize(_space_rows(rows, self._spaces, held_out=False)), seed=seed)
+        self._samplers = sorted({run.sampling for run in runs})
+        self._plans = concurrently(rows.sparkSession, [partial(self._resampler.plan, name) for name in self._samplers])
+
+    def fit_together(self, runs: Mapping[int, Run]) -> Predictions:
+        """Fit linear runs, given by number, in shared passes."""
+        examples = pack_examples(self._resampler.rows, self._plans, len(self._spaces), self._alerts)
+        objectives = {run.model: LINEAR_MODELS[run.model] for run in runs.values()}
+        fitted = fit_linear_models(examples, objectives, unpack_examples)
+        by_space: list[dict[int, LinearModel]] = [{} for _ in self._spaces]
+        for number, run in runs.items():
+            by_space[self._numbers[run.space]][number] = fitted.get((self._locate(run), run.model), UNTRAINED)
+        return Predictions(*(_linear_scores(self._rows, self._spaces, by_space, held) for held in (True, False)))
+
+    def fit_alone(self, number: int, run: Run) -> Predictions:
+        """Fit any other run on its own copy of the resampled rows."""
+        space, sampler = self._locate(run)
+        resampled = self._resampler.training_rows(self._plans[sampler]).where(f"space = {space}")
         # An added row must not share its key with the report that it grew from.
         key = "if(origin = 'added', xxhash64(alert_key, row_id), alert_key) AS alert_key"
-        model = OTHER_MODELS[runs[number].model](materialize(resampled.selectExpr(key, "sar_flag", "features")))
-        sides = (_space_rows(rows, [spaces[space]], held_out).drop("space") for held_out in (True, False))
+        model = OTHER_MODELS[run.model](materialize(resampled.selectExpr(key, "sar_flag", "features")))
+        sides = (_space_rows(self._rows, [self._spaces[space]], held).drop("space") for held in (True, False))
         columns = (f"{number} AS run", "alert_key", "sar_flag", "sar_prob")
         return Predictions(*(model.transform(side).selectExpr(*columns) for side in sides))
 
-    fits = [partial(fit_other_run, number) for number, run in enumerate(runs) if run.model in OTHER_MODELS]
-    parts = concurrently(spark, fits if len(fits) == len(runs) else [fit_linear_runs, *fits])
-    return Predictions(stack(part.validation for part in parts), stack(part.training for part in parts))
+    def _locate(self, run: Run) -> tuple[int, int]:
+        return self._numbers[run.space], self._samplers.index(run.sampling)
 
 
 def _fit_space(by_fold: Mapping[int, Moments], fold: int, positions: Sequence[int], recipe: Recipe) -> _Space:
@@ -163,58 +172,10 @@ def _space_rows(rows: DataFrame, spaces: Sequence[_Space], held_out: bool) -> Da
     return map_batches(rows, expand, "space int, alert_key bigint, sar_flag int, features array<double>")
 
 
-def _linear_scores(rows: DataFrame, spaces: Sequence[_Space], models: Mapping[int, dict], held_out: bool) -> DataFrame:
+def _linear_scores(rows: DataFrame, spaces: Sequence[_Space], models: Sequence[dict], held_out: bool) -> DataFrame:
     def score(batch: pa.Table) -> Iterator[Columns]:
         for number, labels, vectors in _project(batch, spaces, held_out):
             for run, model in models[number].items():
                 yield {**labels, "run": np.full(len(vectors), run), "sar_prob": sigmoid(model.decision(vectors))}
 
     return map_batches(rows, score, _PREDICTIONS)
-
-
-def _pack(resampler: Resampler, plans: Sequence[Resampling], spaces: int, alerts: int) -> DataFrame:
-    """All samplers' training sets in one table: each vector or segment once, with a list of its ``uses``."""
-    originals, kept = resampler.rows, []
-    for sampler, plan in enumerate(plans):
-        use = f"named_struct('sampler', {sampler}, 'gap', 0D)"
-        if plan.dropped is not None:
-            marks = derive(plan.dropped, **{f"dropped_{sampler}": "true"})
-            originals = originals.join(marks, ["space", "alert_key"], "left")
-            use = f"if(dropped_{sampler}, NULL, {use})"
-        kept.append(use)
-    parts = [derive(originals, neighbour_features="NULL", uses=f"array_compact(array({', '.join(kept)}))", lot="0L")]
-
-    for anchors in {id(plan.anchors): plan.anchors for plan in plans if plan.anchors is not None}.values():
-        draws = stack(derive(plan.draws, sampler=str(n)) for n, plan in enumerate(plans) if plan.anchors is anchors)
-        uses = aggregate(draws, [*ANCHOR, "lot"], uses="collect_list(struct(sampler, coalesce(gap, 0D) AS gap))")
-        parts.append(derive(uses.join(anchors, ANCHOR), sar_flag=str(REPORTED)))
-
-    # Keeping a space in as few tasks as its size allows keeps the number of partial sums down.
-    shards = max(math.ceil(alerts / ALERTS_PER_TASK), math.ceil(task_count(originals.sparkSession) / spaces))
-    packed = stack(parts).selectExpr(
-        "space",
-        "sar_flag",
-        "features",
-        "CAST(neighbour_features AS array<double>) AS neighbour_features",
-        "int(neighbour_features IS NOT NULL) AS is_segment",
-        "uses",
-        f"space * {shards} + pmod(hash(alert_key, lot), {shards}) AS task",
-    )
-    return packed.repartitionById(spaces * shards, "task").drop("task")
-
-
-def _unpack(batch: pa.Table) -> Iterator[tuple[tuple[int, int], np.ndarray, np.ndarray]]:
-    """Expand packed rows into the examples of each space and sampler, a few thousand at a time."""
-    for space, members in split_by(batch):
-        for is_segment, rows in split_by(members, "is_segment"):
-            starts, labels = to_matrix(rows["features"]), rows["sar_flag"].to_numpy()
-            ways = to_matrix(rows["neighbour_features"]) - starts if is_segment else None
-            samplers, gaps = (field.to_numpy() for field in pc.list_flatten(rows["uses"]).flatten())
-            owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["uses"]).to_numpy())
-            for sampler in np.unique(samplers):
-                uses = np.flatnonzero(samplers == sampler)
-                for step in np.array_split(uses, math.ceil(len(uses) / _EXAMPLES_PER_STEP)):
-                    vectors = starts[owners[step]]
-                    if is_segment:
-                        vectors += gaps[step, None] * ways[owners[step]]
-                    yield (space, int(sampler)), vectors, labels[owners[step]]

@@ -105,13 +105,17 @@ def fit_decision_tree(rows: DataFrame, max_leaves: int = 1 << 18, seed: int = DE
         return _fit(members, tree, max_leaves, leaf="0L")
 
     tree, large = GraftedTree(grow(rows), max_leaves), rows.count() * LARGE_LEAF_SHARE
-    while len(tree.grafts) < MAX_GRAFTS:
+    tried: list[int] = []
+    for _ in range(MAX_GRAFTS):
         placed = tree.transform(rows)
-        leaves = aggregate(placed.where("sar_prob > 0 AND sar_prob < 1"), ["leaf"], size="count(*)")
-        largest = leaves.where(f"size >= {large}").orderBy(F.desc("size"), "leaf").first()
-        if largest is None or (graft := grow(placed.where(f"leaf = {largest.leaf}"))).fitted.depth == 0:
+        mixed = placed.where("sar_prob > 0 AND sar_prob < 1").where(~F.col("leaf").isin(tried))
+        largest = aggregate(mixed, ["leaf"], alerts="count(*)").orderBy(F.desc("alerts"), "leaf").first()
+        if largest is None or largest.alerts < large:
             break
-        tree = replace(tree, grafts=(*tree.grafts, (largest.leaf, graft)))
+        tried.append(largest.leaf)
+        graft = grow(placed.where(f"leaf = {largest.leaf}"))
+        if graft.fitted.depth > 0:
+            tree = replace(tree, grafts=(*tree.grafts, (largest.leaf, graft)))
     return tree
 
 

@@ -40,15 +40,15 @@ def _timeline(
     stacked = stack(
         part.selectExpr(*CUSTOMER_DAY, f"struct(* EXCEPT (cust_id, day)) AS {name}") for name, part in parts.items()
     )
-    small = all(is_small(tables[source.name]) for source in sources)
+    # Adaptive execution would fold a small shuffle into one or two tasks, too few for this much work.
+    width = [task_count(alerts.sparkSession)] if all(is_small(tables[source.name]) for source in sources) else []
+    alert_follows = f"count(alert) OVER ({BY_DAY} RANGE BETWEEN CURRENT ROW AND {look_back} FOLLOWING) > 0"
     lined_up = derive(
-        stacked.repartition(task_count(alerts.sparkSession), "cust_id") if small else stacked.repartition("cust_id"),
+        stacked.repartition(*width, "cust_id"),
         **{name: f"first({name}, true) OVER ({BY_DAY} RANGE CURRENT ROW)" for name in parts},
         **{f"{source.name}_history": days_since_first(f"{source.name} IS NOT NULL") for source in sources},
         opens_day=f"NOT day <=> lag(day) OVER ({BY_DAY})",
-        needed="true"
-        if look_back is None
-        else f"count(alert) OVER ({BY_DAY} RANGE BETWEEN CURRENT ROW AND {look_back} FOLLOWING) > 0",
+        needed="true" if look_back is None else alert_follows,
     )
     days = lined_up.where("opens_day AND needed").selectExpr(
         *CUSTOMER_DAY,

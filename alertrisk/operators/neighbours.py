@@ -6,14 +6,11 @@ visits just the cells within that distance, and the best finds of all cells are
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from alertrisk.functions.batches import (
     Columns,
@@ -21,126 +18,44 @@ from alertrisk.functions.batches import (
     ddl,
     from_block,
     map_batches,
+    map_cogroups,
     map_groups,
     split_by,
     to_block,
     to_matrix,
     with_space,
 )
+from alertrisk.functions.block_search import NEIGHBOUR, BlockSearch
 from alertrisk.functions.expressions import aggregate, derive
 from alertrisk.operators.cells import fit_cells
 from alertrisk.operators.joins import attach
 from alertrisk.session import materialize, task_count
 
 CELL_ROWS = 3000
-QUERIES_PER_TASK = 8000
+CELLS_PER_TASK = 32
+QUERIES_PER_SHARD = 8000
 # A corpus of at most one cell per space and at most this many numbers (16 MB) is broadcast.
 BROADCAST_VALUES = 2_000_000
 # Up to this many copies of one vector cost less to search than to weed out.
 HARMLESS_COPIES = 64
 
-DISTANCE_DECIMALS = 9
-NEIGHBOUR = "neighbour_"
-_QUERIES_PER_STEP = 64
-
-
-@dataclass(frozen=True)
-class _Search:
-    """One search's settings, and its work on a block of queries and a block of the corpus."""
-
-    k: int
-    keys: tuple[str, ...]
-    squared: bool
-    dropped: tuple[str, ...]
-
-    def reach(self, distance: np.ndarray) -> np.ndarray:
-        """The Euclidean radius that holds every row whose rounded distance can be at most ``distance``."""
-        padded = distance * (1 + 1e-12) + 2 * 10.0**-DISTANCE_DECIMALS
-        return np.sqrt(padded) if self.squared else padded
-
-    def run(self, queries: pa.Table, corpus: pa.Table) -> tuple[Columns, np.ndarray]:
-        """The best pairs in a corpus sorted by key, and each query's k-th best distance or else infinity."""
-        limit = queries["reach"].to_numpy() if "reach" in queries.column_names else np.full(len(queries), np.inf)
-        steps = self._candidates(to_matrix(queries["features"]), to_matrix(corpus["features"]), limit)
-        query, found, distance = map(np.concatenate, zip(*steps))
-
-        itself = np.all([queries[key].to_numpy()[query] == corpus[key].to_numpy()[found] for key in self.keys], 0)
-        order = np.lexsort((found, distance, query))
-        order = order[~itself[order]]
-        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order]) + 1
-        best, last = order[rank <= self.k], order[rank == self.k]
-        kth_best = np.full(len(queries), np.inf)
-        kth_best[query[last]] = distance[last]
-        pairs = {
-            **columns_of(queries.drop_columns(self.dropped).take(query[best])),
-            **columns_of(corpus.drop_columns(self.dropped).take(found[best]), NEIGHBOUR),
-            "distance": distance[best],
-            "rank": rank[rank <= self.k],
-        }
-        return pairs, kth_best
-
-    def _candidates(self, queries: np.ndarray, corpus: np.ndarray, limit: np.ndarray) -> Iterator[tuple]:
-        """Shortlist with a fast matrix product, allowing for its rounding error, then measure exactly."""
-        centre = corpus.mean(axis=0)
-        centred = corpus - centre
-        lengths = np.square(centred).sum(axis=1)
-        factors = np.vstack([-2 * centred.T, lengths])
-        # One more than k, because a query may meet itself.
-        place = min(self.k, len(corpus) - 1)
-        for start in range(0, len(queries), _QUERIES_PER_STEP):
-            step = slice(start, start + _QUERIES_PER_STEP)
-            offsets = queries[step] - centre
-            own = np.square(offsets).sum(axis=1)
-            partial = np.column_stack([offsets, np.ones(len(own))]) @ factors
-            error = 1e-13 * (own + lengths.max())
-            kth = (np.partition(partial, place, axis=1)[:, place] + own + error).clip(min=0)
-            reach = np.minimum(self.reach(self._distance(kth)), limit[step])
-            shortlist = np.flatnonzero(partial <= (reach**2 - own + error)[:, None])
-            query, found = np.divmod(shortlist, len(corpus))
-            exact = np.square(queries[start + query] - corpus[found]).sum(axis=1)
-            yield start + query, found, self._distance(exact).round(DISTANCE_DECIMALS)
-
-    def _distance(self, squared: np.ndarray) -> np.ndarray:
-        return squared if self.squared else np.sqrt(squared)
-
 
 class NeighbourIndex:
     """A corpus of ``features`` vectors, prepared for searches of up to ``max_k`` neighbours.
 
     ``keys`` identify a row within its space and break ties in distance, smaller first. The corpus
-    is read several times, so materialize a costly one.
+    and the queries are read several times, so materialize costly ones.
     """
 
-    def __init__(
-        self, corpus: DataFrame, max_k: int, keys: Sequence[str] = ("alert_key",), cell_rows: int = CELL_ROWS
-    ):
-        self._corpus, self._max_k, self.keys = with_space(corpus), max_k, tuple(keys)
-        spark, by_key = corpus.sparkSession, [(key, "ascending") for key in keys]
-        digests = self._corpus.selectExpr("space", "size(features) AS width", "xxhash64(features) AS digest")
-        spaces = aggregate(
-            aggregate(digests, digests.columns, copies="count(*)"),
-            ["space", "width"],
-            rows="sum(copies)",
-            useful=f"sum(least(copies, {max_k + 1}))",
-            copies="max(copies)",
-        ).collect()
-        weed = any(space.copies > HARMLESS_COPIES for space in spaces)
-        rows = materialize(self._without_surplus_copies()) if weed else self._corpus
-        sizes = {space.space: space.useful if weed else space.rows for space in spaces}
-
-        numbers = sum(sizes[space.space] * space.width for space in spaces)
+    def __init__(self, corpus: DataFrame, max_k: int, keys: Sequence[str] = ("alert_key",), cell_rows: int = CELL_ROWS):
+        self.keys, self._max_k = tuple(keys), max_k
+        self._rows, sizes, widths = _thin_copies(with_space(corpus), keys, max_k + 1)
+        by_key = [(key, "ascending") for key in keys]
+        numbers = sum(sizes[space] * widths[space] for space in sizes)
         if numbers <= BROADCAST_VALUES and all(size <= cell_rows for size in sizes.values()):
-            self._tree = None
-            self._shared = spark.sparkContext.broadcast(dict(split_by(rows.toArrow().sort_by(by_key))))
-            return
-
-        def pack(cell: pa.Table) -> Columns:
-            return {"cell": cell["cell"][:1], "block": [to_block(cell.drop_columns("cell").sort_by(by_key))]}
-
-        self._tree = fit_cells(rows, sizes, cell_rows)
-        self._tasks = task_count(spark, len(self._tree), 32)
-        assigned = self._tree.assign(rows).repartition(self._tasks, "cell")
-        self._cells = materialize(map_groups(assigned, "cell", pack, "cell bigint, block binary"))
+            self._corpus = _BroadcastCorpus(self._rows, by_key)
+        else:
+            self._corpus = _CellCorpus(self._rows, by_key, sizes, cell_rows)
 
     def search(
         self, queries: DataFrame, k: int, *, slack: float = 0.0, squared: bool = False, vectors: bool = False
@@ -154,87 +69,107 @@ class NeighbourIndex:
         """
         if not 1 <= k <= self._max_k:
             raise ValueError(f"this index finds 1 to {self._max_k} neighbours, not {k}")
-        search, tree = _Search(k, self.keys, squared, () if vectors else ("features",)), self._tree
-        queries = with_space(queries)
-        found = f"{ddl(self._corpus.drop('space', *search.dropped), NEIGHBOUR)}, distance double, rank int"
-        schema = f"{ddl(queries.drop(*search.dropped))}, {found}"
+        search = BlockSearch(k, self.keys, squared, () if vectors else ("features",))
+        found = f"{ddl(self._rows.drop('space', *search.dropped), NEIGHBOUR)}, distance double, rank int"
+        if isinstance(self._corpus, _BroadcastCorpus):
+            return self._corpus.search(with_space(queries), search, found)
+        return self._corpus.search(with_space(queries), search, found, slack)
+
 
-        if tree is None:
-            return self._search_shared(queries, search, schema)
+def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int, **options) -> DataFrame:
+    """Index ``corpus`` and run one ``NeighbourIndex.search``."""
+    return NeighbourIndex(corpus, k).search(queries, k, **options)
 
-        def visit(visitors: pa.Table, residents: pa.Table | None) -> Iterator[Columns]:
-            if residents:
-                yield search.run(visitors, residents)[0]
 
-        def visit_home(visitors: pa.Table, residents: pa.Table | None) -> Iterator[Columns]:
-            kth_best = np.full(len(visitors), np.inf)
-            if residents:
-                pairs, kth_best = search.run(visitors, residents)
-                yield pairs
-            reach, space = search.reach(kth_best), visitors["space"][0].as_py()
-            row, cell = tree.nearby(space, to_matrix(visitors["features"]), reach / (1 + slack))
-            yield columns_of(visitors) | {"reach": reach, "onward": _lists_by_row(row, cell, len(visitors))}
-
-        at_home = f"{ddl(queries)}, {found}, reach double, onward array<bigint>"
-        first = materialize(self._meet(tree.assign(queries), visit_home, at_home))
-        onward = first.selectExpr(*queries.columns, "reach", "explode(onward) AS cell")
-        second = self._meet(onward, visit, schema)
-        rank = (
-            f"row_number() OVER (PARTITION BY space, {', '.join(self.keys)} "
-            f"ORDER BY distance, {', '.join(NEIGHBOUR + key for key in self.keys)})"
-        )
-        candidates = first.where("rank IS NOT NULL").select(*second.columns).union(second)
-        return derive(candidates, rank=rank).where(f"rank <= {k}")
-
-    def _without_surplus_copies(self) -> DataFrame:
-        """Of equal vectors only the first ``max_k + 1`` can be anyone's neighbour.
-
-        Spark applies the rank limit before the shuffle too, so a huge group of copies never meets.
-        """
-        digested = derive(self._corpus, digest="struct(xxhash64(features), xxhash64('again', features))")
-        copy = f"row_number() OVER (PARTITION BY space, digest ORDER BY {', '.join(self.keys)})"
-        return derive(digested, copy=copy).where(f"copy <= {self._max_k + 1}").drop("digest", "copy")
+def _thin_copies(rows: DataFrame, keys: Sequence[str], keep: int) -> tuple[DataFrame, dict[int, int], dict[int, int]]:
+    """The rows that can be anyone's neighbour, and their number and vector length per space.
 
-    def _search_shared(self, queries: DataFrame, search: _Search, schema: str) -> DataFrame:
-        shared = self._shared
+    Ties go to the smaller key, so of equal vectors only the first ``keep`` can ever be found. Spark
+    applies that limit before the shuffle too, so a huge group of copies never meets in one task.
+    """
+    digests = rows.selectExpr("space", "size(features) AS width", "xxhash64(features) AS digest")
+    spaces = aggregate(
+        aggregate(digests, digests.columns, copies="count(*)"),
+        ["space", "width"],
+        rows="sum(copies)",
+        findable=f"sum(least(copies, {keep}))",
+        most_copies="max(copies)",
+    ).collect()
+    widths = {s.space: s.width for s in spaces}
+    if all(s.most_copies <= HARMLESS_COPIES for s in spaces):
+        return rows, {s.space: s.rows for s in spaces}, widths
+    digested = derive(rows, digest="struct(xxhash64(features), xxhash64('again', features))")
+    numbered = derive(digested, copy=f"row_number() OVER (PARTITION BY space, digest ORDER BY {', '.join(keys)})")
+    thinned = materialize(numbered.where(f"copy <= {keep}").drop("digest", "copy"))
+    return thinned, {s.space: s.findable for s in spaces}, widths
+
+
+class _BroadcastCorpus:
+    """A corpus that was measured to be small; queries are searched where they are, without a shuffle."""
+
+    def __init__(self, rows: DataFrame, by_key: list):
+        self._spaces = rows.sparkSession.sparkContext.broadcast(dict(split_by(rows.toArrow().sort_by(by_key))))
+
+    def search(self, queries: DataFrame, search: BlockSearch, found: str) -> DataFrame:
+        spaces = self._spaces
 
         def run(batch: pa.Table) -> Iterator[Columns]:
             for space, members in split_by(batch):
-                if space in shared.value:
-                    yield search.run(members, shared.value[space])[0]
+                if space in spaces.value:
+                    yield search.run(members, spaces.value[space])[0]
 
-        return map_batches(queries, run, schema)
+        return map_batches(queries, run, f"{ddl(queries.drop(*search.dropped))}, {found}")
 
-    def _meet(
-        self, visits: DataFrame, work: Callable[[pa.Table, pa.Table | None], Iterator[Columns]], schema: str
-    ) -> DataFrame:
-        """Bring each cell's visitors and residents together; a busy cell is served by several tasks."""
-        result = StructType.fromDDL(schema)
-        layout = to_arrow_schema(result)
 
-        def run(visitors: pa.Table, cell: pa.Table) -> pa.Table:
-            blocks = work(visitors, from_block(cell["block"][0]) if cell else None) if visitors else []
-            return pa.concat_tables([layout.empty_table(), *(_padded(block, layout) for block in blocks)])
+class _CellCorpus:
+    """A corpus of any size, stored as one packed block per cell."""
 
-        demand = materialize(aggregate(visits, ["cell"], shards=f"ceil(count(*) / {QUERIES_PER_TASK})"))
-        visitors, cells = (attach(side, demand, ["cell"], at_most=len(self._tree)) for side in (visits, self._cells))
-        visitors = derive(visitors, shard=f"pmod(hash({', '.join(self.keys)}), shards)")
-        cells = derive(cells, shard="explode(sequence(0L, shards - 1))")
-        sides = [side.repartition(self._tasks, "cell", "shard").groupBy("cell", "shard") for side in (visitors, cells)]
-        return sides[0].cogroup(sides[1]).applyInArrow(run, result)
+    def __init__(self, rows: DataFrame, by_key: list, sizes: Mapping[int, int], cell_rows: int):
+        def pack(cell: pa.Table) -> Columns:
+            return {"cell": cell["cell"][:1], "block": [to_block(cell.drop_columns("cell").sort_by(by_key))]}
 
+        self._tree = fit_cells(rows, sizes, cell_rows)
+        self._tasks = task_count(rows.sparkSession, len(self._tree), CELLS_PER_TASK)
+        assigned = self._tree.assign(rows).repartition(self._tasks, "cell")
+        self._cells = materialize(map_groups(assigned, "cell", pack, "cell bigint, block binary"))
 
-def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int, **options) -> DataFrame:
-    """Index ``corpus`` and run one ``NeighbourIndex.search``."""
-    return NeighbourIndex(corpus, k).search(queries, k, **options)
+    def search(self, queries: DataFrame, search: BlockSearch, found: str, slack: float) -> DataFrame:
+        tree = self._tree
+
+        def visit_home(visitors: pa.Table, cell: pa.Table) -> Iterator[Columns]:
+            """Yields the finds, and then each query once more with the cells that it has yet to visit."""
+            kth_best = np.full(len(visitors), np.inf)
+            for block in cell["block"]:
+                pairs, kth_best = search.run(visitors, from_block(block))
+                yield pairs
+            reach, space = search.reach(kth_best), visitors["space"][0].as_py()
+            row, onward = tree.nearby(space, to_matrix(visitors["features"]), reach / (1 + slack))
+            yield columns_of(visitors) | {"reach": reach, "onward": _lists_by_row(row, onward, len(visitors))}
+
+        def visit_other(visitors: pa.Table, cell: pa.Table) -> Iterator[Columns]:
+            for block in cell["block"]:
+                yield search.run(visitors, from_block(block), visitors["reach"].to_numpy())[0]
+
+        plans = f"{ddl(queries)}, {found}, reach double, onward array<bigint>"
+        at_home = materialize(self._meet(tree.assign(queries), visit_home, plans))
+        visits = at_home.selectExpr(*queries.columns, "reach", "explode(onward) AS cell")
+        away = self._meet(visits, visit_other, f"{ddl(queries.drop(*search.dropped))}, {found}")
+
+        finds = at_home.where("rank IS NOT NULL").select(*away.columns).union(away)
+        query, neighbour = ", ".join(search.keys), ", ".join(NEIGHBOUR + key for key in search.keys)
+        rank = f"row_number() OVER (PARTITION BY space, {query} ORDER BY distance, {neighbour})"
+        return derive(finds, rank=rank).where(f"rank <= {search.k}")
+
+    def _meet(self, visits: DataFrame, visit: Callable[..., Iterator[Columns]], schema: str) -> DataFrame:
+        """Bring each cell together with its visitors; a busy cell is copied to several shards of them."""
+        demand = materialize(aggregate(visits, ["cell"], shards=f"ceil(count(*) / {QUERIES_PER_SHARD})"))
+        visitors, cells = (attach(side, demand, ["cell"], at_most=len(self._tree)) for side in (visits, self._cells))
+        visitors = derive(visitors, shard="pmod(hash(struct(* EXCEPT (features))), shards)")
+        cells = derive(cells, shard="explode(sequence(0L, shards - 1))")
+        keys = ["cell", "shard"]
+        return map_cogroups(*(side.repartition(self._tasks, *keys) for side in (visitors, cells)), keys, visit, schema)
 
 
 def _lists_by_row(row: np.ndarray, values: np.ndarray, rows: int) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=rows))]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values[np.argsort(row, kind="stable")])
-
-
-def _padded(block: Columns, layout: pa.Schema) -> pa.Table:
-    """A table of ``layout`` in which the columns that ``block`` lacks are null."""
-    nulls = {field.name: pa.nulls(len(block["space"]), field.type) for field in layout if field.name not in block}
-    return pa.table({**block, **nulls}, schema=layout)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +69,10 @@ class Projection:
             return scaled
         return (scaled - self.centre) @ self.axes if self.axes.size else scaled[:, :0]
 
+    def rounded(self, decimals: int = 7) -> Projection:
+        """This reduction without the last digits of its axes, which vary with the order of the rows."""
+        return replace(self, centre=self.centre.round(decimals), axes=self.axes.round(decimals))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Scale and reduce ``features``."""
         if self.axes is None:

@@ -7,21 +7,22 @@ towards, and how far. Vectors are attached last, or never if the learner can use
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from alertrisk.functions.batches import columns_of, map_batches, per_space, split_by, to_matrix, with_space
+from alertrisk.functions.batches import Columns, columns_of, map_batches, per_space, split_by, to_matrix, with_space
+from alertrisk.functions.block_search import NEIGHBOUR
 from alertrisk.functions.draws import DEFAULT_SEED, choice, uniform
 from alertrisk.functions.expressions import aggregate, derive, stack
 from alertrisk.models.linear import Objective, fit_linear_models, squared_hinge
 from alertrisk.operators.alerts import FALSE_ALARM, REPORTED
 from alertrisk.operators.categories import Binning
 from alertrisk.operators.joins import NARROW_ROW_BYTES, attach
-from alertrisk.operators.neighbours import NEIGHBOUR, NeighbourIndex, nearest_neighbours
+from alertrisk.operators.neighbours import NeighbourIndex, nearest_neighbours
 from alertrisk.operators.ranking import number_rows
 from alertrisk.session import computed_once, materialize, task_count
 
@@ -129,7 +130,7 @@ class Resampler:
         """
         machines = fit_linear_models(self.rows, {"svm": Objective(squared_hinge)})
 
-        def support_vectors(batch: pa.Table):
+        def support_vectors(batch: pa.Table) -> Iterator[Columns]:
             for space, members in split_by(batch):
                 yield columns_of(members.filter(machines[space, "svm"].decision(to_matrix(members["features"])) <= 1))
 

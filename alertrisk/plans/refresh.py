@@ -69,7 +69,8 @@ def refresh_features(
     fresh = build_features(stale, history, features.window, features.sources)
 
     withdrawn = stored.select("alert_key").join(alerts, "alert_key", "left_anti")
-    changes = stack([_differences(fresh, stored), derive(withdrawn, change="'deleted'")])
+    outdated = stored.join(stale.select("alert_key"), "alert_key", "left_semi")
+    changes = stack([_differences(fresh, outdated), derive(withdrawn, change="'deleted'")])
     written = table.upsert(derive(changes, **{DELETED: "change = 'deleted'"})).select("alert_key", "change")
     log.info("merged alerts: %s", dict(written.groupBy("change").count().collect()))
     return written

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from alertrisk.functions.expressions import derive, vector_length
 from alertrisk.operators.alerts import REPORTED
 from alertrisk.operators.cluster_stats import describe_clusters, label_density
-from alertrisk.operators.embedding import embed
+from alertrisk.operators.embedding import embed, embed_components
 from alertrisk.operators.preprocessing import Recipe, project
 from alertrisk.operators.splits import draw_cohort
 from alertrisk.plans.clustering import ClusterSettings, stage_clusters
@@ -20,8 +20,7 @@ from alertrisk.sources.store import Store
 
 def alert_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """One map of all alerts, from their leading principal components."""
-    vectors = alert_vectors(spark, data_dir)
-    return embed(Recipe().fit(vectors).transform(vectors)).select("alert_key", "sar_flag", "x", "y")
+    return embed_components(alert_vectors(spark, data_dir)).select("alert_key", "sar_flag", "x", "y")
 
 
 def map_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,17 +20,19 @@ class Pace:
     """How a stream runs.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped; without, until the files at hand
-    are processed. Its first start fixes ``state_partitions`` for good, by default at the session's
+    are processed. Its first start fixes ``state_partitions`` for good; 0 takes the session's
     number of shuffle partitions. Every batch writes files for each of them.
     """
 
-    interval: str | None = None
-    state_partitions: int | None = None
+    interval: str = ""
+    files_per_batch: int = 1000
+    state_partitions: int = 0
 
 
-def read_arrivals(spark: SparkSession, extract: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def read_arrivals(spark: SparkSession, extract: str, folder: str, pace: Pace = Pace()) -> DataFrame:
     """The Parquet files that arrive in ``folder``, in the declared schema of the named extract."""
-    return spark.readStream.schema(LAYOUTS[extract].schema).load(folder, "parquet", maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.schema(LAYOUTS[extract].schema)
+    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(folder)
 
 
 def run_updates(updates: DataFrame, apply: Callable[[DataFrame], object], folder: str, pace: Pace) -> None:
@@ -46,7 +48,7 @@ def run_updates(updates: DataFrame, apply: Callable[[DataFrame], object], folder
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def _state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so this one need only hold until then."""
     with _STARTING:
         configured = spark.conf.get(_SHUFFLE_PARTITIONS)

@@ -7,7 +7,7 @@ from alertrisk.operators import cells, dbscan
 from alertrisk.operators.cluster_stats import describe_clusters, label_density, with_cluster_rates
 from alertrisk.operators.components import label_components
 from alertrisk.operators.dbscan import cluster_sweep, density_clusters
-from alertrisk.operators.embedding import MapSettings, embed
+from alertrisk.operators.embedding import MapSettings, embed, embed_components
 from alertrisk.queries.maps import alert_embedding, class_embedding, map_density, positive_anchored_embedding
 from tests import brute_force
 from tests.support import Results, frame, vector_rows
@@ -81,9 +81,16 @@ def test_map_keeps_blobs_apart_over_several_levels(spark, monkeypatch, max_leave
     points = frame(embed(rows, settings))[["x", "y"]].to_numpy()
     assert len(np.unique(points[blob == 0], axis=0)) == 1
     assert (blob[brute_force.nearest(points, range(900), range(900), 1)[0].ravel()] == blob).all()
+    assert np.linalg.norm(points[blob > 0] - points[0], axis=1).min() > dbscan.DEFAULT_EPS
     assert brute_force.fidelity(vectors[blob > 0], points[blob > 0]) > 0.5
 
 
+def test_map_does_not_depend_on_the_order_of_the_rows(spark):
+    rows = vector_rows(spark, np.random.default_rng(13).integers(0, 5, (700, 6)))
+    maps = (embed_components(each, settings=MapSettings(sweeps=1)) for each in (rows, rows.repartition(3).checkpoint()))
+    pd.testing.assert_frame_equal(*map(frame, maps))
+
+
 def test_map_of_tiny_and_empty_inputs(spark):
     members = [(0, 1, [1.0]), (1, 2, []), (1, 3, []), (2, 4, [0.0]), (2, 5, [1.0])]
     rows = spark.createDataFrame(members, "space int, alert_key long, features array<double>")

@@ -43,7 +43,7 @@ def test_search_matches_brute_force(spark, awkward, cell_rows, squared):
 @pytest.mark.parametrize("limit", [{"MAX_LEAVES": 8}, {"SAMPLE_ROWS_PER_TASK": 100}])
 def test_search_stays_exact_at_the_size_limits(spark, awkward, monkeypatch, limit):
     monkeypatch.setattr(cells, *limit, *limit.values())
-    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 25)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_SHARD", 25)
     rows = vector_rows(spark, awkward)
     assert_exact(NeighbourIndex(rows, 4, cell_rows=30).search(rows, 3), awkward, 3)
 
