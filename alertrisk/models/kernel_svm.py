@@ -63,8 +63,8 @@ def fit_kernel_svm(rows: DataFrame, cost: float = 0.025, rank: int = 256, seed:
         return constant
     moments = measure_moments(rows.select("features"))[0]
     variance = moments.variance.mean() + moments.mean.var()
-    shuffled = rows.selectExpr("features", f"{shuffle_key(seed, 'basis', 'features')} AS ticket")
-    basis = to_matrix(shuffled.distinct().orderBy("ticket").limit(rank).toArrow()["features"])
+    shuffled = rows.selectExpr("features", f"{shuffle_key(seed, 'basis', '*')} AS ticket")
+    basis = to_matrix(shuffled.orderBy("ticket").limit(rank).toArrow()["features"])
     kernel = KernelMap.spanning(basis, gamma=1 / (len(moments.mean) * variance or 1))
 
     def examples(batch: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

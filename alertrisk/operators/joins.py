@@ -28,7 +28,7 @@ def attach(
     row_bytes: int = NARROW_ROW_BYTES,
     at_most: float = math.inf,
 ) -> DataFrame:
-    """Append the columns of ``lookup``, ``row_bytes`` wide, in an inner, left or semi join.
+    """Append the columns of ``lookup``, ``row_bytes`` wide, in an inner, left, semi or anti join.
 
     A small lookup is broadcast. Unless it is known to have ``at_most`` few enough rows it is counted
     first, so pass one that is materialized or cheap. If it is large, the rows of each hot key are dealt

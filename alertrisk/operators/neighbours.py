@@ -26,7 +26,7 @@ from alertrisk.functions.batches import (
     with_space,
 )
 from alertrisk.functions.block_search import NEIGHBOUR, BlockSearch
-from alertrisk.functions.expressions import aggregate, derive
+from alertrisk.functions.expressions import aggregate, derive, stack
 from alertrisk.operators.cells import fit_cells
 from alertrisk.operators.joins import attach
 from alertrisk.session import materialize, task_count
@@ -87,21 +87,19 @@ def _thin_copies(rows: DataFrame, keys: Sequence[str], keep: int) -> tuple[DataF
     Ties go to the smaller key, so of equal vectors only the first ``keep`` can ever be found. Spark
     applies that limit before the shuffle too, so a huge group of copies never meets in one task.
     """
-    digests = rows.selectExpr("space", "size(features) AS width", "xxhash64(features) AS digest")
+    digested = derive(rows, digest="xxhash64(features)", second_digest="xxhash64('again', features)")
+    vector = ["space", "digest", "second_digest"]
+    copies = materialize(aggregate(digested, vector, copies="count(*)", width="max(size(features))"))
+    crowded = f"copies > {max(keep, HARMLESS_COPIES)}"
     spaces = aggregate(
-        aggregate(digests, digests.columns, copies="count(*)"),
-        ["space", "width"],
-        rows="sum(copies)",
-        findable=f"sum(least(copies, {keep}))",
-        most_copies="max(copies)",
+        copies, ["space"], size=f"sum(if({crowded}, {keep}, copies))", width="max(width)", crowded=f"any({crowded})"
     ).collect()
-    widths = {s.space: s.width for s in spaces}
-    if all(s.most_copies <= HARMLESS_COPIES for s in spaces):
-        return rows, {s.space: s.rows for s in spaces}, widths
-    digested = derive(rows, digest="struct(xxhash64(features), xxhash64('again', features))")
-    numbered = derive(digested, copy=f"row_number() OVER (PARTITION BY space, digest ORDER BY {', '.join(keys)})")
-    thinned = materialize(numbered.where(f"copy <= {keep}").drop("digest", "copy"))
-    return thinned, {s.space: s.findable for s in spaces}, widths
+    if any(s.crowded for s in spaces):
+        crowds = materialize(copies.where(crowded).select(*vector))
+        number = f"row_number() OVER (PARTITION BY {', '.join(vector)} ORDER BY {', '.join(keys)})"
+        firsts = derive(attach(digested, crowds, vector, "left_semi"), copy=number).where(f"copy <= {keep}")
+        rows = stack([attach(digested, crowds, vector, "left_anti"), materialize(firsts)]).select(*rows.columns)
+    return rows, {s.space: s.size for s in spaces}, {s.space: s.width for s in spaces}
 
 
 class _BroadcastCorpus:

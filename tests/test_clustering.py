@@ -3,7 +3,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from alertrisk.operators import cells, dbscan
+from alertrisk.operators import cells, dbscan, plane_grid
 from alertrisk.operators.cluster_stats import describe_clusters, label_density, with_cluster_rates
 from alertrisk.operators.components import label_components
 from alertrisk.operators.dbscan import cluster_sweep, density_clusters
@@ -30,7 +30,7 @@ def assert_sweep_matches_brute_force(spark, points, radii, densities):
 
 
 def test_sweep_with_a_hot_point_and_sharded_cells(spark, monkeypatch):
-    monkeypatch.setattr(dbscan, "SITES_PER_SHARD", 10)
+    monkeypatch.setattr(plane_grid, "SITES_PER_SHARD", 10)
     rng = np.random.default_rng(5)
     parts = np.zeros((500, 2)), rng.standard_cauchy((700, 2)) * 2, rng.integers(-25, -10, (300, 2))
     assert_sweep_matches_brute_force(spark, np.vstack(parts), [1, 2.5], [1, 4, 12])

@@ -67,12 +67,12 @@ def test_a_score_of_one_half_is_negative(spark):
     assert measured == [(0, 1, 1, 1, 1, 0.5, 0.5), (1, 0, 0, 0, 1, 1.0, 0.0)]
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_large_lookups_are_joined_with_salted_hot_keys(scores, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     lookup = scores.where("sar_prob > 0.2").groupBy("sar_prob").count()
-    lookup = lookup.drop("count") if how == "left_semi" else lookup
+    lookup = lookup.drop("count") if how.startswith("left_") else lookup
     salted = joins.attach(scores, lookup, ["sar_prob"], how)
     assert "SortMergeJoin" in plan_of(salted)
     assert frame(salted).equals(frame(scores.join(lookup, "sar_prob", how).select(*salted.columns)))
