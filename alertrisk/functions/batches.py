@@ -28,6 +28,9 @@ Columns = Mapping[str, Any]
 
 # The most partial summaries of one key that are merged in one place.
 MERGE_FAN_IN = 48
+# A task holds back this much output until it has read its input. On some Linux kernels the TCP
+# connection to a Python worker can stall for good when both of its directions are full.
+HELD_OUTPUT_BYTES = 128 << 20
 
 
 def with_space(rows: DataFrame) -> DataFrame:
@@ -90,9 +93,16 @@ def map_batches(rows: DataFrame, transform: Callable[[pa.Table], Iterable[Column
     layout = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
         for batch in batches:
             for block in transform(pa.table(batch)):
-                yield from pa.table(dict(block), schema=layout).to_batches()
+                output = pa.table(dict(block), schema=layout)
+                held += output.to_batches()
+                held_bytes += output.nbytes
+                if held_bytes > HELD_OUTPUT_BYTES:
+                    yield from held
+                    held, held_bytes = [], 0
+        yield from held
 
     return rows.mapInArrow(run, result)
 

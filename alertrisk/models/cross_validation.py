@@ -30,7 +30,7 @@ from alertrisk.models.spark_ml import fit_boosting, fit_decision_tree, fit_deep_
 from alertrisk.operators.moments import Moments, measure_moments
 from alertrisk.operators.preprocessing import Projection, Recipe
 from alertrisk.operators.resampling import Resampler
-from alertrisk.session import concurrently, materialize
+from alertrisk.session import concurrently, materialize, vector_task_count
 
 LINEAR_MODELS = {"LR": LOGISTIC, "logistic_regression": LOGISTIC, "SGDC": BUDGETED_LOGISTIC}
 # These are fitted run by run.
@@ -79,6 +79,10 @@ class _Space:
     positions: Sequence[int]
     projection: Projection
 
+    @property
+    def width(self) -> int:
+        return self.projection.apply(np.empty((0, len(self.positions)))).shape[1]
+
 
 def cross_validate(
     rows: DataFrame,
@@ -114,12 +118,15 @@ class _TrainingSets:
         seed: int,
     ):
         by_fold = measure_moments(rows, by="fold")
-        self._rows, self._alerts = rows, sum(moments.rows for moments in by_fold.values())
+        self._alerts = sum(moments.rows for moments in by_fold.values())
         self._numbers = {key: number for number, key in enumerate(sorted({run.space for run in runs}))}
         self._spaces = [
             _fit_space(by_fold, fold, feature_sets[feature], recipes[recipe]) for fold, feature, recipe in self._numbers
         ]
-        self._resampler = Resampler(materialize(_space_rows(rows, self._spaces, held_out=False)), seed=seed)
+        # Each row turns into one per space, so the tasks are sized for what they produce.
+        numbers = self._alerts * sum(space.width for space in self._spaces)
+        self._rows = materialize(rows.repartition(vector_task_count(rows.sparkSession, numbers), "alert_key"))
+        self._resampler = Resampler(materialize(_space_rows(self._rows, self._spaces, held_out=False)), seed=seed)
         self._samplers = sorted({run.sampling for run in runs})
         self._plans = concurrently(rows.sparkSession, [partial(self._resampler.plan, name) for name in self._samplers])
 

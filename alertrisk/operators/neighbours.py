@@ -27,12 +27,13 @@ from alertrisk.functions.batches import (
 )
 from alertrisk.functions.block_search import NEIGHBOUR, BlockSearch
 from alertrisk.functions.expressions import aggregate, derive, stack
-from alertrisk.operators.cells import fit_cells
+from alertrisk.operators.cells import CellTree, fit_cells, leaf_size
 from alertrisk.operators.joins import attach
-from alertrisk.session import materialize, task_count
+from alertrisk.session import materialize, vector_task_count
 
+# The rows compared with a query at a time, and the most rows stored and shuffled as one cell.
 CELL_ROWS = 3000
-CELLS_PER_TASK = 32
+MAX_CELL_ROWS = 48_000
 QUERIES_PER_SHARD = 8000
 # A corpus of at most one cell per space and at most this many numbers (16 MB) is broadcast.
 BROADCAST_VALUES = 2_000_000
@@ -55,7 +56,7 @@ class NeighbourIndex:
         if numbers <= BROADCAST_VALUES and all(size <= cell_rows for size in sizes.values()):
             self._corpus = _BroadcastCorpus(self._rows, by_key)
         else:
-            self._corpus = _CellCorpus(self._rows, by_key, sizes, cell_rows)
+            self._corpus = _CellCorpus(self._rows, by_key, sizes, numbers, cell_rows)
 
     def search(
         self, queries: DataFrame, k: int, *, slack: float = 0.0, squared: bool = False, vectors: bool = False
@@ -120,33 +121,34 @@ class _BroadcastCorpus:
 
 
 class _CellCorpus:
-    """A corpus of any size, stored as one packed block per cell."""
+    """A corpus of any size, stored as one packed block per cell.
 
-    def __init__(self, rows: DataFrame, by_key: list, sizes: Mapping[int, int], cell_rows: int):
+    Cells grow beyond ``cell_rows`` where the tree would get too large; tasks then cut them further.
+    """
+
+    def __init__(self, rows: DataFrame, by_key: list, sizes: Mapping[int, int], numbers: int, cell_rows: int):
         def pack(cell: pa.Table) -> Columns:
             return {"cell": cell["cell"][:1], "block": [to_block(cell.drop_columns("cell").sort_by(by_key))]}
 
-        self._tree = fit_cells(rows, sizes, cell_rows)
-        self._tasks = task_count(rows.sparkSession, len(self._tree), CELLS_PER_TASK)
-        assigned = self._tree.assign(rows).repartition(self._tasks, "cell")
+        stored_rows = min(leaf_size(sum(sizes.values()), cell_rows), MAX_CELL_ROWS)
+        self._cell_rows, self._shard_size = cell_rows, QUERIES_PER_SHARD * stored_rows // cell_rows
+        self._tree = fit_cells(rows, sizes, stored_rows)
+        self._numbers = numbers
+        assigned = self._tree.assign(rows).repartition(vector_task_count(rows.sparkSession, numbers), "cell")
         self._cells = materialize(map_groups(assigned, "cell", pack, "cell bigint, block binary"))
 
     def search(self, queries: DataFrame, search: BlockSearch, found: str, slack: float) -> DataFrame:
-        tree = self._tree
-
-        def visit_home(visitors: pa.Table, cell: pa.Table) -> Iterator[Columns]:
-            """Yields the finds, and then each query once more with the cells that it has yet to visit."""
-            kth_best = np.full(len(visitors), np.inf)
-            for block in cell["block"]:
-                pairs, kth_best = search.run(visitors, from_block(block))
-                yield pairs
-            reach, space = search.reach(kth_best), visitors["space"][0].as_py()
-            row, onward = tree.nearby(space, to_matrix(visitors["features"]), reach / (1 + slack))
-            yield columns_of(visitors) | {"reach": reach, "onward": _lists_by_row(row, onward, len(visitors))}
-
-        def visit_other(visitors: pa.Table, cell: pa.Table) -> Iterator[Columns]:
-            for block in cell["block"]:
-                yield search.run(visitors, from_block(block), visitors["reach"].to_numpy())[0]
+        tree, cell_rows = self._tree, self._cell_rows
+
+        def visit_home(visitors: pa.Table, cell: pa.Table) -> list[Columns]:
+            """The finds, and then each query once more with the cells that it has yet to visit."""
+            finds, reach = _search_cell(search, visitors, np.full(len(visitors), np.inf), cell, cell_rows)
+            space, vectors = visitors["space"][0].as_py(), to_matrix(visitors["features"])
+            onward = _lists_by_row(*tree.nearby(space, vectors, reach / (1 + slack)), len(visitors))
+            return [*finds, columns_of(visitors) | {"reach": reach, "onward": onward}]
+
+        def visit_other(visitors: pa.Table, cell: pa.Table) -> list[Columns]:
+            return _search_cell(search, visitors, visitors["reach"].to_numpy(), cell, cell_rows)[0]
 
         plans = f"{ddl(queries)}, {found}, reach double, onward array<bigint>"
         at_home = materialize(self._meet(tree.assign(queries), visit_home, plans))
@@ -158,14 +160,43 @@ class _CellCorpus:
         rank = f"row_number() OVER (PARTITION BY space, {query} ORDER BY distance, {neighbour})"
         return derive(finds, rank=rank).where(f"rank <= {search.k}")
 
-    def _meet(self, visits: DataFrame, visit: Callable[..., Iterator[Columns]], schema: str) -> DataFrame:
+    def _meet(self, visits: DataFrame, visit: Callable[..., list[Columns]], schema: str) -> DataFrame:
         """Bring each cell together with its visitors; a busy cell is copied to several shards of them."""
-        demand = materialize(aggregate(visits, ["cell"], shards=f"ceil(count(*) / {QUERIES_PER_SHARD})"))
+        shards = f"ceil(count(*) / {self._shard_size})"
+        load = materialize(aggregate(visits, ["cell"], shards=shards, numbers="sum(size(features))"))
+        numbers, demand = load.selectExpr("coalesce(sum(numbers), 0)").first()[0], load.drop("numbers")
+        tasks = vector_task_count(visits.sparkSession, numbers + self._numbers)
         visitors, cells = (attach(side, demand, ["cell"], at_most=len(self._tree)) for side in (visits, self._cells))
         visitors = derive(visitors, shard="pmod(hash(struct(* EXCEPT (features))), shards)")
         cells = derive(cells, shard="explode(sequence(0L, shards - 1))")
         keys = ["cell", "shard"]
-        return map_cogroups(*(side.repartition(self._tasks, *keys) for side in (visitors, cells)), keys, visit, schema)
+        return map_cogroups(*(side.repartition(tasks, *keys) for side in (visitors, cells)), keys, visit, schema)
+
+
+def _search_cell(
+    search: BlockSearch, visitors: pa.Table, reach: np.ndarray, cell: pa.Table, part_rows: int
+) -> tuple[list[Columns], np.ndarray]:
+    """The visitors' finds in a cell, and their ``reach`` as narrowed by them.
+
+    An oversized cell is searched like the whole corpus: home part first, then the parts within reach.
+    """
+    finds, reach = [], reach.copy()
+    if not len(cell):
+        return finds, reach
+    residents, queries = from_block(cell["block"][0]), to_matrix(visitors["features"])
+    parts = CellTree.over(to_matrix(residents["features"]), 2 * part_rows)
+    part_of = parts.home(0, to_matrix(residents["features"]))
+
+    def visit(rows: np.ndarray, targets: np.ndarray) -> None:
+        for part in np.intersect1d(targets, part_of):
+            asking = rows[targets == part]
+            pairs, kth_best = search.run(visitors.take(asking), residents.filter(part_of == part), reach[asking])
+            reach[asking] = np.minimum(reach[asking], search.reach(kth_best))
+            finds.append(pairs)
+
+    visit(np.arange(len(queries)), parts.home(0, queries))
+    visit(*parts.nearby(0, queries, reach))
+    return finds, reach
 
 
 def _lists_by_row(row: np.ndarray, values: np.ndarray, rows: int) -> pa.ListArray:

@@ -24,7 +24,7 @@ from alertrisk.operators.categories import Binning
 from alertrisk.operators.joins import NARROW_ROW_BYTES, attach
 from alertrisk.operators.neighbours import NeighbourIndex, nearest_neighbours
 from alertrisk.operators.ranking import number_rows
-from alertrisk.session import computed_once, materialize, task_count
+from alertrisk.session import computed_once, materialize, vector_task_count
 
 SAMPLERS = (
     "adasyn",
@@ -83,7 +83,7 @@ class Resampler:
         ).collect()
         self._positives = {s.space: s.positives for s in spaces}
         self._deficits = {s.space: max(math.floor(Fraction(str(ratio)) * s.negatives) - s.positives, 0) for s in spaces}
-        self._anchor_bytes = NARROW_ROW_BYTES + 16 * max((s.width for s in spaces), default=0)
+        self._widths = {s.space: s.width for s in spaces}
 
     def plan(self, sampler: str) -> Resampling:
         """Run one of ``SAMPLERS`` by name."""
@@ -166,7 +166,8 @@ class Resampler:
 
     def added_rows(self, plan: Resampling) -> DataFrame:
         """The rows that ``plan`` adds, with their vectors."""
-        drawn = attach(plan.draws, plan.anchors, ANCHOR, row_bytes=self._anchor_bytes)
+        two_vectors = NARROW_ROW_BYTES + 16 * max(self._widths.values(), default=0)
+        drawn = attach(plan.draws, plan.anchors, ANCHOR, row_bytes=two_vectors)
         moved = "zip_with(features, neighbour_features, (a, b) -> a + gap * (b - a))"
         added = derive(drawn, origin="'added'", sar_flag=str(REPORTED), features=f"if(gap IS NULL, features, {moved})")
         return added.drop("rank", "lot", "neighbour_features")
@@ -217,7 +218,8 @@ class Resampler:
         return aggregate(near, ["space", "alert_key"], hostile=f"count_if(neighbour_sar_flag = {FALSE_ALARM})")
 
     def _draw_tasks(self) -> int:
-        return task_count(self.rows.sparkSession, sum(self._deficits.values()), 200_000)
+        numbers = sum(deficit * self._widths[space] for space, deficit in self._deficits.items())
+        return vector_task_count(self.rows.sparkSession, numbers)
 
     def _draw(self, purpose: str, seeds: DataFrame) -> DataFrame:
         """Make up each space's deficit with rows drawn evenly from ``seeds``, numbered by ``row_id``."""

@@ -19,6 +19,7 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 SMALL_INPUT_BYTES = 16 << 20
+NUMBERS_PER_TASK = 1_500_000
 
 
 def build_session(app_name: str = "alertrisk", settings: dict[str, str] | None = None) -> SparkSession:
@@ -28,6 +29,8 @@ def build_session(app_name: str = "alertrisk", settings: dict[str, str] | None =
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # The wide feature plans alone overflow the default cache of 100 generated classes.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Faster than TCP between executor and Python worker, and free of its stalls.
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
@@ -82,6 +85,11 @@ def task_count(spark: SparkSession, items: float = 0, items_per_task: int = 1) -
     return max(spark.sparkContext.defaultParallelism, math.ceil(items / items_per_task))
 
 
+def vector_task_count(spark: SparkSession, numbers: float) -> int:
+    """Tasks for a stage that takes vectors with this many ``numbers`` in all through Python."""
+    return task_count(spark, numbers, NUMBERS_PER_TASK)
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent chains of Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -40,10 +40,12 @@ def test_search_matches_brute_force(spark, awkward, cell_rows, squared):
     assert_exact(found, awkward, 5, power=1 if squared else 0.5)
 
 
-@pytest.mark.parametrize("limit", [{"MAX_LEAVES": 8}, {"SAMPLE_ROWS_PER_TASK": 100}])
-def test_search_stays_exact_at_the_size_limits(spark, awkward, monkeypatch, limit):
-    monkeypatch.setattr(cells, *limit, *limit.values())
-    monkeypatch.setattr(neighbours, "QUERIES_PER_SHARD", 25)
+@pytest.mark.parametrize(
+    "limits", [{"MAX_LEAVES": 8}, {"MAX_LEAVES": 8, "MAX_CELL_ROWS": 50}, {"SAMPLE_ROWS_PER_TASK": 100}], ids=str
+)
+def test_search_stays_exact_at_the_size_limits(spark, awkward, monkeypatch, limits):
+    for name, value in (limits | {"QUERIES_PER_SHARD": 25}).items():
+        monkeypatch.setattr(cells if hasattr(cells, name) else neighbours, name, value)
     rows = vector_rows(spark, awkward)
     assert_exact(NeighbourIndex(rows, 4, cell_rows=30).search(rows, 3), awkward, 3)
 

@@ -41,6 +41,12 @@ def test_moments_merge_in_a_tree_without_losing_precision(spark, monkeypatch):
     np.testing.assert_allclose(odd.scatter / 99, np.cov(vectors[1::2].T), atol=1e-5)
 
 
+def test_output_beyond_what_a_task_holds_back_arrives_whole(spark, monkeypatch):
+    monkeypatch.setattr(batches, "HELD_OUTPUT_BYTES", 100_000)
+    tripled = batches.map_batches(spark.range(0, 25_000, 1, 1), lambda batch: [{"id": batch["id"]}] * 3, "id bigint")
+    assert tripled.selectExpr("count(*)", "count(DISTINCT id)").first() == (75_000, 25_000)
+
+
 def test_constant_features_and_empty_training_sets(spark):
     rows = vector_rows(spark, [[0.1, 7]] * 3)
     assert matrix(frame(fit_scaler(rows, STANDARD).transform(rows)).features).tolist() == [[0, 0]] * 3
