@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from alertrisk.session import materialize
 
 Summary = TypeVar("Summary")
+Output = TypeVar("Output", pa.RecordBatch, pa.Array)
 Columns = Mapping[str, Any]
 
 # The most partial summaries of one key that are merged in one place.
@@ -87,26 +88,37 @@ def split_by(table: pa.Table, column: str = "space") -> Iterator[tuple[int, pa.T
         yield int(value), table if len(distinct) == 1 else table.filter(values == value)
 
 
-def map_batches(rows: DataFrame, transform: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
-    """Replace each batch of rows by the blocks of columns that ``transform`` yields for it."""
+def held_back(outputs: Iterable[Output]) -> Iterator[Output]:
+    """Pass Arrow batches or arrays on in bursts of ``HELD_OUTPUT_BYTES``."""
+    held, held_bytes = [], 0
+    for output in outputs:
+        held.append(output)
+        held_bytes += output.nbytes
+        if held_bytes > HELD_OUTPUT_BYTES:
+            yield from held
+            held, held_bytes = [], 0
+    yield from held
+
+
+def map_partitions(
+    rows: DataFrame, transform: Callable[[Iterator[pa.Table]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Replace each partition, handed over batch by batch, by the blocks of columns that ``transform`` yields."""
     result = StructType.fromDDL(schema)
     layout = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_bytes = [], 0
-        for batch in batches:
-            for block in transform(pa.table(batch)):
-                output = pa.table(dict(block), schema=layout)
-                held += output.to_batches()
-                held_bytes += output.nbytes
-                if held_bytes > HELD_OUTPUT_BYTES:
-                    yield from held
-                    held, held_bytes = [], 0
-        yield from held
+        blocks = transform(map(pa.table, batches))
+        return held_back(batch for block in blocks for batch in pa.table(dict(block), schema=layout).to_batches())
 
     return rows.mapInArrow(run, result)
 
 
+def map_batches(rows: DataFrame, transform: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
+    """Replace each batch of rows by the blocks of columns that ``transform`` yields for it."""
+    return map_partitions(rows, lambda batches: (block for batch in batches for block in transform(batch)), schema)
+
+
 def map_groups(rows: DataFrame, key: str, transform: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Replace each group of rows, whose size the caller has bounded, by one block of columns."""
     result = StructType.fromDDL(schema)
