@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from alertrisk.functions.expressions import aggregate
 from alertrisk.session import materialize
@@ -14,8 +15,8 @@ from alertrisk.session import materialize
 # The largest lookup that is sent to every executor, and the size assumed for a row of a few scalars.
 BROADCAST_BYTES = 64 << 20
 NARROW_ROW_BYTES = 128
-# A key is hot above this share of the rows, so there are fewer than 1 / HOT_SHARE hot keys.
-HOT_SHARE = 1e-4
+# Only so many of the largest keys are salted; any other key has less than 1 / MAX_HOT_KEYS of the rows.
+MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 1_000_000
 
 
@@ -31,19 +32,24 @@ def attach(
     """Append the columns of ``lookup``, ``row_bytes`` wide, in an inner, left, semi or anti join.
 
     A small lookup is broadcast. Unless it is known to have ``at_most`` few enough rows it is counted
-    first, so pass one that is materialized or cheap. If it is large, the rows of each hot key are dealt
-    over several salts and its lookup row is repeated for each, so no task receives the whole key.
+    first, so pass one that is materialized or cheap. If it is large, one aggregate over the keys of
+    ``rows`` finds the hot ones. Their rows are dealt over several salts by a hash of their own values, and
+    their lookup row is repeated for each, so no task receives the whole key. Without hot keys the join
+    is a plain one.
     """
     keys = list(keys)
-    columns = [*rows.columns, *(name for name in lookup.columns if name not in keys)]
+    appended = [] if how in ("semi", "anti") else [name for name in lookup.columns if name not in keys]
+    columns = [*rows.columns, *appended]
     if at_most * row_bytes <= BROADCAST_BYTES or lookup.count() * row_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how).select(*columns)
 
-    rows = materialize(rows.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS ticket"))
-    per_salt = max(ROWS_PER_SALT, int(rows.count() * HOT_SHARE))
-    hot = F.broadcast(materialize(aggregate(rows, keys, salts=f"ceil(count(*) / {per_salt})").where("salts > 1")))
-    dealt = rows.join(hot, keys, "left").selectExpr("*", "pmod(ticket, coalesce(salts, 1)) AS salt")
-    repeated = lookup.join(hot, keys, "left").selectExpr(
+    hot = aggregate(rows, keys, salts=f"ceil(count(*) / {ROWS_PER_SALT})").where("salts > 1")
+    hot = materialize(hot.orderBy(F.desc("salts"), *keys).limit(MAX_HOT_KEYS))
+    if hot.isEmpty():
+        return rows.join(lookup.hint("merge"), keys, how).select(*columns)
+    ticket = F.xxhash64(*(field.name for field in rows.schema if isinstance(field.dataType, AtomicType)), F.lit(0))
+    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("salt", F.pmod(ticket, F.coalesce("salts", F.lit(1))))
+    repeated = lookup.join(F.broadcast(hot), keys, "left").selectExpr(
         *lookup.columns, "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt"
     )
     return dealt.join(repeated.hint("merge"), [*keys, "salt"], how).select(*columns)
