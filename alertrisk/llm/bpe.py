@@ -37,14 +37,26 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null list gives no bytes. A null id, or one outside the vocabulary, is an error.
     """
-    tokens = vocabulary.tokens
+    to_bytes = block_function(lambda ids: _decoded(Ragged.from_lists(ids), vocabulary), "binary")
+    return rows.withColumn("decoded", to_bytes(F.col("token_ids")))
 
-    def to_bytes(column: pa.Array) -> pa.Array:
-        ids = Ragged.from_lists(column)
-        pieces = Ragged.from_texts(tokens.to_binary().take(ids.values))
-        return Ragged(pieces.values, pieces.offsets[ids.offsets]).to_binary()
 
-    return rows.withColumn("decoded", block_function(to_bytes, "binary")(F.col("token_ids")))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task where chaining them would take two."""
+    encoder = Encoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts).to_lists()
+        decoded = [_decoded(Ragged.from_lists(ids.slice(*bounds)), vocabulary) for bounds in block_bounds(ids)]
+        return pa.StructArray.from_arrays([ids, pa.concat_arrays(decoded)], ["token_ids", "decoded"])
+
+    both = block_function(there_and_back, "struct<token_ids: array<int>, decoded: binary>", CORPUS_BYTES)(whole_text())
+    return docs.withColumns({"token_ids": both.token_ids, "decoded": both.decoded})
+
+
+def _decoded(ids: Ragged, vocabulary: Vocabulary) -> pa.Array:
+    pieces = Ragged.from_texts(vocabulary.tokens.to_binary().take(ids.values))
+    return Ragged(pieces.values, pieces.offsets[ids.offsets]).to_binary()
 
 
 class Encoder:
@@ -69,6 +81,8 @@ class Encoder:
         words = words.to_binary().dictionary_encode()
         del starts
         ids = Ragged.from_lists(self._encode_words(words.dictionary).take(words.indices))
+        # Arrow's allocator would otherwise keep the word table's memory for the life of the worker.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.offsets[first_words])
 
     def _word_starts(self, texts: Ragged) -> np.ndarray:

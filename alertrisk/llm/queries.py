@@ -75,7 +75,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the bytes that those decode to."""
     vocabulary = Vocabulary.from_tiktoken(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).selectExpr(
+    return bpe.round_trip(_texts(spark, data_dir), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",

@@ -88,5 +88,5 @@ def test_query_encodes_once_and_digests_ids_and_bytes(spark, data_dir, library):
         return doc_id, len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), text))
 
     found = token_round_trip(spark, data_dir)
-    assert plan_of(found).count("ArrowEvalPython") == 2
+    assert plan_of(found).count("run(") == 1
     assert bag(found) == bag(expected(doc_id, text or "") for doc_id, text in supplied_documents(data_dir))
