@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from alertrisk.functions.expressions import aggregate, stack
 from alertrisk.operators.daily import SOURCES
-from alertrisk.session import spread
 from alertrisk.sources.extracts import Tables
 
 # Statement columns whose yearly mean and months of use are features.
@@ -27,7 +26,7 @@ def profile_statements(statements: DataFrame) -> DataFrame:
     amounts = [(f"ccba{name}Amt_Year", mean(name)) for name in STATEMENT_AMOUNTS]
     amounts.insert(2, ("ccbacycamAax_Year", "double(max(if(cycam != 0, cycam, NULL)))"))
     counts = [(f"ccba{name}Cnt_Year", f"count_if(NOT {name} <=> 0)") for name in (*STATEMENT_AMOUNTS, "byymm")]
-    return aggregate(spread(statements, "cust_id"), ["cust_id"], **dict(amounts + counts))
+    return aggregate(statements, ["cust_id"], **dict(amounts + counts))
 
 
 def activity_spans(tables: Tables) -> DataFrame:

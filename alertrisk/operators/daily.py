@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from alertrisk.functions.expressions import aggregate
 from alertrisk.operators.alerts import CUSTOMER_DAY
-from alertrisk.session import spread
 
 # Codes used in the bank's extracts.
 HOME_CURRENCY = 47
@@ -31,15 +30,14 @@ class Source:
     day: str
     amount: str
     segments: Mapping[str, str]
-    decimals: int = 2
     counts_as: str = "1"
     other_measures: Mapping[str, str] = field(default_factory=dict)
 
-    def measures(self, total: str = "sum({})") -> dict[str, str]:
+    def measures(self) -> dict[str, str]:
         """Aggregate SQL per daily column, over a prepared ``amount`` column."""
         measures = {}
         for segment, predicate in self.segments.items():
-            measures[f"Amt{segment}"] = total.format(f"if({predicate}, amount, NULL)")
+            measures[f"Amt{segment}"] = f"sum(if({predicate}, amount, NULL))"
             measures[f"Cnt{segment}"] = f"sum(if({predicate}, {self.counts_as}, NULL))"
         measures |= self.other_measures
         return {f"{self.name}{name}{DAILY_SUFFIX}": sql for name, sql in measures.items()}
@@ -51,7 +49,6 @@ def deposit_source(convert_fx: bool = False, debit_code: str = "DB") -> Source:
         name="dp",
         day="tx_date",
         amount="tx_amt * exchg_rate" if convert_fx else "tx_amt",
-        decimals=8 if convert_fx else 2,
         segments={
             "": "true",
             "CR": "debit_credit = 'CR'",
@@ -90,19 +87,10 @@ REMITTANCES = Source(
 SOURCES = (CARDS, DEPOSITS, REMITTANCES)
 
 
-def daily_totals(transactions: DataFrame, source: Source, as_double: bool = False) -> DataFrame:
-    """One row per customer and active day with the source's measures; also works on a stream.
-
-    Amounts are exact decimals. With ``as_double`` they are summed as whole cents held in doubles,
-    which takes half the time and is still exact, in any order, up to 2**53 cents a day.
-    """
-    amount, total = f"coalesce({source.amount}, 0)", "sum({})"
-    if as_double and source.decimals <= 2:
-        amount, total = f"rint(double({amount}) * 100)", "sum({}) / 100"
-    elif as_double:
-        total = "double(sum({}))"
-    rows = spread(transactions.withColumnRenamed(source.day, "day"), *CUSTOMER_DAY)
-    return aggregate(rows.selectExpr("*", f"{amount} AS amount"), CUSTOMER_DAY, **source.measures(total))
+def daily_totals(transactions: DataFrame, source: Source) -> DataFrame:
+    """One row per customer and active day with the source's measures, as exact decimals; also works on a stream."""
+    rows = transactions.withColumnRenamed(source.day, "day").selectExpr("*", f"coalesce({source.amount}, 0) AS amount")
+    return aggregate(rows, CUSTOMER_DAY, **source.measures())
 
 
 def daily_measures(daily: DataFrame) -> list[str]:

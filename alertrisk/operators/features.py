@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from alertrisk.functions.expressions import aliased, derive, stack
 from alertrisk.operators.alerts import ALERT_COLUMNS, CUSTOMER_DAY, NO_ALERT, profile_columns
 from alertrisk.operators.customers import profile_statements
-from alertrisk.operators.daily import DAILY_SUFFIX, SOURCES, Source, daily_totals
+from alertrisk.operators.daily import CARDS, DAILY_SUFFIX, REMITTANCES, SOURCES, Source, daily_totals, deposit_source
 from alertrisk.operators.rolling import BY_DAY, DEFAULT_WINDOW, days_since_first, with_baselines, with_strict_sums
-from alertrisk.session import is_small, task_count
 from alertrisk.sources.extracts import Tables
 
 STRICT_WINDOW = 30
@@ -26,8 +26,26 @@ STRICT_WINDOW = 30
 _PROFILE_SPELLING = {"age": "AGE"}
 
 
+@dataclass(frozen=True)
+class FeatureSettings:
+    """The baseline ``window`` in days, and how account transactions are read (see ``deposit_source``)."""
+
+    window: int = DEFAULT_WINDOW
+    convert_fx: bool = False
+    debit_code: str = "DB"
+
+    @property
+    def sources(self) -> tuple[Source, ...]:
+        return CARDS, deposit_source(self.convert_fx, self.debit_code), REMITTANCES
+
+
+def _of_customers(totals: DataFrame, customers: DataFrame | None) -> DataFrame:
+    """Totals have no hot keys. Spark moves the join below their aggregation only if it needs no shuffle there."""
+    return totals if customers is None else totals.join(customers, "cust_id", "left_semi")
+
+
 def _timeline(
-    alerts: DataFrame, tables: Tables, sources: Sequence[Source], look_back: int | None, as_double: bool
+    alerts: DataFrame, tables: Tables, sources: Sequence[Source], look_back: int | None, customers: DataFrame | None
 ) -> tuple[DataFrame, dict[str, str]]:
     """The full outer join of alerts and daily totals, and the ``history`` column of each measure.
 
@@ -35,16 +53,14 @@ def _timeline(
     travel as one struct, so only the days that matter are ever widened.
     """
     parts = {"alert": alerts} | {
-        source.name: daily_totals(tables[source.name], source, as_double) for source in sources
+        source.name: _of_customers(daily_totals(tables[source.name], source), customers) for source in sources
     }
     stacked = stack(
         part.selectExpr(*CUSTOMER_DAY, f"struct(* EXCEPT (cust_id, day)) AS {name}") for name, part in parts.items()
     )
-    # Adaptive execution would fold a small shuffle into one or two tasks, too few for this much work.
-    width = [task_count(alerts.sparkSession)] if all(is_small(tables[source.name]) for source in sources) else []
     alert_follows = f"count(alert) OVER ({BY_DAY} RANGE BETWEEN CURRENT ROW AND {look_back} FOLLOWING) > 0"
     lined_up = derive(
-        stacked.repartition(*width, "cust_id"),
+        stacked.repartition("cust_id"),
         **{name: f"first({name}, true) OVER ({BY_DAY} RANGE CURRENT ROW)" for name in parts},
         **{f"{source.name}_history": days_since_first(f"{source.name} IS NOT NULL") for source in sources},
         opens_day=f"NOT day <=> lag(day) OVER ({BY_DAY})",
@@ -69,9 +85,10 @@ def build_activity_features(
     window: int = DEFAULT_WINDOW,
     sources: Sequence[Source] = SOURCES,
     alerts_only: bool = True,
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """The part of ``build_features`` that comes from transactions: daily totals and their baselines."""
-    days, history = _timeline(alerts, tables, sources, 2 * window if alerts_only else None, as_double=True)
+    days, history = _timeline(alerts, tables, sources, 2 * window if alerts_only else None, customers)
     days = with_baselines(days, window, history)
     return days.where("alert_key IS NOT NULL") if alerts_only else days
 
@@ -82,14 +99,16 @@ def build_features(
     window: int = DEFAULT_WINDOW,
     sources: Sequence[Source] = SOURCES,
     alerts_only: bool = True,
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """One named column per feature for each of ``alerts``, of which a customer-day has at most one.
 
     Without ``alerts_only``, days with transactions but no alert are kept too, labelled ``NO_ALERT``
-    and without profile or statement features.
+    and without profile or statement features. A table of ``customers`` that covers the alerts saves the
+    work on all others.
     """
-    days = build_activity_features(alerts, tables, window, sources, alerts_only)
-    statements = profile_statements(tables["ccba"])
+    days = build_activity_features(alerts, tables, window, sources, alerts_only, customers)
+    statements = _of_customers(profile_statements(tables["ccba"]), customers)
 
     features = {name: name for name in days.columns if name not in alerts.columns}
     for name in profile_columns(alerts):
@@ -113,7 +132,7 @@ def build_strict_features(
     Columns are named like ``dp_amtCR`` and ``dp_amtCR_Accum``, so they cannot be mistaken for the
     trailing means of ``build_features``.
     """
-    days, history = _timeline(alerts, tables, sources, window, as_double=False)
+    days, history = _timeline(alerts, tables, sources, window, None)
     days = with_strict_sums(days, window, history)
     features = {_strict_name(name): name for name in days.columns if name not in alerts.columns}
     return days.where("alert_key IS NOT NULL").selectExpr(

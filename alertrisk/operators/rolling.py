@@ -42,6 +42,9 @@ def with_baselines(
     * ``_AccumDiff`` is the baseline carried forward by its trend, ``2 m(window) - m(2 window)``,
     * ``_ADateDiff`` is the day's deviation from the baseline.
 
+    Sums and differences keep the measures' exact types; only the last division is in doubles. So a huge
+    amount and its reversal cancel to the cent.
+
     They are null on the customer's first day. If ``daily`` mixes sources or omits early days,
     ``history`` names for each measure a column with ``days_since_first`` in its source, null on
     days when that source is idle.
@@ -51,22 +54,23 @@ def with_baselines(
         daily, history = derive(daily, history=days_since_first()), dict.fromkeys(measures, "history")
     spans = {"short": window, "long": 2 * window}
     sums = {
-        f"{days}_{span}": f"if({days} > 0, double(least({days}, {length})), NULL)"
+        f"{days}_{span}": f"if({days} > 0, least({days}, {length}), NULL)"
         for days in history.values()
         for span, length in spans.items()
     }
-    means, features = {}, {}
+    features = {}
     for name in measures:
         for span, length in spans.items():
             sums[f"{name}_{span}"] = f"sum({name}_ADate) OVER {_previous_days(length)}"
-            means[f"{name}_{span}"] = f"coalesce(double({name}_{span}), 0D) / {history[name]}_{span}"
+        today, short, long = (f"coalesce({name}_{part}, 0)" for part in ("ADate", *spans))
+        short_days, long_days = (f"{history[name]}_{span}" for span in spans)
+        trend = f"{short} * (2 * {long_days}) - {long} * {short_days}"
         features[f"{name}_ADate"] = f"double({name}_ADate)"
-        features[f"{name}_ADateDiff"] = f"coalesce(double({name}_ADate), 0D) - {name}_short"
-        features[f"{name}_Accum"] = f"{name}_short"
-        features[f"{name}_AccumDiff"] = f"2D * {name}_short - {name}_long"
+        features[f"{name}_ADateDiff"] = f"double({today} * {short_days} - {short}) / {short_days}"
+        features[f"{name}_Accum"] = f"double({short}) / {short_days}"
+        features[f"{name}_AccumDiff"] = f"double({trend}) / ({short_days} * {long_days})"
     carried = [f"`{name}`" for name in daily.columns if name not in (*features, *history.values())]
-    averaged = derive(daily, **sums).selectExpr(*(f"`{name}`" for name in daily.columns), *aliased(means))
-    return averaged.selectExpr(*carried, *aliased(features))
+    return derive(daily, **sums).selectExpr(*carried, *aliased(features))
 
 
 def with_strict_sums(daily: DataFrame, window: int = 5, history: Mapping[str, str] | None = None) -> DataFrame:

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from alertrisk.operators.alerts import conflicting_alerts, resolve_alerts, unresolved_alerts, usable_alerts
-from alertrisk.operators.daily import CARDS, REMITTANCES, Source, deposit_source
 from alertrisk.operators.feature_sets import feature_names, group_features
-from alertrisk.operators.features import STRICT_WINDOW, build_features, build_strict_features
-from alertrisk.operators.rolling import DEFAULT_WINDOW
+from alertrisk.operators.features import STRICT_WINDOW, FeatureSettings, build_features, build_strict_features
 from alertrisk.session import concurrently, materialize
 from alertrisk.sources.extracts import Extracts
 from alertrisk.sources.schemas import ALERT_TABLES
@@ -22,19 +19,6 @@ from alertrisk.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class FeatureSettings:
-    """The baseline ``window`` in days, and how account transactions are read (see ``deposit_source``)."""
-
-    window: int = DEFAULT_WINDOW
-    convert_fx: bool = False
-    debit_code: str = "DB"
-
-    @property
-    def sources(self) -> tuple[Source, ...]:
-        return CARDS, deposit_source(self.convert_fx, self.debit_code), REMITTANCES
-
-
 def compute_features(extracts: Extracts, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """The feature table as a lazy plan, checked so that the six groups cover every feature."""
     table = build_features(usable_alerts(extracts.opened()), extracts, settings.window, settings.sources)

@@ -145,7 +145,7 @@ FROM ({_every_day_sql(REMIT_DAILY_SQL)})
 
 
 def _rolling(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    days = with_baselines(daily_totals(Extracts(spark, data_dir)[source.name], source, as_double=True))
+    days = with_baselines(daily_totals(Extracts(spark, data_dir)[source.name], source))
     return days.selectExpr(*CUSTOMER_DAY, f"{array_of(feature_names(days))} AS features")
 
 

@@ -18,7 +18,6 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
-SMALL_INPUT_BYTES = 16 << 20
 NUMBERS_PER_TASK = 1_500_000
 
 
@@ -61,22 +60,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which for files is their size on disk, is within ``SMALL_INPUT_BYTES``."""
-    if rows.isStreaming:
-        return False
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_INPUT_BYTES
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input over all cores by ``keys``, and leave a large one as it is.
-
-    A small file is scanned by one task, which would also do all the work up to the first shuffle.
-    A large input has enough splits, and must be aggregated before it is shuffled.
-    """
-    return rows.repartition(task_count(rows.sparkSession), *keys) if is_small(rows) else rows
-
-
 def task_count(spark: SparkSession, items: float = 0, items_per_task: int = 1) -> int:
     """Tasks for a compute-heavy stage: one per core at least, and more as the work grows.
 

@@ -5,7 +5,7 @@ import random
 import pandas as pd
 import pytest
 
-from alertrisk.session import build_session
+from alertrisk.session import build_session, shared_folder
 from tests.support import feature_frame, supplied_tables, write_extracts
 
 
@@ -20,7 +20,9 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("alertrisk tests", settings)
+    session = build_session("alertrisk tests", settings)
+    shared_folder(session)
+    return session
 
 
 @pytest.fixture(scope="session")
