@@ -1,13 +1,4 @@
-import pytest
 from hypothesis import settings
 
-from alertrisk.session import shared_folder
-
 settings.register_profile("corpus", deadline=None, derandomize=True, database=None, max_examples=300)
 settings.load_profile("corpus")
-
-
-@pytest.fixture(scope="session")
-def spark(spark):
-    shared_folder(spark)
-    return spark
