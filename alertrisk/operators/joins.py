@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from alertrisk.functions.expressions import aggregate
 from alertrisk.session import materialize
@@ -20,6 +19,16 @@ MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 1_000_000
 
 
+def fits_broadcast(lookup: DataFrame, row_bytes: int = NARROW_ROW_BYTES, at_most: float = math.inf) -> bool:
+    """Whether a table is within ``BROADCAST_BYTES``. It is counted unless it has ``at_most`` few enough rows."""
+    return at_most * row_bytes <= BROADCAST_BYTES or lookup.count() * row_bytes <= BROADCAST_BYTES
+
+
+def broadcast_if(rows: DataFrame, at_most: float, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
+    """Mark a table for broadcast if even ``at_most`` rows fit. Its join then shuffles neither side."""
+    return F.broadcast(rows) if at_most * row_bytes <= BROADCAST_BYTES else rows
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,
@@ -38,17 +47,16 @@ def attach(
     is a plain one.
     """
     keys = list(keys)
-    appended = [] if how in ("semi", "anti") else [name for name in lookup.columns if name not in keys]
+    appended = [] if how.endswith(("semi", "anti")) else [name for name in lookup.columns if name not in keys]
     columns = [*rows.columns, *appended]
-    if at_most * row_bytes <= BROADCAST_BYTES or lookup.count() * row_bytes <= BROADCAST_BYTES:
+    if fits_broadcast(lookup, row_bytes, at_most):
         return rows.join(F.broadcast(lookup), keys, how).select(*columns)
 
     hot = aggregate(rows, keys, salts=f"ceil(count(*) / {ROWS_PER_SALT})").where("salts > 1")
     hot = materialize(hot.orderBy(F.desc("salts"), *keys).limit(MAX_HOT_KEYS))
     if hot.isEmpty():
         return rows.join(lookup.hint("merge"), keys, how).select(*columns)
-    ticket = F.xxhash64(*(field.name for field in rows.schema if isinstance(field.dataType, AtomicType)), F.lit(0))
-    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("salt", F.pmod(ticket, F.coalesce("salts", F.lit(1))))
+    dealt = rows.join(F.broadcast(hot), keys, "left").selectExpr("*", "pmod(xxhash64(*), coalesce(salts, 1)) AS salt")
     repeated = lookup.join(F.broadcast(hot), keys, "left").selectExpr(
         *lookup.columns, "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt"
     )

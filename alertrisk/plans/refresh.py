@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alertrisk.functions.expressions import aggregate, array_of, derive, stack
 from alertrisk.operators.alerts import ALERT_COLUMNS, usable_alerts
 from alertrisk.operators.feature_sets import feature_names
-from alertrisk.operators.features import build_features
-from alertrisk.operators.joins import attach
-from alertrisk.plans.feature_table import FeatureSettings
+from alertrisk.operators.features import FeatureSettings, build_features
+from alertrisk.operators.joins import fits_broadcast
+from alertrisk.plans.feature_table import compute_features
 from alertrisk.session import materialize
 from alertrisk.sources.extracts import Extracts
-from alertrisk.sources.keyed_table import DELETED, KeyedTable
+from alertrisk.sources.keyed_table import DEFAULT_BUCKETS, DELETED, KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -22,19 +23,25 @@ log = logging.getLogger(__name__)
 TOLERANCE = 1e-6
 
 
-def _table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/current_features", ["alert_key"])
+def _table(like: DataFrame, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    return KeyedTable(like.sparkSession, f"{output_dir}/current_features", ["alert_key"], like.schema, buckets)
 
 
 def store_features_as_of(
-    spark: SparkSession, input_dir: str, output_dir: str, cut: int, features: FeatureSettings = FeatureSettings()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    cut: int,
+    features: FeatureSettings = FeatureSettings(),
+    buckets: int = DEFAULT_BUCKETS,
 ) -> KeyedTable:
     """Write ``current_features`` as they stood before day ``cut``, from the transactions loaded by then."""
     extracts = Extracts(spark, input_dir).opened()
     known = {source.name: extracts[source.name].where(f"load_date < {cut}") for source in features.sources}
     alerts = usable_alerts(extracts).where(f"day < {cut}")
-    table = _table(spark, output_dir)
-    table.replace(build_features(alerts, {**extracts, **known}, features.window, features.sources))
+    rows = build_features(alerts, {**extracts, **known}, features.window, features.sources)
+    table = _table(rows, output_dir, buckets)
+    table.replace(rows)
     return table
 
 
@@ -48,7 +55,10 @@ def refresh_features(
     Statements are taken to be unchanged. Returns ``alert_key`` and ``change`` (``inserted``, ``updated``
     or ``deleted``) of the rows that were written; merging the same arrivals again writes none.
     """
-    extracts, table = Extracts(spark, input_dir).opened(), _table(spark, output_dir)
+    extracts = Extracts(spark, input_dir)
+    table = _table(compute_features(extracts, features), output_dir)
+    if not table.exists():
+        raise FileNotFoundError(f"{output_dir} holds no features to refresh")
     stored, alerts = table.read(), materialize(usable_alerts(extracts))
 
     arrivals = stack(
@@ -62,11 +72,8 @@ def refresh_features(
         .select(*alerts.columns)
     )
     customers = materialize(stale.select("cust_id").distinct())
-    history = {
-        name: attach(extracts[name], customers, ["cust_id"], "left_semi")
-        for name in ("ccba", *(source.name for source in features.sources))
-    }
-    fresh = build_features(stale, history, features.window, features.sources)
+    customers = F.broadcast(customers) if fits_broadcast(customers) else customers
+    fresh = build_features(stale, extracts, features.window, features.sources, customers=customers)
 
     withdrawn = stored.select("alert_key").join(alerts, "alert_key", "left_anti")
     outdated = stored.join(stale.select("alert_key"), "alert_key", "left_semi")

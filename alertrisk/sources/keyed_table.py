@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,39 +13,42 @@ from alertrisk.functions.expressions import derive
 from alertrisk.sources import paths
 
 DELETED = "deleted"
+DEFAULT_BUCKETS = 16
 MAX_CHANGES = 16
 
-_COMMIT = re.compile(r"(\d{10})-(snapshot|changes)")
+_COMMIT = re.compile(r"(\d{10})-(snapshot|changes|compacted)-of-(\d+)")
+_BUCKET = re.compile(r"bucket=(\d+)")
 
 
 class KeyedTable:
-    """A snapshot plus folders of later changes, for one writer at a time.
+    """Buckets of rows, each a base plus folders of later changes, for one writer at a time.
 
-    An upsert writes only its own rows, and counts once Spark has marked its folder complete, so a
-    stop leaves the old table or the new one. Changes hold whole rows, which makes repeating an upsert
-    harmless. After ``MAX_CHANGES`` of them a fresh snapshot keeps reads short. ``schema`` may be left
-    out if the table starts with ``replace``.
+    A row's bucket follows from a hash of its first key. An upsert writes only its own rows, and counts once
+    Spark has marked its folder complete, so a stop leaves the old table or the new one. Changes hold whole
+    rows, which makes repeating an upsert harmless. A bucket with over ``MAX_CHANGES`` of them is compacted
+    by itself. The first write fixes the number of ``buckets``; choose it so that one holds about a gigabyte.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType, buckets: int = DEFAULT_BUCKETS
+    ):
         self._spark, self._root, self._keys, self._schema = spark, root, list(keys), schema
+        self._buckets = next((int(commit[3]) for commit in self._commits()), buckets)
+        self._bucket_of_row = f"int(pmod(xxhash64(string({self._keys[0]})), {self._buckets}))"
+        self._complete: dict[str, dict[int, str]] = {}
+
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return any(self._contents(commit[0]) is not None for commit in self._commits())
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changes are ranked; the snapshot is merely filtered by their keys."""
-        folders = self._live_folders()
-        if not folders and self._schema is None:
-            raise FileNotFoundError(f"{self._root} holds no table")
-        if not folders:
-            return self._spark.createDataFrame([], self._schema)
-        schema = self._schema or self._spark.read.parquet(folders[0]).drop(DELETED, "commit_no").schema
-        reader = self._spark.read.schema(StructType(list(schema)).add(DELETED, "boolean").add("commit_no", "long"))
-        rows = reader.parquet(folders[0])
-        if folders[1:]:
-            changes = reader.parquet(*folders[1:])
-            newest = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY commit_no DESC)"
-            latest = derive(changes, recency=newest).where("recency = 1").drop("recency")
-            rows = latest.unionByName(rows.join(changes, self._keys, "left_anti"))
-        return rows.where(f"NOT {DELETED}").drop(DELETED, "commit_no")
+        """The current rows."""
+        return self._merge(self._live_folders().values())
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just those buckets in which the first keys of ``rows`` lie."""
+        wanted = {row[0] for row in rows.selectExpr(self._bucket_of_row).distinct().collect()}
+        return self._merge(folders for bucket, folders in self._live_folders().items() if bucket in wanted)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -53,26 +57,52 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Apply at most one row per key, and return them as stored. A true ``DELETED`` column removes a key."""
         stored = self._commit("changes", changes)
-        if len(self._live_folders()) > MAX_CHANGES:
-            self.replace(self.read())
+        if cluttered := [folders for folders in self._live_folders().values() if len(folders) > MAX_CHANGES]:
+            self._commit("compacted", self._merge(cluttered))
         return stored
 
+    def _merge(self, buckets: Iterable[list[str]]) -> DataFrame:
+        """Only the changes are ranked; the bases are merely filtered by their keys."""
+        buckets = list(buckets)
+        schema = StructType(list(self._schema)).add(DELETED, "boolean").add("commit_no", "long")
+        rows = self._scan([folders[0] for folders in buckets], schema)
+        if later := [folder for folders in buckets for folder in folders[1:]]:
+            changes = self._scan(later, schema)
+            newest = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY commit_no DESC)"
+            latest = derive(changes, recency=newest).where("recency = 1").drop("recency")
+            rows = latest.unionByName(rows.join(changes, self._keys, "left_anti"))
+        return rows.where(f"NOT {DELETED}").drop(DELETED, "commit_no")
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*folders) if folders else self._spark.createDataFrame([], schema)
+
     def _commits(self) -> list[re.Match]:
         return list(filter(None, map(_COMMIT.fullmatch, paths.children(self._spark, self._root))))
 
-    def _live_folders(self) -> list[str]:
-        """The complete commits from the last snapshot on."""
-        folders = []
-        for commit in reversed(self._commits()):
-            if paths.is_complete(self._spark, f"{self._root}/{commit[0]}"):
-                folders.insert(0, f"{self._root}/{commit[0]}")
-                if commit[2] == "snapshot":
-                    break
-        return folders
+    def _contents(self, commit: str) -> dict[int, str] | None:
+        """The folder of each bucket in a commit, if it is complete. It then never changes, so it is listed once."""
+        folder = f"{self._root}/{commit}"
+        if commit not in self._complete and paths.is_complete(self._spark, folder):
+            buckets = filter(None, map(_BUCKET.fullmatch, paths.children(self._spark, folder)))
+            self._complete[commit] = {int(bucket[1]): f"{folder}/{bucket[0]}" for bucket in buckets}
+        return self._complete.get(commit)
+
+    def _live_folders(self) -> dict[int, list[str]]:
+        """For each bucket, its base and then its changes in order."""
+        live = defaultdict(list)
+        for commit in self._commits():
+            if (contents := self._contents(commit[0])) is None:
+                continue
+            if commit[2] == "snapshot":
+                live.clear()
+            for bucket, folder in contents.items():
+                live[bucket] = [*live[bucket], folder] if commit[2] == "changes" else [folder]
+        return live
 
     def _commit(self, kind: str, rows: DataFrame) -> DataFrame:
         number = max((int(commit[1]) for commit in self._commits()), default=0) + 1
-        folder = f"{self._root}/{number:010d}-{kind}"
+        name = f"{number:010d}-{kind}-of-{self._buckets}"
         marks = {DELETED: DELETED if DELETED in rows.columns else "false", "commit_no": f"{number}L"}
-        derive(rows, **marks).write.parquet(folder)
-        return self._spark.read.schema(rows.schema).parquet(folder)
+        bucketed = derive(rows, **marks, bucket=self._bucket_of_row).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{self._root}/{name}")
+        return self._scan(list(self._contents(name).values()), rows.schema)

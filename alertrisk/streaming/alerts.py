@@ -19,7 +19,7 @@ from alertrisk.operators.alerts import (
 from alertrisk.session import materialize
 from alertrisk.sources.extracts import Tables
 from alertrisk.sources.keyed_table import DELETED, KeyedTable
-from alertrisk.sources.store import Store
+from alertrisk.sources.store import Store, fingerprint
 from alertrisk.streaming.runner import Pace, run_updates
 
 
@@ -47,8 +47,8 @@ def maintain_valid_alerts(custinfo: DataFrame, lookups: Tables, output_dir: str,
         return unresolved_alerts(rows.drop("alerts", DELETED))
 
     tables = AlertTables(
-        KeyedTable(spark, f"{output_dir}/valid_alerts", CUSTOMER_DAY, updates.drop(DELETED).schema),
-        KeyedTable(spark, f"{output_dir}/quarantine", ["alert_key"], quarantined(updates).schema),
+        KeyedTable(spark, f"{output_dir}/valid_alerts", CUSTOMER_DAY, updates.drop(DELETED).schema, pace.buckets),
+        KeyedTable(spark, f"{output_dir}/quarantine", ["alert_key"], quarantined(updates).schema, pace.buckets),
     )
 
     def apply(changed: DataFrame) -> None:
@@ -64,16 +64,21 @@ def score_listed_alerts(listed: DataFrame, model_dir: str, output_dir: str, pace
     """Upsert a score for each listed ``alert_key`` into ``scores``, with status ``scored`` or ``no_features``.
 
     ``model_dir`` holds the ``features`` and the ``model`` that ``train_scorer`` wrote. Nothing is fitted.
+    The features are bucketed by key once, so that a batch reads only the buckets of its alerts.
     """
     store = Store(listed.sparkSession, model_dir)
     scorer, features = Scorer.load(store), store.read("features")
+    folder = f"{output_dir}/features_by_key/{fingerprint(store.location('features'))}"
+    by_key = KeyedTable(listed.sparkSession, folder, ["alert_key"], features.schema, pace.buckets)
+    if not by_key.exists():
+        by_key.replace(features)
 
     def scores_of(keys: DataFrame) -> DataFrame:
-        scored = scorer.score(features.join(keys, "alert_key", "left_semi"))
+        scored = scorer.score(by_key.read_buckets_of(keys).join(keys, "alert_key", "left_semi"))
         status = "if(day IS NULL, 'no_features', 'scored') AS status"
         return keys.distinct().join(scored, "alert_key", "left").selectExpr("alert_key", status, "day", "sar_prob")
 
-    schema = scores_of(features.select("alert_key")).schema
-    scores = KeyedTable(listed.sparkSession, f"{output_dir}/scores", ["alert_key"], schema)
+    schema = scores_of(features.select("alert_key").limit(0)).schema
+    scores = KeyedTable(listed.sparkSession, f"{output_dir}/scores", ["alert_key"], schema, pace.buckets)
     run_updates(listed.select("alert_key"), lambda keys: scores.upsert(scores_of(keys)), f"{output_dir}/progress", pace)
     return scores

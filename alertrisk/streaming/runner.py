@@ -9,9 +9,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from alertrisk.sources.keyed_table import DEFAULT_BUCKETS
 from alertrisk.sources.schemas import LAYOUTS
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# No row may be dropped as late, so state only grows. It is kept off the heap, and each batch uploads only its changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _STARTING = threading.Lock()
 
 
@@ -21,12 +29,14 @@ class Pace:
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped; without, until the files at hand
     are processed. Its first start fixes ``state_partitions`` for good; 0 takes the session's
-    number of shuffle partitions. Every batch writes files for each of them.
+    number of shuffle partitions. Every batch writes files for each of them. It also fixes the ``buckets``
+    of the stream's tables, of which a batch reads and compacts only those that it touches.
     """
 
     interval: str = ""
     files_per_batch: int = 1000
     state_partitions: int = 0
+    buckets: int = DEFAULT_BUCKETS
 
 
 def read_arrivals(spark: SparkSession, extract: str, folder: str, pace: Pace = Pace()) -> DataFrame:
@@ -42,18 +52,24 @@ def run_updates(updates: DataFrame, apply: Callable[[DataFrame], object], folder
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", folder).trigger(**trigger)
-    with _state_partitions(updates.sparkSession, pace.state_partitions):
+    with _state_settings(updates.sparkSession, pace.state_partitions):
         query = writer.foreachBatch(lambda batch, _: apply(batch)).start()
     query.awaitTermination()
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so this one need only hold until then."""
+def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so these need only hold until then."""
+    settings = _STATE_STORE | ({_SHUFFLE_PARTITIONS: str(partitions)} if partitions else {})
     with _STARTING:
-        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or configured)
+        configured = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+            for name, value in configured.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -1,7 +1,7 @@
 """Keep daily totals and trailing baselines current as transactions arrive.
 
 There is no watermark: a transaction may be months late and must still revise its own day. The state
-is one row of totals per customer-day, so large deployments should choose the RocksDB state store.
+is one row of totals per customer-day, kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def _running_totals(transactions: DataFrame, source: Source) -> DataFrame:
 def maintain_daily_totals(transactions: DataFrame, source: Source, output_dir: str, pace: Pace = Pace()) -> KeyedTable:
     """Upsert the customer-days that each batch touches into ``daily``."""
     totals = _running_totals(transactions, source)
-    daily = KeyedTable(transactions.sparkSession, f"{output_dir}/daily", CUSTOMER_DAY, totals.schema)
+    daily = KeyedTable(transactions.sparkSession, f"{output_dir}/daily", CUSTOMER_DAY, totals.schema, pace.buckets)
     run_updates(totals, daily.upsert, f"{output_dir}/progress", pace)
     return daily
 
@@ -41,12 +41,13 @@ def maintain_baselines(
 ) -> KeyedTable:
     """Keep ``daily`` current, and revise each touched customer's ``baselines`` from its earliest changed day on."""
     spark, totals = transactions.sparkSession, _running_totals(transactions, source)
-    daily = KeyedTable(spark, f"{output_dir}/daily", CUSTOMER_DAY, totals.schema)
-    baselines = KeyedTable(spark, f"{output_dir}/baselines", CUSTOMER_DAY, with_baselines(totals, window).schema)
+    daily = KeyedTable(spark, f"{output_dir}/daily", CUSTOMER_DAY, totals.schema, pace.buckets)
+    schema = with_baselines(totals, window).schema
+    baselines = KeyedTable(spark, f"{output_dir}/baselines", CUSTOMER_DAY, schema, pace.buckets)
 
     def apply(changed: DataFrame) -> None:
         touched = aggregate(daily.upsert(changed), ["cust_id"], touched_from="min(day)")
-        revised = with_baselines(daily.read().join(touched, "cust_id"), window)
+        revised = with_baselines(daily.read_buckets_of(touched).join(touched, "cust_id"), window)
         baselines.upsert(revised.where("day >= touched_from").drop("touched_from"))
 
     run_updates(totals, apply, f"{output_dir}/progress", pace)

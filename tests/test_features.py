@@ -4,15 +4,17 @@ import numpy as np
 import pytest
 
 from alertrisk.functions.expressions import derive
+from alertrisk.operators import joins
 from alertrisk.operators.alerts import conflicting_alerts, resolve_alerts, unresolved_alerts, usable_alerts
 from alertrisk.operators.customers import customer_history, profile_statements
 from alertrisk.operators.daily import CARDS, daily_totals, deposit_source
 from alertrisk.operators.feature_sets import FEATURE_SETS, choose_features, feature_names, group_features, to_vectors
-from alertrisk.operators.features import build_features
+from alertrisk.operators.features import FeatureSettings, build_features
 from alertrisk.operators.rolling import with_baselines
-from alertrisk.plans.feature_table import FeatureSettings, compute_features, run_feature_table
+from alertrisk.plans.feature_table import compute_features, run_feature_table
 from alertrisk.plans.refresh import refresh_features, store_features_as_of
-from alertrisk.queries.features import FEATURES
+from alertrisk.queries.features import FEATURES, alert_features
+from alertrisk.queries.transactions import deposit_rolling
 from alertrisk.sources.extracts import Extracts
 from alertrisk.sources.store import Store
 from tests.support import assert_same_rows, frame, plan_of, write_extracts
@@ -62,8 +64,23 @@ def test_largest_amounts_sum_exactly(spark, tmp_path):
     assert daily_totals(rows, CARDS).first().cdtxAmt_ADate == 30 * largest
 
 
+@pytest.mark.parametrize("huge", ["999999999999.99", "9999999999999999.99"])
+def test_a_huge_amount_and_its_reversal_cancel_in_the_baselines(spark, tmp_path, huge):
+    amounts = enumerate([huge, "0.07", f"-{huge}", "0.01"])
+    folder = write_extracts(
+        tmp_path,
+        custinfo=[{"alert_key": 1, "cust_id": "a"}],
+        public_alert=[{"alert_key": 1, "date": 3}],
+        dp=[{"cust_id": "a", "tx_date": day, "tx_amt": amount, "load_date": day} for day, amount in amounts],
+    )
+    for query, names in ((alert_features, FEATURES), (deposit_rolling, [n for n in FEATURES if n.startswith("dp")])):
+        values = dict(zip(names, query(spark, folder).where("day = 3").first().features, strict=True))
+        found = [values[f"dpAmt_{suffix}"] for suffix in ("Accum", "AccumDiff", "ADateDiff")]
+        assert found == pytest.approx([0.07 / 3, 0.07 / 3, -0.04 / 3], abs=1e-12)
+
+
 def test_deposit_options(tables):
-    assert daily_totals(tables["dp"], deposit_source(convert_fx=True), as_double=True).first().dpAmtDB_ADate == 61
+    assert daily_totals(tables["dp"], deposit_source(convert_fx=True)).first().dpAmtDB_ADate == 61
     assert daily_totals(tables["dp"], deposit_source(debit_code="CB")).first().dpAmtDB_ADate is None
 
 
@@ -95,8 +112,7 @@ def test_extra_customer_attributes_become_features(tables):
     assert "tenure_Profile" in build_features(derive(usable_alerts(tables), tenure="3"), tables).columns
 
 
-def test_feature_plan_stays_in_the_jvm_and_aggregates_large_inputs_before_shuffling(tables, monkeypatch):
-    monkeypatch.setattr("alertrisk.session.SMALL_INPUT_BYTES", 0)
+def test_feature_plan_stays_in_the_jvm_and_aggregates_before_shuffling(tables):
     plan = plan_of(compute_features(tables))
     for operator in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition", "load_date"):
         assert operator not in plan
@@ -122,7 +138,19 @@ def test_feature_job_reports_losses_and_rebuilds_only_for_new_settings(spark, fo
     assert frame(run_feature_table(spark, folder, store.root, FeatureSettings(window=5))).cdtxAmt_Accum[2] == 8
 
 
-def test_refresh_inserts_updates_and_deletes_once(spark, folder, tmp_path):
+def test_many_customers_are_picked_from_totals_not_from_raw_rows(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = Extracts(session, folder)
+    alerts = usable_alerts(tables).checkpoint()
+    plan = plan_of(build_features(alerts, tables, customers=alerts.select("cust_id")))
+    before_scans = [part.rpartition("Exchange")[2] for part in plan.split("FileScan")[:-1]]
+    assert len(before_scans) == 4 and all("partial_" in part and "Join" not in part for part in before_scans)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_refresh_inserts_updates_and_deletes_once(spark, folder, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     later = TABLES | {
         "cdtx": [*TABLES["cdtx"], {"cust_id": "a", "date": 8, "amt": 7, "load_date": 400}],
         "train_answer": [*TABLES["train_answer"], {"alert_key": 2, "sar_flag": 1}],

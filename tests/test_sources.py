@@ -147,4 +147,4 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path, monkeypatch):
     with pytest.raises(Exception, match="stopped"):
         table.upsert(spark.range(1).selectExpr("string(raise_error('stopped')) AS value", "int(id) AS key"))
     assert sorted(table.read().collect()) == [("c", 2), ("d", 1)]
-    assert any(Path(tmp_path).glob("*-snapshot"))
+    assert any(Path(tmp_path).glob("*-compacted-*"))
