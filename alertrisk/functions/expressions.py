@@ -30,6 +30,15 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
     return rows.groupBy(*keys).agg(packed).selectExpr(*keys, "measures.*")
 
 
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``rank`` from 1.
+
+    Spark applies such a limit before the shuffle too, so a huge group never meets in one task.
+    """
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return derive(rows, rank=rank).where(f"rank <= {count}")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

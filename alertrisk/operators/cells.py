@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ from alertrisk.functions.batches import Columns, columns_of, ddl, map_batches, m
 from alertrisk.functions.draws import DEFAULT_SEED, uniform
 from alertrisk.session import task_count
 
-MAX_LEAVES = 1 << 18
+MAX_LEAVES = 1 << 16
 SAMPLE_ROWS_PER_LEAF = 64
 SAMPLE_ROWS_PER_TASK = 16_384
+_PAIRS_PER_STEP = 4096
 
 # A node sends a vector to ``left`` if its value on ``axis`` is at most ``cut``, else to ``left + 1``.
 # A leaf has ``left`` -1. ``rows`` is an estimate, and ``spread`` their typical distance from the mean.
@@ -89,6 +91,10 @@ class CellTree:
         away = cell != self.home(space, vectors)[row]
         return row[away], cell[away]
 
+    def leaf_of(self, cells: np.ndarray) -> np.ndarray:
+        """The node whose region each cell lies in."""
+        return np.searchsorted(self._first_cell, cells, "right") - 1
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's home ``cell``. Rows of a space that the tree does not know have none and go."""
 
@@ -117,6 +123,29 @@ class CellTree:
         return floor, ceiling
 
 
+class Boxes(NamedTuple):
+    """The bounding boxes of the rows in some ``leaves`` of one space, which rise.
+
+    A cut bounds a leaf on one axis only. Its rows also keep within narrow ranges on most other axes, so the
+    box rules out far more searches than the cuts do.
+    """
+
+    leaves: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def reached(self, vectors: np.ndarray, reach: np.ndarray, rows: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """For pairs of a vector's position and a leaf, whether the leaf has a box within the vector's ``reach``."""
+        boxes = np.searchsorted(self.leaves, leaves).clip(max=len(self.leaves) - 1)
+        within = self.leaves[boxes] == leaves
+        for start in range(0, len(rows), _PAIRS_PER_STEP):
+            step = slice(start, start + _PAIRS_PER_STEP)
+            points = vectors[rows[step]]
+            gaps = points - points.clip(self.lows[boxes[step]], self.highs[boxes[step]])
+            within[step] &= np.einsum("ij,ij->i", gaps, gaps) <= reach[rows[step]] ** 2
+        return within
+
+
 def leaf_size(total_rows: float, wanted: int) -> int:
     """The ``wanted`` rows per leaf, or more if the tree would otherwise outgrow ``MAX_LEAVES``."""
     return max(wanted, math.ceil(2 * total_rows / MAX_LEAVES))

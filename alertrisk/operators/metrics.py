@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from alertrisk.functions.expressions import aggregate, derive
+from alertrisk.functions.expressions import aggregate, derive, first_per_group
 from alertrisk.operators.alerts import FALSE_ALARM, REPORTED
 from alertrisk.operators.joins import attach
 from alertrisk.session import materialize
@@ -39,12 +39,8 @@ def ranking_precision(scores: DataFrame, by: Sequence[str], **more: str) -> Data
     The ranking is never built: it is enough to find the cutoff and count the alerts ahead of it.
     ``scores`` is read twice; ``more`` aggregates are computed along the way.
     """
-    from_last = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY sar_prob, alert_key DESC)"
-    cutoffs = (
-        scores.where(f"sar_flag = {REPORTED}")
-        .selectExpr(*by, "sar_prob AS cutoff_prob", "alert_key AS cutoff_key", f"{from_last} AS from_last")
-        .where("from_last = 2")
-    )
+    last_two = first_per_group(scores.where(f"sar_flag = {REPORTED}"), by, ["sar_prob", "alert_key DESC"], 2)
+    cutoffs = last_two.where("rank = 2").selectExpr(*by, "sar_prob AS cutoff_prob", "alert_key AS cutoff_key")
     ahead = "sar_prob > cutoff_prob OR (sar_prob = cutoff_prob AND alert_key < cutoff_key)"
     counts = aggregate(
         attach(scores.select(*by, "alert_key", "sar_flag", "sar_prob"), materialize(cutoffs), by, "left"),

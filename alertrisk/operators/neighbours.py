@@ -1,12 +1,14 @@
 """Exact nearest-neighbour joins that compare each row only with the cells that can matter.
 
 A query is first searched in its home cell, whose k-th best distance bounds its true one. It then
-visits just the cells within that distance, and the best finds of all cells are merged.
+visits just the cells whose bounding boxes lie within that distance, and the best finds of all cells are
+merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,29 +19,29 @@ from alertrisk.functions.batches import (
     columns_of,
     ddl,
     from_block,
-    map_batches,
     map_cogroups,
     map_groups,
     split_by,
     to_block,
+    to_lists,
     to_matrix,
     with_space,
 )
 from alertrisk.functions.block_search import NEIGHBOUR, BlockSearch
-from alertrisk.functions.expressions import aggregate, derive, stack
-from alertrisk.operators.cells import CellTree, fit_cells, leaf_size
+from alertrisk.functions.expressions import aggregate, derive, first_per_group, stack
+from alertrisk.operators.cells import Boxes, CellTree, fit_cells, leaf_size
 from alertrisk.operators.joins import attach
-from alertrisk.session import materialize, vector_task_count
+from alertrisk.session import computed_once, materialize, vector_task_count
 
 # The rows compared with a query at a time, and the most rows stored and shuffled as one cell.
-CELL_ROWS = 3000
+CELL_ROWS = 1500
 MAX_CELL_ROWS = 48_000
-QUERIES_PER_SHARD = 8000
-# A corpus of at most one cell per space and at most this many numbers (16 MB) is broadcast.
-BROADCAST_VALUES = 2_000_000
+QUERIES_PER_SHARD = 16_000
 # Up to this many copies of one vector cost less to search than to weed out.
 HARMLESS_COPIES = 64
 
+_BOX = "space int, leaf bigint, low array<double>, high array<double>"
+
 
 class NeighbourIndex:
     """A corpus of ``features`` vectors, prepared for searches of up to ``max_k`` neighbours.
@@ -53,10 +55,7 @@ class NeighbourIndex:
         self._rows, sizes, widths = _thin_copies(with_space(corpus), keys, max_k + 1)
         by_key = [(key, "ascending") for key in keys]
         numbers = sum(sizes[space] * widths[space] for space in sizes)
-        if numbers <= BROADCAST_VALUES and all(size <= cell_rows for size in sizes.values()):
-            self._corpus = _BroadcastCorpus(self._rows, by_key)
-        else:
-            self._corpus = _CellCorpus(self._rows, by_key, sizes, numbers, cell_rows)
+        self._corpus = _CellCorpus(self._rows, by_key, sizes, numbers, cell_rows)
 
     def search(
         self, queries: DataFrame, k: int, *, slack: float = 0.0, squared: bool = False, vectors: bool = False
@@ -66,14 +65,13 @@ class NeighbourIndex:
         Returns the query's columns, the neighbour's under the prefix ``neighbour_``, the Euclidean
         ``distance`` (or its square) rounded to 9 decimals, and ``rank`` from 1. ``features`` are
         left out unless ``vectors`` is set. A positive ``slack`` makes the search approximate: it
-        skips cells that could shorten the k-th distance by no more than a factor of ``1 + slack``.
+        skips cells that could shorten the k-th distance by no more than a factor of ``1 + slack``. With
+        an infinite one, it stays in the query's home cell.
         """
         if not 1 <= k <= self._max_k:
             raise ValueError(f"this index finds 1 to {self._max_k} neighbours, not {k}")
         search = BlockSearch(k, self.keys, squared, () if vectors else ("features",))
         found = f"{ddl(self._rows.drop('space', *search.dropped), NEIGHBOUR)}, distance double, rank int"
-        if isinstance(self._corpus, _BroadcastCorpus):
-            return self._corpus.search(with_space(queries), search, found)
         return self._corpus.search(with_space(queries), search, found, slack)
 
 
@@ -85,8 +83,7 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int, **options)
 def _thin_copies(rows: DataFrame, keys: Sequence[str], keep: int) -> tuple[DataFrame, dict[int, int], dict[int, int]]:
     """The rows that can be anyone's neighbour, and their number and vector length per space.
 
-    Ties go to the smaller key, so of equal vectors only the first ``keep`` can ever be found. Spark
-    applies that limit before the shuffle too, so a huge group of copies never meets in one task.
+    Ties go to the smaller key, so of equal vectors only the first ``keep`` can ever be found.
     """
     digested = derive(rows, digest="xxhash64(features)", second_digest="xxhash64('again', features)")
     vector = ["space", "digest", "second_digest"]
@@ -97,29 +94,11 @@ def _thin_copies(rows: DataFrame, keys: Sequence[str], keep: int) -> tuple[DataF
     ).collect()
     if any(s.crowded for s in spaces):
         crowds = materialize(copies.where(crowded).select(*vector))
-        number = f"row_number() OVER (PARTITION BY {', '.join(vector)} ORDER BY {', '.join(keys)})"
-        firsts = derive(attach(digested, crowds, vector, "left_semi"), copy=number).where(f"copy <= {keep}")
+        firsts = first_per_group(attach(digested, crowds, vector, "left_semi"), vector, keys, keep)
         rows = stack([attach(digested, crowds, vector, "left_anti"), materialize(firsts)]).select(*rows.columns)
     return rows, {s.space: s.size for s in spaces}, {s.space: s.width for s in spaces}
 
 
-class _BroadcastCorpus:
-    """A corpus that was measured to be small; queries are searched where they are, without a shuffle."""
-
-    def __init__(self, rows: DataFrame, by_key: list):
-        self._spaces = rows.sparkSession.sparkContext.broadcast(dict(split_by(rows.toArrow().sort_by(by_key))))
-
-    def search(self, queries: DataFrame, search: BlockSearch, found: str) -> DataFrame:
-        spaces = self._spaces
-
-        def run(batch: pa.Table) -> Iterator[Columns]:
-            for space, members in split_by(batch):
-                if space in spaces.value:
-                    yield search.run(members, spaces.value[space])[0]
-
-        return map_batches(queries, run, f"{ddl(queries.drop(*search.dropped))}, {found}")
-
-
 class _CellCorpus:
     """A corpus of any size, stored as one packed block per cell.
 
@@ -127,38 +106,69 @@ class _CellCorpus:
     """
 
     def __init__(self, rows: DataFrame, by_key: list, sizes: Mapping[int, int], numbers: int, cell_rows: int):
-        def pack(cell: pa.Table) -> Columns:
-            return {"cell": cell["cell"][:1], "block": [to_block(cell.drop_columns("cell").sort_by(by_key))]}
-
         stored_rows = min(leaf_size(sum(sizes.values()), cell_rows), MAX_CELL_ROWS)
-        self._cell_rows, self._shard_size = cell_rows, QUERIES_PER_SHARD * stored_rows // cell_rows
-        self._tree = fit_cells(rows, sizes, stored_rows)
+        self._cell_rows, self._shard_size = cell_rows, max(QUERIES_PER_SHARD, 2 * stored_rows)
+        self._tree = tree = fit_cells(rows, sizes, stored_rows)
         self._numbers = numbers
-        assigned = self._tree.assign(rows).repartition(vector_task_count(rows.sparkSession, numbers), "cell")
-        self._cells = materialize(map_groups(assigned, "cell", pack, "cell bigint, block binary"))
+
+        def pack(cell: pa.Table) -> Columns:
+            vectors, number = to_matrix(cell["features"]), cell["cell"][:1]
+            return {
+                "space": cell["space"][:1],
+                "cell": number,
+                "leaf": tree.leaf_of(number.to_numpy()),
+                "low": to_lists(vectors.min(axis=0, keepdims=True)),
+                "high": to_lists(vectors.max(axis=0, keepdims=True)),
+                "block": [to_block(cell.drop_columns("cell").sort_by(by_key))],
+            }
+
+        assigned = tree.assign(rows).repartition(vector_task_count(rows.sparkSession, numbers), "cell")
+        self._cells = materialize(map_groups(assigned, "cell", pack, f"cell bigint, block binary, {_BOX}"))
+
+    @computed_once
+    def _boxes(self) -> dict[int, Boxes]:
+        """By space, a box for each leaf with rows. The tree's bounded size bounds their number."""
+
+        def enclose(cells: pa.Table) -> Columns:
+            low, high = to_matrix(cells["low"]).min(axis=0), to_matrix(cells["high"]).max(axis=0)
+            return columns_of(cells.slice(0, 1)) | {"low": [low], "high": [high]}
+
+        boxes = self._cells.drop("cell", "block")
+        if len(self._tree) > np.count_nonzero(self._tree.nodes["left"] < 0):
+            boxes = map_groups(boxes, "leaf", enclose, _BOX)
+        return {
+            space: Boxes(own["leaf"].to_numpy(), to_matrix(own["low"]), to_matrix(own["high"]))
+            for space, own in split_by(boxes.toArrow().sort_by("leaf"))
+        }
 
     def search(self, queries: DataFrame, search: BlockSearch, found: str, slack: float) -> DataFrame:
-        tree, cell_rows = self._tree, self._cell_rows
+        tree, cell_rows, result = self._tree, self._cell_rows, f"{ddl(queries.drop(*search.dropped))}, {found}"
 
-        def visit_home(visitors: pa.Table, cell: pa.Table) -> list[Columns]:
-            """The finds, and then each query once more with the cells that it has yet to visit."""
-            finds, reach = _search_cell(search, visitors, np.full(len(visitors), np.inf), cell, cell_rows)
-            space, vectors = visitors["space"][0].as_py(), to_matrix(visitors["features"])
-            onward = _lists_by_row(*tree.nearby(space, vectors, reach / (1 + slack)), len(visitors))
-            return [*finds, columns_of(visitors) | {"reach": reach, "onward": onward}]
+        def visit(visitors: pa.Table, cell: pa.Table) -> list[Columns]:
+            return _search_cell(search, visitors, cell, cell_rows)[0]
+
+        homes = derive(tree.assign(queries), reach="double('inf')")
+        if slack == math.inf or len(tree) == len(tree.roots):
+            return self._meet(homes, visit, result)
+        boxes = self._boxes()
 
-        def visit_other(visitors: pa.Table, cell: pa.Table) -> list[Columns]:
-            return _search_cell(search, visitors, visitors["reach"].to_numpy(), cell, cell_rows)[0]
+        def visit_home(visitors: pa.Table, cell: pa.Table) -> list[Columns]:
+            """The finds, and then each query that has further cells to visit once more, with those."""
+            finds, reach = _search_cell(search, visitors, cell, cell_rows)
+            space, vectors, radius = visitors["space"][0].as_py(), to_matrix(visitors["features"]), reach / (1 + slack)
+            row, other = tree.nearby(space, vectors, radius)
+            reached = boxes[space].reached(vectors, radius, row, tree.leaf_of(other))
+            leaving, row = np.unique(row[reached], return_inverse=True)
+            onward = _lists_by_row(row, other[reached], len(leaving))
+            return [*finds, columns_of(visitors.take(leaving)) | {"reach": reach[leaving], "onward": onward}]
 
         plans = f"{ddl(queries)}, {found}, reach double, onward array<bigint>"
-        at_home = materialize(self._meet(tree.assign(queries), visit_home, plans))
-        visits = at_home.selectExpr(*queries.columns, "reach", "explode(onward) AS cell")
-        away = self._meet(visits, visit_other, f"{ddl(queries.drop(*search.dropped))}, {found}")
+        at_home = materialize(self._meet(homes, visit_home, plans))
+        away = self._meet(at_home.selectExpr(*queries.columns, "reach", "explode(onward) AS cell"), visit, result)
 
         finds = at_home.where("rank IS NOT NULL").select(*away.columns).union(away)
-        query, neighbour = ", ".join(search.keys), ", ".join(NEIGHBOUR + key for key in search.keys)
-        rank = f"row_number() OVER (PARTITION BY space, {query} ORDER BY distance, {neighbour})"
-        return derive(finds, rank=rank).where(f"rank <= {search.k}")
+        nearest_first = ["distance", *(NEIGHBOUR + key for key in search.keys)]
+        return first_per_group(finds, ["space", *search.keys], nearest_first, search.k)
 
     def _meet(self, visits: DataFrame, visit: Callable[..., list[Columns]], schema: str) -> DataFrame:
         """Bring each cell together with its visitors; a busy cell is copied to several shards of them."""
@@ -166,7 +176,8 @@ class _CellCorpus:
         load = materialize(aggregate(visits, ["cell"], shards=shards, numbers="sum(size(features))"))
         numbers, demand = load.selectExpr("coalesce(sum(numbers), 0)").first()[0], load.drop("numbers")
         tasks = vector_task_count(visits.sparkSession, numbers + self._numbers)
-        visitors, cells = (attach(side, demand, ["cell"], at_most=len(self._tree)) for side in (visits, self._cells))
+        sides = visits, self._cells.select("cell", "block")
+        visitors, cells = (attach(side, demand, ["cell"], at_most=len(self._tree)) for side in sides)
         visitors = derive(visitors, shard="pmod(hash(struct(* EXCEPT (features))), shards)")
         cells = derive(cells, shard="explode(sequence(0L, shards - 1))")
         keys = ["cell", "shard"]
@@ -174,13 +185,13 @@ class _CellCorpus:
 
 
 def _search_cell(
-    search: BlockSearch, visitors: pa.Table, reach: np.ndarray, cell: pa.Table, part_rows: int
+    search: BlockSearch, visitors: pa.Table, cell: pa.Table, part_rows: int
 ) -> tuple[list[Columns], np.ndarray]:
     """The visitors' finds in a cell, and their ``reach`` as narrowed by them.
 
     An oversized cell is searched like the whole corpus: home part first, then the parts within reach.
     """
-    finds, reach = [], reach.copy()
+    finds, reach = [], visitors["reach"].to_numpy().copy()
     if not len(cell):
         return finds, reach
     residents, queries = from_block(cell["block"][0]), to_matrix(visitors["features"])

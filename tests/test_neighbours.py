@@ -7,7 +7,7 @@ from alertrisk.operators.cells import fit_cells
 from alertrisk.operators.neighbours import NeighbourIndex, nearest_neighbours
 from alertrisk.queries.neighbours import knn_graph_approx
 from tests import brute_force
-from tests.support import frame, plan_of, vector_rows
+from tests.support import feature_frame, frame, plan_of, vector_rows
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,18 @@ def test_cells_are_bounded_and_few_are_visited(spark):
     assert len(tree.nearby(0, vectors[:200], reach)[0]) < 200
 
 
+def test_visits_grow_far_slower_than_a_corpus_of_real_alerts(spark, large_dir, monkeypatch):
+    alerts, visits, meet = feature_frame(large_dir), [], neighbours._CellCorpus._meet
+    labelled = (alerts.sar_flag < 2).to_numpy()
+    rows = vector_rows(spark, brute_force.min_max(brute_force.zero_filled(alerts), labelled), alerts.sar_flag)
+    monkeypatch.setattr(neighbours._CellCorpus, "_meet", lambda *given: visits.append(given[1].count()) or meet(*given))
+    for step in (8, 1):
+        corpus = rows.where(f"sar_flag < 2 AND alert_key % {step} = 0")
+        NeighbourIndex(corpus, 5, cell_rows=300).search(rows.where("sar_flag = 2"), 5)
+    of_an_eighth, of_all = np.reshape(visits, (2, 2)).sum(axis=1) / np.count_nonzero(~labelled)
+    assert of_all < 3.3 * of_an_eighth and of_all < 13
+
+
 @pytest.mark.parametrize("cell_rows", [1, 100])
 def test_spaces_are_searched_separately(spark, cell_rows):
     layout = "space int, alert_key long, features array<double>"
