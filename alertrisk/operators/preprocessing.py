@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from alertrisk.functions.batches import Columns, columns_of, ddl, map_batches, split_by, to_lists, to_matrix
-from alertrisk.functions.expressions import derive, vector_literal
+from alertrisk.functions.expressions import aggregate, derive, vector_literal
 from alertrisk.operators.moments import Moments, measure_moments
 
 MINMAX, STANDARD = "minmax", "standard"
@@ -50,8 +50,14 @@ class Scaler:
 
 def fit_scaler(rows: DataFrame, kind: str = MINMAX) -> Scaler:
     """Learn to map the range of ``rows`` to [0, 1], or their mean to 0 and population spread to 1."""
-    moments = measure_moments(rows.select("features")).get(0)
-    return Scaler.from_moments(moments, [kind]) if moments else Scaler()
+    # Clipping makes the mean of a constant feature exact.
+    offset, spread = {
+        MINMAX: ("min(x)", "max(x) - min(x)"),
+        STANDARD: ("greatest(min(x), least(max(x), avg(x)))", "stddev_pop(x)"),
+    }[kind]
+    values = rows.selectExpr("posexplode(features) AS (position, x)")
+    learnt = sorted(aggregate(values, ["position"], offset=offset, divisor=f"if({spread} > 0, {spread}, 1)").collect())
+    return Scaler(*np.array(learnt).T[1:]) if learnt else Scaler()
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,8 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from alertrisk.operators import cells, dbscan, plane_grid
+from alertrisk.functions.tsne import affinities
+from alertrisk.operators import cells, dbscan, joins, plane_grid
 from alertrisk.operators.cluster_stats import describe_clusters, label_density, with_cluster_rates
 from alertrisk.operators.components import label_components
 from alertrisk.operators.dbscan import cluster_sweep, density_clusters
@@ -29,7 +30,9 @@ def assert_sweep_matches_brute_force(spark, points, radii, densities):
     return settings.cluster_label.nunique().tolist()
 
 
-def test_sweep_with_a_hot_point_and_sharded_cells(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_sweep_with_a_hot_point_and_sharded_cells(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(plane_grid, "SITES_PER_SHARD", 10)
     rng = np.random.default_rng(5)
     parts = np.zeros((500, 2)), rng.standard_cauchy((700, 2)) * 2, rng.integers(-25, -10, (300, 2))
@@ -85,6 +88,22 @@ def test_map_keeps_blobs_apart_over_several_levels(spark, monkeypatch, max_leave
     assert brute_force.fidelity(vectors[blob > 0], points[blob > 0]) > 0.5
 
 
+def test_a_row_with_copies_attracts_like_so_many_equal_rows():
+    rng = np.random.default_rng(17)
+    vectors, copies = rng.normal(size=(200, 2)), rng.choice([1, 1, 2, 5], 200)
+    rows, firsts = np.repeat(np.arange(200), copies), np.cumsum(copies) - copies
+    spelt_out = affinities(vectors[rows], np.ones(len(rows)), 30)[np.ix_(firsts, firsts)]
+    # The 90 nearest rows reach further than the 90 nearest copies, so the Gaussians' tails differ a little.
+    np.testing.assert_allclose(affinities(vectors, copies, 30) * (1 - np.eye(200)), spelt_out, rtol=0.05, atol=2e-3)
+
+
+def test_map_stays_faithful_when_a_third_of_the_alerts_are_equal(spark, alerts):
+    reduced, _ = brute_force.components(brute_force.min_max(brute_force.zero_filled(alerts)), 0.9)
+    vectors = np.vstack([reduced, np.repeat(reduced[:1], len(reduced) // 2, axis=0)])
+    points = frame(embed(vector_rows(spark, vectors)))[["x", "y"]].to_numpy()
+    assert (points[len(reduced) :] == points[0]).all() and brute_force.fidelity(reduced, points[: len(reduced)]) >= 0.55
+
+
 def test_map_does_not_depend_on_the_order_of_the_rows(spark):
     rows = vector_rows(spark, np.random.default_rng(13).integers(0, 5, (700, 6)))
     maps = (embed_components(each, settings=MapSettings(sweeps=1)) for each in (rows, rows.repartition(3).checkpoint()))
