@@ -1,31 +1,34 @@
-"""A linear model together with everything that prepares its input, saved and loaded as one."""
+"""A classifier together with everything that prepares its input, saved and loaded as one."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from alertrisk.models.linear import LinearModel
+from alertrisk.models.base import Model
+from alertrisk.models.persistence import load_model, save_model
 from alertrisk.operators.clipping import Bounds
 from alertrisk.operators.feature_sets import to_vectors
+from alertrisk.operators.features import FeatureSettings
 from alertrisk.operators.metrics import with_verdict
-from alertrisk.operators.preprocessing import Projection, Scaler
+from alertrisk.operators.preprocessing import Projection
 from alertrisk.sources.store import Store
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """Picks ``features`` by name, clips, scales and reduces them, and applies ``model`` if there is one."""
+    """Picks ``features`` by name, clips, scales and reduces them, and applies ``model`` if there is one.
+
+    The features must be built with its ``settings``, which hold the window of their baselines.
+    """
 
     features: Sequence[str]
     bounds: Bounds = Bounds()
     projection: Projection = Projection()
-    model: LinearModel | None = None
+    model: Model | None = None
+    settings: FeatureSettings = FeatureSettings()
 
     def prepare(self, vectors: DataFrame) -> DataFrame:
         """Turn raw ``features`` vectors into the model's input."""
@@ -33,29 +36,17 @@ class Scorer:
 
     def transform(self, vectors: DataFrame) -> DataFrame:
         """Replace raw ``features`` vectors by ``sar_prob``."""
-        return self.model.transform(self.prepare(vectors)).drop("features")
+        return self.model.transform(self.prepare(vectors)).select(*vectors.drop("features").columns, "sar_prob")
 
     def score(self, table: DataFrame) -> DataFrame:
         """``sar_prob``, ``predicted`` and ``confidence`` for a feature table; a missing feature is an error."""
         return with_verdict(self.transform(to_vectors(table, self.features)))
 
     def save(self, store: Store, name: str = "model") -> None:
-        """Publish all stages as one JSON document, so that they can only be replaced together."""
-        document = json.dumps(asdict(self), default=np.ndarray.tolist)
-        store.publish(name, store.spark.createDataFrame(pa.table({"document": [document]})))
+        """Publish all stages, so that they can only be replaced together."""
+        save_model(store, name, self)
 
     @classmethod
     def load(cls, store: Store, name: str = "model") -> Scorer:
         """Read what ``save`` wrote."""
-        stages = json.loads(store.read(name).first().document)
-        scaler = Scaler(**_with_arrays(stages["projection"].pop("scaler")))
-        return cls(
-            stages["features"],
-            Bounds(**_with_arrays(stages["bounds"])),
-            Projection(scaler, **_with_arrays(stages["projection"])),
-            stages["model"] and LinearModel(**_with_arrays(stages["model"])),
-        )
-
-
-def _with_arrays(fields: dict) -> dict:
-    return {name: np.array(value) if isinstance(value, list) else value for name, value in fields.items()}
+        return load_model(store, name)

@@ -1,139 +1,61 @@
-"""Trees, forests, boosting and the neural network: Spark ML estimators behind the common interface."""
+"""Boosted trees and the neural network: Spark ML estimators behind the common interface."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
-
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from dataclasses import dataclass
+
+from pyspark.ml import Transformer
+from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from alertrisk.functions.draws import DEFAULT_SEED
-from alertrisk.functions.expressions import aggregate
+from alertrisk.functions.draws import DEFAULT_SEED, uniform
+from alertrisk.functions.expressions import derive
 from alertrisk.models.base import ClassSizes, Model
 from alertrisk.models.linear import fit_linear
 from alertrisk.session import materialize
 
-# The deepest tree that Spark ML can grow.
-MAX_DEPTH = 30
-LARGE_LEAF_SHARE = 0.02
-MAX_GRAFTS = 8
 # These estimators run hundreds of short jobs, so a task is only worth starting for some thousand rows.
 MIN_ROWS_PER_TASK = 4000
 MAX_ROWS_PER_TASK = 200_000
+# The network's loss on this share of the rows, which it does not learn from, is measured every so many rounds.
+WATCHED_SHARE = 0.1
+ROUNDS_PER_CHECK = 25
+MIN_IMPROVEMENT = 1e-4
 
-_COLUMNS = {"featuresCol": "ml_vector", "labelCol": "sar_flag", "predictionCol": "ml_class"}
+ML_COLUMNS = {"featuresCol": "ml_vector", "labelCol": "sar_flag", "predictionCol": "ml_class"}
 
 
 @dataclass(frozen=True)
 class SparkModel:
-    """A fitted Spark ML classifier. A single tree also adds the ``leaf`` that each row falls in."""
+    """A fitted Spark ML classifier. A network also has the ``watched_losses`` by which its training ended."""
 
     fitted: Transformer
+    watched_losses: tuple[float, ...] = ()
 
     def transform(self, rows: DataFrame) -> DataFrame:
         scored = self.fitted.transform(rows.withColumn("ml_vector", array_to_vector("features")))
-        added = {"sar_prob": vector_to_array("probability")[1]}
-        if "ml_leaf" in scored.columns:
-            added = {"leaf": scored["ml_leaf"].cast("bigint")} | added
-        return scored.withColumns(added).select(*dict.fromkeys([*rows.columns, *added]))
-
-
-@dataclass(frozen=True)
-class GraftedTree:
-    """A tree in which each of ``grafts`` replaces a leaf, and numbers its own ``max_leaves`` further on."""
+        scored = scored.withColumn("sar_prob", vector_to_array("probability")[1])
+        return scored.select(*dict.fromkeys([*rows.columns, "sar_prob"]))
 
-    trunk: Model
-    max_leaves: int
-    grafts: tuple[tuple[int, Model], ...] = ()
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        scored = self.trunk.transform(rows)
-        for number, (leaf, graft) in enumerate(self.grafts, 1):
-            both = graft.transform(scored.withColumnsRenamed({"leaf": "old_leaf", "sar_prob": "old_prob"}))
-            scored = both.selectExpr(
-                *rows.columns,
-                f"if(old_leaf = {leaf}, leaf + {number * self.max_leaves}, old_leaf) AS leaf",
-                f"if(old_leaf = {leaf}, sar_prob, old_prob) AS sar_prob",
-            )
-        return scored
-
-
-def _fit(
-    rows: DataFrame,
-    estimator: Estimator,
-    max_leaves: int | None = None,
-    min_rows_per_task: int = MIN_ROWS_PER_TASK,
-    **extra: str,
-) -> Model:
-    """Fit on rows arranged by their content, so that the model does not depend on their order.
-
-    A fully grown tree has about as many nodes as the rows it learns from, and must still fit in every
-    executor. So where there are more than ``max_leaves`` rows, leaves get a minimum size.
-    """
-    sizes = ClassSizes.of(rows)
-    if constant := sizes.constant_model(**extra):
-        return constant
-    if max_leaves:
-        estimator.setMinInstancesPerNode(math.ceil(sum(sizes) / max_leaves))
+def arranged(rows: DataFrame, count: int, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> DataFrame:
+    """An estimator's input, with ``count`` rows arranged by their content so that their order does not matter."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, sum(sizes) // min_rows_per_task), math.ceil(sum(sizes) / MAX_ROWS_PER_TASK), 2)
-    arranged = rows.selectExpr("features", "sar_flag", "xxhash64(*) AS ticket").repartition(tasks, "ticket")
-    training = arranged.sortWithinPartitions("ticket").select(
-        array_to_vector("features").alias("ml_vector"), "sar_flag"
-    )
-    return SparkModel(estimator.fit(materialize(training)))
-
-
-def fit_decision_tree(rows: DataFrame, max_leaves: int = 1 << 18, seed: int = DEFAULT_SEED) -> Model:
-    """One Gini tree, grown until its leaves are pure.
-
-    Rare reports make for lopsided trees, in which Spark ML's depth limit can strand a third of the
-    rows in one mixed leaf. Such large leaves are grown further, by trees of their own.
-    """
-
-    def grow(members: DataFrame) -> Model:
-        tree = DecisionTreeClassifier(**_COLUMNS, maxDepth=MAX_DEPTH, leafCol="ml_leaf", seed=seed)
-        return _fit(members, tree, max_leaves, leaf="0L")
-
-    tree, large = GraftedTree(grow(rows), max_leaves), rows.count() * LARGE_LEAF_SHARE
-    tried: list[int] = []
-    for _ in range(MAX_GRAFTS):
-        placed = tree.transform(rows)
-        mixed = placed.where("sar_prob > 0 AND sar_prob < 1").where(~F.col("leaf").isin(tried))
-        largest = aggregate(mixed, ["leaf"], alerts="count(*)").orderBy(F.desc("alerts"), "leaf").first()
-        if largest is None or largest.alerts < large:
-            break
-        tried.append(largest.leaf)
-        graft = grow(placed.where(f"leaf = {largest.leaf}"))
-        if graft.fitted.depth > 0:
-            tree = replace(tree, grafts=(*tree.grafts, (largest.leaf, graft)))
-    return tree
-
-
-def fit_random_forest(
-    rows: DataFrame, trees: int = 100, depth: int = MAX_DEPTH, max_leaves: int = 2500, seed: int = DEFAULT_SEED
-) -> Model:
-    """Gini trees on bootstrap samples, each split choosing among the square root of the features."""
-    forest = RandomForestClassifier(
-        **_COLUMNS, numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=seed
-    )
-    return _fit(rows, forest, max_leaves)
+    tasks = max(min(cores, count // min_rows_per_task), math.ceil(count / MAX_ROWS_PER_TASK), 2)
+    dealt = rows.selectExpr("features", "sar_flag", "xxhash64(*) AS ticket").repartition(tasks, "ticket")
+    vectors = array_to_vector("features").alias("ml_vector")
+    return materialize(dealt.sortWithinPartitions("ticket").select(vectors, "sar_flag"))
 
 
 def fit_boosting(
     rows: DataFrame, trees: int = 100, depth: int = 3, rate: float = 0.1, seed: int = DEFAULT_SEED
 ) -> Model:
     """Gradient-boosted trees on the log loss."""
-    return _fit(rows, GBTClassifier(**_COLUMNS, maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed))
+    sizes = ClassSizes.of(rows)
+    estimator = GBTClassifier(**ML_COLUMNS, maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed)
+    return sizes.constant_model() or SparkModel(estimator.fit(arranged(rows, sum(sizes))))
 
 
 def fit_deep_boosting(rows: DataFrame, trees: int = 100, seed: int = DEFAULT_SEED) -> Model:
@@ -141,10 +63,28 @@ def fit_deep_boosting(rows: DataFrame, trees: int = 100, seed: int = DEFAULT_SEE
     return fit_boosting(rows, trees, depth=6, rate=0.3, seed=seed)
 
 
-def fit_network(rows: DataFrame, hidden: int = 100, iterations: int = 60, seed: int = DEFAULT_SEED) -> Model:
-    """A network with one layer of sigmoid units. It has no penalty; stopping early is what regularises it."""
-    width = rows.selectExpr("max(size(features))").first()[0]
-    if not width:
-        return fit_linear(rows)
-    network = MultilayerPerceptronClassifier(**_COLUMNS, layers=[width, hidden, 2], maxIter=iterations, seed=seed)
-    return _fit(rows, network, min_rows_per_task=500)
+def fit_network(rows: DataFrame, hidden: int = 100, max_rounds: int = 200, seed: int = DEFAULT_SEED) -> Model:
+    """A network with one layer of sigmoid units, trained until its log loss on held-back rows stops falling.
+
+    It has no penalty, so that is what regularises it. The weights of the least such loss are kept. If the
+    classes are too small for both parts to have both, it learns from all rows and watches its own loss.
+    """
+    sizes, width = ClassSizes.of(rows), rows.selectExpr("max(size(features))").first()[0]
+    if not (all(sizes) and width):
+        return sizes.constant_model() or fit_linear(rows)
+    drawn = derive(rows, watched=f"{uniform(seed, 'watched', '*')} < {WATCHED_SHARE}")
+    learnt, watched = drawn.where("NOT watched"), drawn.where("watched")
+    if not all(0 < part < whole for part, whole in zip(ClassSizes.of(watched), sizes)):
+        learnt = watched = rows
+    training, watched = arranged(learnt, sum(sizes), min_rows_per_task=500), materialize(watched)
+
+    network = MultilayerPerceptronClassifier(**ML_COLUMNS, layers=[width, hidden, 2], seed=seed)
+    log_loss = "avg(-ln(greatest(if(sar_flag = 1, sar_prob, 1 - sar_prob), 1e-15)))"
+    fits, losses = [], []
+    for done in range(0, max_rounds, ROUNDS_PER_CHECK):
+        fits.append(network.setMaxIter(min(ROUNDS_PER_CHECK, max_rounds - done)).fit(training))
+        losses.append(SparkModel(fits[-1]).transform(watched).selectExpr(log_loss).first()[0])
+        if losses[-1] > min(losses[:-1], default=math.inf) - MIN_IMPROVEMENT:
+            break
+        network.setInitialWeights(fits[-1].weights)
+    return SparkModel(fits[losses.index(min(losses))], tuple(losses))

@@ -60,6 +60,19 @@ def deal_folds(alerts: DataFrame, folds: int = 4, seed: int = DEFAULT_SEED) -> D
     return ranked.selectExpr(*alerts.columns, f"int(idx % {folds}) AS fold")
 
 
+def draw_at_most(rows: DataFrame, limit: int, sizes: Mapping[int, int]) -> DataFrame:
+    """Cut rows with these ``sizes`` per label to ``limit``, keeping the class shares and a row of each class.
+
+    The rows with the smallest random ``ticket`` stay. Only the tickets are ranked.
+    """
+    total = sum(sizes.values())
+    if total <= limit:
+        return rows
+    ranked = number_rows(rows.select("sar_flag", "ticket"), ["ticket"], by=["sar_flag"])
+    lasts = ranked.where(f"idx + 1 = greatest(group_size * {limit} DIV {total}, 1)").collect()
+    return rows.where(" OR ".join(f"sar_flag = {last.sar_flag} AND ticket <= {last.ticket}L" for last in lasts))
+
+
 def draw_cohort(alerts: DataFrame, sizes: Mapping[int, int], seed: int = DEFAULT_SEED) -> DataFrame:
     """Cut each label in ``sizes`` to that many random alerts and keep the other labels whole.
 

@@ -1,12 +1,16 @@
 import numpy as np
 import pytest
 
+from alertrisk.functions.tree_growth import TreeGrower, find_leaves
 from alertrisk.models.adaboost import fit_adaboost
 from alertrisk.models.blend import fit_auto_classifier
 from alertrisk.models.cross_validation import OTHER_MODELS
 from alertrisk.models.linear import Objective, fit_linear, squared_hinge
-from alertrisk.models.spark_ml import fit_decision_tree
+from alertrisk.models.persistence import load_model, save_model
+from alertrisk.models.spark_ml import MIN_IMPROVEMENT, ROUNDS_PER_CHECK
+from alertrisk.models.trees import fit_decision_tree, fit_random_forest
 from alertrisk.queries import classifiers
+from alertrisk.sources.store import Store
 from tests import brute_force
 from tests.support import Results, feature_frame, frame, vector_rows
 
@@ -29,8 +33,20 @@ GAUSSIAN = ("gaussian_nb", "linear_discriminant", "quadratic_discriminant")
 
 
 @pytest.fixture(scope="module")
-def results(spark, large_dir):
-    return Results(spark, large_dir, LEAST_AUC)
+def fitted():
+    """The models that the queries of ``results`` fit, by the name of their learner."""
+    return {}
+
+
+@pytest.fixture(scope="module")
+def results(spark, large_dir, fitted):
+    def recording(learner):
+        return lambda rows: fitted.setdefault(learner.__name__, learner(rows))
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("fit_random_forest", "fit_boosting", "fit_blend", "fit_network"):
+            patch.setattr(classifiers, name, recording(getattr(classifiers, name)))
+        return Results(spark, large_dir, LEAST_AUC)
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +106,65 @@ def test_tree_scores_are_the_shares_of_its_leaves(results, training):
     np.testing.assert_allclose(scores.sar_prob, scores.leaf.map(scores[training].groupby("leaf").sar_flag.mean()))
 
 
+def test_a_mixed_leaf_of_the_tree_holds_only_equal_vectors(results, training, scaled):
+    scores = results.frame(classifiers.decision_tree).assign(vector=np.unique(scaled, axis=0, return_inverse=True)[1])
+    mixed = scores[training & scores.sar_prob.between(0, 1, "neither")]
+    assert (mixed.groupby("leaf").vector.nunique() == 1).all()
+
+
+def test_forests_and_boosting_have_their_full_size_alone_and_in_the_blend(results, fitted):
+    members = fitted["fit_blend"].members
+    for boosting in (fitted["fit_boosting"], members["boosting"]):
+        assert [tree.depth for tree in boosting.fitted.trees] == [3] * 100 and boosting.fitted.getStepSize() == 0.1
+    for forest in (fitted["fit_random_forest"], members["forest"]):
+        levels = [forest.nodes[forest.roots]]
+        while len(children := levels[-1]["left"][levels[-1]["left"] >= 0]):
+            levels.append(forest.nodes[np.concatenate([children, children + 1])])
+        assert len(forest.roots) == 100 and len(levels) == 31
+        shallow = np.concatenate(levels[:-1])
+        assert np.isin(shallow["share"][shallow["left"] < 0], (0, 1)).mean() > 0.999
+
+
+def test_every_split_has_the_least_gini_impurity():
+    rng = np.random.default_rng(14)
+    vectors, labels, weights = rng.integers(0, 4, (300, 14)) / 3, rng.integers(0, 2, 300), rng.integers(0, 4, 300)
+    nodes = TreeGrower(vectors, labels).grow(weights, rng, per_split=14)
+
+    def impurity(*sides):
+        classes = [np.bincount(labels[side], weights[side], 2) for side in sides]
+        return sum(counts.prod() / counts.sum() for counts in classes)
+
+    waiting = [(nodes[0], weights > 0)]
+    for node, rows in waiting:
+        assert node["share"] == pytest.approx(np.average(labels[rows], weights=weights[rows]))
+        if node["left"] >= 0:
+            cuts = [column <= value for column in vectors.T for value in np.unique(column[rows])[:-1]]
+            own = vectors[:, node["feature"]] <= node["threshold"]
+            assert impurity(rows & own, rows & ~own) == pytest.approx(min(impurity(rows & c, rows & ~c) for c in cuts))
+            waiting += [(nodes[node["left"]], rows & own), (nodes[node["left"] + 1], rows & ~own)]
+    assert (nodes["share"][find_leaves(nodes, 0, vectors)] == labels)[weights > 0].all()
+
+
+def test_the_row_bound_keeps_class_shares_and_all_rows_are_scored(spark):
+    rows = vector_rows(spark, np.zeros((1000, 2)), np.arange(1000) % 100 < 13)
+    scores = frame(fit_decision_tree(rows, max_rows=50).transform(rows))
+    assert len(scores) == 1000 and set(scores.sar_prob) == {6 / 49}
+
+
+def test_a_forest_ignores_row_order_and_survives_saving(spark, tmp_path):
+    rng = np.random.default_rng(15)
+    rows, store = vector_rows(spark, rng.normal(size=(200, 9)), rng.random(200) < 0.3), Store(spark, str(tmp_path))
+    save_model(store, "forest", fit_random_forest(rows, trees=7))
+    again = fit_random_forest(rows.repartition(3).checkpoint(), trees=7)
+    assert frame(load_model(store, "forest").transform(rows)).sar_prob.equals(frame(again.transform(rows)).sar_prob)
+
+
+def test_network_trains_until_its_watched_loss_stops_falling(results, fitted):
+    gains = -np.diff(fitted["fit_network"].watched_losses)
+    assert (gains[:-1] >= MIN_IMPROVEMENT).all()
+    assert gains[-1] < MIN_IMPROVEMENT or (len(gains) + 1) * ROUNDS_PER_CHECK == 200
+
+
 def test_tree_grows_past_the_depth_limit_of_spark(spark):
     """Each report stands out in a feature of its own, so a split can peel off only one."""
     rows = vector_rows(spark, np.eye(200)[:, :45], np.arange(200) < 45)
