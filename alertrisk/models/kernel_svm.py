@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from alertrisk.functions.batches import to_matrix
+from alertrisk.functions.batches import split_by, to_matrix, with_space
 from alertrisk.functions.draws import DEFAULT_SEED, shuffle_key
-from alertrisk.functions.expressions import derive, double_literal
+from alertrisk.functions.expressions import derive, double_literal, first_per_group
 from alertrisk.models.base import ClassSizes, Model, logistic, with_score
-from alertrisk.models.linear import LinearModel, Objective, fit_linear, fit_linear_models, squared_hinge
+from alertrisk.models.linear import (
+    LinearModel,
+    Objective,
+    examples_by_space,
+    fit_linear,
+    fit_linear_models,
+    squared_hinge,
+)
 from alertrisk.operators.moments import measure_moments
 
+KERNEL_RANK = 256
+
 
 @dataclass(frozen=True)
 class KernelMap:
@@ -53,25 +62,35 @@ class KernelModel:
         return derive(with_score(rows, "margin", self.margin), sar_prob=logistic(curve))
 
 
-def fit_kernel_svm(rows: DataFrame, cost: float = 0.025, rank: int = 256, seed: int = DEFAULT_SEED) -> Model:
-    """Fit a soft-margin classifier on all rows, with the kernel approximated to ``rank`` dimensions.
+def fit_kernel_machines(
+    rows: DataFrame, cost: float, rank: int = KERNEL_RANK, seed: int = DEFAULT_SEED
+) -> dict[int, KernelModel]:
+    """A soft-margin classifier on all rows of each space, with its kernel approximated to ``rank`` dimensions.
 
-    The kernel's width follows from the variance of all feature values. Probabilities come from a
-    logistic curve of the training margins (Platt, 1999).
+    A kernel's width follows from the variance of all feature values of its space.
     """
-    if constant := ClassSizes.of(rows).constant_model(margin="0D"):
-        return constant
-    moments = measure_moments(rows.select("features"))[0]
-    variance = moments.variance.mean() + moments.mean.var()
-    shuffled = rows.selectExpr("features", f"{shuffle_key(seed, 'basis', '*')} AS ticket")
-    basis = to_matrix(shuffled.orderBy("ticket").limit(rank).toArrow()["features"])
-    kernel = KernelMap.spanning(basis, gamma=1 / (len(moments.mean) * variance or 1))
+    rows = with_space(rows).select("space", "alert_key", "sar_flag", "features")
+    drawn = derive(rows, ticket=shuffle_key(seed, "basis", "alert_key"))
+    bases = first_per_group(drawn, ["space"], ["ticket"], rank).toArrow().sort_by("rank")
+    moments, kernels = measure_moments(rows), {}
+    for space, basis in split_by(bases):
+        means = moments[space].mean
+        spread = moments[space].variance.sum() + np.square(means - means.sum() / max(len(means), 1)).sum()
+        kernels[space] = KernelMap.spanning(to_matrix(basis["features"]), gamma=1 / (spread or 1))
 
     def examples(batch: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        yield 0, kernel.apply(to_matrix(batch["features"])), batch["sar_flag"].to_numpy()
+        for space, vectors, labels in examples_by_space(batch):
+            yield space, kernels[space].apply(vectors), labels
+
+    machines = fit_linear_models(rows, {"svm": Objective(squared_hinge, penalty=1 / cost)}, examples)
+    return {space: KernelModel(kernel, machines[space, "svm"]) for space, kernel in kernels.items()}
 
-    soft_margin = {"svm": Objective(squared_hinge, penalty=1 / cost)}
-    machine = fit_linear_models(rows.select("features", "sar_flag"), soft_margin, examples)[0, "svm"]
-    margins = KernelModel(kernel, machine).transform(rows).selectExpr("array(margin) AS features", "sar_flag")
+
+def fit_kernel_svm(rows: DataFrame, cost: float = 0.025, rank: int = KERNEL_RANK, seed: int = DEFAULT_SEED) -> Model:
+    """One such classifier, whose probabilities come from a logistic curve of the training margins (Platt, 1999)."""
+    if constant := ClassSizes.of(rows).constant_model(margin="0D"):
+        return constant
+    model = fit_kernel_machines(rows.drop("space"), cost, rank, seed)[0]
+    margins = model.transform(rows).selectExpr("array(margin) AS features", "sar_flag")
     curve = fit_linear(margins, Objective(penalty=1e-3))
-    return KernelModel(kernel, machine, float(curve.weights[0]), curve.intercept)
+    return replace(model, slope=float(curve.weights[0]), offset=curve.intercept)

@@ -18,7 +18,7 @@ from alertrisk.functions.batches import Columns, columns_of, map_batches, per_sp
 from alertrisk.functions.block_search import NEIGHBOUR
 from alertrisk.functions.draws import DEFAULT_SEED, choice, uniform
 from alertrisk.functions.expressions import aggregate, derive, stack
-from alertrisk.models.linear import Objective, fit_linear_models, squared_hinge
+from alertrisk.models.kernel_svm import KernelModel, fit_kernel_machines
 from alertrisk.operators.alerts import FALSE_ALARM, REPORTED
 from alertrisk.operators.categories import Binning
 from alertrisk.operators.joins import NARROW_ROW_BYTES, attach
@@ -122,17 +122,17 @@ class Resampler:
         return self._segments("adasyn", draws)
 
     def svm_smote(self) -> Resampling:
-        """Grow from the reports that are support vectors of a linear classifier (Nguyen et al., 2011).
+        """Grow from the reports that are support vectors of a kernel classifier (Nguyen et al., 2011).
 
         Where half or more of the surroundings are false alarms, new rows lie inwards, towards a
         partner. In safer places they lie outwards and have a negative ``gap``. Reports surrounded by
         false alarms alone are taken for noise.
         """
-        machines = fit_linear_models(self.rows, {"svm": Objective(squared_hinge)})
+        machines = self.machines()
 
         def support_vectors(batch: pa.Table) -> Iterator[Columns]:
             for space, members in split_by(batch):
-                yield columns_of(members.filter(machines[space, "svm"].decision(to_matrix(members["features"])) <= 1))
+                yield columns_of(members.filter(machines[space].margin(to_matrix(members["features"])) <= 1))
 
         supports = map_batches(self._reports, support_vectors, "space int, alert_key bigint")
         seeds = self._hostility(SURROUNDINGS).where(f"hostile < {SURROUNDINGS}").join(supports, supports.columns)
@@ -159,6 +159,11 @@ class Resampler:
         nearest = materialize(index.search(rows.where(f"sar_flag = {REPORTED}"), 1))
         return replace(grown, dropped=_linked_false_alarms(rows, index, nearest))
 
+    @computed_once
+    def machines(self) -> dict[int, KernelModel]:
+        """The radial-kernel classifier of each space, whose support vectors seed ``svm_smote``."""
+        return fit_kernel_machines(self.rows, cost=1.0, seed=self._seed)
+
     @computed_once
     def binning(self) -> Binning:
         """The categories that ``smote_nominal`` works on."""
