@@ -7,6 +7,8 @@ passes.
 
 from __future__ import annotations
 
+import time
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -26,10 +28,11 @@ from alertrisk.models.kernel_svm import fit_kernel_svm
 from alertrisk.models.linear import BUDGETED_LOGISTIC, LOGISTIC, UNTRAINED, LinearModel, fit_linear_models, sigmoid
 from alertrisk.models.neighbour_votes import fit_neighbours
 from alertrisk.models.packed_examples import pack_examples, unpack_examples
-from alertrisk.models.spark_ml import fit_boosting, fit_decision_tree, fit_deep_boosting, fit_network, fit_random_forest
+from alertrisk.models.spark_ml import fit_boosting, fit_deep_boosting, fit_network
+from alertrisk.models.trees import fit_decision_tree, fit_random_forest
 from alertrisk.operators.moments import Moments, measure_moments
 from alertrisk.operators.preprocessing import Projection, Recipe
-from alertrisk.operators.resampling import Resampler
+from alertrisk.operators.resampling import Resampler, Resampling
 from alertrisk.session import concurrently, materialize, vector_task_count
 
 LINEAR_MODELS = {"LR": LOGISTIC, "logistic_regression": LOGISTIC, "SGDC": BUDGETED_LOGISTIC}
@@ -67,10 +70,15 @@ class Run(NamedTuple):
 
 @dataclass(frozen=True)
 class Predictions:
-    """``sar_prob`` per alert and ``run``, a position in the list of runs; training rows are not resampled."""
+    """``sar_prob`` per alert and ``run``, a position in the list of runs; training rows are not resampled.
+
+    A run's ``seconds`` are those of its model's fit, plus its shares of its sampler's time and of the
+    preparation that all runs have in common.
+    """
 
     validation: DataFrame
     training: DataFrame
+    seconds: Mapping[int, float]
 
 
 @dataclass(frozen=True)
@@ -103,7 +111,8 @@ def cross_validate(
     fits = [partial(sets.fit_together, linear)] if linear else []
     fits += [partial(sets.fit_alone, number, run) for number, run in enumerate(runs) if number not in linear]
     parts = concurrently(rows.sparkSession, fits)
-    return Predictions(stack(part.validation for part in parts), stack(part.training for part in parts))
+    seconds = {number: fit + sets.seconds(runs[number]) for part in parts for number, fit in part.seconds.items()}
+    return Predictions(stack(part.validation for part in parts), stack(part.training for part in parts), seconds)
 
 
 class _TrainingSets:
@@ -117,7 +126,7 @@ class _TrainingSets:
         recipes: Mapping[str, Recipe],
         seed: int,
     ):
-        by_fold = measure_moments(rows, by="fold")
+        started, by_fold = time.monotonic(), measure_moments(rows, by="fold")
         self._alerts = sum(moments.rows for moments in by_fold.values())
         self._numbers = {key: number for number, key in enumerate(sorted({run.space for run in runs}))}
         self._spaces = [
@@ -127,8 +136,19 @@ class _TrainingSets:
         numbers = self._alerts * sum(space.width for space in self._spaces)
         self._rows = materialize(rows.repartition(vector_task_count(rows.sparkSession, numbers), "alert_key"))
         self._resampler = Resampler(materialize(_space_rows(self._rows, self._spaces, held_out=False)), seed=seed)
-        self._samplers = sorted({run.sampling for run in runs})
-        self._plans = concurrently(rows.sparkSession, [partial(self._resampler.plan, name) for name in self._samplers])
+        self._shared_seconds = (time.monotonic() - started) / len(runs)
+        self._runs_per_sampler = Counter(run.sampling for run in runs)
+        self._samplers = sorted(self._runs_per_sampler)
+        timed = concurrently(rows.sparkSession, [partial(self._timed_plan, name) for name in self._samplers])
+        self._plans, self._sampler_seconds = zip(*timed)
+
+    def _timed_plan(self, sampler: str) -> tuple[Resampling, float]:
+        started = time.monotonic()
+        return self._resampler.plan(sampler), time.monotonic() - started
+
+    def seconds(self, run: Run) -> float:
+        """A run's share of the time that its training set took."""
+        return self._shared_seconds + self._sampler_seconds[self._locate(run)[1]] / self._runs_per_sampler[run.sampling]
 
     def fit_together(self, runs: Mapping[int, Run]) -> Predictions:
         """Fit linear runs, given by number, in shared passes."""
@@ -138,18 +158,20 @@ class _TrainingSets:
         by_space: list[dict[int, LinearModel]] = [{} for _ in self._spaces]
         for number, run in runs.items():
             by_space[self._numbers[run.space]][number] = fitted.get((self._locate(run), run.model), UNTRAINED)
-        return Predictions(*(_linear_scores(self._rows, self._spaces, by_space, held) for held in (True, False)))
+        sides = (_linear_scores(self._rows, self._spaces, by_space, held) for held in (True, False))
+        return Predictions(*sides, {number: model.seconds for models in by_space for number, model in models.items()})
 
     def fit_alone(self, number: int, run: Run) -> Predictions:
         """Fit any other run on its own copy of the resampled rows."""
-        space, sampler = self._locate(run)
+        started, (space, sampler) = time.monotonic(), self._locate(run)
         resampled = self._resampler.training_rows(self._plans[sampler]).where(f"space = {space}")
         # An added row must not share its key with the report that it grew from.
         key = "if(origin = 'added', xxhash64(alert_key, row_id), alert_key) AS alert_key"
         model = OTHER_MODELS[run.model](materialize(resampled.selectExpr(key, "sar_flag", "features")))
         sides = (_space_rows(self._rows, [self._spaces[space]], held).drop("space") for held in (True, False))
         columns = (f"{number} AS run", "alert_key", "sar_flag", "sar_prob")
-        return Predictions(*(model.transform(side).selectExpr(*columns) for side in sides))
+        scored = [model.transform(side).selectExpr(*columns) for side in sides]
+        return Predictions(*scored, {number: time.monotonic() - started})
 
     def _locate(self, run: Run) -> tuple[int, int]:
         return self._numbers[run.space], self._samplers.index(run.sampling)

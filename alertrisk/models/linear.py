@@ -8,6 +8,7 @@ and a job of its own for each model.
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -60,11 +61,15 @@ BUDGETED_LOGISTIC = Objective(penalty=0.0, penalty_per_row=1e-4, max_passes=10)
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights and intercept, and the ``passes`` used. One training class gives an infinite intercept."""
+    """Weights and intercept; one training class gives an infinite intercept.
+
+    It took ``passes`` over the rows, and ``seconds``: of each pass, an even share with the models then unfinished.
+    """
 
     weights: np.ndarray
     intercept: float
     passes: int
+    seconds: float = 0.0
 
     def decision(self, vectors: np.ndarray) -> np.ndarray:
         """The decision value of each row of a matrix."""
@@ -87,14 +92,14 @@ class _Descent:
         self.objective = objective
         self.best = self.trial = np.zeros(width + 1)
         self.best_value = math.inf
-        self.passes = 0
+        self.passes, self.seconds = 0, 0.0
         self.finished = False
 
-    def advance(self, totals: np.ndarray) -> None:
+    def advance(self, totals: np.ndarray, seconds: float) -> None:
         """Take a Newton step from the measured point, or back off if it was no improvement."""
         size = len(self.trial)
         (rows, positives, loss), gradient, curvature = np.split(totals, [3, 3 + size])
-        self.passes += 1
+        self.passes, self.seconds = self.passes + 1, self.seconds + seconds
         self.finished = self.passes >= self.objective.max_passes
         if positives in (0, rows):
             self.best, self.finished = np.append(self.trial[:-1], math.inf if positives else -math.inf), True
@@ -113,7 +118,7 @@ class _Descent:
 
     @property
     def model(self) -> LinearModel:
-        return LinearModel(self.best[:-1], float(self.best[-1]), self.passes)
+        return LinearModel(self.best[:-1], float(self.best[-1]), self.passes, self.seconds)
 
 
 def examples_by_space(batch: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -129,9 +134,12 @@ def fit_linear_models(
     descents: dict[tuple[Hashable, str], _Descent] = {}
     blocks, trials = Blocks(rows), None
     while trials is None or trials:
-        for key, totals in _measure(blocks, objectives, examples, trials).items():
+        started = time.monotonic()
+        measured = _measure(blocks, objectives, examples, trials)
+        seconds = time.monotonic() - started
+        for key, totals in measured.items():
             width = math.isqrt(len(totals) - 3) - 1
-            descents.setdefault(key, _Descent(objectives[key[1]], width)).advance(totals)
+            descents.setdefault(key, _Descent(objectives[key[1]], width)).advance(totals, seconds / len(measured))
         trials = {key: descent.trial for key, descent in descents.items() if not descent.finished}
     return {key: descent.model for key, descent in descents.items()}
 

@@ -8,6 +8,7 @@ from alertrisk.models.cross_validation import Run, cross_validate
 from alertrisk.operators.experiments import DIMENSIONS, RUN
 from alertrisk.operators.preprocessing import Recipe
 from alertrisk.operators.resampling import SAMPLERS, Resampler
+from alertrisk.plans import experiments
 from alertrisk.plans.experiments import Grid, run_grid, run_kfold_ensemble
 from alertrisk.session import concurrently
 from tests import brute_force
@@ -50,6 +51,7 @@ def test_grid_log_agrees_with_predictions_and_a_restart_fits_only_new_runs(spark
     assert log.precision.is_monotonic_decreasing
     for name in ("tr_precision", "tr_accuracy", "tr_recall", "time"):
         assert log[name].isna().equals(log.model == "ensemble")
+    assert log.time.min() > 0 and log.time.nunique() > 4
 
     predictions = pd.concat(map(pd.read_parquet, tmp_path.glob("batches/*/*/predictions/*")))
     for entry in log.itertuples():
@@ -60,6 +62,22 @@ def test_grid_log_agrees_with_predictions_and_a_restart_fits_only_new_runs(spark
         assert (entry.alerts, entry.positives, entry.idx) == (len(means), *brute_force.cutoff(means))
 
 
+def test_a_grid_stopped_midway_keeps_its_finished_batches(spark, tiny_dir, tmp_path, monkeypatch):
+    grid, batches = Grid(samplers=("random_oversample",), models=("SGDC",)), []
+
+    def stop_in_the_second_batch(rows, runs, *settings):
+        batches.append(runs)
+        if len(batches) == 2:
+            raise RuntimeError("stopped on purpose")
+        return cross_validate(rows, runs, *settings)
+
+    monkeypatch.setattr(experiments, "cross_validate", stop_in_the_second_batch)
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        run_grid(spark, tiny_dir, str(tmp_path), grid)
+    assert run_grid(spark, tiny_dir, str(tmp_path), grid).where("time > 0").count() == len(grid.runs)
+    assert sorted(run for runs in (batches[0], *batches[2:]) for run in runs) == sorted(grid.runs)
+
+
 def test_fold_ensemble_is_the_mean_of_its_models(spark, data_dir, alerts, tmp_path):
     scores = frame(run_kfold_ensemble(spark, data_dir, str(tmp_path), models=("logistic_regression", "knn")))
     table = scores.pivot(index="alert_key", columns="model", values="sar_prob")

@@ -1,11 +1,14 @@
 from pathlib import Path
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from alertrisk.functions.expressions import first_per_group
 from alertrisk.operators import joins
-from alertrisk.operators.experiments import RUN, best_by_fold, leaderboard, with_ensembles
+from alertrisk.operators.experiments import DIMENSIONS, RUN, best_by_fold, leaderboard, with_ensembles
 from alertrisk.operators.metrics import confusion, ranking_precision
 from alertrisk.operators.ranking import mark_lookalikes, number_rows, score_threshold
 from alertrisk.operators.splits import deal_folds, draw_cohort, split_by_class
@@ -67,6 +70,24 @@ def test_a_score_of_one_half_is_negative(spark):
     assert measured == [(0, 1, 1, 1, 1, 0.5, 0.5), (1, 0, 0, 0, 1, 1.0, 0.0)]
 
 
+def test_the_first_rows_of_a_group_are_picked_before_the_shuffle_too(scores):
+    plan = plan_of(first_per_group(scores, ["sar_flag"], ["sar_prob", "alert_key DESC"], 256))
+    assert re.search(r"Exchange.*WindowGroupLimit[^\n]*256, Partial", plan, re.DOTALL)
+
+
+def test_large_lookups_without_hot_keys_take_a_plain_join(scores, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    joined = joins.attach(scores, scores.selectExpr("alert_key", "sar_prob AS again"), ["alert_key"])
+    assert "salt" not in plan_of(joined) and joined.where("again = sar_prob").count() == scores.count()
+
+
+def test_all_levels_of_ensembles_share_one_shuffle(scores):
+    runs = scores.selectExpr("*", "0 AS iter", *(f"string(alert_key % 2) AS {name}" for name in DIMENSIONS))
+    combined = with_ensembles(runs.checkpoint())
+    combined.collect()
+    assert len(re.findall(r"- Exchange", plan_of(combined).partition("Initial Plan")[0])) == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_large_lookups_are_joined_with_salted_hot_keys(scores, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
