@@ -8,13 +8,15 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
 
-from alertrisk.plans.cascade import run_cascade_backtest, run_cascade_scoring
+from alertrisk.plans.cascade import run_cascade_backtest, run_cascade_scoring, run_review_list
 from alertrisk.plans.clustering import run_cluster_scoring, run_setting_search
 from alertrisk.plans.experiments import run_grid, run_kfold_ensemble
 from alertrisk.plans.feature_table import run_feature_table, run_strict_feature_table
+from alertrisk.plans.new_alerts import fit_two_stage_scorer, score_new_alerts
 from alertrisk.plans.refresh import refresh_features, store_features_as_of
 from alertrisk.plans.streams import stream_alerts, stream_baselines, stream_scores, stream_totals
 from alertrisk.plans.training import run_holdout_training, run_prune_and_refit, score_waiting_alerts, train_scorer
+from alertrisk.plans.window_search import run_window_search
 from alertrisk.session import build_session
 from alertrisk.sources.deliveries import load_deliveries
 from alertrisk.sources.extracts import load_extracts
@@ -30,6 +32,10 @@ JOBS: dict[str, Callable] = {
     "cluster-search": run_setting_search,
     "cascade": run_cascade_scoring,
     "backtest": run_cascade_backtest,
+    "review-list": run_review_list,
+    "fit-two-stage": fit_two_stage_scorer,
+    "score-new": score_new_alerts,
+    "window-search": run_window_search,
     "holdout": run_holdout_training,
     "prune": run_prune_and_refit,
     "train": train_scorer,

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from alertrisk.operators.experiments import leaderboard
-from alertrisk.plans.cascade import run_cascade_backtest, run_cascade_scoring
+from alertrisk.plans.cascade import run_cascade_backtest, run_cascade_scoring, run_review_list
 from alertrisk.plans.clustering import run_cluster_scoring, run_setting_search
 from alertrisk.plans.experiments import Grid, run_grid, run_kfold_ensemble
+from alertrisk.plans.new_alerts import fit_two_stage_scorer, score_new_alerts
 from alertrisk.plans.training import run_holdout_training, run_prune_and_refit, score_waiting_alerts, train_scorer
+from alertrisk.plans.window_search import run_window_search
 from alertrisk.session import scratch_folder
 
 
@@ -32,6 +34,23 @@ def cascade_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cascade_backtest(spark, data_dir, scratch_folder(spark, "backtest"))
 
 
+def cascade_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting alerts ranked by their cluster's rate times the probability from a saved classifier."""
+    return run_review_list(spark, data_dir, scratch_folder(spark, "review"))
+
+
+def new_alert_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New alerts placed and scored from the saved copy of a two-stage scorer fitted on the earlier ones."""
+    folder = scratch_folder(spark, "new-alerts")
+    fit_two_stage_scorer(spark, data_dir, folder)
+    return score_new_alerts(spark, data_dir, folder)
+
+
+def rolling_window_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert's logistic score under windows of 5, 7 and 30 days, and which ranks the holdout best."""
+    return run_window_search(spark, data_dir, scratch_folder(spark, "windows"))
+
+
 def holdout_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clipped, scaled, reduced and oversampled logistic model's scores on its training and validation rows."""
     return run_holdout_training(spark, data_dir, scratch_folder(spark, "holdout")).scores
