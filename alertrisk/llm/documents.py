@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
+def unpacked(rows: DataFrame, outputs: Mapping[str, Column]) -> DataFrame:
+    """The columns of the struct ``row``, with ``outputs`` replacing those of their names or following them."""
+    row = F.col("row")
+    for name, value in outputs.items():
+        row = row.withField(f"`{name}`", value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def total(docs: DataFrame, amount: Column) -> int:
     """The sum of ``amount`` over all rows, by which a job sizes its shuffles."""
     return docs.agg(F.sum(amount)).first()[0] or 0

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from alertrisk.functions.batches import Columns, columns_of
 from alertrisk.functions.expressions import aggregate, derive, stack
 from alertrisk.llm.blocks import BLOCK_BYTES, block_function, map_blocks, map_sorted_groups
-from alertrisk.llm.documents import KEY, keyed_rows, keyed_texts, whole_text, with_text
+from alertrisk.llm.documents import KEY, keyed_rows, keyed_texts, unpacked, whole_text, with_text
 from alertrisk.llm.edit_distance import BITS_PER_EDIT, pair_sketches, segments_and_probes, within_edits
 from alertrisk.llm.hashing import WHITESPACE, mix
 from alertrisk.llm.ragged import Ragged, runs
@@ -68,14 +68,14 @@ def remove_repeated_lines(
     removals = settle(aggregate(repeats, KEY, removed="array_sort(collect_set(number))"))
     rows = keyed_rows(docs).join(removals, KEY, "left").withColumn("lines", F.split(whole_text("row.text"), "\n"))
     rows = derive(rows, kept="transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])")
-    row = F.col("row").withField("text", F.coalesce(F.array_join("kept", "\n"), "row.text"))
+    outputs = {"text": F.coalesce(F.array_join("kept", "\n"), "row.text")}
     if as_filter:
         has_substance = F.exists("kept", lambda line: F.length(F.btrim(line, F.lit(WHITESPACE.decode()))) >= min_chars)
         rows = rows.where(F.col("removed").isNull() | has_substance)
     else:
-        row = row.withField("n_lines", F.when(F.col("row.text") != "", F.size("lines")).otherwise(0).cast("long"))
-        row = row.withField("removed_lines", F.coalesce("removed", F.array().cast("array<int>")))
-    return with_text(rows.select(row.alias("row")).select("row.*"), F.col("text"))
+        outputs["n_lines"] = F.when(F.col("row.text") != "", F.size("lines")).otherwise(0).cast("long")
+        outputs["removed_lines"] = F.coalesce("removed", F.array().cast("array<int>"))
+    return with_text(unpacked(rows, outputs), F.col("text"))
 
 
 def _repeated_lines(texts: DataFrame, join: _EditJoin, max_bucket: int) -> DataFrame:

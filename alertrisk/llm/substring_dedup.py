@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from alertrisk.functions.batches import Columns, columns_of
 from alertrisk.functions.expressions import aggregate, derive, stack
 from alertrisk.llm.blocks import block_function, map_blocks, map_sorted_groups
-from alertrisk.llm.documents import KEY, keyed_rows, keyed_texts, total, whole_text
+from alertrisk.llm.documents import KEY, keyed_rows, keyed_texts, total, unpacked, whole_text
 from alertrisk.llm.hashing import SubstringHashes, mix
 from alertrisk.llm.ragged import Ragged, merge_spans, offsets_of, ranges, run_starts
 from alertrisk.llm.shared_keys import Signatures, is_listed, shared_keys
@@ -65,8 +65,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_group: int
     outcome = cut_out(whole_text("row.text"), F.col("starts"), F.col("ends")).alias("outcome")
     rows = keyed_rows(docs).join(spans, KEY, "left").select("row", outcome)
     kept = F.coalesce("outcome.kept", whole_text("row.text").cast("binary"))
-    row = F.col("row").withField("removed", F.col("outcome.removed")).withField("kept", kept)
-    return rows.select(row.alias("row")).select("row.*")
+    return unpacked(rows, {"removed": F.col("outcome.removed"), "kept": kept})
 
 
 def _repeated_spans(texts: DataFrame, windows: _Windows, max_group: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from alertrisk.functions.batches import Columns, to_lists
 from alertrisk.functions.expressions import aggregate, derive
 from alertrisk.llm.blocks import block_function, blocks_of, map_blocks
-from alertrisk.llm.documents import whole_text
+from alertrisk.llm.documents import unpacked, whole_text
 from alertrisk.llm.ragged import Ragged
 from alertrisk.llm.shuffles import settle
 from alertrisk.llm.toxicity_features import FEATURES, STRENGTHS, LearntLexicon, WordedTexts
@@ -62,7 +62,7 @@ class ToxicityModel:
 
         It depends on the text alone, so repeated rows score alike and a null text like an empty one.
         """
-        return self._scored(docs).select(F.col("row").withField("score", F.col("score")).alias("row")).select("row.*")
+        return unpacked(self._scored(docs), {"score": F.col("score")})
 
     def keep_clean(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, unchanged."""
