@@ -10,6 +10,7 @@ to level, so that a document of any length has several that hold just one or two
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from alertrisk.functions.batches import Columns
 from alertrisk.functions.expressions import aggregate
 from alertrisk.llm.blocks import block_bounds, block_function, map_blocks
-from alertrisk.llm.documents import whole_text
+from alertrisk.llm.documents import unpacked, whole_text
 from alertrisk.llm.hashing import HashSet, Words, mix, sorted_sets
 from alertrisk.llm.ragged import Ragged
 from alertrisk.llm.shuffles import join_back, settle
@@ -56,32 +57,47 @@ def fit_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Le
     return Lexicon(terms, terms.count())
 
 
-def fingerprint(docs: DataFrame, lexicon: Lexicon, seed: int = 0) -> DataFrame:
+def fingerprint(
+    docs: DataFrame, lexicon: Lexicon, outputs: Mapping[str, str] | None = None, seed: int = 0
+) -> DataFrame:
     """Add ``fingerprint``: the hash over the whole lexicon, then one per subset, which is 0 if it has no term.
 
-    It depends on the text alone, so equal texts and repeated rows get equal fingerprints whatever their
+    To sign other or several texts of a row, map the names of the ``outputs`` to those of the text columns.
+    A fingerprint depends on the text alone, so equal texts and repeated rows get equal ones whatever their
     ids. A null or empty text has no terms: its subsets are all 0.
     """
-    if lexicon.size <= MAX_BROADCAST_TERMS:
-        known = HashSet(lexicon.terms.toArrow()["term"].to_numpy())
+    outputs = dict(outputs or {"fingerprint": "text"})
+    if lexicon.size > MAX_BROADCAST_TERMS:
+        for output, text in outputs.items():
+            docs = _fingerprint_by_join(docs, lexicon, output, text, seed)
+        return docs
+    known = HashSet(lexicon.terms.toArrow()["term"].to_numpy())
 
-        def sign_known(texts: pa.Array) -> pa.Array:
-            terms = _term_sets(texts)
-            return _sign(terms, known.holds(terms.values), seed)
+    def sign(texts: pa.Array) -> pa.Array:
+        sets = (_term_sets(texts.slice(*bounds)) for bounds in block_bounds(texts))
+        return pa.concat_arrays([_sign(terms, known.holds(terms.values), seed) for terms in sets])
 
-        return docs.withColumn("fingerprint", block_function(sign_known, "array<bigint>")(whole_text()))
+    def sign_all(*columns: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(list(map(sign, columns)), list(outputs))
 
-    def sign_listed(texts: pa.Array, listed: pa.Array) -> pa.Array:
+    fields = ", ".join(f"`{output}`: array<bigint>" for output in outputs)
+    signed = block_function(sign_all, f"struct<{fields}>")(*map(whole_text, outputs.values()))
+    return docs.withColumns({output: signed[output] for output in outputs})
+
+
+def _fingerprint_by_join(docs: DataFrame, lexicon: Lexicon, output: str, text: str, seed: int) -> DataFrame:
+    """The same for a lexicon too large to send around: a join brings each text its own lexicon terms."""
+
+    def sign(texts: pa.Array, listed: pa.Array) -> pa.Array:
         terms = _term_sets(texts)
         return _sign(terms, HashSet(Ragged.from_lists(listed).values).holds(terms.values), seed)
 
-    rows = docs.select(F.xxhash64("text").alias("tag"), F.struct("*").alias("row"))
+    rows, own_text = docs.select(F.xxhash64(text).alias("tag"), F.struct("*").alias("row")), whole_text(f"row.{text}")
     all_terms = block_function(lambda texts: _signed(_term_sets(texts)).to_lists(), "array<bigint>")
-    terms = rows.select("tag", F.explode_outer(all_terms(whole_text("row.text"))).alias("term"))
+    terms = rows.select("tag", F.explode_outer(all_terms(own_text)).alias("term"))
     listed = aggregate(terms.join(lexicon.terms, "term", "semi"), ["tag"], listed="collect_set(term)")
-    signed = block_function(sign_listed, "array<bigint>")(whole_text("row.text"), F.col("listed"))
-    rows = join_back(rows, listed, ["tag"], "left")
-    return rows.select(F.col("row").withField("fingerprint", signed).alias("row")).select("row.*")
+    signed = block_function(sign, "array<bigint>")(own_text, F.col("listed"))
+    return unpacked(join_back(rows, listed, ["tag"], "left"), {output: signed})
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -4,7 +4,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from alertrisk.llm import fingerprints
 from alertrisk.llm.fingerprints import IDF_BAND, fingerprint, fit_lexicon, likeness
@@ -23,9 +22,8 @@ def lexicon(spark, documents):
 
 
 def likenesses(spark, lexicon, pairs):
-    signed = [fingerprint(table_of(spark, list(enumerate(side))), lexicon) for side in zip(*pairs)]
-    joined = signed[0].join(signed[1], "doc_id")
-    return [row[0] for row in joined.select(likeness(signed[0].fingerprint, signed[1].fingerprint)).collect()]
+    signed = fingerprint(spark.createDataFrame(list(pairs), "a string, b string"), lexicon, {"of_a": "a", "of_b": "b"})
+    return [row[0] for row in signed.select(likeness(signed.of_a, signed.of_b)).collect()]
 
 
 def test_lexicon_has_the_terms_within_the_band(documents, lexicon):
