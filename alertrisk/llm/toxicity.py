@@ -32,7 +32,7 @@ _FOLDS = 4
 _CELLS = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_FOLDS)]
 _COUNTED_BYTES = 4 << 20
 _ROWS_PER_TASK = 25_000
-# The normal quantile of the Wilson bound on a term's share of toxic texts.
+# The normal quantile of the Wilson bound on the share of a term's uses that are in toxic texts.
 _Z = 1.96
 
 
@@ -147,20 +147,20 @@ def _learn_lexicons(examples: DataFrame, prior: float, max_terms: int) -> list[L
 
 
 def _strength(folds: range | list[int], prior: float) -> str:
-    """SQL for the lower Wilson bound of a term's share of toxic texts, scaled to be 0 at the share among all."""
+    """SQL for the lower Wilson bound of a term's toxic share, scaled to be 0 at the share among all texts."""
     toxic, clean = (f"double({' + '.join(f'{label}_{fold}' for fold in folds)})" for label in ("toxic", "clean"))
     spread = f"{_Z} * sqrt({toxic} * {clean} / greatest({toxic} + {clean}, 1) + {_Z**2 / 4})"
     return f"(({toxic} + {_Z**2 / 2} - {spread}) / ({toxic} + {clean} + {_Z**2}) - {prior!r}D) / {1 - prior!r}D"
 
 
 def _count_terms(examples: pa.Table) -> Columns:
-    """For each term of a block, the number of texts with it by label and fold."""
-    cells, terms = [], []
+    """For each term of a block, its uses by label and fold."""
+    found = []
     for block in blocks_of([examples]):
-        rows, found = _worded(block["text"]).terms()
-        cells.append((block["toxic"].to_numpy() * _FOLDS + block["fold"].to_numpy())[rows])
-        terms.append(found.view(np.int64))
-    numbers, distinct = pd.factorize(np.concatenate(terms))
+        rows, terms, uses = _worded(block["text"]).terms()
+        found.append(((block["toxic"].to_numpy() * _FOLDS + block["fold"].to_numpy())[rows], terms, uses))
+    cells, terms, uses = map(np.concatenate, zip(*found))
+    numbers, distinct = pd.factorize(terms.view(np.int64))
     counts = np.zeros((len(_CELLS), len(distinct)), np.int32)
-    np.add.at(counts, (np.concatenate(cells), numbers), 1)
+    np.add.at(counts, (cells, numbers), uses)
     return {"term": distinct, **dict(zip(_CELLS, counts))}
