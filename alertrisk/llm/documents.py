@@ -52,9 +52,9 @@ def total(docs: DataFrame, amount: Column) -> int:
     return docs.agg(F.sum(amount)).first()[0] or 0
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace the text, and bring ``n_chars`` up to date if the table has it."""
-    docs = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+def rewritten(docs: DataFrame, text: Column, prefix: str = "") -> dict[str, Column]:
+    """New values for ``text``, and for ``n_chars`` if ``docs`` has it. Where ``text`` is null, the old ones stay."""
+    values = {"text": text}
+    if "n_chars" in docs.columns:
+        values["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return {name: F.coalesce(value, F.col(prefix + name)) for name, value in values.items()}

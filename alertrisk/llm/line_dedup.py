@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from alertrisk.functions.batches import Columns, columns_of
 from alertrisk.functions.expressions import aggregate, derive, stack
 from alertrisk.llm.blocks import BLOCK_BYTES, block_function, map_blocks, map_sorted_groups
-from alertrisk.llm.documents import KEY, keyed_rows, keyed_texts, unpacked, whole_text, with_text
+from alertrisk.llm.documents import KEY, keyed_rows, keyed_texts, rewritten, unpacked, whole_text
 from alertrisk.llm.edit_distance import BITS_PER_EDIT, pair_sketches, segments_and_probes, within_edits
 from alertrisk.llm.hashing import WHITESPACE, mix
 from alertrisk.llm.ragged import Ragged, runs
@@ -52,13 +52,13 @@ def remove_repeated_lines(
     *,
     as_filter: bool = False,
 ) -> DataFrame:
-    """Rewrite ``text`` without its repeated lines; add ``n_lines`` and the 0-based ``removed_lines``.
+    """Rewrite ``text``, and any ``n_chars``, without the repeated lines; add ``n_lines`` and ``removed_lines``.
 
-    Lines end at line feeds and are compared without the white space around them. One of ``min_chars`` code
-    points or more goes if an earlier such line, removed or not, lies within ``max_edits`` edits. Earlier
-    means by ``doc_id`` and then by position; rows with one id are ordered by a hash of their texts.
-    Shorter lines always stay. Rows that agree in id and text are one document, and each gets its result.
-    A text that loses no line, null or not, is left as it is; null and empty texts have no lines.
+    Lines count from 0, end at line feeds and are compared without the white space around them. One of
+    ``min_chars`` code points or more goes if an earlier such line, removed or not, lies within ``max_edits``
+    edits. Earlier means by ``doc_id`` and then by position; rows with one id are ordered by a hash of their
+    texts. Shorter lines always stay. Rows that agree in id and text are one document, and each gets its
+    result. A row that loses no line is left as it is; null and empty texts have no lines.
 
     With ``as_filter``, no columns are added, and documents that lost all their longer lines are dropped.
     """
@@ -68,14 +68,14 @@ def remove_repeated_lines(
     removals = settle(aggregate(repeats, KEY, removed="array_sort(collect_set(number))"))
     rows = keyed_rows(docs).join(removals, KEY, "left").withColumn("lines", F.split(whole_text("row.text"), "\n"))
     rows = derive(rows, kept="transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])")
-    outputs = {"text": F.coalesce(F.array_join("kept", "\n"), "row.text")}
+    outputs = rewritten(docs, F.array_join("kept", "\n"), "row.")
     if as_filter:
         has_substance = F.exists("kept", lambda line: F.length(F.btrim(line, F.lit(WHITESPACE.decode()))) >= min_chars)
         rows = rows.where(F.col("removed").isNull() | has_substance)
     else:
         outputs["n_lines"] = F.when(F.col("row.text") != "", F.size("lines")).otherwise(0).cast("long")
         outputs["removed_lines"] = F.coalesce("removed", F.array().cast("array<int>"))
-    return with_text(unpacked(rows, outputs), F.col("text"))
+    return unpacked(rows, outputs)
 
 
 def _repeated_lines(texts: DataFrame, join: _EditJoin, max_bucket: int) -> DataFrame:

@@ -13,11 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from alertrisk.llm.automaton import BARRIER, Automaton
 from alertrisk.llm.blocks import block_function
-from alertrisk.llm.documents import whole_text, with_text
+from alertrisk.llm.documents import rewritten, whole_text
 from alertrisk.llm.ragged import Ragged, merge_spans, runs
 
 
@@ -65,11 +64,12 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[SECRET]") -> DataFrame:
     """Replace every secret, but not its lead, by ``placeholder``; secrets that overlap or touch become one.
 
-    All rows stay. Texts without a secret, null ones among them, are left as they are.
+    All rows stay. Those without a secret, null texts among them, are left as they are; in the others,
+    ``n_chars`` is brought up to date if there is such a column.
     """
     scanner = Scanner(rules)
     redact = block_function(lambda texts: scanner.redacted(texts, placeholder.encode()), "string")
-    return with_text(docs, F.coalesce(redact(whole_text()), "text"))
+    return docs.withColumns(rewritten(docs, redact(whole_text())))
 
 
 class Scanner:
