@@ -19,7 +19,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,27 +61,29 @@ def pack(
     encoder = Encoder(vocabulary)
 
     def pack_pools(batches: Iterator[pa.Table]) -> Iterator[Columns]:
-        next_sequence = next_step = TaskContext.get().partitionId() << 32
+        next_sequence = next_step = 0
         for pool in blocks_of(batches, "text", pool_bytes):
             ids = _terminated(encoder.encode(pool["text"]), end_id)
             pieces, sizes = lay_out(ids.lengths, tiers)
             row, start, length, sequence, offset = pieces.T
             steps = balance_steps(sizes, np.bincount(sequence, length**2), step_tokens)
             cuts = np.append(ids.offsets[row] + start, ids.offsets[-1])
+            first_id = pool["partition"][0].as_py() << 32
             yield {
                 "doc_id": pool["doc_id"].take(row),
                 "start": start,
                 "length": length,
                 "doc_tokens": ids.lengths[row],
-                "sequence_id": next_sequence + sequence,
+                "sequence_id": first_id + next_sequence + sequence,
                 "offset": offset,
                 "tier": sizes[sequence],
-                "step_id": next_step + steps[sequence],
+                "step_id": first_id + next_step + steps[sequence],
                 "ids": Ragged(ids.values.view(np.uint8), 4 * cuts).to_binary(),
             }
             next_sequence, next_step = next_sequence + len(sizes), next_step + int(steps.max()) + 1
 
-    return map_partitions(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), pack_pools, _PIECES)
+    columns = F.col("doc_id").cast("long"), whole_text().alias("text"), F.spark_partition_id().alias("partition")
+    return map_partitions(docs.select(*columns), pack_pools, _PIECES)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
