@@ -128,7 +128,8 @@ def _calibrate(rows: DataFrame) -> IsotonicRegressionModel:
     """A rising map from ``raw`` to the share of ``toxic``. Light anchors keep it near the identity where rows lack."""
     anchors = rows.sparkSession.range(0, 21, 1, 1).selectExpr("id / 20 AS raw", "id / 20 AS toxic", "0.1D AS weight")
     points = rows.selectExpr("raw", "double(toxic)", "1D AS weight").union(anchors)
-    return IsotonicRegression(featuresCol="raw", labelCol="toxic", weightCol="weight", predictionCol="score").fit(points)
+    isotonic = IsotonicRegression(featuresCol="raw", labelCol="toxic", weightCol="weight", predictionCol="score")
+    return isotonic.fit(points)
 
 
 def _learn_lexicons(examples: DataFrame, prior: float, max_terms: int) -> list[LearntLexicon]:

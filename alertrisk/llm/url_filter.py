@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from alertrisk.functions.expressions import aggregate, derive
 from alertrisk.llm.components import connected_components
 from alertrisk.llm.shuffles import join_back, settle
-from alertrisk.operators.joins import attach
+from alertrisk.operators.joins import NARROW_ROW_BYTES, attach
 
 ALLOW, BLOCK = "allow", "block"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -65,12 +65,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         urls.where("rule IS NOT NULL"), ["root"], allowed=f"any(verdict = '{ALLOW}')", blocked_alias="min(url)"
     )
     urls = join_back(urls, classes.where("NOT allowed"), ["root"], "left")
-    decided = urls.where("rule IS NOT NULL OR blocked_alias IS NOT NULL").selectExpr(
-        "url", "rule", f"coalesce(verdict, '{BLOCK}') AS verdict", "if(rule IS NULL, blocked_alias, NULL) AS blocked_alias"
+    decided = derive(
+        urls.where("rule IS NOT NULL OR blocked_alias IS NOT NULL"),
+        verdict=f"coalesce(verdict, '{BLOCK}')",
+        blocked_alias="if(rule IS NULL, blocked_alias, NULL)",
     )
-    verdict = F.coalesce("verdict", F.lit(ALLOW)).alias("verdict")
+    judged = derive(join_back(visits, decided, ["url"], "left"), verdict=f"coalesce(verdict, '{ALLOW}')")
     parts = [host(F.col("url")).alias("host"), path(F.col("url")).alias("path")]
-    return join_back(visits, decided, ["url"], "left").select("page_id", "url", *parts, "rule", verdict, "blocked_alias")
+    return judged.select("page_id", "url", *parts, "rule", "verdict", "blocked_alias")
 
 
 def host(url: Column) -> Column:
@@ -138,12 +140,13 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         f"collect_set(struct(length(suffix || prefix) AS length, verdict = '{ALLOW}' AS allows,"
         " suffix || prefix AS rule, verdict, prefix))"
     )
-    by_host = settle(aggregate(rules.dropna(), ["suffix"], choices=choices, size="sum(128 + 3 * length(suffix || prefix))"))
-    hosts, labels, size = by_host.selectExpr("count(*)", r"max(size(split(suffix, '\\.')))", "avg(size)").first()
+    size = f"sum({NARROW_ROW_BYTES} + 3 * octet_length(suffix || prefix))"
+    by_host = settle(aggregate(rules.dropna(), ["suffix"], choices=choices, size=size))
+    hosts, labels, mean_size = by_host.selectExpr("count(*)", r"max(size(split(suffix, '\\.')))", "avg(size)").first()
 
     urls = urls.select("url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     suffixes = f"array_distinct(transform(sequence(1, {labels or 1}), n -> substring_index(host, '.', -n)))"
     suffixed = urls.selectExpr("url", "path", f"explode({suffixes}) AS suffix")
-    fitted = attach(suffixed, by_host.drop("size"), ["suffix"], "left", row_bytes=round(size or 1), at_most=hosts)
+    fitted = attach(suffixed, by_host.drop("size"), ["suffix"], "left", row_bytes=round(mean_size or 1), at_most=hosts)
     best = aggregate(fitted, ["url"], best="max(array_max(filter(choices, each -> startswith(path, each.prefix))))")
     return best.select("url", "best.rule", "best.verdict")

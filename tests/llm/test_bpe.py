@@ -85,7 +85,8 @@ def test_null_lists_decode_to_nothing_and_unknown_ids_fail(spark, vocabulary):
 def test_query_encodes_once_and_digests_ids_and_bytes(spark, data_dir, library):
     def expected(doc_id, text):
         ids = library.encode_ordinary(text)
-        return doc_id, len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), text))
+        digests = (hashlib.sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), text))
+        return doc_id, len(ids), *digests
 
     found = token_round_trip(spark, data_dir)
     assert plan_of(found).count("run(") == 1

@@ -80,7 +80,7 @@ def test_crowded_keys_are_partitioned_again_without_loss(spark, documents):
 
 def test_as_a_filter_it_drops_only_emptied_documents(spark):
     line = "a line that is long enough"
-    docs = table_of(spark, [(1, f"{line}\nok"), (2, f"{line}!\nok"), (3, f"{line}\n{line[::-1]}"), (4, "ok"), (5, None)])
+    docs = table_of(spark, list(enumerate([f"{line}\nok", f"{line}!\nok", f"{line}\n{line[::-1]}", "ok", None], 1)))
     result = remove_repeated_lines(docs, as_filter=True)
     assert_keeps_columns(result, docs)
     expected = [(1, f"{line}\nok", 29), (3, line[::-1], 26), (4, "ok", 2), (5, None, None)]

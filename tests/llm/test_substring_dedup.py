@@ -67,7 +67,7 @@ def test_a_passage_in_a_third_of_the_documents_is_salted_and_narrowed(spark):
     rng = random.Random(14)
     passage, sides = prose(rng, 18), [prose(rng, 8) for _ in range(30)]
     middles = (passage if n % 3 == 0 else prose(rng, 18) for n in range(300))
-    texts = [f"{prose(rng, 20)} {rng.choice(sides)} {middle} {rng.choice(sides)} {prose(rng, 20)}" for middle in middles]
+    texts = [f"{prose(rng, 20)} {rng.choice(sides)} {each} {rng.choice(sides)} {prose(rng, 20)}" for each in middles]
     assert_matches_brute_force(spark, list(enumerate(texts)), 200, max_group=4)
 
 

@@ -74,5 +74,5 @@ def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path):
     labels = pd.read_parquet(f"{tiny_dir}/labels.parquet")
     labels["toxic"] ^= labels.doc_id.map(lambda n: zlib.crc32(b"%d" % n) % 5 == 0)
     labels.to_parquet(tmp_path / "labels.parquet")
-    runs = [lambda folder=folder: frame(toxicity_scores(spark, folder), "doc_id") for folder in (tiny_dir, str(tmp_path))]
+    runs = [lambda path=path: frame(toxicity_scores(spark, path), "doc_id") for path in (tiny_dir, str(tmp_path))]
     pd.testing.assert_frame_equal(*concurrently(spark, runs))
