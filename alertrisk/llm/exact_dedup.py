@@ -11,6 +11,7 @@ the corpus reaches its bucket as one record per block, and takes a single slot t
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertrisk.functions.batches import Columns
-from alertrisk.functions.expressions import aggregate, derive
+from alertrisk.functions.expressions import aggregate, derive, stack
 from alertrisk.llm.blocks import map_blocks
 from alertrisk.llm.documents import whole_text
 from alertrisk.llm.hashing import WHITESPACE
 from alertrisk.llm.ragged import runs
-from alertrisk.llm.shuffles import SpillFolder, settle
+from alertrisk.llm.shuffles import SpillFolder, bucket_count, by_bucket, settle
 from alertrisk.operators.joins import attach
-from alertrisk.session import task_count
 
 BUCKET_BYTES = 32 << 20
 MAX_FAN_OUT = 1 << 16
@@ -57,35 +57,35 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, max_fan_
     records = map_blocks(texts, _combine, _RECORDS, _COMBINED_BYTES)
     with SpillFolder(docs.sparkSession) as spill:
         records = spill.write(derive(records, record="monotonically_increasing_id()", bucket="0L"))
-        verdicts = None
-        for fitting in _partition(records, spill, bucket_bytes, max_fan_out):
-            leaders = fitting.selectExpr(
-                "bucket", "record", "content", "chars", "members[0] AS doc_id", "bigint(size(members)) AS copies"
-            )
-            found = leaders.groupBy("bucket").applyInArrow(_resolve_bucket, _VERDICTS)
-            verdicts = found if verdicts is None else verdicts.unionByName(found)
+        verdicts = stack(_resolve_levels(records, spill, bucket_bytes, max_fan_out))
         members = records.join(verdicts, "record").select("*", F.posexplode("members").alias("place", "doc_id"))
         kept = "holds_kept AND place = 0 AS kept"
         return settle(members.selectExpr("doc_id", "keep_id", "group_size", kept, "text_sha256"))
 
 
-def _partition(records: DataFrame, spill: SpillFolder, bucket_bytes: int, max_fan_out: int) -> Iterator[DataFrame]:
-    """Yield, level by level, the records whose buckets fit; spill the others and partition them again."""
+def _resolve_levels(records: DataFrame, spill: SpillFolder, bucket_bytes: int, max_fan_out: int) -> Iterator[DataFrame]:
+    """Yield, level by level, the verdicts of the buckets that fit; spill the others and partition them again."""
     load = f"sum(n_bytes + {_SLOT_BYTES})"
-    largest, level = records.selectExpr(load).first()[0] or 0, 0
-    while True:
-        fan_out = min(max_fan_out, task_count(records.sparkSession, 2 * largest, bucket_bytes))
-        records = derive(records, bucket=f"xxhash64(bucket, pmod(xxhash64({level}, text_sha256), {fan_out}))")
+    largest, buckets = records.selectExpr(load).first()[0] or 0, 1
+    for level in itertools.count():
+        fan_out = min(max_fan_out, bucket_count(records.sparkSession, 2 * largest, bucket_bytes))
+        records = derive(records, bucket=f"bucket * {fan_out} + pmod(xxhash64({level}, text_sha256), {fan_out})")
+        buckets *= fan_out
         contents = records.select("bucket", "text_sha256", "n_bytes").distinct()
         loads = aggregate(contents, ["bucket"], load=load, contents="count(*)")
         overfull = settle(loads.where(f"load > {bucket_bytes} AND contents > 1"))
         count, largest = overfull.selectExpr("count(*)", "max(load)").first()
         if not count:
-            yield records
+            yield _verdicts(records, buckets)
             return
-        yield attach(records, overfull.select("bucket"), ["bucket"], "anti", at_most=count)
+        yield _verdicts(attach(records, overfull.select("bucket"), ["bucket"], "anti", at_most=count), buckets)
         records = spill.write(attach(records, overfull.select("bucket"), ["bucket"], "semi", at_most=count))
-        level += 1
+
+
+def _verdicts(records: DataFrame, buckets: int) -> DataFrame:
+    best_row = "chars", "members[0] AS doc_id"
+    leaders = records.selectExpr("bucket", "record", "content", *best_row, "bigint(size(members)) AS copies")
+    return by_bucket(leaders, buckets).applyInArrow(_resolve_bucket, _VERDICTS)
 
 
 class ContentTable:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from alertrisk.session import materialize, scratch_folder
+from alertrisk.functions.expressions import derive
+from alertrisk.session import materialize, scratch_folder, task_count
 
 _STEP_SETTINGS = {
     # Once a step's result is in the shared folder, its shuffle files only take up disk.
@@ -55,6 +57,23 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
+def bucket_count(spark: SparkSession, load: float, load_per_bucket: int) -> int:
+    """Enough buckets for a load, rounded up so that every task of ``by_bucket`` gets equally many."""
+    wanted = task_count(spark, load, load_per_bucket)
+    tasks = _bucket_tasks(spark, wanted)
+    return math.ceil(wanted / tasks) * tasks
+
+
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Group rows by their ``bucket`` number. Buckets are dealt to tasks in turn; hashing would pile them up."""
+    tasks = _bucket_tasks(rows.sparkSession, buckets)
+    return derive(rows, task=f"int(bucket % {tasks})").repartitionById(tasks, "task").groupBy("task", "bucket")
+
+
+def _bucket_tasks(spark: SparkSession, buckets: int) -> int:
+    return min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 class SpillFolder:
     """Parquet tables in a fresh part of the shared folder, removed when the ``with`` block ends."""
 
