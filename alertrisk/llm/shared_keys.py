@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertrisk.functions.batches import Columns, map_groups, map_partitions
+from alertrisk.functions.batches import Columns, map_partitions
 from alertrisk.llm.blocks import blocks_of
 from alertrisk.llm.hashing import HashSet, mix, scale_to
 from alertrisk.llm.ragged import Ragged, run_starts, runs
-from alertrisk.session import task_count
+from alertrisk.llm.shuffles import bucket_count, by_bucket
 
 RECORDS_PER_BUCKET = 500_000
 # A key with more records than this in one map task is known to be shared without asking a reducer.
@@ -45,7 +45,7 @@ def shared_keys(
     With ``within_owner``, a key that one owner has twice is shared as well. No shared key is missed;
     colliding hashes may add some that are not, so callers verify.
     """
-    buckets = task_count(rows.sparkSession, expected, RECORDS_PER_BUCKET)
+    buckets = bucket_count(rows.sparkSession, expected, RECORDS_PER_BUCKET)
 
     def deal(batches: Iterator[pa.Table]) -> Iterator[Columns]:
         waiting, count = [], 0
@@ -58,17 +58,17 @@ def shared_keys(
         if count:
             yield _pack(_sort(np.concatenate(waiting), within_owner), buckets)
 
-    def sift(bucket: pa.Table) -> Columns:
+    def sift(bucket: pa.Table) -> pa.Table:
         packed = np.frombuffer(Ragged.from_texts(bucket["records"]).values, np.uint64)
         keys, owners = _sort(packed.reshape(-1, 2), within_owner).T
         firsts, counts = runs(keys >> _FLAG_BITS)
         any_active = np.bitwise_and.reduceat(keys, firsts) & _PASSIVE == 0
         known = np.bitwise_or.reduceat(keys, firsts) & _KNOWN_SHARED != 0
         shared = np.repeat(known | (any_active & (counts > 1)), counts)
-        return {"owner": owners[shared].view(np.int64), "key": reported(keys[shared])}
+        return pa.table({"owner": owners[shared].view(np.int64), "key": reported(keys[shared])})
 
     packed = map_partitions(rows, deal, "bucket bigint, records binary")
-    sifted = map_groups(packed, "bucket", sift, "owner bigint, key bigint")
+    sifted = by_bucket(packed, buckets).applyInArrow(sift, "owner bigint, key bigint")
     return sifted.groupBy("owner").agg(F.collect_set("key").alias("keys"))
 
 
