@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from alertrisk.llm import bpe, packing
 from alertrisk.llm.documents import read_table
 from alertrisk.llm.exact_dedup import exact_duplicates
+from alertrisk.llm.fingerprints import fingerprint, fit_lexicon
 from alertrisk.llm.jaccard_join import similar_groups
 from alertrisk.llm.line_dedup import remove_repeated_lines
 from alertrisk.llm.secret_scan import BASE_RULES, scan_secrets
@@ -89,6 +90,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.selectExpr("doc_id", "n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines", "text")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its I-Match hashes over the lexicon of the whole corpus."""
+    docs = _texts(spark, data_dir)
+    return fingerprint(docs, fit_lexicon(docs)).drop("text")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model learnt from a folder's ``documents`` and those of its ``labels`` that are not held out."""
     return fit_toxicity(_texts(spark, data_dir), read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
