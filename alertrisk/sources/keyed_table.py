@@ -27,15 +27,27 @@ class KeyedTable:
     Spark has marked its folder complete, so a stop leaves the old table or the new one. Changes hold whole
     rows, which makes repeating an upsert harmless. A bucket with over ``MAX_CHANGES`` of them is compacted
     by itself. The first write fixes the number of ``buckets``; choose it so that one holds about a gigabyte.
+
+    With a ``retention`` above 0, the folders that this object has written itself are removed that many
+    upserts after a compaction has superseded them. Those of earlier runs always stay.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType, buckets: int = DEFAULT_BUCKETS
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        schema: StructType,
+        buckets: int = DEFAULT_BUCKETS,
+        retention: int = 0,
     ):
         self._spark, self._root, self._keys, self._schema = spark, root, list(keys), schema
         self._buckets = next((int(commit[3]) for commit in self._commits()), buckets)
         self._bucket_of_row = f"int(pmod(xxhash64(string({self._keys[0]})), {self._buckets}))"
         self._complete: dict[str, dict[int, str]] = {}
+        self._retention = retention
+        # The bucket folders written by this object, and for how many upserts each has been superseded.
+        self._own_folders: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -59,8 +71,19 @@ class KeyedTable:
         stored = self._commit("changes", changes)
         if cluttered := [folders for folders in self._live_folders().values() if len(folders) > MAX_CHANGES]:
             self._commit("compacted", self._merge(cluttered))
+        if self._retention:
+            self._expire_own_folders()
         return stored
 
+    def _expire_own_folders(self) -> None:
+        live = {folder for folders in self._live_folders().values() for folder in folders}
+        for folder in self._own_folders.keys() - live:
+            self._own_folders[folder] += 1
+            if self._own_folders[folder] > self._retention:
+                own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
+                own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+                del self._own_folders[folder]
+
     def _merge(self, buckets: Iterable[list[str]]) -> DataFrame:
         """Only the changes are ranked; the bases are merely filtered by their keys."""
         buckets = list(buckets)
@@ -105,4 +128,6 @@ class KeyedTable:
         marks = {DELETED: DELETED if DELETED in rows.columns else "false", "commit_no": f"{number}L"}
         bucketed = derive(rows, **marks, bucket=self._bucket_of_row).hint("rebalance", "bucket")
         bucketed.write.partitionBy("bucket").parquet(f"{self._root}/{name}")
-        return self._scan(list(self._contents(name).values()), rows.schema)
+        written = list(self._contents(name).values())
+        self._own_folders |= dict.fromkeys(written, 0)
+        return self._scan(written, rows.schema)

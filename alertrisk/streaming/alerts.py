@@ -37,7 +37,6 @@ def maintain_valid_alerts(custinfo: DataFrame, lookups: Tables, output_dir: str,
     replaces the kept one. One with another label withdraws the day for good, because the stream's
     state remembers the conflict.
     """
-    spark = custinfo.sparkSession
     alerts = custinfo.dropDuplicates(["alert_key"]).join(materialize(alert_lookup(lookups)), "alert_key", "left")
     # An unresolved alert forms a group of its own, so that one stream serves both tables.
     days = customer_days(derive(alerts, unresolved_key=f"if({RESOLVED}, NULL, alert_key)"), "unresolved_key")
@@ -47,8 +46,8 @@ def maintain_valid_alerts(custinfo: DataFrame, lookups: Tables, output_dir: str,
         return unresolved_alerts(rows.drop("alerts", DELETED))
 
     tables = AlertTables(
-        KeyedTable(spark, f"{output_dir}/valid_alerts", CUSTOMER_DAY, updates.drop(DELETED).schema, pace.buckets),
-        KeyedTable(spark, f"{output_dir}/quarantine", ["alert_key"], quarantined(updates).schema, pace.buckets),
+        pace.table(f"{output_dir}/valid_alerts", CUSTOMER_DAY, updates.drop(DELETED)),
+        pace.table(f"{output_dir}/quarantine", ["alert_key"], quarantined(updates)),
     )
 
     def apply(changed: DataFrame) -> None:
@@ -69,7 +68,7 @@ def score_listed_alerts(listed: DataFrame, model_dir: str, output_dir: str, pace
     store = Store(listed.sparkSession, model_dir)
     scorer, features = Scorer.load(store), store.read("features")
     folder = f"{output_dir}/features_by_key/{fingerprint(store.location('features'))}"
-    by_key = KeyedTable(listed.sparkSession, folder, ["alert_key"], features.schema, pace.buckets)
+    by_key = pace.table(folder, ["alert_key"], features)
     if not by_key.exists():
         by_key.replace(features)
 
@@ -78,7 +77,6 @@ def score_listed_alerts(listed: DataFrame, model_dir: str, output_dir: str, pace
         status = "if(day IS NULL, 'no_features', 'scored') AS status"
         return keys.distinct().join(scored, "alert_key", "left").selectExpr("alert_key", status, "day", "sar_prob")
 
-    schema = scores_of(features.select("alert_key").limit(0)).schema
-    scores = KeyedTable(listed.sparkSession, f"{output_dir}/scores", ["alert_key"], schema, pace.buckets)
+    scores = pace.table(f"{output_dir}/scores", ["alert_key"], scores_of(features.select("alert_key").limit(0)))
     run_updates(listed.select("alert_key"), lambda keys: scores.upsert(scores_of(keys)), f"{output_dir}/progress", pace)
     return scores

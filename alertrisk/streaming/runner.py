@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alertrisk.sources.keyed_table import DEFAULT_BUCKETS
+from alertrisk.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from alertrisk.sources.schemas import LAYOUTS
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -30,13 +30,19 @@ class Pace:
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped; without, until the files at hand
     are processed. Its first start fixes ``state_partitions`` for good; 0 takes the session's
     number of shuffle partitions. Every batch writes files for each of them. It also fixes the ``buckets``
-    of the stream's tables, of which a batch reads and compacts only those that it touches.
+    of the stream's tables, of which a batch reads and compacts only those that it touches. For
+    ``retention``, see ``KeyedTable``.
     """
 
     interval: str = ""
     files_per_batch: int = 1000
     state_partitions: int = 0
     buckets: int = DEFAULT_BUCKETS
+    retention: int = 0
+
+    def table(self, folder: str, keys: Sequence[str], like: DataFrame) -> KeyedTable:
+        """A table of the stream for rows with the columns of ``like``."""
+        return KeyedTable(like.sparkSession, folder, keys, like.schema, self.buckets, self.retention)
 
 
 def read_arrivals(spark: SparkSession, extract: str, folder: str, pace: Pace = Pace()) -> DataFrame:

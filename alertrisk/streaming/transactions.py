@@ -31,7 +31,7 @@ def _running_totals(transactions: DataFrame, source: Source) -> DataFrame:
 def maintain_daily_totals(transactions: DataFrame, source: Source, output_dir: str, pace: Pace = Pace()) -> KeyedTable:
     """Upsert the customer-days that each batch touches into ``daily``."""
     totals = _running_totals(transactions, source)
-    daily = KeyedTable(transactions.sparkSession, f"{output_dir}/daily", CUSTOMER_DAY, totals.schema, pace.buckets)
+    daily = pace.table(f"{output_dir}/daily", CUSTOMER_DAY, totals)
     run_updates(totals, daily.upsert, f"{output_dir}/progress", pace)
     return daily
 
@@ -40,10 +40,9 @@ def maintain_baselines(
     transactions: DataFrame, source: Source, output_dir: str, window: int = DEFAULT_WINDOW, pace: Pace = Pace()
 ) -> KeyedTable:
     """Keep ``daily`` current, and revise each touched customer's ``baselines`` from its earliest changed day on."""
-    spark, totals = transactions.sparkSession, _running_totals(transactions, source)
-    daily = KeyedTable(spark, f"{output_dir}/daily", CUSTOMER_DAY, totals.schema, pace.buckets)
-    schema = with_baselines(totals, window).schema
-    baselines = KeyedTable(spark, f"{output_dir}/baselines", CUSTOMER_DAY, schema, pace.buckets)
+    totals = _running_totals(transactions, source)
+    daily = pace.table(f"{output_dir}/daily", CUSTOMER_DAY, totals)
+    baselines = pace.table(f"{output_dir}/baselines", CUSTOMER_DAY, with_baselines(totals, window))
 
     def apply(changed: DataFrame) -> None:
         touched = aggregate(daily.upsert(changed), ["cust_id"], touched_from="min(day)")

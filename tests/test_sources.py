@@ -131,6 +131,17 @@ def test_store_keeps_the_old_table_when_a_write_fails(spark, tmp_path):
     assert store.stage("numbers", "b", lambda: spark.range(7)).count() == 7
 
 
+def test_retention_removes_only_superseded_folders_of_the_same_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGES", 1)
+    versions = [spark.sql(f"SELECT 7 AS key, {value} AS value") for value in range(4)]
+    KeyedTable(spark, str(tmp_path), ["key"], versions[0].schema).upsert(versions[0])
+    table = KeyedTable(spark, str(tmp_path), ["key"], versions[0].schema, retention=1)
+    for version in versions[1:]:
+        assert table.upsert(version).collect() == version.collect()
+    assert sorted(int(folder.parent.name[:10]) for folder in tmp_path.glob("*/bucket=*")) == [1, 5, 6, 7]
+    assert KeyedTable(spark, str(tmp_path), ["key"], versions[0].schema).read().collect() == [(7, 3)]
+
+
 def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_CHANGES", 2)
 
