@@ -28,6 +28,9 @@ def build_session(app_name: str = "alertrisk", settings: dict[str, str] | None =
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # The wide feature plans alone overflow the default cache of 100 generated classes.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Otherwise every adaptive step formats its whole plan, and every call records its Python stack.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Faster than TCP between executor and Python worker, and free of its stalls.
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
