@@ -67,7 +67,11 @@ def remove_repeated_lines(
     repeats = _repeated_lines(keyed_texts(docs), _EditJoin(max_edits, min_chars), max_bucket)
     removals = settle(aggregate(repeats, KEY, removed="array_sort(collect_set(number))"))
     rows = keyed_rows(docs).join(removals, KEY, "left").withColumn("lines", F.split(whole_text("row.text"), "\n"))
-    rows = derive(rows, kept="transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])")
+    # A lambda that looked into ``lines`` would split the text once per line when a filter is pushed through here.
+    stays = "array_repeat(false, number - 1 - coalesce(get(removed, n - 1), -1))"
+    gone = f"flatten(transform(removed, (number, n) -> array_append({stays}, true)))"
+    kept = f"array_compact(zip_with(lines, {gone}, (line, gone) -> if(gone, NULL, line)))"
+    rows = derive(rows, kept=f"if(removed IS NULL, NULL, {kept})")
     outputs = rewritten(docs, F.array_join("kept", "\n"), "row.")
     if as_filter:
         has_substance = F.exists("kept", lambda line: F.length(F.btrim(line, F.lit(WHITESPACE.decode()))) >= min_chars)
