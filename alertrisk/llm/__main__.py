@@ -20,6 +20,8 @@ JOBS = {
     "pack": queries.packed_pieces,
     "substrings": queries.repeated_substrings,
     "near-duplicates": queries.near_duplicate_groups,
+    "near-classes": queries.near_duplicate_classes,
+    "near-pairs": queries.near_duplicate_pairs,
 }
 
 

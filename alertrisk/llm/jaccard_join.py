@@ -11,12 +11,17 @@
 
 A comparison first takes the Hamming distance of folded sketches, and then verifies the exact shingles.
 Only links that join two components leave a task, so a family of copies never becomes all its pairs.
+
+``similar_pairs`` is for callers who need the links themselves. In place of steps 4 and 5, all nodes under a
+pivot meet in tiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +41,25 @@ from alertrisk.llm.shuffles import join_back, settle
 
 # The shingles on either side of a tile, counting a few more for each document's own cost.
 TILE_SHINGLES = 250_000
+# Smaller where every pair is kept, so that a tile of short texts yields no more than some 200,000.
+PAIR_TILE_SHINGLES = 30_000
 _NODE_SHINGLES = 64
 
 _NODE = "struct<id: bigint, tag: bigint>"
+_DIGEST = ["owner", "check"]
+_LINKS = f"a {_NODE}, b {_NODE}"
 _PROFILES = """doc_id bigint, id bigint, tag bigint, n_shingles bigint, owner bigint, check bigint, n_keys bigint,
     needed bigint"""
 _CANDIDATES = f"node {_NODE}, band int, size bigint, spare bigint, keys array<bigint>, text binary"
+# Each seeker of a tile, with the members that its sketch does not rule out.
+_Close = Iterator[tuple[int, np.ndarray]]
+
+
+class SimilarPairs(NamedTuple):
+    """The classes of documents with equal shingle sets, and the links between those classes."""
+
+    members: DataFrame
+    pairs: DataFrame
 
 
 def similar_groups(
@@ -70,23 +88,61 @@ def drop_near_duplicates(
     return keyed_rows(docs).dropDuplicates(KEY).join(settle(roots), KEY, "semi").select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = PAIR_TILE_SHINGLES
+) -> SimilarPairs:
+    """Every link of ``similar_groups``, without expanding copies into pairs.
+
+    ``members`` has one row per input row: ``doc_id``, ``n_shingles``, ``class_id``, the smallest id with the
+    same set, and ``n_links``, the number of other rows that are similar to it, copies included. ``pairs``
+    has one row per two similar classes: ``class_a``, the smaller id, ``class_b``, ``n_common`` and ``n_union``.
+    A family of different texts that are all alike has quadratically many; its tiles are spread over tasks.
+
+    A text without words, null ones too, is a class of its own without links. A class whose rows all lack an
+    id has a null one, and different texts with one id may give two classes that id.
+    """
+    kernels = _Kernels(similarity)
+    profiles, nodes, candidates = _candidates(docs, kernels)
+    everyone = derive(_under_pivots(candidates), centre="pivot", root="node", seeks="true")
+    tiles, schema = _with_texts(everyone, candidates, tile_shingles), f"{_LINKS}, n_common bigint, n_union bigint"
+    pairs = settle(map_sorted_groups(tiles, ["tile", "node"], kernels.pairs, schema, BLOCK_BYTES).distinct())
+
+    ends = pairs.selectExpr("stack(2, a, b, b, a) AS (node, partner)")
+    ends = join_back(ends, nodes.selectExpr("node AS partner", "copies"), ["partner"])
+    counted = nodes.join(aggregate(ends, ["node"], linked="sum(copies)"), "node", "left")
+    members = join_back(profiles, counted, _DIGEST, "left").selectExpr(
+        "doc_id",
+        "n_shingles",
+        f"coalesce(nullif(node.id, {NULL_ID}), doc_id) AS class_id",
+        "coalesce(copies - 1, 0) + coalesce(linked, 0) AS n_links",
+    )
+    classes = [f"nullif({end}.id, {NULL_ID}) AS class_{end}" for end in "ab"]
+    return SimilarPairs(members, pairs.selectExpr(*classes, "n_common", "n_union"))
+
+
 def _components(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Each row's ``doc_id``, ``id``, ``tag`` and ``n_shingles``, and the ``root`` of its component."""
-    kernels, texts, digest = _Kernels(similarity), keyed_texts(docs), ["owner", "check"]
+    kernels = _Kernels(similarity)
+    profiles, nodes, candidates = _candidates(docs, kernels)
+    roots = _link(candidates, _under_pivots(candidates), kernels, tile_shingles)
+    rooted = nodes.join(roots, "node", "left").selectExpr(*_DIGEST, "coalesce(root, node) AS root")
+    rows = join_back(profiles, rooted, _DIGEST, "left")
+    return rows.selectExpr("doc_id", *KEY, "n_shingles", "coalesce(root, struct(id, tag)) AS root")
+
+
+def _candidates(docs: DataFrame, kernels: _Kernels) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The profile of each row, the node of each distinct set, and the nodes that may have a partner."""
+    texts = keyed_texts(docs)
     named = docs.select(F.col("doc_id").cast("long"), *key_columns(), whole_text().alias("text"))
     profiles = settle(map_blocks(named, kernels.profile, _PROFILES))
-    nodes = aggregate(profiles.where("n_shingles > 0"), digest, node="min(struct(id, tag))", needed="min(needed)")
+    measures = {"node": "min(struct(id, tag))", "needed": "min(needed)", "copies": "count(*)"}
+    nodes = aggregate(profiles.where("n_shingles > 0"), _DIGEST, **measures)
 
     suspects = nodes.join(shared_keys(texts, kernels.sign, total(profiles, F.col("n_keys"))), "owner")
     suspects = settle(suspects.where("size(keys) >= needed").select("node.*", "node", "keys"))
     # Of rows that agree in id and text, one is enough.
     fetched = texts.join(suspects, KEY).dropDuplicates(KEY)
-    candidates = settle(map_blocks(fetched, kernels.candidates, _CANDIDATES))
-    roots = _link(candidates, _under_pivots(candidates), kernels, tile_shingles)
-
-    rooted = nodes.join(roots, "node", "left").selectExpr(*digest, "coalesce(root, node) AS root")
-    rows = join_back(profiles, rooted, digest, "left")
-    return rows.selectExpr("doc_id", *KEY, "n_shingles", "coalesce(root, struct(id, tag)) AS root")
+    return profiles, nodes, settle(map_blocks(fetched, kernels.candidates, _CANDIDATES))
 
 
 def _under_pivots(candidates: DataFrame) -> DataFrame:
@@ -110,8 +166,8 @@ def _link(candidates: DataFrame, entries: DataFrame, kernels: _Kernels, tile_shi
     entry = ["node", "band", "size"]
 
     def compare(members: DataFrame) -> DataFrame:
-        placed = _tiled(members, tile_shingles).join(candidates.select("node", "band", "text"), ["node", "band"])
-        return map_sorted_groups(placed, ["tile", "node"], kernels.links, f"a {_NODE}, b {_NODE}", BLOCK_BYTES)
+        tiles = _with_texts(members, candidates, tile_shingles)
+        return map_sorted_groups(tiles, ["tile", "node"], kernels.links, _LINKS, BLOCK_BYTES)
 
     followers = aggregate(entries, entry, centre="max(struct(typicality, pivot)).pivot").where("node != centre")
     pivots = entries.where("node = pivot").selectExpr(*entry, "pivot AS centre")
@@ -127,6 +183,11 @@ def _link(candidates: DataFrame, entries: DataFrame, kernels: _Kernels, tile_shi
     return connected_components(compare(derive(mixed, seeks="root != centre")).union(roots))
 
 
+def _with_texts(members: DataFrame, candidates: DataFrame, tile_shingles: int) -> DataFrame:
+    """The tiles of ``members``, ready to be compared."""
+    return _tiled(members, tile_shingles).join(candidates.select("node", "band", "text"), ["node", "band"])
+
+
 def _tiled(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Copy members into tiles, so that each that ``seeks`` meets every member with its ``centre`` in one of them."""
     weight = f"(size + {_NODE_SHINGLES}) / {tile_shingles}"
@@ -178,38 +239,55 @@ class _Kernels:
 
     def links(self, tiles: pa.Table) -> Columns:
         """Pairs of roots whose components hold similar nodes; within a tile, none that the others imply."""
-        sets = self.similarity.hashed_sets(tiles["text"])
-        texts, bands = tiles["text"].to_pylist(), tiles["band"].to_pylist()
         roots = np.column_stack([field.to_numpy() for field in tiles["root"].flatten()])
         labels = np.unique(roots, axis=0, return_inverse=True)[1]
+        found = [
+            (rows[a], rows[b])
+            for rows, texts, close in self._sketch_matches(tiles)
+            for a, b in self._spanning_links(texts, close, labels[rows])
+        ]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return {"a": tiles["root"].take(a), "b": tiles["root"].take(b)}
+
+    def pairs(self, tiles: pa.Table) -> Columns:
+        """All similar nodes that meet in a tile, with the sizes of their intersection and their union."""
+        found = []
+        for rows, texts, close in self._sketch_matches(tiles):
+            shingles = cache(self.similarity.shingles)
+            for seeker, others in close:
+                for other in others.tolist():
+                    own, theirs = shingles(texts[seeker]), shingles(texts[other])
+                    found.append((rows[seeker], rows[other], len(own & theirs), len(own) + len(theirs)))
+        a, b, common, sizes = np.array(found, np.int64).reshape(-1, 4).T
+        measured = {"a": tiles["node"].take(a), "b": tiles["node"].take(b), "n_common": common}
+        similar = self.similarity.allows(sizes - 2 * common, sizes)
+        return columns_of(pa.table(measured | {"n_union": sizes - common}).filter(similar))
+
+    def _sketch_matches(self, tiles: pa.Table) -> Iterator[tuple[np.ndarray, list[bytes], _Close]]:
+        """Per tile: its rows, their texts, and the members whose folded sketches are close."""
+        sets = self.similarity.hashed_sets(tiles["text"])
+        texts, bands = tiles["text"].to_pylist(), tiles["band"].to_pylist()
         roles = np.array([tiles[role].to_numpy() for role in ("seeks", "seeks_here", "sought_here")])
-        pairs = []
         for first, count in zip(*runs(tiles["tile"].to_numpy())):
             rows = np.arange(first, first + count)
-            own_texts = texts[first : first + count]
-            found = self._tile_links(own_texts, sets.take(rows), bands[first], labels[rows], *roles[:, rows])
-            pairs += [(first + a, first + b) for a, b in found]
-        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-        return {"a": tiles["root"].take(a), "b": tiles["root"].take(b)}
+            yield rows, texts[first : first + count], self._close(sets.take(rows), bands[first], *roles[:, rows])
 
-    def _tile_links(
-        self,
-        texts: list[bytes],
-        sets: Ragged,
-        band: int,
-        labels: np.ndarray,
-        seeks: np.ndarray,
-        seeks_here: np.ndarray,
-        sought_here: np.ndarray,
-    ) -> Iterator[tuple[int, int]]:
+    def _close(
+        self, sets: Ragged, band: int, seeks: np.ndarray, seeks_here: np.ndarray, sought_here: np.ndarray
+    ) -> _Close:
         """Of two members that both seek, only the earlier looks at the later."""
         sketches, sizes, sought = folded_sketches(sets, band), sets.lengths, np.flatnonzero(sought_here)
         sought_sketches = sketches[sought]
         for seeker in np.flatnonzero(seeks_here).tolist():
             distances = np.bitwise_count(sought_sketches ^ sketches[seeker]).sum(axis=1, dtype=np.int64)
             close = sought[self.similarity.allows(distances, sizes[sought] + sizes[seeker])]
+            yield seeker, close[(close > seeker) | ~seeks[close]]
+
+    def _spanning_links(self, texts: list[bytes], close: _Close, labels: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Verify only the pairs whose ``labels`` still differ, and merge those labels on success."""
+        for seeker, others in close:
             own = None
-            for other in close[((close > seeker) | ~seeks[close]) & (labels[close] != labels[seeker])].tolist():
+            for other in others[labels[others] != labels[seeker]].tolist():
                 if labels[other] != labels[seeker]:
                     own = own or self.similarity.shingles(texts[seeker])
                     if self.similarity.holds(own, self.similarity.shingles(texts[other])):

@@ -12,7 +12,7 @@ from alertrisk.llm import bpe, packing
 from alertrisk.llm.documents import read_table
 from alertrisk.llm.exact_dedup import exact_duplicates
 from alertrisk.llm.fingerprints import fingerprint, fit_lexicon
-from alertrisk.llm.jaccard_join import similar_groups
+from alertrisk.llm.jaccard_join import similar_groups, similar_pairs
 from alertrisk.llm.line_dedup import remove_repeated_lines
 from alertrisk.llm.secret_scan import BASE_RULES, scan_secrets
 from alertrisk.llm.substring_dedup import remove_repeats
@@ -185,3 +185,13 @@ SELECT doc_id, size AS n_shingles, min(other) AS component_id FROM sizes JOIN re
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its distinct five-word shingles counted, and the smallest id linked to it at 0.75 or more."""
     return similar_groups(_texts(spark, data_dir))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the smallest id with the same five-word shingles, and its number of links at 0.75 or more."""
+    return similar_pairs(_texts(spark, data_dir)).members
+
+
+def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per two classes of copies that are linked at 0.75 or more: the sizes of their intersection and union."""
+    return similar_pairs(_texts(spark, data_dir)).pairs

@@ -73,6 +73,25 @@ def shingle_set(text: str | None, size: int = 5) -> set[tuple[str, ...]]:
     return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, min(len(words), 1)))}
 
 
+def similar_pairs(documents: Sequence[tuple], size: int = 5, percent: int = 75) -> tuple[list[tuple], list[tuple]]:
+    """Id, set size, class and number of links per document; and ids, intersection and union of linked classes."""
+
+    def similar(a: frozenset, b: frozenset) -> bool:
+        return bool(a) and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))
+
+    ranked = sorted(documents, key=lambda document: (document[0] is None, document[0] or 0))
+    sets = [(doc_id, frozenset(shingle_set(text, size))) for doc_id, text in ranked]
+    classes = {}
+    for doc_id, own in sets:
+        classes.setdefault(own, doc_id)
+    members = [
+        (doc_id, len(own), classes[own] if own else doc_id, sum(similar(own, other) for _, other in sets) - bool(own))
+        for doc_id, own in sets
+    ]
+    pairs = [(classes[a], classes[b], len(a & b), len(a | b)) for a, b in combinations(classes, 2) if similar(a, b)]
+    return members, pairs
+
+
 def similar_groups(documents: Sequence[tuple], size: int = 5, percent: int = 75) -> list[tuple]:
     """Id, number of shingles and smallest linked id of each document, from all pairs."""
     sets = [shingle_set(text, size) for _, text in documents]

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from alertrisk.llm.jaccard_join import drop_near_duplicates, similar_groups
+from alertrisk.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from alertrisk.llm.parity_sketches import Similarity, folded_sketches
 from alertrisk.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from tests.llm import brute_force
@@ -58,6 +58,13 @@ def test_components_equal_those_of_all_pairs(spark, documents, similarity, tile_
     assert bag(similar_groups(table_of(spark, documents), similarity, tile_shingles)) == bag(expected)
 
 
+@pytest.mark.parametrize("tile_shingles", [30_000, 3_000])
+def test_pairs_and_link_counts_equal_those_of_all_pairs(spark, documents, tile_shingles):
+    found = similar_pairs(table_of(spark, documents), tile_shingles=tile_shingles)
+    members, pairs = brute_force.similar_pairs(documents)
+    assert bag(found.members) == bag(members) and bag(found.pairs) == bag(pairs) and len(pairs) > 1000
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(16), 50)
     docs = table_of(spark, [(7, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, None), (9, "")])
@@ -69,6 +76,8 @@ def test_one_row_of_each_group_stays(spark):
 @pytest.mark.parametrize("documents", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, documents):
     assert bag(similar_groups(table_of(spark, documents))) == bag((n, 0, n) for n, _ in documents)
+    members, pairs = similar_pairs(table_of(spark, documents))
+    assert bag(members) == bag((n, 0, n, 0) for n, _ in documents) and pairs.isEmpty()
 
 
 def test_query_matches_its_sql(spark, data_dir):
