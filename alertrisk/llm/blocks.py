@@ -67,11 +67,17 @@ def block_function(
 
 
 def map_sorted_groups(
-    rows: DataFrame, order: Sequence[str], kernel: Callable[[pa.Table], Columns], schema: str, block_bytes: int
+    rows: DataFrame,
+    order: Sequence[str],
+    kernel: Callable[[pa.Table], Columns],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Hand ``kernel`` many whole groups at a time, each sorted; the first column of ``order`` names the group.
 
     With millions of tiny groups this is far cheaper than a call for each. The caller bounds their size.
+    Spark sizes the stage by its bytes; name its ``tasks`` where the kernel does much work on few of them.
     """
     group = order[0]
 
@@ -85,4 +91,5 @@ def map_sorted_groups(
             unfinished = [table.slice(last)]
         yield from map(kernel, unfinished)
 
-    return map_partitions(rows.repartition(group).sortWithinPartitions(*order), whole_groups, schema)
+    dealt = rows.repartition(tasks, group) if tasks else rows.repartition(group)
+    return map_partitions(dealt.sortWithinPartitions(*order), whole_groups, schema)

@@ -13,6 +13,12 @@ from alertrisk.llm.ragged import Ragged
 
 # An edit takes away at most two pairs of neighbouring characters and brings at most two.
 BITS_PER_EDIT = 4
+# The widest band that fits a 64-bit integer, with room for a carry.
+MOST_EDITS = 30
+_SCREENED_COLUMNS_PER_EDIT = 4
+
+# The cells of one band as the bits of an integer, or those of many bands.
+Bits = int | np.ndarray
 
 
 class Substrings(NamedTuple):
@@ -54,6 +60,50 @@ def pair_sketches(strings: Ragged) -> np.ndarray:
     return strings.fold(np.bitwise_xor, np.uint64(1) << (mix(strings.values, following) >> 58))
 
 
+class EditScreen:
+    """Rules out most pairs of ``strings`` that are not within ``max_edits``, many pairs at a time.
+
+    Sketches part strings that differ widely. For the other pairs, the bands of ``within_edits`` advance
+    together over a few columns from their first difference. Skipping equally many characters of both
+    strings never raises their distance, so no near pair is ruled out, even where hashes collide.
+    """
+
+    def __init__(self, strings: Ragged, max_edits: int):
+        self._strings, self._lengths, self._max_edits = strings, strings.lengths, max_edits
+        self._sketches, self._hashes = pair_sketches(strings), SubstringHashes(strings.values)
+
+    def passes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """A mask of the pairs of rows that may be near."""
+        passed = np.bitwise_count(self._sketches[a] ^ self._sketches[b]) <= BITS_PER_EDIT * self._max_edits
+        if passed.any():
+            a, b = a[passed], b[passed]
+            passed[passed] = self._band_passes(*np.where(self._lengths[a] >= self._lengths[b], [a, b], [b, a]))
+        return passed
+
+    def _band_passes(self, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        edits, characters, lengths = self._max_edits, self._strings.values, self._lengths[shorter]
+        down, across = self._strings.offsets[longer], self._strings.offsets[shorter]
+        skipped = self._common_prefixes(down, across, lengths)
+        down, across, remaining = down + skipped, across + skipped, lengths - skipped
+        distance = np.minimum(self._lengths[longer] - lengths, edits + 1)
+        diagonal, (band, rises, falls) = 1 << edits + distance, _first_column(edits)
+        window = [-1] * (edits + 1) + [characters.take(down + row, mode="clip") for row in range(edits)]
+        for column in range(min(_SCREENED_COLUMNS_PER_EDIT * edits + 1, remaining.max())):
+            window = [*window[1:], characters.take(down + column + edits, mode="clip")]
+            own = characters.take(across + column, mode="clip")
+            matches = sum((character == own) * (1 << row) for row, character in enumerate(window))
+            free, rises, falls = _next_column(matches, band, rises, falls)
+            distance += (free & diagonal == 0) & (column < remaining)
+        return distance <= edits
+
+    def _common_prefixes(self, a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        shared = np.zeros(len(a), np.int64)
+        for bit in reversed(range(int(limits.max()).bit_length())):
+            further = np.minimum(shared + (1 << bit), limits)
+            shared = np.where(self._hashes(a, a + further) == self._hashes(b, b + further), further, shared)
+        return shared
+
+
 def within_edits(a: str, b: str, max_edits: int) -> bool:
     """Whether the Levenshtein distance is at most ``max_edits``, by Hyyrö's (2003) banded bit vectors.
 
@@ -66,8 +116,7 @@ def within_edits(a: str, b: str, max_edits: int) -> bool:
         shared = len(commonprefix([longer, shorter]))
         longer, shorter = longer[shared:][::-1], shorter[shared:][::-1]
 
-    band, diagonal = (1 << 2 * max_edits + 1) - 1, 1 << max_edits + distance
-    rises, falls = band >> max_edits << max_edits, 0
+    diagonal, (band, rises, falls) = 1 << max_edits + distance, _first_column(max_edits)
     # For each character, its rows in the band as of the column in which it last entered the band.
     seen: dict[str, tuple[int, int]] = {}
     for column in range(-max_edits, len(shorter)):
@@ -79,9 +128,19 @@ def within_edits(a: str, b: str, max_edits: int) -> bool:
             seen[entering] = rows >> column - since | 1 << 2 * max_edits, column
         if column >= 0:
             rows, since = seen.get(shorter[column], (0, column))
-            matches = rows >> column - since
-            free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
-            rises_across, falls_across = falls | ~(free | rises), free & rises
-            rises, falls = (falls_across | ~(free >> 1 | rises_across)) & band, free >> 1 & rises_across
+            free, rises, falls = _next_column(rows >> column - since, band, rises, falls)
             distance += not free & diagonal
     return distance <= max_edits
+
+
+def _first_column(max_edits: int) -> tuple[int, int, int]:
+    """The mask of the band, and the cells that rise and that fall against the cell above them."""
+    band = (1 << 2 * max_edits + 1) - 1
+    return band, band >> max_edits << max_edits, 0
+
+
+def _next_column(matches: Bits, band: int, rises: Bits, falls: Bits) -> tuple[Bits, Bits, Bits]:
+    """Move the band one step along the diagonal: the cells that this leaves unchanged, and the new rises and falls."""
+    free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+    rises_across, falls_across = falls | ~(free | rises), free & rises
+    return free, (falls_across | ~(free >> 1 | rises_across)) & band, free >> 1 & rises_across

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from alertrisk.functions.batches import Columns, columns_of
 from alertrisk.functions.expressions import aggregate, derive
-from alertrisk.llm.blocks import BLOCK_BYTES, map_blocks, map_sorted_groups
+from alertrisk.llm.blocks import map_blocks, map_sorted_groups
 from alertrisk.llm.components import connected_components
 from alertrisk.llm.documents import KEY, NULL_ID, key_columns, keyed_rows, keyed_texts, total, whole_text
 from alertrisk.llm.parity_sketches import Similarity, folded_sketches
@@ -105,7 +105,7 @@ def similar_pairs(
     profiles, nodes, candidates = _candidates(docs, kernels)
     everyone = derive(_under_pivots(candidates), centre="pivot", root="node", seeks="true")
     tiles, schema = _with_texts(everyone, candidates, tile_shingles), f"{_LINKS}, n_common bigint, n_union bigint"
-    pairs = settle(map_sorted_groups(tiles, ["tile", "node"], kernels.pairs, schema, BLOCK_BYTES).distinct())
+    pairs = settle(map_sorted_groups(tiles, ["tile", "node"], kernels.pairs, schema).distinct())
 
     ends = pairs.selectExpr("stack(2, a, b, b, a) AS (node, partner)")
     ends = join_back(ends, nodes.selectExpr("node AS partner", "copies"), ["partner"])
@@ -167,7 +167,7 @@ def _link(candidates: DataFrame, entries: DataFrame, kernels: _Kernels, tile_shi
 
     def compare(members: DataFrame) -> DataFrame:
         tiles = _with_texts(members, candidates, tile_shingles)
-        return map_sorted_groups(tiles, ["tile", "node"], kernels.links, _LINKS, BLOCK_BYTES)
+        return map_sorted_groups(tiles, ["tile", "node"], kernels.links, _LINKS)
 
     followers = aggregate(entries, entry, centre="max(struct(typicality, pivot)).pivot").where("node != centre")
     pivots = entries.where("node = pivot").selectExpr(*entry, "pivot AS centre")

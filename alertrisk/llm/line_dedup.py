@@ -24,18 +24,20 @@ from pyspark.sql import functions as F
 
 from alertrisk.functions.batches import Columns, columns_of
 from alertrisk.functions.expressions import aggregate, derive, stack
-from alertrisk.llm.blocks import BLOCK_BYTES, block_function, map_blocks, map_sorted_groups
+from alertrisk.llm.blocks import block_function, map_blocks, map_sorted_groups
 from alertrisk.llm.documents import KEY, keyed_rows, keyed_texts, rewritten, unpacked, whole_text
-from alertrisk.llm.edit_distance import BITS_PER_EDIT, pair_sketches, segments_and_probes, within_edits
+from alertrisk.llm.edit_distance import MOST_EDITS, EditScreen, segments_and_probes, within_edits
 from alertrisk.llm.hashing import WHITESPACE, mix
 from alertrisk.llm.ragged import Ragged, runs
 from alertrisk.llm.shared_keys import Signatures, is_listed, shared_keys
 from alertrisk.llm.shuffles import join_back, settle
 from alertrisk.operators.joins import attach
+from alertrisk.session import task_count
 
 MAX_EDITS = 2
 MIN_CHARS = 20
 MAX_BUCKET = 2_000
+MEMBERS_PER_TASK = 200_000
 
 _PLACE = [*KEY, "number"]
 _OCCURRENCES = "id bigint, tag bigint, number int, owner bigint, check bigint"
@@ -62,8 +64,8 @@ def remove_repeated_lines(
 
     With ``as_filter``, no columns are added, and documents that lost all their longer lines are dropped.
     """
-    if max_edits < 0 or min_chars < 1:
-        raise ValueError("max_edits must not be negative, and min_chars must be positive")
+    if not 0 <= max_edits <= MOST_EDITS or min_chars < 1:
+        raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}, and min_chars must be positive")
     repeats = _repeated_lines(keyed_texts(docs), _EditJoin(max_edits, min_chars), max_bucket)
     removals = settle(aggregate(repeats, KEY, removed="array_sort(collect_set(number))"))
     rows = keyed_rows(docs).join(removals, KEY, "left").withColumn("lines", F.split(whole_text("row.text"), "\n"))
@@ -100,15 +102,18 @@ def _repeated_lines(texts: DataFrame, join: _EditJoin, max_bucket: int) -> DataF
 
 def _near_repeats(members: DataFrame, join: _EditJoin, max_bucket: int) -> Iterator[DataFrame]:
     """Yield, level by level, the lines that have an earlier near line under a key with few enough members."""
+    # The characters in which a key's indexed lines can still differ. With up to ``max_edits``, they are all near.
+    unsettled = "max(length(coalesce(rest, text)) - surplus - cut_length)"
     while True:
         members = settle(members)
-        measures = {"size": "count(*)", "useful": "any(indexed)", "shrinks": "max(length(coalesce(rest, text)))"}
-        hot = aggregate(members, ["key"], **measures).where(f"size > {max_bucket} AND shrinks > {2 * join.max_edits}")
+        hot = aggregate(members, ["key"], size="count(*)", useful="any(indexed)", unsettled=unsettled)
+        hot = hot.where(f"size > {max_bucket} AND unsettled > {join.max_edits}")
         hot = settle(hot.select("key", "useful"))
         hot_keys = hot.count()
         cool = attach(members, hot, ["key"], "anti", at_most=hot_keys) if hot_keys else members
         cool = cool.select("key", *_PLACE, "text", "indexed")
-        yield map_sorted_groups(cool, ["key", *_PLACE], join.verify, "id bigint, tag bigint, number int", BLOCK_BYTES)
+        tasks = task_count(members.sparkSession, members.count(), MEMBERS_PER_TASK)
+        yield map_sorted_groups(cool, ["key", *_PLACE], join.verify, "id bigint, tag bigint, number int", tasks=tasks)
         if not hot_keys:
             return
         crowd = attach(members, hot.where("useful"), ["key"], "semi", at_most=hot_keys)
@@ -184,14 +189,16 @@ class _EditJoin:
     def verify(self, members: pa.Table) -> Columns:
         """The members with a near line before them under their key. Each looks back only until it finds one."""
         texts, indexed = members["text"].to_pylist(), members["indexed"].to_numpy()
-        sketches = pair_sketches(Ragged.from_texts(members["text"]).code_points())
+        screen = EditScreen(Ragged.from_texts(members["text"]).code_points(), self.max_edits)
         firsts, sizes = runs(members["key"].to_numpy())
         first, repeated = np.repeat(firsts, sizes), np.zeros(len(members), bool)
         looking = np.flatnonzero(np.repeat(np.logical_or.reduceat(indexed, firsts), sizes))
         for lag in range(1, sizes.max()):
             looking = looking[(looking - lag >= first[looking]) & ~repeated[looking]]
-            alike = np.bitwise_count(sketches[looking] ^ sketches[looking - lag]) <= BITS_PER_EDIT * self.max_edits
-            for line in looking[alike & (indexed[looking] | indexed[looking - lag])].tolist():
+            if not len(looking):
+                break
+            paired = looking[indexed[looking] | indexed[looking - lag]]
+            for line in paired[screen.passes(paired, paired - lag)].tolist():
                 own, other = texts[line], texts[line - lag]
                 repeated[line] = own != other and within_edits(own, other, self.max_edits)
         return columns_of(members.select(_PLACE).filter(repeated))

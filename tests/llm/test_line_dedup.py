@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from alertrisk.llm.edit_distance import BITS_PER_EDIT, pair_sketches, segments_and_probes, within_edits
+from alertrisk.llm.edit_distance import BITS_PER_EDIT, EditScreen, pair_sketches, segments_and_probes, within_edits
 from alertrisk.llm.line_dedup import MAX_EDITS, MIN_CHARS, remove_repeated_lines
 from alertrisk.llm.queries import deduplicated_lines
 from tests.llm import brute_force
@@ -41,6 +41,22 @@ def test_banded_distance_agrees_with_the_full_table():
         assert within_edits(a, b, limit) == (brute_force.levenshtein(a, b) <= limit), (a, b, limit)
 
 
+@pytest.mark.parametrize("limit", [0, 1, 2, 4, 30])
+def test_the_screen_passes_every_near_pair(limit):
+    rng = random.Random(limit)
+    originals = ["".join(rng.choices("ab", k=rng.randrange(limit + 25))) for _ in range(1000)]
+    pairs = [(line, edited(rng, line, rng.randrange(limit + 4))) for line in originals]
+    screen, firsts = EditScreen(ragged(sum(pairs, ())).code_points(), limit), 2 * np.arange(len(pairs))
+    assert screen.passes(firsts, firsts + 1)[[brute_force.levenshtein(*pair) <= limit for pair in pairs]].all()
+
+
+def test_the_screen_alone_parts_lines_that_differ_in_a_short_code():
+    rng = random.Random(8)
+    lines, rows = [f"Order {rng.randrange(10**5):05d} has been sent" for _ in range(2000)], np.arange(1, 2000)
+    passed = EditScreen(ragged(lines).code_points(), 2).passes(rows, rows - 1)
+    assert passed.tolist() == [brute_force.levenshtein(*pair) <= 2 for pair in zip(lines, lines[1:])]
+
+
 @given(SHORT, SHORT)
 def test_near_strings_share_a_key_and_pass_the_sketch(a, b):
     strings, distance = ragged(sorted([a, b], key=len)).code_points(), brute_force.levenshtein(a, b)
@@ -78,6 +94,13 @@ def test_crowded_keys_are_partitioned_again_without_loss(spark, documents):
     assert found_rows(result) == bag(expected_rows(documents, min_chars=1))
 
 
+def test_a_crowded_template_with_short_names_loses_no_repeat(spark):
+    rng = random.Random(9)
+    names = ["".join(rng.choices("山川田中村木林森本井上下大小高", k=rng.randrange(3, 6))) for _ in range(200)]
+    documents = [(number, f"Posted by {name} in the forum") for number, name in enumerate(names)]
+    assert found_rows(remove_repeated_lines(table_of(spark, documents), max_bucket=6)) == bag(expected_rows(documents))
+
+
 def test_as_a_filter_it_drops_only_emptied_documents(spark):
     line = "a line that is long enough"
     docs = table_of(spark, list(enumerate([f"{line}\nok", f"{line}!\nok", f"{line}\n{line[::-1]}", "ok", None], 1)))
