@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import xxhash
 
 from alertrisk.llm.ragged import Ragged
@@ -90,10 +88,6 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(lowered[starts[word] : ends[word]])
         return Ragged(hashes, np.searchsorted(starts, texts.offsets))
 
-    def hash_set(self, words: Iterable[str]) -> HashSet:
-        """The set of the hashes of listed words."""
-        return HashSet(self.hashes(Ragged.from_texts(pa.array([" ".join(words)]))).values)
-
 
 def lower_case(data: np.ndarray) -> np.ndarray:
     """Bytes with A to Z in lower case."""

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import string
+import unicodedata
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-from alertrisk.llm.hashing import SubstringHashes, Words, mix
+from alertrisk.llm.hashing import HashSet, SubstringHashes, Words, mix
 from alertrisk.llm.ragged import Ragged
 
 # Common English insults and profanity, and the second-person pronouns of English, German, French and Spanish.
@@ -18,9 +21,9 @@ PROFANITY = "bullshit crap cunt damn dick fuck fucked fucker fucking piss shit s
 SECOND_PERSON = """you your yours yourself yourselves u ur du dich dir dein deine euch euer tu toi ton ta tes vous votre
     vos tú te ti tus usted ustedes""".split()
 # Digits and signs that are written in place of letters, and those letters.
-_DISGUISES, _DISGUISED_LETTERS = b"013457@$", b"oieastas"
+_DISGUISES, _DISGUISED_LETTERS = "013457@$", "oieastas"
 
-# A learnt term is a word or its first so many bytes, which its other forms share.
+# A learnt term is a word or its first so many characters, which its other forms share.
 STEM_LENGTHS = (4, 5, 6, 8)
 # A stem that a text uses in several words is that much more evidence, up to this many.
 MAX_FORMS = 6
@@ -49,9 +52,40 @@ FEATURES = (
 )
 
 _WORDS = Words(bytes(byte for byte in range(128) if not chr(byte).isalnum() and chr(byte) not in "@$*"))
-_PLAIN = bytes.maketrans(
-    string.ascii_uppercase.encode() + _DISGUISES, string.ascii_lowercase.encode() + _DISGUISED_LETTERS
-)
+# Characters from here on are ideographs, which have neither case nor variant forms to fold.
+_FIRST_RARE_IDEOGRAPH = 0x20000
+
+
+@cache
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Per code point: its ASCII stand-in, and what to XOR it with to get its plain form in lower case."""
+    undisguised = str.maketrans(_DISGUISES, _DISGUISED_LETTERS)
+    stand_ins, foldings = [], []
+    for point in range(_FIRST_RARE_IDEOGRAPH + 1):
+        character = unicodedata.normalize("NFKC", chr(point))
+        character = character if len(character) == 1 else chr(point)
+        folded = min(character.casefold(), character.lower(), key=len)[0]
+        stand_ins.append(ord(_stand_in(character)))
+        foldings.append(point ^ ord(folded.translate(undisguised)))
+    return np.array(stand_ins, np.uint8), np.array(foldings, np.uint32)
+
+
+def _stand_in(character: str) -> str:
+    """An ASCII character of the same kind: a capital, another letter, a digit, a sign or a space."""
+    if character.isascii():
+        return character
+    if character in "¡¿":
+        return "!"
+    category = unicodedata.category(character)
+    return "X" if category == "Lu" else {"L": "x", "M": "x", "N": "9", "P": ".", "S": "."}.get(category[0], " ")
+
+
+@cache
+def _listed_words() -> list[HashSet]:
+    """The hashes of the insults, the profanity and the second-person pronouns."""
+    lists = pa.array([" ".join(listed) for listed in (INSULTS, PROFANITY, SECOND_PERSON)])
+    words = WordedTexts(Ragged.from_texts(lists)).words
+    return [HashSet(words[row]) for row in range(len(words))]
 
 
 class LearntLexicon:
@@ -67,13 +101,18 @@ class LearntLexicon:
 
 
 class WordedTexts:
-    """Texts as words in lower case, with look-alike digits and signs read as letters."""
+    """UTF-8 texts of any script as words in lower case.
+
+    Look-alike digits and signs, and variant forms such as full-width or bold ones, are read as plain letters.
+    """
 
     def __init__(self, texts: Ragged):
-        self._texts = texts
-        self._starts, self._ends = _WORDS.bounds(texts)
-        hashes = SubstringHashes(np.frombuffer(texts.values.tobytes().translate(_PLAIN), np.uint8))
-        self.words = Ragged(hashes(self._starts, self._ends), np.searchsorted(self._starts, texts.offsets))
+        points = texts.code_points()
+        stand_ins, foldings = (table.take(points.values, mode="clip") for table in _character_tables())
+        self._texts, self._folded = Ragged(stand_ins, points.offsets), points.values ^ foldings
+        self._starts, self._ends = _WORDS.bounds(self._texts)
+        hashes = SubstringHashes(self._folded)
+        self.words = Ragged(hashes(self._starts, self._ends), np.searchsorted(self._starts, points.offsets))
         self.stems = []
         for length in STEM_LENGTHS:
             long_enough = np.flatnonzero(self._ends - self._starts >= length)
@@ -91,10 +130,8 @@ class WordedTexts:
     def features(self, lexicon: LearntLexicon) -> np.ndarray:
         """A row of ``FEATURES`` per text; all are 0 for a text without words or signs."""
         words = self.words
-        n_words, n_bytes = np.maximum(words.lengths, 1), np.maximum(self._texts.lengths, 1)
-        insult, profanity, pronoun = (
-            _WORDS.hash_set(listed).holds(words.values) for listed in (INSULTS, PROFANITY, SECOND_PERSON)
-        )
+        n_words, n_chars = np.maximum(words.lengths, 1), np.maximum(self._texts.lengths, 1)
+        insult, profanity, pronoun = (listed.holds(words.values) for listed in _listed_words())
         as_word, as_stem = lexicon.strength_of(words.values), np.zeros(len(words.values))
         for holders, stems in self.stems:
             as_stem[holders] = np.maximum(as_stem[holders], lexicon.strength_of(stems))
@@ -102,11 +139,11 @@ class WordedTexts:
         closeness = np.zeros(len(words.values))
         closeness[offence] = self._closeness(np.flatnonzero(offence), np.flatnonzero(pronoun))
 
-        capital, letter = self._bytes_in(string.ascii_uppercase), self._bytes_in(string.ascii_letters)
+        capital, letter = self._any_of(string.ascii_uppercase), self._any_of(string.ascii_letters)
         lengths = self._ends - self._starts
-        disguises = self._per_word(self._bytes_in(f"{_DISGUISES.decode()}*"))
+        disguises = self._per_word(self._any_of(f"{_DISGUISES}*"))
         obfuscated = (disguises > 0) & (2 * disguises <= lengths)
-        data = self._texts.values
+        data = self._folded
         stretched = letter.copy()
         stretched[2:] &= (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
         stretched[np.concatenate([self._starts, self._starts[lengths > 1] + 1])] = False
@@ -125,20 +162,20 @@ class WordedTexts:
             words.fold(np.maximum, closeness),
             self._texts.count(capital) / np.maximum(self._texts.count(letter), 1),
             density((self._per_word(capital) == lengths) & (lengths > 2)),
-            self._texts.count(self._bytes_in("!?")) / n_words,
-            self._texts.count(self._bytes_in(string.punctuation)) / n_bytes,
+            self._texts.count(self._any_of("!?")) / n_words,
+            self._texts.count(self._any_of(string.punctuation)) / n_chars,
             density(obfuscated),
             density(obfuscated & offence),
             self._texts.count(stretched) / n_words,
             words.lengths,
         ])
 
-    def _bytes_in(self, characters: str) -> np.ndarray:
+    def _any_of(self, characters: str) -> np.ndarray:
         table = bytes(chr(byte) in characters for byte in range(256))
         return np.frombuffer(self._texts.values.tobytes().translate(table), bool)
 
     def _per_word(self, marked: np.ndarray) -> np.ndarray:
-        """How many of the marked bytes, which all lie in words, each word has."""
+        """How many of the marked characters, which all lie in words, each word has."""
         holders = np.searchsorted(self._starts, np.flatnonzero(marked), "right") - 1
         return np.bincount(holders, minlength=len(self._starts))
 

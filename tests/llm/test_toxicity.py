@@ -35,6 +35,20 @@ def test_features_of_worked_examples():
     assert features_of("") == [{}]
 
 
+@pytest.mark.parametrize("text", ["“idiot”", "¡IDIOT!", "idiot😡", "\u00a0ｉｄｉｏｔ…", "«𝐢𝐝𝐢𝐨𝐭»"])
+def test_signs_and_variant_letters_hide_no_insult(text):
+    assert features_of(text)[0]["insult_density"] == 1
+
+
+def test_capitals_of_any_script_are_counted_and_folded():
+    quiet = "écœurant дурак ηλίθιος"
+    words = WordedTexts(ragged([quiet, quiet.upper(), "𠀀 𠀁 𠀂"])).words
+    assert words[0].tolist() == words[1].tolist() and len(set(words[2])) == 3
+    plain, shouted = features_of(quiet, quiet.upper())
+    assert "capitals_share" not in plain and shouted["capitals_share"] == shouted["shouted_share"] == 1
+    assert features_of("TÚ")[0]["second_person_density"] == 1
+
+
 def test_unseen_forms_of_a_learnt_slur_are_caught_and_odd_rows_pass(spark):
     rng = random.Random(9)
 
