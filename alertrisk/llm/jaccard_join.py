@@ -37,7 +37,7 @@ from alertrisk.llm.documents import KEY, NULL_ID, key_columns, keyed_rows, keyed
 from alertrisk.llm.parity_sketches import Similarity, folded_sketches
 from alertrisk.llm.ragged import Ragged, runs
 from alertrisk.llm.shared_keys import Signatures, is_listed, shared_keys
-from alertrisk.llm.shuffles import join_back, settle
+from alertrisk.llm.shuffles import join_back, repeatable, settle
 
 # The shingles on either side of a tile, counting a few more for each document's own cost.
 TILE_SHINGLES = 250_000
@@ -84,6 +84,7 @@ def drop_near_duplicates(
 
     Rows that agree in id and text are kept once, even if they have no words.
     """
+    docs = repeatable(docs)
     roots = _components(docs, similarity, tile_shingles).where("root = struct(id, tag)").select(KEY).distinct()
     return keyed_rows(docs).dropDuplicates(KEY).join(settle(roots), KEY, "semi").select("row.*")
 
@@ -132,6 +133,7 @@ def _components(docs: DataFrame, similarity: Similarity, tile_shingles: int) ->
 
 def _candidates(docs: DataFrame, kernels: _Kernels) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The profile of each row, the node of each distinct set, and the nodes that may have a partner."""
+    docs = repeatable(docs.select("doc_id", "text"))
     texts = keyed_texts(docs)
     named = docs.select(F.col("doc_id").cast("long"), *key_columns(), whole_text().alias("text"))
     profiles = settle(map_blocks(named, kernels.profile, _PROFILES))

@@ -30,7 +30,7 @@ from alertrisk.llm.edit_distance import MOST_EDITS, EditScreen, segments_and_pro
 from alertrisk.llm.hashing import WHITESPACE, mix
 from alertrisk.llm.ragged import Ragged, runs
 from alertrisk.llm.shared_keys import Signatures, is_listed, shared_keys
-from alertrisk.llm.shuffles import join_back, settle
+from alertrisk.llm.shuffles import join_back, repeatable, settle
 from alertrisk.operators.joins import attach
 from alertrisk.session import task_count
 
@@ -66,6 +66,7 @@ def remove_repeated_lines(
     """
     if not 0 <= max_edits <= MOST_EDITS or min_chars < 1:
         raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}, and min_chars must be positive")
+    docs = repeatable(docs)
     repeats = _repeated_lines(keyed_texts(docs), _EditJoin(max_edits, min_chars), max_bucket)
     removals = settle(aggregate(repeats, KEY, removed="array_sort(collect_set(number))"))
     rows = keyed_rows(docs).join(removals, KEY, "left").withColumn("lines", F.split(whole_text("row.text"), "\n"))

@@ -27,6 +27,7 @@ from alertrisk.llm.blocks import blocks_of
 from alertrisk.llm.bpe import CORPUS_BYTES, Encoder
 from alertrisk.llm.documents import whole_text
 from alertrisk.llm.ragged import Ragged
+from alertrisk.llm.shuffles import repeatable
 from alertrisk.llm.vocabulary import Vocabulary
 
 TIERS = (128, 256, 512, 1024)
@@ -53,7 +54,7 @@ def pack(
 
     Every row is packed, also a repeated one or one without an id; a null or empty text is ``end_id``
     alone. Items of equal length are taken by their place in the input. Sequence and step ids are unique
-    but not consecutive, and follow the input's partitions, so write the result before shuffling it.
+    but not consecutive, and follow the input's partitions; a task that runs again gives the same ones.
     """
     tiers = sorted(tiers)
     if not tiers or tiers[0] < 1 or any(long % short for short, long in zip(tiers, [*tiers[1:], step_tokens])):
@@ -83,7 +84,7 @@ def pack(
             next_sequence, next_step = next_sequence + len(sizes), next_step + int(steps.max()) + 1
 
     columns = F.col("doc_id").cast("long"), whole_text().alias("text"), F.spark_partition_id().alias("partition")
-    return map_partitions(docs.select(*columns), pack_pools, _PIECES)
+    return map_partitions(repeatable(docs.select("doc_id", "text")).select(*columns), pack_pools, _PIECES)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

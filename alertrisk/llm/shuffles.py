@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from alertrisk.functions.expressions import derive
 from alertrisk.session import materialize, scratch_folder, task_count
@@ -48,13 +50,25 @@ def _apply(spark: SparkSession, settings: dict[str, str]) -> None:
         spark.conf.set(name, value)
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """The same rows, such that every attempt of a task reads its share in the same order.
+
+    A task that works on blocks of rows needs that: run again after a loss, it must send each reducer what it
+    sent before. Files and checkpoints are returned as they are. A shuffle delivers rows in any order, so what
+    comes out of one is settled first.
+    """
+    shuffled = re.search(r"\bExchange ", rows._jdf.queryExecution().executedPlan().toString())
+    return settle(rows) if shuffled else rows
+
+
 def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to one row per key, so that several tasks share the rows of a hot key.
 
     Adaptive execution splits a skewed partition only if both sides come straight out of a shuffle. An
-    aggregate on the join key does not, so it is dealt out anew first.
+    aggregate on the join key does not, so it is dealt out anew first. That goes by the keys alone: dealing
+    in turn would follow the order within collected lists, which may differ when a lost task runs again.
     """
-    return rows.join(per_key.hint("rebalance"), list(keys), how)
+    return rows.join(per_key.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def bucket_count(spark: SparkSession, load: float, load_per_bucket: int) -> int:

@@ -31,7 +31,7 @@ from alertrisk.llm.documents import KEY, keyed_rows, keyed_texts, total, unpacke
 from alertrisk.llm.hashing import SubstringHashes, mix
 from alertrisk.llm.ragged import Ragged, merge_spans, offsets_of, ranges, run_starts
 from alertrisk.llm.shared_keys import Signatures, is_listed, shared_keys
-from alertrisk.llm.shuffles import join_back, settle
+from alertrisk.llm.shuffles import join_back, repeatable, settle
 from alertrisk.llm.suffix_sort import repeated_windows
 from alertrisk.operators.joins import attach
 
@@ -59,6 +59,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_group: int
     """
     if min_length < 2 or max_group < 2:
         raise ValueError("min_length and max_group must be at least 2")
+    docs = repeatable(docs)
     spans = _repeated_spans(keyed_texts(docs), _Windows(min_length), max_group)
     spans = settle(aggregate(spans, KEY, starts="collect_list(start)", ends="collect_list(end)"))
     cut_out = block_function(_cut_out, _OUTCOME)

@@ -15,7 +15,7 @@ from alertrisk.llm.components import connected_components
 from alertrisk.llm.documents import whole_text
 from alertrisk.llm.hashing import WHITESPACE, Words, mix
 from alertrisk.llm.ragged import merge_spans, runs
-from alertrisk.llm.shuffles import SpillFolder, join_back, settle
+from alertrisk.llm.shuffles import SpillFolder, join_back, repeatable, settle
 from tests.llm import brute_force
 from tests.llm.corpus import bag, ragged
 from tests.support import plan_of
@@ -109,6 +109,18 @@ def test_joining_back_splits_a_hot_key(spark):
     assert len(joined.collect()) == 30_000 and "skew=true" in plan_of(joined)
 
 
+def test_joining_back_routes_rows_by_their_keys_alone(spark):
+    rows = spark.range(100).selectExpr("id % 7 AS key", "id")
+    assert "RoundRobin" not in plan_of(join_back(rows, rows.groupBy("key").agg({"id": "collect_list"}), ["key"]))
+
+
+def test_only_rows_from_a_shuffle_are_settled_to_fix_their_order(spark):
+    scanned = spark.range(100).selectExpr("id AS Exchange")
+    shuffled = repeatable(scanned.repartition(3, "Exchange"))
+    assert repeatable(scanned) is scanned and repeatable(shuffled) is shuffled
+    assert "Range" not in plan_of(shuffled) and bag(shuffled) == bag(scanned)
+
+
 def test_settling_restores_the_settings_even_after_a_failure(spark):
     before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
     assert settle(spark.range(9).distinct()).count() == 9
