@@ -39,7 +39,9 @@ def test_sweep_with_a_hot_point_and_sharded_cells(spark, monkeypatch, broadcast_
     assert_sweep_matches_brute_force(spark, np.vstack(parts), [1, 2.5], [1, 4, 12])
 
 
-def test_dense_rings_join_only_where_the_gap_closes(spark):
+@pytest.mark.parametrize("listed_sites", [0, plane_grid.LISTED_SITES, 1000])
+def test_dense_rings_join_only_where_the_gap_closes(spark, monkeypatch, listed_sites):
+    monkeypatch.setattr(plane_grid, "LISTED_SITES", listed_sites)
     angles = np.random.default_rng(6).uniform(0, 2 * np.pi, 1500)
     ring = np.column_stack([np.cos(angles), np.sin(angles)])
     points = np.vstack([ring[:500], 2.002 * ring[500:], 1.9999 * ring[:1]])
