@@ -25,8 +25,11 @@ from alertrisk.llm.documents import unpacked, whole_text
 from alertrisk.llm.ragged import Ragged
 from alertrisk.llm.shuffles import settle
 from alertrisk.llm.toxicity_features import FEATURES, STRENGTHS, LearntLexicon, WordedTexts
+from alertrisk.models.persistence import load_model, save_model
+from alertrisk.sources.store import Store
 
 THRESHOLD = 0.5
+MODEL_TABLE = "toxicity_model"
 # The last fold calibrates the trees that the others have grown.
 _FOLDS = 4
 _CELLS = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_FOLDS)]
@@ -68,6 +71,15 @@ class ToxicityModel:
         """The rows that score below ``threshold``, unchanged."""
         return self._scored(docs).where(F.col("score") < threshold).select("row.*")
 
+    def save(self, store: Store) -> None:
+        """Publish lexicon, trees and calibration together, so that later corpora are judged without labels."""
+        save_model(store, MODEL_TABLE, self)
+
+    @staticmethod
+    def load(store: Store) -> ToxicityModel:
+        """The model that was saved last."""
+        return load_model(store, MODEL_TABLE)
+
     def _scored(self, docs: DataFrame) -> DataFrame:
         row, lexicon = F.struct("*").alias("row"), self.lexicon
         if self.trees is None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 import unicodedata
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -88,12 +89,15 @@ def _listed_words() -> list[HashSet]:
     return [HashSet(words[row]) for row in range(len(words))]
 
 
+@dataclass(eq=False)
 class LearntLexicon:
     """Hashed terms, each with the strength, from 0 to 1, by which it marks a text as toxic."""
 
-    def __init__(self, terms: np.ndarray, strengths: np.ndarray):
-        self.terms, self.strengths = terms, strengths
-        self._index, self._padded = pd.Index(terms), np.append(strengths, 0.0)
+    terms: np.ndarray
+    strengths: np.ndarray
+
+    def __post_init__(self) -> None:
+        self._index, self._padded = pd.Index(self.terms), np.append(self.strengths, 0.0)
 
     def strength_of(self, terms: np.ndarray) -> np.ndarray:
         """The strength of each term; 0 for an unknown one."""

@@ -8,10 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from alertrisk.llm.queries import toxicity_scores
-from alertrisk.llm.toxicity import ToxicitySettings, fit_toxicity
+from alertrisk.llm.queries import toxicity_model, toxicity_scores
+from alertrisk.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity
 from alertrisk.llm.toxicity_features import FEATURES, LearntLexicon, WordedTexts
 from alertrisk.session import concurrently
+from alertrisk.sources.store import Store
 from tests.brute_force import auc
 from tests.llm.corpus import assert_keeps_columns, bag, odd_documents, prose, ragged, table_of
 from tests.support import frame
@@ -74,6 +75,14 @@ def test_without_two_classes_everything_scores_alike(spark, labels, score):
     assert bag(model.score(docs), "score") == {(score,): 2}
 
 
+def test_a_saved_model_gives_the_same_scores(spark, tiny_dir, tmp_path):
+    docs, store = spark.read.parquet(f"{tiny_dir}/documents.parquet"), Store(spark, str(tmp_path))
+    for model in (ToxicityModel(prior=1.0), toxicity_model(spark, tiny_dir)):
+        model.save(store)
+        assert bag(ToxicityModel.load(store).score(docs)) == bag(model.score(docs))
+    assert model.trees is not None
+
+
 def test_held_out_documents_are_judged_well_and_scores_are_calibrated(spark, large_dir):
     scores = frame(toxicity_scores(spark, large_dir), "doc_id")
     assert scores.held_out.tolist() == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scores.doc_id]
