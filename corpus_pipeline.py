@@ -10,6 +10,7 @@ empty and repeated rows is stated with the operator that it calls.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from alertrisk.llm.line_dedup import remove_repeated_lines
 from alertrisk.llm.queries import pack_for_training, toxicity_model
 from alertrisk.llm.secret_scan import redact_secrets
 from alertrisk.session import build_session, scratch_folder
+from alertrisk.sources.paths import signature
+from alertrisk.sources.store import Store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,17 +61,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return what the last one wrote.
 
-    Each stage is written to ``output_dir/NAME``, which must not exist yet, and read back by the next. By
-    default that is a fresh part of the shared folder.
+    Each stage is written as the Parquet table of its name in the ``Store`` at ``output_dir``, and read back by
+    the next. A restart on the same corpus continues after the last finished stage. By default the tables go
+    to a fresh part of the shared folder.
     """
-    output_dir = output_dir or scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    store = Store(spark, output_dir or scratch_folder(spark, "corpus"))
+    docs, depends_on = read_table(spark, sf_dir, "documents"), _corpus_state(spark, sf_dir) if output_dir else None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        docs = store.stage(name, depends_on, partial(stage, spark, docs, sf_dir))
+        depends_on = store.location(name)
     return docs
 
 
+def _corpus_state(spark: SparkSession, sf_dir: str) -> tuple:
+    """A value that changes when the documents or their labels are replaced or extended."""
+    return sf_dir, [signature(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "labels")]
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("corpus_dir")
