@@ -1,8 +1,10 @@
 import random
 
 import pandas as pd
+import pytest
 
 import corpus_pipeline
+from alertrisk.sources.store import Store
 from tests.llm import brute_force
 from tests.llm.corpus import odd_documents, prose, table_of, with_words_changed
 
@@ -33,13 +35,38 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, dat
 
 def test_run_writes_every_stage_and_returns_the_last(spark, tiny_dir, tmp_path):
     pieces = corpus_pipeline.run(spark, tiny_dir, str(tmp_path)).toPandas()
-    final = pd.read_parquet(tmp_path / "secret_scan")
+    final = Store(spark, str(tmp_path)).read("secret_scan").toPandas()
     assert 0.7 < len(final) / len(pd.read_parquet(f"{tiny_dir}/documents.parquet")) < 1
     assert not any(map(brute_force.base_secrets, final.text)) and final.n_chars.equals(final.text.str.len())
     assert all(row[0] == row[2] for row in brute_force.similar_groups(list(zip(final.doc_id, final.text))))
     assert set(pieces.doc_id) == set(final.doc_id)
 
 
+def test_a_restart_skips_finished_stages_unless_the_corpus_changed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name):
+        def passing(spark, docs, folder):
+            started.append(name)
+            if started == ["first", "second"]:
+                raise InterruptedError
+            return docs
+
+        return name, passing
+
+    def run():
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "results")).count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    for table in ("documents", "labels"):
+        spark.range(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    with pytest.raises(InterruptedError):
+        run()
+    assert run() == 3 and started == ["first", "second", "second"]
+    spark.range(2).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    assert run() == 5 and started[3:] == ["first", "second"]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     table_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
