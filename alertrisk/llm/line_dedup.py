@@ -1,9 +1,9 @@
 """Remove the lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Equal lines are collapsed by an aggregate on their 128-bit hashes. Distinct lines meet in a
-segment-partition edit join: each is indexed by ``max_edits + 1`` segments and probes the segments of the
-lines that are as long or a little shorter. Only hashes are shuffled for that. The few lines that share a
-key are then fetched, and verified by banded bit-parallel edit distance.
+Equal lines of any length are collapsed by an aggregate on their 128-bit hashes. Distinct lines of ``min_chars``
+or more meet in a segment-partition edit join: each is indexed by ``max_edits + 1`` segments and probes the
+segments of the lines that are as long or a little shorter. Only hashes are shuffled for that. The few lines
+that share a key are then fetched, and verified by banded bit-parallel edit distance.
 
 A key with too many lines, as the variants of a template have, is not searched pair by pair. Its lines
 lose what they all share, and what is left of them is partitioned into segments again.
@@ -35,6 +35,7 @@ from alertrisk.operators.joins import attach
 from alertrisk.session import task_count
 
 MAX_EDITS = 2
+# Shorter lines must be equal to count as repeats: two edits turn "Yes." into "Ten."
 MIN_CHARS = 20
 MAX_BUCKET = 2_000
 MEMBERS_PER_TASK = 200_000
@@ -56,11 +57,12 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Rewrite ``text``, and any ``n_chars``, without the repeated lines; add ``n_lines`` and ``removed_lines``.
 
-    Lines count from 0, end at line feeds and are compared without the white space around them. One of
-    ``min_chars`` code points or more goes if an earlier such line, removed or not, lies within ``max_edits``
-    edits. Earlier means by ``doc_id`` and then by position; rows with one id are ordered by a hash of their
-    texts. Shorter lines always stay. Rows that agree in id and text are one document, and each gets its
-    result. A row that loses no line is left as it is; null and empty texts have no lines.
+    Lines count from 0, end at line feeds and are compared without the white space around them. A line of any
+    length goes if it equals an earlier one. One of ``min_chars`` code points or more also goes if an earlier
+    such line, removed or not, lies within ``max_edits`` edits. Earlier means by ``doc_id`` and then by
+    position; rows with one id are ordered by a hash of their texts. Blank lines always stay. Rows that agree
+    in id and text are one document, and each gets its result. A row that loses no line is left as it is; null
+    and empty texts have no lines.
 
     With ``as_filter``, no columns are added, and documents that lost all their longer lines are dropped.
     """
@@ -154,14 +156,14 @@ class _EditJoin:
         return sum((self.max_edits**2 - surplus**2) // 2 + self.max_edits + 1 for surplus in range(self.max_edits + 1))
 
     def occurrences(self, block: pa.Table) -> Columns:
-        """The place and the two halves of the hash of every long enough line."""
-        rows, numbers, lines = self._lines(block)
+        """The place and the two halves of the hash of every line that is not blank."""
+        rows, numbers, lines = self._lines(block, 1)
         owner, check = _digests(lines).T
         return columns_of(block.select(KEY).take(rows)) | {"number": numbers, "owner": owner, "check": check}
 
     def sign(self, block: pa.Table) -> Iterator[Signatures]:
         """The segments and probes of every long enough line. Equal lines have one owner, so they never match."""
-        lines = self._lines(block)[2]
+        lines = self._lines(block, self.min_chars)[2]
         owners = _digests(lines)[:, 0]
         for found in segments_and_probes(Ragged.from_texts(lines).code_points(), self.max_edits):
             yield Signatures(found.keys, owners[found.rows], not found.indexed)
@@ -204,11 +206,12 @@ class _EditJoin:
                 repeated[line] = own != other and within_edits(own, other, self.max_edits)
         return columns_of(members.select(_PLACE).filter(repeated))
 
-    def _lines(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The row, the number and the trimmed text of every long enough line."""
+    @staticmethod
+    def _lines(block: pa.Table, min_chars: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The row, the number and the trimmed text of every line of ``min_chars`` code points or more."""
         split = pc.split_pattern(block["text"].combine_chunks(), "\n")
         lines, offsets = pc.ascii_trim_whitespace(split.values), split.offsets.to_numpy()
-        long_enough = np.flatnonzero(pc.utf8_length(lines).to_numpy() >= self.min_chars)
+        long_enough = np.flatnonzero(pc.utf8_length(lines).to_numpy() >= min_chars)
         rows = np.searchsorted(offsets, long_enough, "right") - 1
         return rows, long_enough - offsets[rows], lines.take(long_enough)
 

@@ -36,13 +36,13 @@ def levenshtein(a: str, b: str) -> int:
 
 
 def repeated_lines(texts: Sequence[str | None], max_edits: int, min_chars: int) -> list[list[int]]:
-    """For texts in order, the numbers of their lines that are near an earlier one."""
+    """For texts in order, the numbers of their lines that equal an earlier one or, if both are long, are near it."""
 
     def near(line: str, letters: Counter, other: str, others: Counter) -> bool:
         possible = abs(len(line) - len(other)) <= max_edits and (letters - others).total() <= max_edits
         return possible and (line == other or levenshtein(line, other) <= max_edits)
 
-    seen, removed = {}, []
+    seen, short, removed = {}, set(), []
     for text in texts:
         removed.append([])
         for number, line in enumerate(line.strip(" \t\n\x0b\x0c\r") for line in (text or "").split("\n")):
@@ -51,6 +51,10 @@ def repeated_lines(texts: Sequence[str | None], max_edits: int, min_chars: int)
                 if any(near(line, letters, *earlier) for earlier in seen.items()):
                     removed[-1].append(number)
                 seen[line] = letters
+            elif line in short:
+                removed[-1].append(number)
+            elif line:
+                short.add(line)
     return removed
 
 

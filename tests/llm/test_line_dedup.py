@@ -101,12 +101,19 @@ def test_a_crowded_template_with_short_names_loses_no_repeat(spark):
     assert found_rows(remove_repeated_lines(table_of(spark, documents), max_bucket=6)) == bag(expected_rows(documents))
 
 
+def test_short_lines_go_when_equal_to_an_earlier_one_and_blank_ones_stay(spark):
+    texts = ["Home\n\nYes.\n漢", " Home\r\n\nTen.\n \n漢", "la\nla\n \nla\nHome!"]
+    expected = [(0, 4, [], texts[0]), (1, 5, [0, 4], "\nTen.\n "), (2, 5, [1, 3], "la\n \nHome!")]
+    assert found_rows(remove_repeated_lines(table_of(spark, list(enumerate(texts))))) == bag(expected)
+
+
 def test_as_a_filter_it_drops_only_emptied_documents(spark):
     line = "a line that is long enough"
-    docs = table_of(spark, list(enumerate([f"{line}\nok", f"{line}!\nok", f"{line}\n{line[::-1]}", "ok", None], 1)))
+    texts = [f"{line}\nok", f"{line}!\nok", f"{line}\n{line[::-1]}", "ok", None, "no"]
+    docs = table_of(spark, list(enumerate(texts, 1)))
     result = remove_repeated_lines(docs, as_filter=True)
     assert_keeps_columns(result, docs)
-    expected = [(1, f"{line}\nok", 29), (3, line[::-1], 26), (4, "ok", 2), (5, None, None)]
+    expected = [(1, f"{line}\nok", 29), (3, line[::-1], 26), (5, None, None), (6, "no", 2)]
     assert bag(result, "doc_id", "text", "n_chars") == bag(expected)
 
 
