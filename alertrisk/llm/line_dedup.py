@@ -64,7 +64,7 @@ def remove_repeated_lines(
     in id and text are one document, and each gets its result. A row that loses no line is left as it is; null
     and empty texts have no lines.
 
-    With ``as_filter``, no columns are added, and documents that lost all their longer lines are dropped.
+    With ``as_filter``, no columns are added, and documents that lost all their non-blank lines are dropped.
     """
     if not 0 <= max_edits <= MOST_EDITS or min_chars < 1:
         raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}, and min_chars must be positive")
@@ -79,8 +79,8 @@ def remove_repeated_lines(
     rows = derive(rows, kept=f"if(removed IS NULL, NULL, {kept})")
     outputs = rewritten(docs, F.array_join("kept", "\n"), "row.")
     if as_filter:
-        has_substance = F.exists("kept", lambda line: F.length(F.btrim(line, F.lit(WHITESPACE.decode()))) >= min_chars)
-        rows = rows.where(F.col("removed").isNull() | has_substance)
+        has_text = F.exists("kept", lambda line: F.btrim(line, F.lit(WHITESPACE.decode())) != "")
+        rows = rows.where(F.col("removed").isNull() | has_text)
     else:
         outputs["n_lines"] = F.when(F.col("row.text") != "", F.size("lines")).otherwise(0).cast("long")
         outputs["removed_lines"] = F.coalesce("removed", F.array().cast("array<int>"))

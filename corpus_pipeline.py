@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines within two edits of an earlier one, and the documents that this leaves without substance."""
+    """Remove the lines that repeat an earlier one, exactly or nearly, and the documents that this leaves blank."""
     return remove_repeated_lines(docs, as_filter=True)
 
 

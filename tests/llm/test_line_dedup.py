@@ -117,6 +117,13 @@ def test_as_a_filter_it_drops_only_emptied_documents(spark):
     assert bag(result, "doc_id", "text", "n_chars") == bag(expected)
 
 
+@pytest.mark.parametrize("footer", ["All rights reserved by nobody.", "Top"])
+def test_as_a_filter_it_keeps_short_lines_above_a_shared_footer(spark, footer):
+    texts = [footer, f"eggs\nmilk\n\nrye\n{footer}", f"é\n{footer}", f" \t\r\n\n{footer}", " \n"]
+    result = remove_repeated_lines(table_of(spark, list(enumerate(texts))), as_filter=True)
+    assert bag(result, "doc_id", "text") == bag([(0, footer), (1, "eggs\nmilk\n\nrye"), (2, "é"), (4, " \n")])
+
+
 @pytest.mark.parametrize("documents", [[], [(1, None), (2, "")]])
 def test_tables_without_lines(spark, documents):
     assert found_rows(remove_repeated_lines(table_of(spark, documents))) == bag(expected_rows(documents))
