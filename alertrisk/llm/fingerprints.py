@@ -4,7 +4,8 @@ The lexicon has the terms whose inverse document frequency lies in a band: frequ
 documents apart, and very rare ones are mostly noise. A fingerprint starts with the hash of a document's
 sorted, distinct lexicon terms. As one changed term breaks that hash, it is followed by the hashes over
 random subsets of the lexicon, of which an edit breaks only some. The subsets halve in size from level
-to level, so that a document of any length has several that hold just one or two of its terms.
+to level, for as many levels as a document's terms reach, so that one of any length has several that hold
+just one or two of its terms. A fingerprint thus grows with the logarithm of the number of terms.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from alertrisk.llm.shuffles import join_back, settle
 
 # From terms in a fifth of the documents to terms in one of 10,000.
 IDF_BAND = (math.log(5), math.log(10_000))
-LEVELS, SUBSETS_PER_LEVEL = 8, 12
+SUBSETS_PER_LEVEL = 12
 # A document with fewer lexicon terms than this is signed by all its terms.
 MIN_TERMS = 5
 # The largest lexicon that is sent to every task, at 8 bytes a term. A larger one is joined.
@@ -64,7 +65,7 @@ def fingerprint(
 
     To sign other or several texts of a row, map the names of the ``outputs`` to those of the text columns.
     A fingerprint depends on the text alone, so equal texts and repeated rows get equal ones whatever their
-    ids. A null or empty text has no terms: its subsets are all 0.
+    ids. It ends with the last level that has a term, so that of a null or empty text is the first hash alone.
     """
     outputs = dict(outputs or {"fingerprint": "text"})
     if lexicon.size > MAX_BROADCAST_TERMS:
@@ -102,7 +103,8 @@ def _fingerprint_by_join(docs: DataFrame, lexicon: Lexicon, output: str, text: s
 
 def likeness(a: Column, b: Column) -> Column:
     """From 0 to 1: the share of equal hashes among those that either of two fingerprints has."""
-    agreements = F.array_compact(F.zip_with(a, b, lambda x, y: F.when((x != 0) | (y != 0), x == y)))
+    # The shorter fingerprint is padded with nulls, which stand for empty subsets.
+    agreements = F.array_compact(F.zip_with(a, b, lambda x, y: F.when((x != 0) | (y != 0), x.eqNullSafe(y))))
     return F.try_divide(F.size(F.array_remove(agreements, False)), F.size(agreements))
 
 
@@ -125,10 +127,12 @@ def _sign(terms: Ragged, known: np.ndarray, seed: int) -> pa.ListArray:
     """The fingerprints of sorted sets of terms, of which the ``known`` ones are in the lexicon."""
     terms = terms.where(known | np.repeat(terms.count(known) < MIN_TERMS, terms.lengths))
     draws = mix(terms.values, [seed])
-    levels = np.minimum(np.bitwise_count(~draws & (draws - np.uint64(1))), LEVELS - 1).astype(np.int64)
+    levels = np.bitwise_count(~draws & (draws - np.uint64(1))).astype(np.int64)
     subsets = levels * SUBSETS_PER_LEVEL + ((draws >> 32) % SUBSETS_PER_LEVEL).astype(np.int64)
-    width = 1 + LEVELS * SUBSETS_PER_LEVEL
-    hashes = np.zeros(len(terms) * width, np.uint64)
-    np.add.at(hashes, terms.rows() * width + 1 + subsets, terms.values)
-    hashes[::width] = np.array([xxhash.xxh3_64_intdigest(terms[row]) | 1 for row in range(len(terms))], np.uint64)
-    return _signed(Ragged(hashes, np.arange(len(terms) + 1) * width)).to_lists()
+    rows, depths = terms.rows(), np.zeros(len(terms), np.int64)
+    np.maximum.at(depths, rows, levels + 1)
+    offsets = np.append(0, np.cumsum(1 + depths * SUBSETS_PER_LEVEL))
+    hashes = np.zeros(offsets[-1], np.uint64)
+    np.add.at(hashes, offsets[rows] + 1 + subsets, terms.values)
+    hashes[offsets[:-1]] = np.array([xxhash.xxh3_64_intdigest(terms[row]) | 1 for row in range(len(terms))], np.uint64)
+    return _signed(Ragged(hashes, offsets)).to_lists()

@@ -46,6 +46,21 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, documents, lexicon):
     assert sum(slight) > sum(heavy) > 10 * sum(unrelated) and min(slight) > max(unrelated)
 
 
+@pytest.mark.parametrize("in_lexicon", [True, False])
+def test_texts_of_a_megabyte_stay_near_their_edits(spark, in_lexicon):
+    text, other = (" ".join(f"{letter}{n:06d}" for n in range(126_000)) for letter in "ab")
+    lexicon = fit_lexicon(table_of(spark, list(enumerate([text, other] * 2 * in_lexicon + [""] * 16))))
+    assert lexicon.size == 252_000 * in_lexicon
+    cut = len(text) * 2 // 3
+    edited, unrelated = likenesses(spark, lexicon, [(text, text[:cut] + other[cut:]), (text, other)])
+    assert edited > unrelated == 0
+
+
+def test_levels_that_only_one_fingerprint_reaches_count_as_different(spark):
+    pair = spark.createDataFrame([([1, 0, 5], [1, 0, 5, 0, 7, 9])], "a array<long>, b array<long>")
+    assert tuple(pair.select(likeness(pair.a, pair.b), likeness(pair.b, pair.a)).first()) == (0.5, 0.5)
+
+
 def test_a_joined_lexicon_gives_the_same_fingerprints_to_odd_rows(spark, documents, lexicon, monkeypatch):
     docs = table_of(spark, documents)
     sent = bag(fingerprint(docs, lexicon), "doc_id", "text", "fingerprint")
