@@ -22,6 +22,9 @@ JOBS = {
     "near-duplicates": queries.near_duplicate_groups,
     "near-classes": queries.near_duplicate_classes,
     "near-pairs": queries.near_duplicate_pairs,
+    "fill-in-middle": queries.infilling_texts,
+    "spellings": queries.spelling_groups,
+    "quality": queries.quality_scores,
 }
 
 

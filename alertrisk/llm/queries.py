@@ -8,13 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertrisk.llm import bpe, packing
-from alertrisk.llm.documents import read_table
+from alertrisk.llm import bpe, packing, quality
+from alertrisk.llm.documents import read_table, whole_text
 from alertrisk.llm.exact_dedup import exact_duplicates
+from alertrisk.llm.fill_in_middle import fill_in_middle, restore_order
 from alertrisk.llm.fingerprints import fingerprint, fit_lexicon
 from alertrisk.llm.jaccard_join import similar_groups, similar_pairs
 from alertrisk.llm.line_dedup import remove_repeated_lines
 from alertrisk.llm.secret_scan import BASE_RULES, scan_secrets
+from alertrisk.llm.spelling_variants import group_variants, word_occurrences
 from alertrisk.llm.substring_dedup import remove_repeats
 from alertrisk.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from alertrisk.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
@@ -22,8 +24,9 @@ from alertrisk.llm.vocabulary import Vocabulary, tokenizer_file
 
 MULTILINGUAL_RANKS, TRAINING_TOKENIZER = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 0
-# The fifth of the documents whose labels are kept for testing.
+# The documents whose labels are kept for testing: a fifth for toxicity, and a quarter for quality.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+QUALITY_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 URL_RULES = (
     (ALLOW, "com", "/"),
     (BLOCK, "example.com", "/en/"),
@@ -195,3 +198,60 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per two classes of copies that are linked at 0.75 or more: the sizes of their intersection and union."""
     return similar_pairs(_texts(spark, data_dir)).pairs
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its form, its cuts, and its text as rearranged for learning to fill gaps."""
+    return fill_in_middle(_texts(spark, data_dir)).drop("text")
+
+
+INFILLING_ROUND_TRIP_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+           [('0x' || substr(sha256(concat('1:', doc_id)), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           '<P>' || substr(whole, 1, a) AS p, '<M>' || substr(whole, a + 1, b - a) AS m,
+           '<S>' || substr(whole, b + 1) AS s
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars, if(form = 'plain', NULL, b - a) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its form and cuts, and digests of its rearranged text and of the text restored from that."""
+    docs = _texts(spark, data_dir).withColumn("n", F.length(whole_text()).cast("long"))
+    return restore_order(fill_in_middle(docs)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        *(F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")),
+    )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word: its count, the words one edit away counted, and the far more frequent spelling that it stands for."""
+    return group_variants(word_occurrences(_texts(spark, data_dir)))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The model learnt from a folder's ``documents`` and those of its ``labels`` that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {QUALITY_HELD_OUT}")
+    return quality.fit_quality(_texts(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its label is held out, its probability of being good, the verdict, and its gain."""
+    scored = quality_model(spark, data_dir).score(_texts(spark, data_dir))
+    verdict = f"int(score >= {quality.THRESHOLD}D) AS predicted"
+    return scored.selectExpr("doc_id", f"{QUALITY_HELD_OUT} AS held_out", "score", verdict, "gain")

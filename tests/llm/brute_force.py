@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Hashable, Iterable, Sequence
@@ -107,3 +108,40 @@ def similar_groups(documents: Sequence[tuple], size: int = 5, percent: int = 75)
         smallest = min((documents[n][0] for n in members if documents[n][0] is not None), default=None)
         rows += [(documents[n][0], len(sets[n]), smallest) for n in members]
     return rows
+
+
+def infilled(doc_id: int | None, text: str | None) -> tuple:
+    """The form, the lengths of prefix and middle, and the output of a document, by slicing."""
+    text, digest = text or "", hashlib.sha256(f"1:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    draws = [int(digest[at : at + 8], 16) for at in range(0, 32, 8)]
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+        return "plain", None, None, text
+    first, second = sorted(draw % (len(text) + 1) for draw in draws[:2])
+    parts = {"p": f"<P>{text[:first]}", "m": f"<M>{text[first:second]}", "s": f"<S>{text[second:]}"}
+    form = "spm" if draws[3] % 100 < 20 else "psm"
+    return form, first, second - first, "".join(map(parts.get, form))
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[a-z\u00c0-\u00ff]+", re.sub("[A-Z]", lambda capital: capital[0].lower(), text or ""))
+
+
+def spelling_variants(occurrences: Iterable[str], min_length: int = 7, min_count: int = 2, ratio: int = 10) -> list:
+    """Word, form, root, count, near words and the form's count, by leaving out each letter of each word in turn."""
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= min_length and n >= min_count}
+    near, with_gap = {word: set() for word in counts}, {}
+    for word in counts:
+        for at in range(len(word)):
+            shorter = word[:at] + word[at + 1 :]
+            alike = with_gap.setdefault((at, hash(shorter)), [])
+            for other in alike + [shorter] * (shorter in counts):
+                near[word].add(other)
+                near[other].add(word)
+            alike.append(word)
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= ratio * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
