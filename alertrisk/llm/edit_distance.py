@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -28,29 +29,31 @@ class Substrings(NamedTuple):
     rows: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
+    edits: int
     surplus: int
     indexed: bool
 
 
-def segments_and_probes(strings: Ragged, max_edits: int) -> Iterator[Substrings]:
+def segments_and_probes(strings: Ragged, budgets: np.ndarray) -> Iterator[Substrings]:
     """The substrings by which near strings meet (Li, Deng, Wang and Feng 2011).
 
-    A string is cut into ``max_edits + 1`` segments, of which at least one survives the edits. A string
-    that is ``surplus`` characters longer looks for segment ``i`` only at the shifts that leave at most ``i``
-    edits before it and ``max_edits - i`` after it. A key covers the substring, ``i`` and the shorter length.
+    ``budgets[surplus, row]`` is the number of ``edits`` allowed between a string and those that are ``surplus``
+    characters shorter. A string is cut into ``edits + 1`` segments, of which at least one survives. A longer
+    one looks for segment ``i`` only at the shifts that leave at most ``i`` edits before it and ``edits - i``
+    after it. A key covers the substring, ``i`` and the shorter length.
     """
-    hashes, parts = SubstringHashes(strings.values), max_edits + 1
-    for surplus in range(parts):
-        rows = np.flatnonzero(strings.lengths >= surplus)
-        offsets, shorter = strings.offsets[rows], strings.lengths[rows] - surplus
+    hashes, lengths = SubstringHashes(strings.values), strings.lengths
+    for surplus, edits in combinations_with_replacement(range(len(budgets)), 2):
+        rows, parts = np.flatnonzero((budgets[surplus] == edits) & (lengths >= surplus)), edits + 1
+        offsets, shorter = strings.offsets[rows], lengths[rows] - surplus
         for segment in range(parts):
-            start, end, after = shorter * segment // parts, shorter * (segment + 1) // parts, max_edits - segment
+            start, end, after = shorter * segment // parts, shorter * (segment + 1) // parts, edits - segment
             for shift in range(max(-segment, surplus - after), min(segment, surplus + after) + 1):
                 inside = (start + shift >= 0) & (end + shift <= shorter + surplus)
                 found = hashes((offsets + start + shift)[inside], (offsets + end + shift)[inside])
-                keys = mix(found, shorter[inside] * parts + segment)
-                indexed = surplus == shift == 0
-                yield Substrings(keys, rows[inside], start[inside] + shift, (end - start)[inside], surplus, indexed)
+                keys = mix(found, shorter[inside] * len(budgets) + segment)
+                cut = start[inside] + shift, (end - start)[inside]
+                yield Substrings(keys, rows[inside], *cut, edits, surplus, indexed=surplus == shift == 0)
 
 
 def pair_sketches(strings: Ragged) -> np.ndarray:

@@ -1,12 +1,13 @@
 """Remove the lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Equal lines of any length are collapsed by an aggregate on their 128-bit hashes. Distinct lines of ``min_chars``
-or more meet in a segment-partition edit join: each is indexed by ``max_edits + 1`` segments and probes the
-segments of the lines that are as long or a little shorter. Only hashes are shuffled for that. The few lines
-that share a key are then fetched, and verified by banded bit-parallel edit distance.
-
-A key with too many lines, as the variants of a template have, is not searched pair by pair. Its lines
-lose what they all share, and what is left of them is partitioned into segments again.
+Equal lines are collapsed by an aggregate on their 128-bit hashes. The distinct ones meet in a segment-partition
+edit join: each is indexed by one segment more than the edits that its length allows, and probes the segments of
+the lines that are as long or a little shorter. Only hashes are shuffled for that. The few lines that share a key
+are then fetched, and verified by banded bit-parallel edit distance.
+
+A key with too many lines, as the variants of a template have, is not searched pair by pair. Its lines lose what
+they all share, and what is left of them is partitioned into segments again. Once too little is left for that,
+its indexed lines are all near each other, and an aggregate finds the one that stays.
 """
 
 from __future__ import annotations
@@ -31,45 +32,49 @@ from alertrisk.llm.hashing import WHITESPACE, mix
 from alertrisk.llm.ragged import Ragged, runs
 from alertrisk.llm.shared_keys import Signatures, is_listed, shared_keys
 from alertrisk.llm.shuffles import join_back, repeatable, settle
+from alertrisk.llm.tiles import tiled
 from alertrisk.operators.joins import attach
 from alertrisk.session import task_count
 
 MAX_EDITS = 2
-# Shorter lines must be equal to count as repeats: two edits turn "Yes." into "Ten."
-MIN_CHARS = 20
+# Edits count in proportion to the length, since two are enough to turn "Yes." into "Ten."
+CHARS_PER_EDIT = 10
 MAX_BUCKET = 2_000
 MEMBERS_PER_TASK = 200_000
 
 _PLACE = [*KEY, "number"]
+_LINE = f"struct({', '.join(_PLACE)})"
 _OCCURRENCES = "id bigint, tag bigint, number int, owner bigint, check bigint"
 # A line under one key: the key stands for ``cut_length`` characters of ``rest``, or of ``text`` if that is null.
 _MEMBERS = """key bigint, id bigint, tag bigint, number int, text string, rest string, surplus int, indexed boolean,
-    cut_start int, cut_length int"""
+    edits int, cut_start int, cut_length int"""
 
 
 def remove_repeated_lines(
     docs: DataFrame,
     max_edits: int = MAX_EDITS,
-    min_chars: int = MIN_CHARS,
+    chars_per_edit: int = CHARS_PER_EDIT,
     max_bucket: int = MAX_BUCKET,
     *,
     as_filter: bool = False,
 ) -> DataFrame:
-    """Rewrite ``text``, and any ``n_chars``, without the repeated lines; add ``n_lines`` and ``removed_lines``.
+    """Rewrite ``text``, and any ``n_chars``, without the repeated lines; set ``n_lines`` and ``removed_lines``.
+
+    Lines count from 0, end at line feeds and are compared without the white space around them. A line goes if
+    an earlier one, removed or not, is near it: within one edit per ``chars_per_edit`` code points of the
+    shorter of the two, and ``max_edits`` at most. Earlier means by ``doc_id`` and then by position; rows with
+    one id are ordered by a hash of their texts. Blank lines always stay.
 
-    Lines count from 0, end at line feeds and are compared without the white space around them. A line of any
-    length goes if it equals an earlier one. One of ``min_chars`` code points or more also goes if an earlier
-    such line, removed or not, lies within ``max_edits`` edits. Earlier means by ``doc_id`` and then by
-    position; rows with one id are ordered by a hash of their texts. Blank lines always stay. Rows that agree
-    in id and text are one document, and each gets its result. A row that loses no line is left as it is; null
-    and empty texts have no lines.
+    Rows that agree in id and text are one document, and each gets its result. A row that loses no line is left
+    as it is; null and empty texts have no lines, and texts and lines of any length are read whole. Input
+    columns named like the two results are replaced, all others stay, and an empty table gives an empty one.
 
     With ``as_filter``, no columns are added, and documents that lost all their non-blank lines are dropped.
     """
-    if not 0 <= max_edits <= MOST_EDITS or min_chars < 1:
-        raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}, and min_chars must be positive")
+    if not 0 <= max_edits <= MOST_EDITS or chars_per_edit < 1:
+        raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}, and chars_per_edit must be positive")
     docs = repeatable(docs)
-    repeats = _repeated_lines(keyed_texts(docs), _EditJoin(max_edits, min_chars), max_bucket)
+    repeats = _repeated_lines(keyed_texts(docs), _EditJoin(max_edits, chars_per_edit), max_bucket)
     removals = settle(aggregate(repeats, KEY, removed="array_sort(collect_set(number))"))
     rows = keyed_rows(docs).join(removals, KEY, "left").withColumn("lines", F.split(whole_text("row.text"), "\n"))
     # A lambda that looked into ``lines`` would split the text once per line when a filter is pushed through here.
@@ -91,11 +96,10 @@ def _repeated_lines(texts: DataFrame, join: _EditJoin, max_bucket: int) -> DataF
     """The ``id``, ``tag`` and ``number`` of each line that goes, some more than once."""
     occurrences = settle(map_blocks(texts, join.occurrences, _OCCURRENCES))
     suspects = settle(shared_keys(texts, join.sign, occurrences.count() * join.keys_per_line))
-    place = f"struct({', '.join(_PLACE)})"
-    distinct = aggregate(occurrences, ["owner", "check"], first=f"min({place})", copies="count(*)")
+    distinct = aggregate(occurrences, ["owner", "check"], first=f"min({_LINE})", copies="count(*)")
     distinct = settle(distinct.join(suspects, "owner", "left").where("copies > 1 OR keys IS NOT NULL"))
     copied = distinct.where("copies > 1").select("owner", "check", "first")
-    later_copies = join_back(occurrences, copied, ["owner", "check"]).where(f"{place} != first").select(_PLACE)
+    later_copies = join_back(occurrences, copied, ["owner", "check"]).where(f"{_LINE} != first").select(_PLACE)
 
     wanted = distinct.where("keys IS NOT NULL").select("first.*", "keys")
     wanted = aggregate(wanted, KEY, numbers="collect_list(struct(number, keys))")
@@ -104,23 +108,49 @@ def _repeated_lines(texts: DataFrame, join: _EditJoin, max_bucket: int) -> DataF
 
 
 def _near_repeats(members: DataFrame, join: _EditJoin, max_bucket: int) -> Iterator[DataFrame]:
-    """Yield, level by level, the lines that have an earlier near line under a key with few enough members."""
-    # The characters in which a key's indexed lines can still differ. With up to ``max_edits``, they are all near.
-    unsettled = "max(length(coalesce(rest, text)) - surplus - cut_length)"
+    """Yield, level by level, the lines that have an earlier near line under one of their keys."""
+    # A key's indexed lines can now differ in no more characters than may be edited.
+    exhausted, templates = "length(rest) - surplus <= edits", []
     while True:
         members = settle(members)
-        hot = aggregate(members, ["key"], size="count(*)", useful="any(indexed)", unsettled=unsettled)
-        hot = hot.where(f"size > {max_bucket} AND unsettled > {join.max_edits}")
-        hot = settle(hot.select("key", "useful"))
+        hot = aggregate(members, ["key"], size="count(*)", useful="any(indexed)")
+        hot = settle(hot.where(f"size > {max_bucket}").select("key", "useful"))
         hot_keys = hot.count()
         cool = attach(members, hot, ["key"], "anti", at_most=hot_keys) if hot_keys else members
-        cool = cool.select("key", *_PLACE, "text", "indexed")
-        tasks = task_count(members.sparkSession, members.count(), MEMBERS_PER_TASK)
-        yield map_sorted_groups(cool, ["key", *_PLACE], join.verify, "id bigint, tag bigint, number int", tasks=tasks)
+        yield _verified(cool, join, members.count())
         if not hot_keys:
-            return
-        crowd = attach(members, hot.where("useful"), ["key"], "semi", at_most=hot_keys)
-        members = map_blocks(_without_common_parts(crowd), join.next_members, _MEMBERS)
+            break
+        crowd = settle(_without_common_parts(attach(members, hot.where("useful"), ["key"], "semi", at_most=hot_keys)))
+        templates.append(crowd.where(exhausted))
+        members = map_blocks(crowd.where(f"NOT ({exhausted})"), join.next_members, _MEMBERS)
+    if templates:
+        yield from _template_repeats(stack(templates), join, max_bucket)
+
+
+def _verified(members: DataFrame, join: _EditJoin, count: int) -> DataFrame:
+    tasks = task_count(members.sparkSession, count, MEMBERS_PER_TASK)
+    members = members.select("key", *_PLACE, "text", "indexed")
+    return map_sorted_groups(members, ["key", *_PLACE], join.verify, "id bigint, tag bigint, number int", tasks=tasks)
+
+
+def _template_repeats(members: DataFrame, join: _EditJoin, max_bucket: int) -> Iterator[DataFrame]:
+    """The repeats under crowded keys whose indexed lines are all near each other, so that only the first can stay.
+
+    The probes must still meet the indexed lines. A probe shares with a near one, in order, all of its ``rest``
+    that it cannot edit away. They are grouped by up to two such characters, and meet in salted tiles.
+    """
+    indexed = members.where("indexed")
+    firsts = aggregate(indexed, ["key"], first=f"min(struct({_LINE} AS line, text))")
+    later = f"{_LINE} != first.line AND levenshtein(text, first.text, edits) >= 0"
+    yield join_back(indexed, firsts, ["key"]).where(later).select(_PLACE)
+
+    twos = "flatten(transform(ones, (a, n) -> transform(slice(ones, n + 2, size(ones)), b -> a || b)))"
+    choices = f"array(array(''), ones, {twos})"
+    shared = f"if(indexed, flatten({choices}), {choices}[least(greatest(length(rest) - edits, 0), 2)])"
+    members = derive(derive(members, ones="split(rest, '')"), shared=f"explode(array_distinct({shared}))")
+    roles = "xxhash64(key, shared) AS place", "int(NOT indexed) AS down", "int(indexed) AS across"
+    tiles = settle(tiled(members.selectExpr(*_PLACE, "text", "indexed", *roles), max(max_bucket // 3, 1), _LINE))
+    yield _verified(tiles.withColumnRenamed("tile", "key"), join, tiles.count())
 
 
 def _without_common_parts(members: DataFrame) -> DataFrame:
@@ -149,7 +179,11 @@ class _EditJoin:
     """The kernels of the join."""
 
     max_edits: int
-    min_chars: int
+    chars_per_edit: int
+
+    def budget(self, shorter: np.ndarray | int) -> np.ndarray | int:
+        """The edits allowed between two lines, by the length of the shorter."""
+        return np.minimum(shorter // self.chars_per_edit, self.max_edits)
 
     @property
     def keys_per_line(self) -> int:
@@ -157,15 +191,15 @@ class _EditJoin:
 
     def occurrences(self, block: pa.Table) -> Columns:
         """The place and the two halves of the hash of every line that is not blank."""
-        rows, numbers, lines = self._lines(block, 1)
+        rows, numbers, lines = self._lines(block)
         owner, check = _digests(lines).T
         return columns_of(block.select(KEY).take(rows)) | {"number": numbers, "owner": owner, "check": check}
 
     def sign(self, block: pa.Table) -> Iterator[Signatures]:
-        """The segments and probes of every long enough line. Equal lines have one owner, so they never match."""
-        lines = self._lines(block, self.min_chars)[2]
+        """The segments and probes of every line. Equal lines have one owner, so they never match."""
+        lines = self._lines(block)[2]
         owners = _digests(lines)[:, 0]
-        for found in segments_and_probes(Ragged.from_texts(lines).code_points(), self.max_edits):
+        for found in segments_and_probes(Ragged.from_texts(lines).code_points(), self._budgets(lines)):
             yield Signatures(found.keys, owners[found.rows], not found.indexed)
 
     def first_members(self, block: pa.Table) -> Columns:
@@ -175,15 +209,16 @@ class _EditJoin:
         split = pc.split_pattern(block["text"].combine_chunks(), "\n")
         lines = pc.ascii_trim_whitespace(split.values.take(pc.add(split.offsets.take(rows), numbers)))
         entries = columns_of(block.select(KEY).take(rows)) | {"number": numbers, "text": lines}
-        found = self._substrings(lines)
+        found = self._substrings(lines, self._budgets(lines))
         found = found.filter(is_listed(found["key"].to_numpy().view(np.uint64), found["row"].to_numpy(), keys))
         rest = {"rest": pa.nulls(len(found), pa.string())}
         return columns_of(pa.table(entries).take(found["row"])) | columns_of(found) | rest
 
     def next_members(self, block: pa.Table) -> Columns:
-        """Members under the keys of their ``rest``, which keep their former key, length and role."""
-        found = self._substrings(block["rest"])
-        found = found.filter(pc.equal(found["surplus"], block["surplus"].take(found["row"])))
+        """Members under the keys of their ``rest``, which keep their former key, length, budget and role."""
+        budgets = np.full((self.max_edits + 1, len(block)), -1)
+        budgets[block["surplus"].to_numpy(), np.arange(len(block))] = block["edits"].to_numpy()
+        found = self._substrings(block["rest"], budgets)
         former = block.take(found["row"])
         key = mix(found["key"].to_numpy(), former["key"].to_numpy()).view(np.int64)
         indexed = pc.and_(found["indexed"], former["indexed"])
@@ -193,6 +228,7 @@ class _EditJoin:
         """The members with a near line before them under their key. Each looks back only until it finds one."""
         texts, indexed = members["text"].to_pylist(), members["indexed"].to_numpy()
         screen = EditScreen(Ragged.from_texts(members["text"]).code_points(), self.max_edits)
+        budgets = self._budgets(members["text"])[0].tolist()
         firsts, sizes = runs(members["key"].to_numpy())
         first, repeated = np.repeat(firsts, sizes), np.zeros(len(members), bool)
         looking = np.flatnonzero(np.repeat(np.logical_or.reduceat(indexed, firsts), sizes))
@@ -203,29 +239,34 @@ class _EditJoin:
             paired = looking[indexed[looking] | indexed[looking - lag]]
             for line in paired[screen.passes(paired, paired - lag)].tolist():
                 own, other = texts[line], texts[line - lag]
-                repeated[line] = own != other and within_edits(own, other, self.max_edits)
+                repeated[line] = own != other and within_edits(own, other, min(budgets[line], budgets[line - lag]))
         return columns_of(members.select(_PLACE).filter(repeated))
 
+    def _budgets(self, lines: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return self.budget(pc.utf8_length(lines).to_numpy() - np.arange(self.max_edits + 1)[:, None])
+
     @staticmethod
-    def _lines(block: pa.Table, min_chars: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The row, the number and the trimmed text of every line of ``min_chars`` code points or more."""
+    def _lines(block: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The row, the number and the trimmed text of every line that is not blank."""
         split = pc.split_pattern(block["text"].combine_chunks(), "\n")
         lines, offsets = pc.ascii_trim_whitespace(split.values), split.offsets.to_numpy()
-        long_enough = np.flatnonzero(pc.utf8_length(lines).to_numpy() >= min_chars)
-        rows = np.searchsorted(offsets, long_enough, "right") - 1
-        return rows, long_enough - offsets[rows], lines.take(long_enough)
+        filled = np.flatnonzero(pc.binary_length(lines).to_numpy())
+        rows = np.searchsorted(offsets, filled, "right") - 1
+        return rows, filled - offsets[rows], lines.take(filled)
 
-    def _substrings(self, strings: pa.Array | pa.ChunkedArray) -> pa.Table:
+    @staticmethod
+    def _substrings(strings: pa.Array | pa.ChunkedArray, budgets: np.ndarray) -> pa.Table:
         tables = [
             {
                 "key": found.keys.view(np.int64),
                 "row": found.rows,
+                "edits": np.full(len(found.rows), found.edits, np.int32),
                 "surplus": np.full(len(found.rows), found.surplus, np.int32),
                 "indexed": np.full(len(found.rows), found.indexed),
                 "cut_start": found.starts,
                 "cut_length": found.lengths,
             }
-            for found in segments_and_probes(Ragged.from_texts(strings).code_points(), self.max_edits)
+            for found in segments_and_probes(Ragged.from_texts(strings).code_points(), budgets)
         ]
         return pa.concat_tables(map(pa.table, tables)).combine_chunks()
 

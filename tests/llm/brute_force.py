@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
+import struct
 from collections import Counter
 from collections.abc import Hashable, Iterable, Sequence
 from itertools import combinations, groupby
 
+import xxhash
+
+from alertrisk.llm.toxicity_features import INSULTS, PROFANITY, SECOND_PERSON
+
 
 def smallest_linked(nodes: Iterable[Hashable], edges: Iterable[tuple]) -> dict:
     """For each node, the smallest one that edges connect it to."""
@@ -36,26 +42,22 @@ def levenshtein(a: str, b: str) -> int:
     return row[-1]
 
 
-def repeated_lines(texts: Sequence[str | None], max_edits: int, min_chars: int) -> list[list[int]]:
-    """For texts in order, the numbers of their lines that equal an earlier one or, if both are long, are near it."""
+def repeated_lines(texts: Sequence[str | None], max_edits: int, chars_per_edit: int) -> list[list[int]]:
+    """For texts in order, the numbers of their lines that are not blank and are near an earlier one."""
 
     def near(line: str, letters: Counter, other: str, others: Counter) -> bool:
-        possible = abs(len(line) - len(other)) <= max_edits and (letters - others).total() <= max_edits
-        return possible and (line == other or levenshtein(line, other) <= max_edits)
+        edits = min(max_edits, min(len(line), len(other)) // chars_per_edit)
+        possible = abs(len(line) - len(other)) <= edits and (letters - others).total() <= edits
+        return possible and (line == other or levenshtein(line, other) <= edits)
 
-    seen, short, removed = {}, set(), []
+    seen, removed = {}, []
     for text in texts:
         removed.append([])
         for number, line in enumerate(line.strip(" \t\n\x0b\x0c\r") for line in (text or "").split("\n")):
-            if len(line) >= min_chars:
-                letters = Counter(line)
+            if letters := Counter(line):
                 if any(near(line, letters, *earlier) for earlier in seen.items()):
                     removed[-1].append(number)
                 seen[line] = letters
-            elif line in short:
-                removed[-1].append(number)
-            elif line:
-                short.add(line)
     return removed
 
 
@@ -145,3 +147,70 @@ def spelling_variants(occurrences: Iterable[str], min_length: int = 7, min_count
         return root(forms[word]) if word in forms else word
 
     return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
+def mixed(*numbers: int) -> int:
+    """Each number added to a state that then passes the SplitMix64 finaliser."""
+    state = 0x9E3779B97F4A7C15
+    for number in numbers:
+        state = (state + number) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            state = (state ^ state >> shift) * factor % 2**64
+    return state
+
+
+def word_hash(symbols: Sequence[int]) -> int:
+    return mixed(sum(symbol * 0x9E3779B97F4A7C15**power for power, symbol in enumerate(symbols, 1)), len(symbols))
+
+
+def signed(number: int) -> int:
+    return (number + 2**63) % 2**64 - 2**63
+
+
+def fingerprint(lexicon_terms: Iterable[bytes]) -> list[int]:
+    """The hash of all terms in order, then their sums by subset: twelve on each of the halving levels."""
+    hashes, subsets = sorted(map(word_hash, lexicon_terms)), Counter()
+    for term in hashes:
+        draw = mixed(term, 0)
+        subsets[(draw & -draw).bit_length() - 1, (draw >> 32) % 12] += term
+    levels = range(max(subsets, default=[-1])[0] + 1)
+    whole = xxhash.xxh3_64_intdigest(struct.pack(f"<{len(hashes)}Q", *hashes)) | 1
+    return [signed(whole), *(signed(subsets[level, number]) for level in levels for number in range(12))]
+
+
+def toxicity_features(text: str, learnt_words: dict[str, float], learnt_stems: dict[str, float]) -> list[float]:
+    """The dense features of a text in ASCII, word by word."""
+    written = re.findall(r"[A-Za-z0-9@$*]+", text)
+    words = [word.lower().translate(str.maketrans("013457@$", "oieastas")) for word in written]
+    as_word = [learnt_words.get(word, 0) for word in words]
+    as_stem = [max([0, *(level for stem, level in learnt_stems.items() if word.startswith(stem))]) for word in words]
+    offences = [n for n, word in enumerate(words) if word in INSULTS + PROFANITY or max(as_word[n], as_stem[n]) >= 0.55]
+    pronouns = [n for n, word in enumerate(words) if word in SECOND_PERSON]
+    distances = [min(abs(n - pronoun) for pronoun in pronouns) for n in offences if pronouns]
+    obfuscated = [n for n, word in enumerate(written) if 0 < 2 * len(re.findall(r"[013457@$*]", word)) <= len(word)]
+    third_in_a_row = [
+        own[at].isalpha() and len(set(plain[at - 2 : at + 1])) == 1
+        for own, plain in zip(written, words)
+        for at in range(2, len(own))
+    ]
+
+    def rate(count: int, among: Sequence = words) -> float:
+        return count / max(len(among), 1)
+
+    return [
+        *(rate(sum(word in listed for word in words)) for listed in (INSULTS, PROFANITY)),
+        *(rate(sum(own >= least for own in learnt)) for least in (0.3, 0.55, 0.8) for learnt in (as_word, as_stem)),
+        rate(len(offences)),
+        len(offences),
+        rate(len(pronouns)),
+        rate(sum(distance <= 4 for distance in distances), offences),
+        max((1 / distance for distance in distances), default=0),
+        rate(sum(map(str.isupper, text)), re.findall("[A-Za-z]", text)),
+        rate(sum(bool(re.fullmatch("[A-Z]{3,}", word)) for word in written)),
+        rate(len(re.findall("[!?]", text))),
+        rate(sum(character in string.punctuation for character in text), text),
+        rate(len(obfuscated)),
+        rate(len(set(obfuscated) & set(offences))),
+        rate(sum(third_in_a_row)),
+        len(words),
+    ]

@@ -5,8 +5,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from alertrisk.llm import line_dedup
 from alertrisk.llm.edit_distance import BITS_PER_EDIT, EditScreen, pair_sketches, segments_and_probes, within_edits
-from alertrisk.llm.line_dedup import MAX_EDITS, MIN_CHARS, remove_repeated_lines
+from alertrisk.llm.line_dedup import CHARS_PER_EDIT, MAX_BUCKET, MAX_EDITS, remove_repeated_lines
 from alertrisk.llm.queries import deduplicated_lines
 from tests.llm import brute_force
 from tests.llm.corpus import assert_keeps_columns, bag, odd_documents, prose, ragged, supplied_documents, table_of
@@ -21,9 +22,9 @@ def edited(rng, line, edits):
     return line
 
 
-def expected_rows(documents, max_edits=MAX_EDITS, min_chars=MIN_CHARS):
+def expected_rows(documents, max_edits=MAX_EDITS, per_edit=CHARS_PER_EDIT):
     distinct = sorted(set(documents), key=lambda document: (document[0] is None, document[0] or 0))
-    removed = dict(zip(distinct, brute_force.repeated_lines([text for _, text in distinct], max_edits, min_chars)))
+    removed = dict(zip(distinct, brute_force.repeated_lines([text for _, text in distinct], max_edits, per_edit)))
     for doc_id, text in documents:
         lines, gone = text.split("\n") if text else [], removed[doc_id, text]
         yield doc_id, len(lines), gone, text and "\n".join(line for n, line in enumerate(lines) if n not in gone)
@@ -60,7 +61,7 @@ def test_the_screen_alone_parts_lines_that_differ_in_a_short_code():
 @given(SHORT, SHORT)
 def test_near_strings_share_a_key_and_pass_the_sketch(a, b):
     strings, distance = ragged(sorted([a, b], key=len)).code_points(), brute_force.levenshtein(a, b)
-    found = list(segments_and_probes(strings, distance))
+    found = list(segments_and_probes(strings, np.full((distance + 1, 2), distance)))
     segments = {key for each in found if each.indexed for key in each.keys[each.rows == 0]}
     assert segments & {key for each in found for key in each.keys[each.rows == 1]}
     assert np.bitwise_count(np.bitwise_xor(*pair_sketches(strings))) <= BITS_PER_EDIT * distance
@@ -90,17 +91,43 @@ def test_lines_near_an_earlier_one_go(spark, documents, max_edits):
 
 
 def test_crowded_keys_are_partitioned_again_without_loss(spark, documents):
-    result = remove_repeated_lines(table_of(spark, documents), min_chars=1, max_bucket=25)
-    assert found_rows(result) == bag(expected_rows(documents, min_chars=1))
+    result = remove_repeated_lines(table_of(spark, documents), chars_per_edit=1, max_bucket=25)
+    assert found_rows(result) == bag(expected_rows(documents, per_edit=1))
 
 
-def test_a_crowded_template_with_short_names_loses_no_repeat(spark):
+@pytest.mark.parametrize("shortest", [3, 1])
+def test_a_crowded_template_with_short_names_loses_no_repeat(spark, shortest):
     rng = random.Random(9)
-    names = ["".join(rng.choices("山川田中村木林森本井上下大小高", k=rng.randrange(3, 6))) for _ in range(200)]
+    names = ["".join(rng.choices("山川田中村木林森本井上下大小高", k=rng.randrange(shortest, 6))) for _ in range(200)]
     documents = [(number, f"Posted by {name} in the forum") for number, name in enumerate(names)]
     assert found_rows(remove_repeated_lines(table_of(spark, documents), max_bucket=6)) == bag(expected_rows(documents))
 
 
+def test_lines_that_differ_only_in_two_letters_make_no_large_group(spark, monkeypatch):
+    rng, groups, verify = random.Random(10), [], line_dedup.map_sorted_groups
+    names = sorted({chr(0x4E00 + rng.randrange(3000)) + chr(0x4E00 + rng.randrange(3000)) for _ in range(12_000)})
+    # The first name goes for a longer one before it. Of the last three, one is near a name and two are not.
+    names = [f"{names[0]}ab", *names, f"c{names[7000]}d", "efgh", "ijk"]
+    docs = table_of(spark, [(number, f"Posted by {name} in the forum") for number, name in enumerate(names)])
+    monkeypatch.setattr(line_dedup, "map_sorted_groups", lambda *a, **k: groups.append(a[0]) or verify(*a, **k))
+    assert bag(remove_repeated_lines(docs, as_filter=True), "doc_id") == bag([[0], [len(names) - 2], [len(names) - 1]])
+    assert max(size for members in groups for size in bag(members, "key").values()) <= MAX_BUCKET
+
+
+def test_edits_are_allowed_in_proportion_to_the_shorter_line(spark):
+    pairs = {
+        ("Copyright 2023 Acme", "Copyright 2024 Acme"): True,
+        ("a" * 19, "a" * 20): True,
+        ("b" * 21, "b" * 19): False,
+        ("c" * 20, "c" * 22): True,
+        ("d" * 11, "d" * 10): True,
+        ("e" * 9, "e" * 10): False,
+        ("f" * 90, "f" * 93): False,
+    }
+    result = remove_repeated_lines(table_of(spark, list(enumerate(map("\n".join, pairs)))))
+    assert bag(result, "doc_id", "removed_lines") == bag((n, [1] * near) for n, near in enumerate(pairs.values()))
+
+
 def test_short_lines_go_when_equal_to_an_earlier_one_and_blank_ones_stay(spark):
     texts = ["Home\n\nYes.\n漢", " Home\r\n\nTen.\n \n漢", "la\nla\n \nla\nHome!"]
     expected = [(0, 4, [], texts[0]), (1, 5, [0, 4], "\nTen.\n "), (2, 5, [1, 3], "la\n \nHome!")]
