@@ -31,8 +31,6 @@ from alertrisk.llm.shuffles import join_back, settle
 # From terms in a fifth of the documents to terms in one of 10,000.
 IDF_BAND = (math.log(5), math.log(10_000))
 SUBSETS_PER_LEVEL = 12
-# A document with fewer lexicon terms than this is signed by all its terms.
-MIN_TERMS = 5
 # The largest lexicon that is sent to every task, at 8 bytes a term. A larger one is joined.
 MAX_BROADCAST_TERMS = 2_000_000
 
@@ -61,11 +59,13 @@ def fit_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Le
 def fingerprint(
     docs: DataFrame, lexicon: Lexicon, outputs: Mapping[str, str] | None = None, seed: int = 0
 ) -> DataFrame:
-    """Add ``fingerprint``: the hash over the whole lexicon, then one per subset, which is 0 if it has no term.
+    """Set ``fingerprint``: the hash over the whole lexicon, then one per subset, which is 0 if it has no term.
 
     To sign other or several texts of a row, map the names of the ``outputs`` to those of the text columns.
-    A fingerprint depends on the text alone, so equal texts and repeated rows get equal ones whatever their
-    ids. It ends with the last level that has a term, so that of a null or empty text is the first hash alone.
+    A fingerprint depends on the lexicon terms of the whole text alone, however few or many they are, so equal
+    texts and repeated rows get equal ones. It ends with the last level that has a term. All texts without a
+    lexicon term, null and empty ones too, thus share a fingerprint of one hash; compare those by content.
+    Input columns named like an output are replaced, all others stay, and an empty table gives an empty one.
     """
     outputs = dict(outputs or {"fingerprint": "text"})
     if lexicon.size > MAX_BROADCAST_TERMS:
@@ -125,7 +125,7 @@ def _count_terms(block: pa.Table) -> Columns:
 
 def _sign(terms: Ragged, known: np.ndarray, seed: int) -> pa.ListArray:
     """The fingerprints of sorted sets of terms, of which the ``known`` ones are in the lexicon."""
-    terms = terms.where(known | np.repeat(terms.count(known) < MIN_TERMS, terms.lengths))
+    terms = terms.where(known)
     draws = mix(terms.values, [seed])
     levels = np.bitwise_count(~draws & (draws - np.uint64(1))).astype(np.int64)
     subsets = levels * SUBSETS_PER_LEVEL + ((draws >> 32) % SUBSETS_PER_LEVEL).astype(np.int64)

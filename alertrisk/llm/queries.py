@@ -94,9 +94,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its I-Match hashes over the lexicon of the whole corpus."""
+    """Per document: its I-Match hashes over the lexicon of the whole corpus, and a hash of its exact text."""
     docs = _texts(spark, data_dir)
-    return fingerprint(docs, fit_lexicon(docs)).drop("text")
+    return fingerprint(docs, fit_lexicon(docs)).withColumn("text_hash", F.xxhash64(whole_text())).drop("text")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

@@ -7,6 +7,7 @@ import pytest
 
 from alertrisk.llm import fingerprints
 from alertrisk.llm.fingerprints import IDF_BAND, fingerprint, fit_lexicon, likeness
+from tests.llm import brute_force
 from tests.llm.corpus import assert_keeps_columns, bag, odd_documents, prose, table_of, with_words_changed
 
 
@@ -26,10 +27,28 @@ def likenesses(spark, lexicon, pairs):
     return [row[0] for row in signed.select(likeness(signed.of_a, signed.of_b)).collect()]
 
 
-def test_lexicon_has_the_terms_within_the_band(documents, lexicon):
-    terms = (set(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())) for _, text in documents)
-    counts = Counter(term for own in terms for term in own).values()
-    assert lexicon.size == sum(n > 1 and IDF_BAND[0] <= math.log(len(documents) / n) <= IDF_BAND[1] for n in counts)
+def terms_of(text):
+    return set(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))
+
+
+@pytest.fixture(scope="module")
+def banded(documents):
+    counts = Counter(term for _, text in documents for term in terms_of(text))
+    return {term for term, n in counts.items() if n > 1 and IDF_BAND[0] <= math.log(len(documents) / n) <= IDF_BAND[1]}
+
+
+def test_lexicon_has_the_terms_within_the_band(banded, lexicon):
+    assert bag(lexicon.terms) == bag([brute_force.signed(brute_force.word_hash(term))] for term in banded)
+
+
+def test_fingerprints_equal_those_of_plain_integer_arithmetic(spark, documents, banded, lexicon):
+    expected = [(doc_id, brute_force.fingerprint(terms_of(text) & banded)) for doc_id, text in documents]
+    assert bag(fingerprint(table_of(spark, documents), lexicon), "doc_id", "fingerprint") == bag(expected)
+
+
+def test_other_words_change_nothing_however_few_lexicon_terms_a_text_has(spark, banded, lexicon):
+    texts = [b" ".join(sorted(banded)[:count]).decode() for count in range(8)]
+    assert set(likenesses(spark, lexicon, [(f"the {text}", f"and {text}") for text in texts])) == {1}
 
 
 def test_order_case_and_terms_outside_the_band_change_nothing(spark, documents, lexicon):
@@ -46,11 +65,10 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, documents, lexicon):
     assert sum(slight) > sum(heavy) > 10 * sum(unrelated) and min(slight) > max(unrelated)
 
 
-@pytest.mark.parametrize("in_lexicon", [True, False])
-def test_texts_of_a_megabyte_stay_near_their_edits(spark, in_lexicon):
+def test_texts_of_a_megabyte_stay_near_their_edits(spark):
     text, other = (" ".join(f"{letter}{n:06d}" for n in range(126_000)) for letter in "ab")
-    lexicon = fit_lexicon(table_of(spark, list(enumerate([text, other] * 2 * in_lexicon + [""] * 16))))
-    assert lexicon.size == 252_000 * in_lexicon
+    lexicon = fit_lexicon(table_of(spark, list(enumerate([text, other] * 2 + [""] * 16))))
+    assert lexicon.size == 252_000
     cut = len(text) * 2 // 3
     edited, unrelated = likenesses(spark, lexicon, [(text, text[:cut] + other[cut:]), (text, other)])
     assert edited > unrelated == 0
@@ -61,15 +79,15 @@ def test_levels_that_only_one_fingerprint_reaches_count_as_different(spark):
     assert tuple(pair.select(likeness(pair.a, pair.b), likeness(pair.b, pair.a)).first()) == (0.5, 0.5)
 
 
-def test_a_joined_lexicon_gives_the_same_fingerprints_to_odd_rows(spark, documents, lexicon, monkeypatch):
+def test_a_joined_lexicon_gives_the_same_fingerprints_to_odd_rows(spark, documents, banded, lexicon, monkeypatch):
     docs = table_of(spark, documents)
     sent = bag(fingerprint(docs, lexicon), "doc_id", "text", "fingerprint")
     monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", 0)
     joined = fingerprint(docs, lexicon)
     assert_keeps_columns(joined, docs, "fingerprint")
     assert bag(joined, "doc_id", "text", "fingerprint") == sent and sent.total() == len(documents)
-    by_text = {((text or "").strip(), signed) for _, text, signed in sent}
-    assert len(by_text) == len(dict(by_text)) == len(set(dict(by_text).values()))
+    by_terms = {(frozenset(terms_of(text) & banded), signed) for _, text, signed in sent}
+    assert len(by_terms) == len(dict(by_terms)) == len(set(dict(by_terms).values()))
 
 
 def test_empty_table(spark):
