@@ -22,6 +22,7 @@ from alertrisk.functions.batches import Columns, to_lists
 from alertrisk.functions.expressions import aggregate, derive
 from alertrisk.llm.blocks import block_function, blocks_of, map_blocks
 from alertrisk.llm.documents import unpacked, whole_text
+from alertrisk.llm.examples import labelled_texts
 from alertrisk.llm.ragged import Ragged
 from alertrisk.llm.shuffles import settle
 from alertrisk.llm.toxicity_features import FEATURES, STRENGTHS, LearntLexicon, WordedTexts
@@ -41,10 +42,9 @@ _Z = 1.96
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The fit uses at most ``max_training_rows`` labelled ids, drawn by a seeded hash, and ``max_terms`` terms."""
+    """The fit uses at most ``max_training_rows`` labelled ids, drawn by a seeded hash."""
 
     max_training_rows: int = 50_000
-    max_terms: int = 20_000
     trees: int = 20
     depth: int = 3
     learning_rate: float = 0.3
@@ -61,9 +61,11 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that the text is toxic.
+        """Set ``score``, the probability that the text is toxic, in every row.
 
-        It depends on the text alone, so repeated rows score alike and a null text like an empty one.
+        It depends on the text alone, which is read whole however long it is. So repeated rows score alike,
+        and a null text like an empty one. An input column ``score`` is replaced, all others stay, and an
+        empty table gives an empty one.
         """
         return unpacked(self._scored(docs), {"score": F.col("score")})
 
@@ -95,16 +97,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     Other labels and null ids are ignored. Each distinct text counts once, as toxic if at least half of its
     labels say so. Without labelled texts, everything scores 0.
     """
-    labels = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    drawn = labels.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "toxic").limit(settings.max_training_rows)
-    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    examples = aggregate(labelled, ["text"], toxic="int(avg(toxic) >= 0.5)")
+    examples = labelled_texts(docs, labels, "toxic", settings.max_training_rows, settings.seed)
     examples = settle(derive(examples, fold=f"int(pmod(xxhash64({settings.seed}, text), {_FOLDS}))"))
     count, prior = examples.selectExpr("count(*)", "coalesce(avg(toxic), 0D)").first()
     if prior in (0, 1):
         return ToxicityModel(prior)
 
-    lexicon, *without_fold = _learn_lexicons(examples, prior, settings.max_terms)
+    lexicon, *without_fold = _learn_lexicons(examples, prior)
 
     def measure(texts: pa.Array, folds: pa.Array) -> pa.Array:
         features, folds = np.empty((len(texts), len(FEATURES))), folds.to_numpy()
@@ -144,18 +143,16 @@ def _calibrate(rows: DataFrame) -> IsotonicRegressionModel:
     return isotonic.fit(points)
 
 
-def _learn_lexicons(examples: DataFrame, prior: float, max_terms: int) -> list[LearntLexicon]:
-    """The lexicon of all folds, then for each fold that of the others."""
-    schema = ", ".join(["term bigint", *(f"{cell} int" for cell in _CELLS)])
+def _learn_lexicons(examples: DataFrame, prior: float) -> list[LearntLexicon]:
+    """The lexicon of all folds, then for each fold that of the others. Every strong enough term is kept."""
+    schema = ", ".join(["term bigint", *(f"{cell} double" for cell in _CELLS)])
     counts = map_blocks(examples, _count_terms, schema, _COUNTED_BYTES)
     counts = aggregate(counts, ["term"], **{cell: f"sum({cell})" for cell in _CELLS})
     parts = [range(_FOLDS), *([other for other in range(_FOLDS) if other != fold] for fold in range(_FOLDS))]
     strengths = f"array({', '.join(_strength(folds, prior) for folds in parts)})"
     terms = counts.where(f"{' + '.join(_CELLS[_FOLDS:])} > 1").selectExpr("term", f"{strengths} AS strengths")
-    terms = terms.where(f"array_max(strengths) >= {STRENGTHS[0]}").orderBy(F.array_max("strengths").desc(), "term")
-    strongest = terms.limit(max_terms).collect()
-    hashes = np.array([row.term for row in strongest], np.int64)
-    table = np.array([row.strengths for row in strongest], float).reshape(-1, len(parts))
+    strong = terms.where(f"array_max(strengths) >= {STRENGTHS[0]}").toArrow().sort_by("term")
+    hashes, table = strong["term"].to_numpy(), Ragged.from_lists(strong["strengths"]).values.reshape(-1, len(parts))
     return [LearntLexicon(hashes, column) for column in table.T]
 
 
@@ -174,6 +171,6 @@ def _count_terms(examples: pa.Table) -> Columns:
         found.append(((block["toxic"].to_numpy() * _FOLDS + block["fold"].to_numpy())[rows], terms, uses))
     cells, terms, uses = map(np.concatenate, zip(*found))
     numbers, distinct = pd.factorize(terms.view(np.int64))
-    counts = np.zeros((len(_CELLS), len(distinct)), np.int32)
+    counts = np.zeros((len(_CELLS), len(distinct)))
     np.add.at(counts, (cells, numbers), uses)
     return {"term": distinct, **dict(zip(_CELLS, counts))}

@@ -26,8 +26,6 @@ _DISGUISES, _DISGUISED_LETTERS = "013457@$", "oieastas"
 
 # A learnt term is a word or its first so many characters, which its other forms share.
 STEM_LENGTHS = (4, 5, 6, 8)
-# A stem that a text uses in several words is that much more evidence, up to this many.
-MAX_FORMS = 6
 # Learnt terms are counted from each of these strengths on.
 STRENGTHS = (0.3, 0.55, 0.8)
 # How many words may lie between an insult and the pronoun that aims it at the reader.
@@ -123,13 +121,17 @@ class WordedTexts:
             self.stems.append((long_enough, mix(hashes(self._starts[long_enough], self._starts[long_enough] + length))))
 
     def terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each text and term in it: the text, the term, and its distinct words there, up to ``MAX_FORMS``."""
+        """For each text and term in it: the text, the term, and the weight of its uses there.
+
+        A stem that a text uses in several words is more evidence, by one for each doubling. Weights are
+        multiples of a power of two, so their sums do not depend on the order.
+        """
         rows = self.words.rows()
         first = ~pd.Index(mix(self.words.values, rows)).duplicated()
         terms = np.concatenate([self.words.values[first], *(stems[first[words]] for words, stems in self.stems)])
         rows = np.concatenate([rows[first], *(rows[words[first[words]]] for words, _ in self.stems)])
         _, distinct, forms = np.unique(mix(terms, rows), return_index=True, return_counts=True)
-        return rows[distinct], terms[distinct], np.minimum(forms, MAX_FORMS).astype(np.int32)
+        return rows[distinct], terms[distinct], 1 + np.round(np.log2(forms) * 256) / 256
 
     def features(self, lexicon: LearntLexicon) -> np.ndarray:
         """A row of ``FEATURES`` per text; all are 0 for a text without words or signs."""

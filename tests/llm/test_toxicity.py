@@ -2,11 +2,15 @@
 
 import random
 import shutil
+import string
 import zlib
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from alertrisk.llm.queries import toxicity_model, toxicity_scores
 from alertrisk.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity
@@ -14,6 +18,7 @@ from alertrisk.llm.toxicity_features import FEATURES, LearntLexicon, WordedTexts
 from alertrisk.session import concurrently
 from alertrisk.sources.store import Store
 from tests.brute_force import auc
+from tests.llm import brute_force
 from tests.llm.corpus import assert_keeps_columns, bag, odd_documents, prose, ragged, table_of
 from tests.support import frame
 
@@ -36,6 +41,32 @@ def test_features_of_worked_examples():
     assert features_of("") == [{}]
 
 
+PARTS = [*"    ,!?\n*$2", "you", "YOUR", " idiot ", "1d10t", "CRAP", "grub", "nix", "snarl", "blorfs", "oo", "O0", "a"]
+
+
+@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=40).map("".join), min_size=1, max_size=4))
+def test_features_equal_those_counted_word_by_word(texts):
+    words, stems = {"nix": 0.4, "snarl": 0.9}, {"grub": 0.6, "blorfs": 0.85, "snarl": 0.3}
+    terms = [brute_force.word_hash(term.encode()) for term in (*words, *stems)]
+    terms = [brute_force.signed(term) for term in (*terms[: len(words)], *map(brute_force.mixed, terms[len(words) :]))]
+    lexicon = LearntLexicon(np.array(terms), np.array([*words.values(), *stems.values()]))
+    expected = [brute_force.toxicity_features(text, words, stems) for text in texts]
+    np.testing.assert_allclose(WordedTexts(ragged(texts)).features(lexicon), expected)
+
+
+def test_every_further_form_of_a_stem_adds_to_its_weight():
+    rows, _, weights = WordedTexts(ragged(" ".join(f"grub{'x' * n}" for n in range(k)) for k in range(1, 20))).terms()
+    heaviest = pd.Series(weights).groupby(rows).max()
+    assert (np.diff(heaviest) > 0).all() and heaviest[[0, 1, 15]].tolist() == [1, 2, 5]
+
+
+def test_the_lexicon_keeps_every_strong_term(spark):
+    slurs = " ".join(map("".join, product(string.ascii_lowercase + "éüñø", repeat=3)))
+    docs = table_of(spark, [(n, f"{slurs * (n < 8)} {'z' * n}") for n in range(40)])
+    labels = spark.range(40).selectExpr("id AS doc_id", "int(id < 8) AS toxic")
+    assert len(fit_toxicity(docs, labels, ToxicitySettings(trees=1)).lexicon.terms) >= 26_999
+
+
 @pytest.mark.parametrize("text", ["“idiot”", "¡IDIOT!", "idiot😡", "\u00a0ｉｄｉｏｔ…", "«𝐢𝐝𝐢𝐨𝐭»"])
 def test_signs_and_variant_letters_hide_no_insult(text):
     assert features_of(text)[0]["insult_density"] == 1
