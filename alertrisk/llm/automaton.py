@@ -43,7 +43,8 @@ class Automaton:
         """The state after each byte of ``data``.
 
         The bytes are dealt into lanes that all step together from the start state. Each lane's head is
-        then corrected from the state in which the lane before it ended, until the two runs agree.
+        then corrected from the state in which the lane before it ended, until the two runs agree. Inside
+        a long token they may never do, so corrections that outrun their lane are finished in one plain walk.
         """
         classes = np.frombuffer(data.translate(self.byte_classes) + bytes(-len(data) % _LANE_BYTES), np.uint8)
         lanes = np.ascontiguousarray(classes.reshape(-1, _LANE_BYTES).T)
@@ -53,13 +54,25 @@ class Automaton:
             current = states[step] = table.take(current * width + column)
         states = states.T.ravel()
         fronts = np.arange(_LANE_BYTES, len(data), _LANE_BYTES)
-        while len(fronts):
+        for _ in range(_LANE_BYTES):
             corrected = self.moves[states[fronts - 1], classes[fronts]]
             changed = corrected != states[fronts]
             states[fronts] = corrected
             fronts = fronts[changed & (fronts + 1 < len(data))] + 1
+        self._walk_on(fronts.tolist(), memoryview(classes), memoryview(states[: len(data)]))
         return states[: len(data)]
 
+    def _walk_on(self, fronts: list[int], classes: memoryview, states: memoryview) -> None:
+        """Correct ``states`` from each of the rising ``fronts`` on. No byte is corrected twice."""
+        moves, width = memoryview(self.moves.ravel()), self.moves.shape[1]
+        for front in fronts:
+            state = states[front - 1]
+            for position in range(front, len(states)):
+                state = moves[state * width + classes[position]]
+                if state == states[position]:
+                    break
+                states[position] = state
+
 
 class _Nondeterministic:
     """Thompson's construction, over the syntax trees of Python's own pattern parser."""

@@ -51,11 +51,12 @@ RULES = (
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every match, by start and then by rule.
+    """Set ``secrets``: the ``kind``, ``start`` and ``end`` of every match, by start and then by rule.
 
     Matches are leftmost, longest and non-overlapping within a rule; one whose secret is too short is
     dropped but still uses up its text. Positions count code points, and ends are exclusive. Each row is
-    scanned by itself, whatever its id; a null or empty text has an empty list.
+    scanned by itself, whatever its id, in time linear in its length; a null or empty text has an empty list.
+    An input column ``secrets`` is replaced, all others stay, and an empty table gives an empty one.
     """
     scan = block_function(Scanner(rules).spans, "array<struct<kind: string, start: bigint, end: bigint>>")
     return docs.withColumn("secrets", scan(whole_text()))
@@ -65,7 +66,8 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder:
     """Replace every secret, but not its lead, by ``placeholder``; secrets that overlap or touch become one.
 
     All rows stay. Those without a secret, null texts among them, are left as they are; in the others,
-    ``n_chars`` is brought up to date if there is such a column.
+    ``n_chars`` is brought up to date if there is such a column. Texts of any length are scanned whole, all
+    other columns stay whatever their names, and an empty table gives an empty one.
     """
     scanner = Scanner(rules)
     redact = block_function(lambda texts: scanner.redacted(texts, placeholder.encode()), "string")

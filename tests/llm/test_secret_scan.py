@@ -1,7 +1,10 @@
 """Every credential in this file is made up for the tests."""
 
+import base64
 import hashlib
+import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -62,6 +65,18 @@ def test_automaton_marks_where_matches_start(pattern, text):
     assert marked.tolist() == [bool(re.compile(pattern).match(text, at)) for at in range(len(text))]
 
 
+@pytest.mark.parametrize(
+    "token",
+    [base64.urlsafe_b64encode(random.Random(2).randbytes(750_000)).decode() + ".png", " " * 1_000_000 + "x"],
+    ids=["base64", "spaces"],
+)
+def test_a_token_of_a_megabyte_is_scanned_in_under_a_second(scanner, token):
+    text, started = f"token = {token} and secret: hunter22", time.process_time()
+    spans = spans_of(scanner, [text])[0]
+    assert time.process_time() - started < 1
+    assert [span for span in spans if span[0] in ("assign", "access", "hex")] == brute_force.base_secrets(text)
+
+
 def test_automaton_is_minimal():
     assert len(Automaton.compile(["(a|b)*abb|aabb|babb"], anchored=False).moves) == 4
 
