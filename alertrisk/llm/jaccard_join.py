@@ -7,7 +7,8 @@
    typical node under a block is that block's pivot.
 4. Every node is compared with its best pivot. This links most of a large family in linear time.
 5. Wherever nodes under one pivot are still in different components, the strays are compared with all the
-   others there, in tiles of bounded size. So no link between components is lost.
+   others there, in tiles of bounded size. So no link between components is lost. Where that would copy
+   the texts too often, as among the pages of one template, ``meeting_places`` first splits the crowd.
 
 A comparison first takes the Hamming distance of folded sketches, and then verifies the exact shingles.
 Only links that join two components leave a task, so a family of copies never becomes all its pairs.
@@ -30,20 +31,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertrisk.functions.batches import Columns, columns_of
-from alertrisk.functions.expressions import aggregate, derive
+from alertrisk.functions.expressions import aggregate, derive, stack
 from alertrisk.llm.blocks import map_blocks, map_sorted_groups
 from alertrisk.llm.components import connected_components
 from alertrisk.llm.documents import KEY, NULL_ID, key_columns, keyed_rows, keyed_texts, total, whole_text
+from alertrisk.llm.meeting_places import rarest_keys, uncrowded, weighted
 from alertrisk.llm.parity_sketches import Similarity, folded_sketches
 from alertrisk.llm.ragged import Ragged, runs
 from alertrisk.llm.shared_keys import Signatures, is_listed, shared_keys
 from alertrisk.llm.shuffles import join_back, repeatable, settle
+from alertrisk.llm.tiles import tiled
 
 # The shingles on either side of a tile, counting a few more for each document's own cost.
 TILE_SHINGLES = 250_000
 # Smaller where every pair is kept, so that a tile of short texts yields no more than some 200,000.
 PAIR_TILE_SHINGLES = 30_000
-_NODE_SHINGLES = 64
 
 _NODE = "struct<id: bigint, tag: bigint>"
 _DIGEST = ["owner", "check"]
@@ -70,7 +72,8 @@ def similar_groups(
     Words end at spaces and at the characters from tab to carriage return, and A to Z are read in lower
     case. Similar documents are linked, and links chain. A text without words, null ones too, has no
     shingles and no links. Repeated rows are copies like any others. A row without an id links as usual;
-    ``component_id`` is null only if its whole component has none.
+    ``component_id`` is null only if its whole component has none. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives an empty one.
     """
     return _components(docs, similarity, tile_shingles).selectExpr(
         "doc_id", "n_shingles", f"if(root.id = {NULL_ID}, doc_id, root.id) AS component_id"
@@ -82,7 +85,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each component of ``similar_groups``: that with the smallest id.
 
-    Rows that agree in id and text are kept once, even if they have no words.
+    Rows that agree in id and text are kept once, even if they have no words. Columns stay as they are,
+    whatever their names.
     """
     docs = repeatable(docs)
     roots = _components(docs, similarity, tile_shingles).where("root = struct(id, tag)").select(KEY).distinct()
@@ -105,7 +109,7 @@ def similar_pairs(
     kernels = _Kernels(similarity)
     profiles, nodes, candidates = _candidates(docs, kernels)
     everyone = derive(_under_pivots(candidates), centre="pivot", root="node", seeks="true")
-    tiles, schema = _with_texts(everyone, candidates, tile_shingles), f"{_LINKS}, n_common bigint, n_union bigint"
+    tiles, schema = _tiles(everyone, candidates, similarity, tile_shingles), f"{_LINKS}, n_common long, n_union long"
     pairs = settle(map_sorted_groups(tiles, ["tile", "node"], kernels.pairs, schema).distinct())
 
     ends = pairs.selectExpr("stack(2, a, b, b, a) AS (node, partner)")
@@ -153,12 +157,7 @@ def _under_pivots(candidates: DataFrame) -> DataFrame:
     All nodes rank their blocks in one order, rarest first. The first block that two similar nodes share is
     then among the first ``spare`` of both.
     """
-    entry = ["node", "band", "size", "spare"]
-    blocks = candidates.select(*entry, F.explode("keys").alias("key"))
-    counted = join_back(blocks, aggregate(blocks, ["key"], uses="count(*)"), ["key"])
-    ranked = aggregate(counted, entry, rarest="sort_array(collect_list(struct(uses, key)))", typicality="avg(uses)")
-    kept = ranked.selectExpr("node", "band", "size", "typicality", "inline(slice(rarest, 1, spare))").where("uses > 1")
-    kept = settle(kept.drop("uses"))
+    kept = rarest_keys(candidates, ["node", "band", "size"]).drop("position")
     pivots = aggregate(kept, ["key"], best="max(struct(typicality, node AS pivot))")
     return settle(join_back(kept, pivots, ["key"]).select("node", "band", "size", "best.*").distinct())
 
@@ -167,13 +166,14 @@ def _link(candidates: DataFrame, entries: DataFrame, kernels: _Kernels, tile_shi
     """``node`` and ``root`` of every node that is linked to a smaller one."""
     entry = ["node", "band", "size"]
 
-    def compare(members: DataFrame) -> DataFrame:
-        tiles = _with_texts(members, candidates, tile_shingles)
+    def compare(members: DataFrame, split: bool) -> DataFrame:
+        tiles = _tiles(members, candidates, kernels.similarity, tile_shingles, split)
         return map_sorted_groups(tiles, ["tile", "node"], kernels.links, _LINKS)
 
     followers = aggregate(entries, entry, centre="max(struct(typicality, pivot)).pivot").where("node != centre")
     pivots = entries.where("node = pivot").selectExpr(*entry, "pivot AS centre")
-    roots = connected_components(compare(derive(followers.union(pivots), root="node", seeks="node = centre")))
+    families = derive(followers.union(pivots), root="node", seeks="node = centre")
+    roots = connected_components(compare(families, split=False))
 
     rooted = derive(entries.join(roots, "node", "left"), root="coalesce(root, node)")
     centres = aggregate(rooted, ["band", "pivot"], first="min(root)", last="max(root)").where("first != last")
@@ -182,27 +182,18 @@ def _link(candidates: DataFrame, entries: DataFrame, kernels: _Kernels, tile_shi
     mixed = settle(join_back(rooted, centres, ["band", "pivot"]).select(*entry, "root", "centre").distinct())
     if mixed.isEmpty():
         return roots
-    return connected_components(compare(derive(mixed, seeks="root != centre")).union(roots))
+    return connected_components(compare(derive(mixed, seeks="root != centre"), split=True).union(roots))
 
 
-def _with_texts(members: DataFrame, candidates: DataFrame, tile_shingles: int) -> DataFrame:
-    """The tiles of ``members``, ready to be compared."""
-    return _tiled(members, tile_shingles).join(candidates.select("node", "band", "text"), ["node", "band"])
-
-
-def _tiled(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Copy members into tiles, so that each that ``seeks`` meets every member with its ``centre`` in one of them."""
-    weight = f"(size + {_NODE_SHINGLES}) / {tile_shingles}"
-    shape = {"height": f"ceil(sum(if(seeks, {weight}, 0)))", "width": f"ceil(sum({weight}))", "members": "count(*)"}
-    grids = aggregate(members, ["band", "centre"], **shape).where("height > 0 AND members > 1")
-    members = join_back(members, grids, ["band", "centre"])
-    members = derive(members, y="pmod(xxhash64(node), height)", x="pmod(xxhash64(node, 1), width)")
-    cells = """array_union(
-        transform(sequence(0L, height - 1), each -> each * width + x),
-        if(seeks, sequence(y * width, y * width + width - 1), array()))"""
-    roles = "seeks AND cell DIV width = y AS seeks_here", "cell % width = x AS sought_here"
-    members = members.selectExpr("*", f"explode({cells}) AS cell")
-    return members.selectExpr("xxhash64(band, centre, cell) AS tile", "node", "band", "root", "seeks", *roles)
+def _tiles(
+    members: DataFrame, candidates: DataFrame, similarity: Similarity, tile_shingles: int, split: bool = True
+) -> DataFrame:
+    """Tiles with texts, in which each member that ``seeks`` meets all similar ones that have its ``centre``."""
+    members = members.selectExpr("node", "band", "size", "root", "seeks", "xxhash64(band, centre) AS place")
+    texts = candidates.select("node", "band", "text")
+    if split:
+        members = stack(uncrowded(members, texts, similarity, tile_shingles)).drop("scope")
+    return tiled(weighted(members).drop("size"), tile_shingles, "node").join(texts, ["node", "band"])
 
 
 @dataclass(frozen=True)
@@ -259,7 +250,7 @@ class _Kernels:
             for seeker, others in close:
                 for other in others.tolist():
                     own, theirs = shingles(texts[seeker]), shingles(texts[other])
-                    found.append((rows[seeker], rows[other], len(own & theirs), len(own) + len(theirs)))
+                    found.append((*sorted(rows[[seeker, other]]), len(own & theirs), len(own) + len(theirs)))
         a, b, common, sizes = np.array(found, np.int64).reshape(-1, 4).T
         measured = {"a": tiles["node"].take(a), "b": tiles["node"].take(b), "n_common": common}
         similar = self.similarity.allows(sizes - 2 * common, sizes)
@@ -278,12 +269,14 @@ class _Kernels:
         self, sets: Ragged, band: int, seeks: np.ndarray, seeks_here: np.ndarray, sought_here: np.ndarray
     ) -> _Close:
         """Of two members that both seek, only the earlier looks at the later."""
-        sketches, sizes, sought = folded_sketches(sets, band), sets.lengths, np.flatnonzero(sought_here)
+        seeking = np.flatnonzero(sought_here & seeks)
+        sought = np.append(seeking, np.flatnonzero(sought_here & ~seeks))
+        sketches, sizes = folded_sketches(sets, band), sets.lengths
         sought_sketches = sketches[sought]
         for seeker in np.flatnonzero(seeks_here).tolist():
-            distances = np.bitwise_count(sought_sketches ^ sketches[seeker]).sum(axis=1, dtype=np.int64)
-            close = sought[self.similarity.allows(distances, sizes[sought] + sizes[seeker])]
-            yield seeker, close[(close > seeker) | ~seeks[close]]
+            later = slice(np.searchsorted(seeking, seeker, "right"), None)
+            distances = np.bitwise_count(sought_sketches[later] ^ sketches[seeker]).sum(axis=1, dtype=np.int64)
+            yield seeker, sought[later][self.similarity.allows(distances, sizes[sought[later]] + sizes[seeker])]
 
     def _spanning_links(self, texts: list[bytes], close: _Close, labels: np.ndarray) -> Iterator[tuple[int, int]]:
         """Verify only the pairs whose ``labels`` still differ, and merge those labels on success."""

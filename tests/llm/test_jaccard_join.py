@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from alertrisk.llm import jaccard_join, meeting_places
 from alertrisk.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from alertrisk.llm.parity_sketches import Similarity, folded_sketches
 from alertrisk.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
@@ -65,6 +66,41 @@ def test_pairs_and_link_counts_equal_those_of_all_pairs(spark, documents, tile_s
     assert bag(found.members) == bag(members) and bag(found.pairs) == bag(pairs) and len(pairs) > 1000
 
 
+def template_pages(count, values):
+    """Pages of 200 words that differ in 13 slots; two of them are similar if they agree in eight."""
+    rng = random.Random(count)
+    words = prose(rng, 200, 20_000).split()
+    fillings = np.array([rng.choices(range(values), k=13) for _ in range(count)])
+    fillings[1::50, :9] = fillings[::50, :9]
+    pages = []
+    for filling in fillings:
+        words[7::15] = (f"slot{slot}value{value}" for slot, value in enumerate(filling))
+        pages.append(" ".join(words))
+    agreeing = ((a, np.flatnonzero((fillings[:a] == fillings[a]).sum(axis=1) >= 8)) for a in range(count))
+    links = [(a, b) for a, earlier in agreeing for b in earlier.tolist()]
+    return list(enumerate(pages)), brute_force.smallest_linked(range(count), links)
+
+
+def test_the_pages_of_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    tiles, compare, copies = [], jaccard_join.map_sorted_groups, []
+    monkeypatch.setattr(jaccard_join, "map_sorted_groups", lambda *given: tiles.append(given[0]) or compare(*given))
+    for count in (2_000, 8_000):
+        pages, roots = template_pages(count, 50)
+        assert bag(similar_groups(table_of(spark, pages)), "doc_id", "component_id") == bag(roots.items())
+        roles = tiles[-1].select("tile", "seeks_here", "sought_here").toPandas()
+        copies.append(len(roles))
+        assert roles.groupby("tile").sum().prod(axis=1).sum() < count**2 / 6
+    assert copies[1] < 5 * copies[0]
+
+
+def test_places_that_stay_crowded_are_split_again_without_loss(spark, monkeypatch):
+    splits, split = [], meeting_places._by_rare_bits
+    monkeypatch.setattr(meeting_places, "_by_rare_bits", lambda *given: splits.append(given) or split(*given))
+    pages, roots = template_pages(500, 20)
+    found = similar_groups(table_of(spark, pages), tile_shingles=600)
+    assert bag(found, "doc_id", "component_id") == bag(roots.items()) and len(splits) > 1
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(16), 50)
     docs = table_of(spark, [(7, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, None), (9, "")])
