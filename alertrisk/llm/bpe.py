@@ -26,16 +26,21 @@ CORPUS_BYTES = 12 << 20
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids``. Each row is encoded by itself, whatever its id; a null or empty text has no ids."""
+    """Set ``token_ids``. Each row is encoded whole and by itself, whatever its id and its length.
+
+    A null or empty text has no ids. An input column ``token_ids`` is replaced, all others stay, and an empty
+    table gives an empty one.
+    """
     encoder = Encoder(vocabulary)
     to_ids = block_function(lambda texts: encoder.encode(texts).to_lists(), "array<int>", CORPUS_BYTES)
     return docs.withColumn("token_ids", to_ids(whole_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``: the bytes of ``token_ids``, which need not be whole characters.
+    """Set ``decoded``: the bytes of ``token_ids``, which need not be whole characters.
 
-    A null list gives no bytes. A null id, or one outside the vocabulary, is an error.
+    A null list gives no bytes. A null id, or one outside the vocabulary, is an error. Lists may have any
+    length. An input column ``decoded`` is replaced, all others stay, and an empty table gives an empty one.
     """
     to_bytes = block_function(lambda ids: _decoded(Ragged.from_lists(ids), vocabulary), "binary")
     return rows.withColumn("decoded", to_bytes(F.col("token_ids")))

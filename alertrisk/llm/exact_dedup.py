@@ -45,7 +45,8 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, max_fan_
     Texts are equal if they are identical once spaces and the characters from tab to carriage return are
     deleted; ``text_sha256`` is the digest of what remains. Of equal texts, the one with the most code
     points stays, then the one with the smallest id, null last. Null, empty and blank texts form one
-    group. Repeated rows each count in ``group_size``, and exactly one row of a group is ``kept``.
+    group. Repeated rows each count in ``group_size``, and exactly one row of a group is ``kept``. Texts
+    of any length are compared whole, other columns are ignored, and an empty table gives an empty one.
 
     A bucket holds ``bucket_bytes`` of distinct content at most, or else a single text. One level of
     partitioning cuts a bucket into ``max_fan_out`` parts at most.

@@ -54,7 +54,8 @@ def pack(
 
     Every row is packed, also a repeated one or one without an id; a null or empty text is ``end_id``
     alone. Items of equal length are taken by their place in the input. Sequence and step ids are unique
-    but not consecutive, and follow the input's partitions; a task that runs again gives the same ones.
+    but not consecutive, and follow the input's partitions; a task that runs again gives the same ones. Texts
+    of any length are packed whole, other columns are ignored, and an empty table gives an empty one.
     """
     tiers = sorted(tiers)
     if not tiers or tiers[0] < 1 or any(long % short for short, long in zip(tiers, [*tiers[1:], step_tokens])):

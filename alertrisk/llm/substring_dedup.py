@@ -48,14 +48,16 @@ _OUTCOME = "struct<removed: array<struct<start: bigint, end: bigint>>, kept: bin
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_group: int = MAX_GROUP) -> DataFrame:
-    """Add ``removed``, the maximal runs of repeated bytes as ``start`` and ``end``, and ``kept``, the other bytes.
+    """Set ``removed``, the maximal runs of repeated bytes as ``start`` and ``end``, and ``kept``, the other bytes.
 
     A byte of a text in UTF-8 is repeated if it lies in a string of ``min_length`` bytes that also starts
     at any other position, in the same document or another. All occurrences go, the first too. ``kept`` is
     binary, because a run may end inside a character.
 
     Null, empty and shorter texts lose nothing. Repeated rows are copies of each other like any others, and
-    ids play no part. At most ``max_group`` fragments, on average, are sorted as one group.
+    ids play no part. At most ``max_group`` fragments, on average, are sorted as one group, however long the
+    texts. Input columns named like the two results are replaced, all others stay, and an empty table gives an
+    empty one.
     """
     if min_length < 2 or max_group < 2:
         raise ValueError("min_length and max_group must be at least 2")

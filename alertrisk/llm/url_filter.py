@@ -51,7 +51,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     ``redirects(url, target)``. They need not be pages themselves.
 
     A URL that is null or lacks ``://`` has an empty host and path, no aliases, and is allowed. Repeated
-    rows and null ids are judged like any other; rules with a null are ignored.
+    rows and null ids are judged like any other; rules with a null are ignored. URLs and pages of any length
+    are read whole, other columns are ignored, and an empty table gives an empty one.
     """
     links = _links(pages, redirects)
     visits = pages.select("page_id", F.col("url").cast("string"))

@@ -33,6 +33,17 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, dat
     assert {row.doc_id for row in docs.collect()} == kept["secret_scan"].keys()
 
 
+def test_a_near_copy_of_many_lines_either_goes_or_keeps_only_its_edited_lines(spark):
+    rng = random.Random(18)
+    lines = [prose(rng, 100) for _ in range(6)]
+    all_edited = [f"{line} with a first remark" for line in lines]
+    two_edited = [f"{line} and a second one" for line in lines[:2]]
+    docs = table_of(spark, list(enumerate(map("\n".join, [lines, all_edited, two_edited + lines[2:]]))))
+    for name in ("line_dedup", "jaccard_join"):
+        docs = dict(corpus_pipeline.STAGES)[name](spark, docs, "").checkpoint()
+    assert dict(docs.select("doc_id", "text").collect()) == {0: "\n".join(lines), 2: "\n".join(two_edited)}
+
+
 def test_run_writes_every_stage_and_returns_the_last(spark, tiny_dir, tmp_path):
     pieces = corpus_pipeline.run(spark, tiny_dir, str(tmp_path)).toPandas()
     final = Store(spark, str(tmp_path)).read("secret_scan").toPandas()

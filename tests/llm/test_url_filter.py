@@ -1,11 +1,13 @@
 """The sites in this file are made up for the tests."""
 
+import random
 from urllib.parse import urljoin
 
 import pytest
 
 from alertrisk.llm.queries import URL_RULES, URL_RULINGS_SQL, url_verdicts
 from alertrisk.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from tests.llm import brute_force
 from tests.llm.corpus import bag, run_sql
 from tests.support import assert_same_rows, plan_of
 
@@ -59,6 +61,30 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert {row.blocked_alias for row in found} == {None, "https://bad.test/a?utm_source=x", "http://bad.test/c"}
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_verdicts_on_random_alias_graphs_equal_brute_force(spark, seed):
+    rng, rulings = random.Random(seed), {"bad": BLOCK, "good": ALLOW}
+    drawn = rng.choices([*rulings, "any"], [3, 1, 20], k=400)
+    sites = {f"http://{site}.test/{n}": site for n, site in enumerate(drawn)}
+    urls = list(sites)
+    links = [rng.sample(urls, 2) for _ in range(170)] + [(url, urls[0]) for url in urls[:40]]
+    roots, expected = brute_force.smallest_linked(urls, links), []
+    for url in urls:
+        aliases = {sites[other]: other for other in sorted(urls, reverse=True) if roots[other] == roots[url]}
+        inherited = aliases.get("bad") if sites[url] == "any" and "good" not in aliases else None
+        expected.append((url, rulings.get(sites[url], BLOCK if inherited else ALLOW), inherited))
+
+    def html(url):
+        return "".join(f'<link rel="canonical" href="{target}">' for source, target in links[::2] if source == url)
+
+    found = judge_urls(
+        spark.createDataFrame([(n, url, html(url)) for n, url in enumerate(urls)], PAGES),
+        rule_table(spark, [(verdict, f"{site}.test", "/") for site, verdict in rulings.items()]),
+        spark.createDataFrame(links[1::2], "url string, target string"),
+    )
+    assert bag(found, "url", "verdict", "blocked_alias") == bag(expected) and any(row[2] for row in expected)
+
+
 def test_relative_links_are_resolved(spark):
     links = ["/bad/1", "../bad/2", "./x/../../bad/3?a=../b", "../../../bad/4", "../bad/.", "bad/5", "?bad", "#bad"]
     pages = [(n, f"http://s{n}.test/dir/page", f"<link rel='canonical' href='{x}'>") for n, x in enumerate(links)]
