@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 The corpus folder holds ``documents.parquet`` and ``labels.parquet``. Each stage takes all that the one
-before it kept, and all but the last return the columns that they were given. How a stage treats null,
-empty and repeated rows is stated with the operator that it calls.
+before it kept, and all but the last return the columns that they were given, whatever their names. Every
+stage reads texts of any length whole, takes a null text for an empty one, and makes an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -25,27 +25,41 @@ from alertrisk.sources.store import Store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model, learnt from the corpus folder's labels, does not find toxic."""
+    """Keep the documents that a model, learnt from the corpus folder's labels, does not find toxic.
+
+    Only the text counts, so repeated rows stay or go together, and rows without an id are judged like any other.
+    """
     return toxicity_model(spark, sf_dir).keep_clean(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one, exactly or nearly, and the documents that this leaves blank."""
+    """Remove the lines that repeat an earlier one, exactly or nearly, and the documents that this leaves blank.
+
+    Earlier means by id, with null ids last. Repeated rows all get the same result, and a text that was blank stays.
+    """
     return remove_repeated_lines(docs, as_filter=True)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by five-word shingles at a Jaccard index of 0.75 or more."""
+    """Keep the first document of each group linked by five-word shingles at a Jaccard index of 0.75 or more.
+
+    It compares the texts as line deduplication has left them. A near copy that has already lost the lines it
+    shared with its original may thus be too different to go. Repeated rows are kept once, null ids rank last,
+    and texts without words link to nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder; every document stays."""
+    """Replace credentials by a placeholder; every row stays, and one without a secret is left as it is."""
     return redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every document and return its pieces, with their ids, in sequences of up to 1,024 tokens."""
+    """Tokenize every document and return its pieces, with their ids, in sequences of up to 1,024 tokens.
+
+    Each row is packed, whatever its id; an empty text becomes the end-of-document id alone.
+    """
     return pack_for_training(docs)
 
 
