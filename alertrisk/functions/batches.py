@@ -190,6 +190,18 @@ class Blocks:
     def __init__(self, rows: DataFrame):
         self._blocks = materialize(map_batches(rows, lambda batch: [{"block": [to_block(batch)]}], "block binary"))
 
-    def sum(self, measure: Callable[[pa.Table], Iterable[tuple[Hashable, np.ndarray]]]) -> dict[Hashable, np.ndarray]:
-        """``summarize`` the rows by adding up arrays."""
-        return summarize(self._blocks, lambda batch: (s for b in batch["block"] for s in measure(from_block(b))))
+    def sum(
+        self,
+        measure: Callable[[pa.Table], Iterable[tuple[Hashable, Summary]]],
+        merge: Callable[[Summary, Summary], Summary] = np.add,
+    ) -> dict[Hashable, Summary]:
+        """``summarize`` the rows, by default by adding up arrays."""
+        return summarize(self._blocks, _unpacking(measure), merge)
+
+    def map(self, transform: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
+        """``map_batches`` over the rows."""
+        return map_batches(self._blocks, _unpacking(transform), schema)
+
+
+def _unpacking(step: Callable[[pa.Table], Iterable]) -> Callable[[pa.Table], Iterator]:
+    return lambda batch: (result for block in batch["block"] for result in step(from_block(block)))

@@ -5,8 +5,17 @@ Unlike ``rand()``, they do not change with partitioning, input order or a retrie
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+
 DEFAULT_SEED = 43
 
+# The increment of the SplitMix64 generator, and the shifts and factors of its finaliser.
+_INCREMENT, _FINALISER = 0x9E3779B97F4A7C15, ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+# The chances that a Poisson count with mean 1 is at most 0, 1, 2 and so on.
+_POISSON_LEVELS = np.cumsum([1 / math.e / math.factorial(count) for count in range(16)])
+
 
 def shuffle_key(seed: int, purpose: str, *keys: str) -> str:
     """SQL for a random 64-bit number. Draws for different purposes are independent."""
@@ -21,3 +30,11 @@ def uniform(seed: int, purpose: str, *keys: str) -> str:
 def choice(seed: int, purpose: str, options: str, *keys: str) -> str:
     """SQL for a random whole number from 0 up to, but not including, ``options``."""
     return f"pmod({shuffle_key(seed, purpose, *keys)}, {options})"
+
+
+def poisson_counts(tickets: np.ndarray, sample: int) -> np.ndarray:
+    """How often the row of each random ticket is in the bootstrap sample of that number (Oza and Russell, 2001)."""
+    state = tickets.view(np.uint64) + np.uint64((sample + 1) * _INCREMENT % 2**64)
+    for shift, factor in _FINALISER:
+        state = (state ^ state >> shift) * np.uint64(factor)
+    return np.searchsorted(_POISSON_LEVELS, state / 2.0**64)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
@@ -14,31 +14,41 @@ NODE = np.dtype([("left", "i4"), ("feature", "i4"), ("threshold", "f8"), ("share
 _FEATURES_PER_SORT = 12
 # A row is sorted as one integer: its node, its value's rank, its weight and, in the last bit, its label.
 _NODE_SHIFT, _RANK_SHIFT = 38, 10
+# By weight and label: the weight in the low half of an integer, and that of a report in the high half too.
+_AMOUNTS = np.array([weight + (weight * label << 32) for weight in range(1 << _RANK_SHIFT - 1) for label in (0, 1)])
 
 
 class TreeGrower:
-    """Labelled vectors, ranked once per feature for any number of trees."""
+    """Labelled vectors, ranked once per feature."""
 
     def __init__(self, vectors: np.ndarray, labels: np.ndarray):
-        self._labels, self._values = labels, np.sort(vectors.T, axis=1)
-        self._ranks = np.empty(self._values.shape, np.int32)
+        columns = np.ascontiguousarray(vectors.T)
+        self._labels, self._values = labels, np.sort(columns, axis=1)
+        self._ranks = np.empty(columns.shape, np.int32)
         for feature, values in enumerate(self._values):
-            self._ranks[feature] = np.searchsorted(values, vectors[:, feature])
+            self._ranks[feature] = np.searchsorted(values, columns[feature])
 
     def grow(
-        self, weights: np.ndarray, rng: np.random.Generator, per_split: int, max_depth: float = math.inf
+        self,
+        weights: np.ndarray,
+        rng: np.random.Generator,
+        per_split: int,
+        max_depth: np.ndarray | float = math.inf,
+        roots: np.ndarray | int = 0,
     ) -> np.ndarray:
         """A tree over rows that count ``weights`` times, grown level by level until no mixed leaf can be split.
 
         A split is the best among ``per_split`` random features; more are drawn only if none of those varies.
+        Several trees grow side by side if the rows name their ``roots``, from 0 on. Those are then the first
+        nodes, and each may have a ``max_depth`` of its own.
         """
         rows, width = np.flatnonzero(weights), len(self._values)
-        node, levels, size = np.zeros(len(rows), np.int64), [], 0
+        node, room, levels, size = np.broadcast_to(roots, len(weights))[rows], np.atleast_1d(max_depth), [], 0
         while len(rows):
             totals = np.bincount(node, weights[rows])
             level = np.zeros(len(totals), NODE)
             level["share"] = np.bincount(node, weights[rows] * self._labels[rows]) / totals
-            mixed = (level["share"] > 0) & (level["share"] < 1) & (len(levels) < max_depth)
+            mixed = (level["share"] > 0) & (level["share"] < 1) & (room > 0)
             draws, purity = rng.permuted(np.tile(np.arange(width), (len(level), 1)), axis=1), np.zeros(len(level))
             starts = [*range(0, per_split, _FEATURES_PER_SORT), *range(per_split, width, _FEATURES_PER_SORT)]
             for start, end in zip(starts, [*starts[1:], width]):
@@ -49,6 +59,7 @@ class TreeGrower:
             splits, size = purity > 0, size + len(level)
             level["left"] = np.where(splits, size + 2 * (np.cumsum(splits) - 1), -1)
             levels.append(level)
+            room = np.repeat(room[splits] - 1, 2)
             rows, parents = rows[splits[node]], level[node[splits[node]]]
             values = self._values[parents["feature"], self._ranks[parents["feature"], rows]]
             node = parents["left"].astype(np.int64) - size + (values > parents["threshold"])
@@ -64,41 +75,43 @@ class TreeGrower:
         weights: np.ndarray,
     ) -> None:
         """Give each node the best split on its row of ``features``, if that is purer than the one it has."""
-        ranks = self._ranks[features.T[:, node], rows].astype(np.int64)
-        keys = np.sort(ranks << _RANK_SHIFT | (node << _NODE_SHIFT | weights[rows] << 1 | self._labels[rows]), axis=1)
-        nodes, firsts, counts = np.unique(keys[0] >> _NODE_SHIFT, return_index=True, return_counts=True)
-
-        def on_either_side(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            running = np.cumsum(amounts, axis=1).astype(float)
-            ends = running[0, firsts + counts - 1]
-            return running - np.repeat(np.append(0, ends[:-1]), counts), np.repeat(ends, counts) - running
-
-        weight = keys >> 1 & (1 << _RANK_SHIFT - 1) - 1
-        (below, above), (reports_below, reports_above) = on_either_side(weight), on_either_side(weight * (keys & 1))
-        # The greater this sum, the smaller the Gini impurity of the two sides.
-        scores = reports_below**2 / below + reports_above**2 / np.maximum(above, 1)
+        places = (features.T * self._ranks.shape[1]).take(node, axis=1) + rows
+        keys = self._ranks.take(places).astype(np.int64) << _RANK_SHIFT
+        keys |= node << _NODE_SHIFT | weights[rows] << 1 | self._labels[rows]
+        keys.sort(axis=1)
+        running = np.cumsum(_AMOUNTS.take(keys & (1 << _RANK_SHIFT) - 1), axis=1)
+        ahead = np.append(0, running[0])[np.searchsorted(keys[0], np.arange(len(level) + 1) << _NODE_SHIFT)]
+
+        # A node can be cut after a row if the next one is its own too, and has a greater value.
         keys >>= _RANK_SHIFT
-        scores[:, :-1] *= keys[:, :-1] != keys[:, 1:]
-        scores[:, firsts + counts - 1] = 0
-
-        by_position = scores.max(axis=0)
-        best = np.maximum.reduceat(by_position, firsts)
-        peaks, better = np.flatnonzero(by_position == np.repeat(best, counts)), best > purity[nodes]
-        nodes, position = nodes[better], peaks[np.searchsorted(peaks, firsts[better])]
-        choice = scores[:, position].argmax(axis=0)
-        feature, rank_bits = features[nodes, choice], (1 << _NODE_SHIFT - _RANK_SHIFT) - 1
-        low, high = (self._values[feature, keys[choice, position + step] & rank_bits] for step in (0, 1))
-        purity[nodes], level["feature"][nodes] = best[better], feature
+        rank_bits, rising = _NODE_SHIFT - _RANK_SHIFT, np.zeros(keys.shape, bool)
+        rising[:, :-1] = (keys[:, :-1] != keys[:, 1:]) & (np.diff(keys[0] >> rank_bits) == 0)
+        cuts = np.flatnonzero(rising)
+        owner, so_far = keys.take(cuts) >> rank_bits, running.take(cuts)
+        # The greater this sum, the smaller the Gini impurity of the two sides.
+        sides = so_far - ahead.take(owner), ahead.take(owner + 1) - so_far
+        scores = sum(np.square(side >> 32) / (side & 0xFFFFFFFF) for side in sides)
+
+        so_pure = purity.take(owner)
+        np.maximum.at(purity, owner, scores)
+        peaks = np.flatnonzero((scores == purity.take(owner)) & (scores > so_pure))
+        nodes, firsts = np.unique(owner[peaks], return_index=True)
+        cut = cuts[peaks[firsts]]
+        level["feature"][nodes] = feature = features[nodes, cut // len(rows)]
+        low, high = (self._values[feature, keys.take(cut + step) & (1 << rank_bits) - 1] for step in (0, 1))
         level["threshold"][nodes] = np.where((low + high) / 2 < high, (low + high) / 2, low)
 
 
-def join_trees(trees: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of several packed trees in one array, and the position of each root."""
-    parts = [np.frombuffer(tree, NODE) for tree in trees]
-    sizes = np.array([len(part) for part in parts])
-    nodes, roots = np.concatenate(parts), np.cumsum(sizes) - sizes
-    nodes["left"] += np.repeat(roots, sizes) * (nodes["left"] >= 0)
-    return nodes, roots
+def graft(trunks: np.ndarray, branches: Iterable[tuple[Sequence[int], np.ndarray]]) -> np.ndarray:
+    """``trunks`` with some leaves replaced: each list of them comes with nodes that start with a root for each."""
+    parts, size = [trunks.copy()], len(trunks)
+    for leaves, nodes in branches:
+        nodes = nodes.copy()
+        nodes["left"][nodes["left"] >= 0] += size - len(leaves)
+        parts[0][leaves] = nodes[: len(leaves)]
+        parts.append(nodes[len(leaves) :])
+        size += len(parts[-1])
+    return np.concatenate(parts)
 
 
 def find_leaves(nodes: np.ndarray, roots: np.ndarray | int, vectors: np.ndarray) -> np.ndarray:

@@ -1,8 +1,12 @@
 """Fully grown Gini trees: a single one, and a random forest.
 
-Such a tree has about as many nodes as it has training rows, and must still fit in every executor. So the
-one bound is ``max_rows``, on the labelled rows of the fit: beyond it, a seeded draw from each class is
-used. No leaf is merged or given a minimum size, and every alert is scored.
+All tasks grow the tops of the trees together, from summed histograms, until each branch has ``branch_rows`` rows
+at most. The rows are then shuffled by tree and branch, and tasks finish the branches with exact thresholds. So
+no task holds more than that many training rows as a group, however many there are and however unevenly they split.
+
+A finished tree has about as many nodes as training rows, and scoring needs the whole model in every executor.
+``max_rows`` bounds that size: beyond it, a seeded draw from each class is used. No leaf is merged or given a
+minimum size, and every alert is scored.
 """
 
 from __future__ import annotations
@@ -10,14 +14,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
 from alertrisk.functions.batches import (
+    Blocks,
     Columns,
     columns_of,
     ddl,
@@ -25,38 +29,37 @@ from alertrisk.functions.batches import (
     map_batches,
     map_groups,
     to_block,
+    to_lists,
     to_matrix,
 )
 from alertrisk.functions.draws import DEFAULT_SEED, shuffle_key
-from alertrisk.functions.expressions import derive
-from alertrisk.functions.tree_growth import TreeGrower, find_leaves, join_trees
+from alertrisk.functions.tree_growth import NODE, TreeGrower, find_leaves, graft
 from alertrisk.models.base import ClassSizes, Model, with_score
-from alertrisk.models.spark_ml import ML_COLUMNS, arranged
+from alertrisk.models.trunks import Growth, Trunks, grow_trunks
 from alertrisk.operators.splits import draw_at_most
-from alertrisk.session import materialize, task_count
+from alertrisk.session import task_count
 
 MAX_TRAINING_ROWS = 200_000
+# Some 20 MB at 144 features. A smaller budget takes more passes over the rows, and a larger one more memory.
+BRANCH_ROWS = 16_384
 FOREST_DEPTH = 30
-# The levels of the single tree that all tasks grow together; each leaf below them is then one task's work.
-TRUNK_DEPTH = 6
+
+_ROWS_PER_TASK = 10_000
+_LOTS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class Tree:
-    """A trunk whose leaf ``n`` goes on as the tree at ``roots[n]``. Also adds the ``leaf`` that each row falls in."""
+    """One tree, whose root is its first node. Also adds the ``leaf`` that each row falls in."""
 
-    trunk: DecisionTreeRegressionModel
     nodes: np.ndarray
-    roots: np.ndarray
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        nodes, roots = self.nodes, self.roots
-
         def descend(batch: pa.Table) -> Iterator[Columns]:
-            leaves = find_leaves(nodes, roots[batch["branch"].to_numpy()], to_matrix(batch["features"]))
-            yield columns_of(batch) | {"leaf": leaves, "sar_prob": nodes["share"][leaves]}
+            leaves = find_leaves(self.nodes, 0, to_matrix(batch["features"]))
+            yield columns_of(batch) | {"leaf": leaves, "sar_prob": self.nodes["share"][leaves]}
 
-        return map_batches(_with_branch(self.trunk, rows), descend, f"{ddl(rows)}, leaf bigint, sar_prob double")
+        return map_batches(rows, descend, f"{ddl(rows)}, leaf bigint, sar_prob double")
 
 
 @dataclass(frozen=True)
@@ -74,27 +77,15 @@ class Forest:
         return with_score(rows, "sar_prob", mean_share)
 
 
-def fit_decision_tree(rows: DataFrame, max_rows: int = MAX_TRAINING_ROWS, seed: int = DEFAULT_SEED) -> Model:
-    """One tree, grown until each leaf is pure or holds only equal vectors.
-
-    The trunk is a regression tree on the label, whose variance is half the Gini impurity. Spark ML's
-    classifier would merge sibling leaves that have the same majority.
-    """
+def fit_decision_tree(
+    rows: DataFrame, max_rows: int = MAX_TRAINING_ROWS, seed: int = DEFAULT_SEED, branch_rows: int = BRANCH_ROWS
+) -> Model:
+    """One tree, grown until each leaf is pure or holds only equal vectors."""
     sizes = ClassSizes.of(rows)
     if constant := sizes.constant_model(leaf="0L"):
         return constant
-    examples = materialize(_examples(rows, sizes, max_rows, seed))
-    estimator = DecisionTreeRegressor(**ML_COLUMNS, maxDepth=TRUNK_DEPTH, maxBins=256, leafCol="branch", seed=seed)
-    trunk = estimator.fit(arranged(examples, min(sum(sizes), max_rows)))
-
-    def finish(branch: pa.Table) -> Columns:
-        weights, width = np.ones(len(branch), np.int64), len(branch["features"][0])
-        tree = _grower(branch).grow(weights, np.random.default_rng(seed), per_split=width)
-        return {"branch": branch["branch"][:1], "tree": [tree.tobytes()]}
-
-    branches = _with_branch(trunk, examples).repartition(task_count(rows.sparkSession), "branch")
-    trees = sorted(map_groups(branches, "branch", finish, "branch int, tree binary").collect())
-    return Tree(trunk, *join_trees([tree for _, tree in trees]))
+    growth = Growth(1, False, _width(rows), math.inf, branch_rows, seed)
+    return Tree(_grow(_examples(rows, sizes, max_rows, seed), growth))
 
 
 def fit_random_forest(
@@ -103,47 +94,63 @@ def fit_random_forest(
     depth: int = FOREST_DEPTH,
     max_rows: int = MAX_TRAINING_ROWS,
     seed: int = DEFAULT_SEED,
+    branch_rows: int = BRANCH_ROWS,
 ) -> Model:
-    """Trees on bootstrap samples, each split choosing among the square root of the features.
-
-    The trees are dealt over the tasks, and the training rows are shuffled to each of those once. Growing
-    them level by level across the cluster would take hundreds of shuffles.
-    """
+    """Trees on Poisson bootstrap samples, each split choosing among the square root of the features."""
     sizes = ClassSizes.of(rows)
     if constant := sizes.constant_model():
         return constant
-    groves = min(trees, task_count(rows.sparkSession))
-
-    def grow(blocks: pa.Table) -> Columns:
-        examples = pa.concat_tables(map(from_block, blocks["block"]))
-        grower, count, per_split = _grower(examples), len(examples), math.isqrt(len(examples["features"][0]))
+    growth = Growth(trees, True, math.isqrt(_width(rows)), depth, branch_rows, seed)
+    return Forest(_grow(_examples(rows, sizes, max_rows, seed), growth), np.arange(trees))
 
-        def bootstrapped(number: int) -> bytes:
-            rng = np.random.default_rng([seed, number])
-            weights = np.bincount(rng.integers(count, size=count), minlength=count)
-            return grower.grow(weights, rng, per_split, depth).tobytes()
 
-        numbers = list(range(blocks["grove"][0].as_py(), trees, groves))
-        return {"number": numbers, "tree": list(map(bootstrapped, numbers))}
-
-    examples = _examples(rows, sizes, max_rows, seed)
-    blocks = map_batches(examples, lambda batch: [{"block": [to_block(batch)]}], "block binary")
-    dealt = derive(blocks, grove=f"explode(sequence(0, {groves - 1}))").repartitionById(groves, "grove")
-    grown = sorted(map_groups(dealt, "grove", grow, "number int, tree binary").collect())
-    return Forest(*join_trees([tree for _, tree in grown]))
+def _width(rows: DataFrame) -> int:
+    return rows.selectExpr("size(features)").first()[0]
 
 
 def _examples(rows: DataFrame, sizes: ClassSizes, max_rows: int, seed: int) -> DataFrame:
-    """The rows of the fit, with a ``ticket`` that orders them by their content."""
+    """The rows of the fit, spread over the tasks, with a ``ticket`` drawn from their content."""
     examples = rows.selectExpr("features", "sar_flag", f"{shuffle_key(seed, 'trees', '*')} AS ticket")
-    return draw_at_most(examples, max_rows, dict(enumerate(sizes)))
-
-
-def _grower(examples: pa.Table) -> TreeGrower:
-    examples = examples.sort_by("ticket")
-    return TreeGrower(to_matrix(examples["features"]), examples["sar_flag"].to_numpy())
-
-
-def _with_branch(trunk: DecisionTreeRegressionModel, rows: DataFrame) -> DataFrame:
-    placed = trunk.transform(rows.withColumn("ml_vector", array_to_vector("features")))
-    return placed.selectExpr(*rows.columns, "int(branch) AS branch")
+    tasks = task_count(rows.sparkSession, min(sum(sizes), max_rows), _ROWS_PER_TASK)
+    return draw_at_most(examples, max_rows, dict(enumerate(sizes))).repartition(tasks, "ticket")
+
+
+def _grow(examples: DataFrame, growth: Growth) -> np.ndarray:
+    """The nodes of all trees, starting with their roots. A group is a ``lot`` of branches that grow side by side."""
+    spark, blocks = examples.sparkSession, Blocks(examples)
+    trunks = grow_trunks(blocks, growth)
+    branches, lots = _lots(trunks, task_count(spark))
+    lot_of = dict(zip(branches.tolist(), lots.tolist()))
+
+    def deal(block: pa.Table) -> Iterator[Columns]:
+        vectors, labels = to_matrix(block["features"]), block["sar_flag"].to_numpy()
+        for lot, members in groupby(trunks.members(block, branches), lambda member: lot_of[member[0]]):
+            branch, rows, weights = np.hstack([np.broadcast_arrays(*member) for member in members])
+            copies = {"branch": branch, "weight": weights, "label": labels[rows], "features": to_lists(vectors[rows])}
+            yield {"lot": [lot], "block": [to_block(pa.table(copies))]}
+
+    def finish(lot: pa.Table) -> Columns:
+        members = pa.concat_tables(map(from_block, lot["block"]))
+        leaves, roots = np.unique(members["branch"].to_numpy(), return_inverse=True)
+        grower = TreeGrower(to_matrix(members["features"]), members["label"].to_numpy())
+        rng, depths = np.random.default_rng([growth.seed, leaves[0]]), growth.depth - trunks.nodes["depth"][leaves]
+        nodes = grower.grow(members["weight"].to_numpy(), rng, growth.per_split, depths, roots)
+        return {"leaves": [leaves], "nodes": [nodes.tobytes()]}
+
+    tasks = task_count(spark, lots.max(initial=0) + 1, _LOTS_PER_TASK)
+    dealt = blocks.map(deal, "lot int, block binary").repartitionById(tasks, "lot")
+    grown = sorted(map_groups(dealt, "lot", finish, "leaves array<bigint>, nodes binary").collect())
+    tops = trunks.nodes[list(NODE.names)].astype(NODE)
+    return graft(tops, [(leaves, np.frombuffer(nodes, NODE)) for leaves, nodes in grown])
+
+
+def _lots(trunks: Trunks, tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The open leaves, tree by tree, and the lot of each. A lot has no more rows than a branch may have."""
+    branches = np.flatnonzero(trunks.nodes["open"])
+    branches = branches[np.argsort(trunks.nodes["tree"][branches], kind="stable")]
+    sizes = trunks.nodes["rows"][branches].tolist()
+    room, lots, lot, load = min(trunks.growth.branch_rows, sum(sizes) / tasks), [], -1, math.inf
+    for size in sizes:
+        lot, load = (lot, load + size) if load + size <= room else (lot + 1, size)
+        lots.append(lot)
+    return branches, np.array(lots, np.int64)
