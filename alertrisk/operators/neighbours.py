@@ -52,7 +52,7 @@ class NeighbourIndex:
 
     def __init__(self, corpus: DataFrame, max_k: int, keys: Sequence[str] = ("alert_key",), cell_rows: int = CELL_ROWS):
         self.keys, self._max_k = tuple(keys), max_k
-        self._rows, sizes, widths = _thin_copies(with_space(corpus), keys, max_k + 1)
+        self._rows, sizes, widths = thin_copies(with_space(corpus), keys, max_k + 1)
         by_key = [(key, "ascending") for key in keys]
         numbers = sum(sizes[space] * widths[space] for space in sizes)
         self._corpus = _CellCorpus(self._rows, by_key, sizes, numbers, cell_rows)
@@ -80,7 +80,7 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int, **options)
     return NeighbourIndex(corpus, k).search(queries, k, **options)
 
 
-def _thin_copies(rows: DataFrame, keys: Sequence[str], keep: int) -> tuple[DataFrame, dict[int, int], dict[int, int]]:
+def thin_copies(rows: DataFrame, keys: Sequence[str], keep: int) -> tuple[DataFrame, dict[int, int], dict[int, int]]:
     """The rows that can be anyone's neighbour, and their number and vector length per space.
 
     Ties go to the smaller key, so of equal vectors only the first ``keep`` can ever be found.
