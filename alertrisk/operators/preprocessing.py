@@ -7,6 +7,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import PCAModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame
 
 from alertrisk.functions.batches import Columns, columns_of, ddl, map_batches, split_by, to_lists, to_matrix
@@ -40,12 +43,12 @@ class Scaler:
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         return vectors if self.offset is None else (vectors - self.offset) / self.divisor
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Scale ``features``."""
+    def transform(self, rows: DataFrame, column: str = "features") -> DataFrame:
+        """Scale a column of arrays."""
         if self.offset is None:
             return rows
         offset, divisor = vector_literal(self.offset), vector_literal(self.divisor)
-        return derive(rows, features=f"transform(features, (x, i) -> (x - {offset}[i]) / {divisor}[i])")
+        return derive(rows, **{column: f"transform(`{column}`, (x, i) -> (x - {offset}[i]) / {divisor}[i])"})
 
 
 def fit_scaler(rows: DataFrame, kind: str = MINMAX) -> Scaler:
@@ -79,15 +82,20 @@ class Projection:
         """This reduction without the last digits of its axes, which vary with the order of the rows."""
         return replace(self, centre=self.centre.round(decimals), axes=self.axes.round(decimals))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Scale and reduce ``features``."""
+    def transform(self, rows: DataFrame, column: str = "features") -> DataFrame:
+        """Scale and reduce a column of arrays, row by row in the JVM, so that equal rows get equal components."""
+        scaled = self.scaler.transform(rows, column)
         if self.axes is None:
-            return self.scaler.transform(rows)
-
-        def reduce(batch: pa.Table) -> Iterator[Columns]:
-            yield columns_of(batch) | {"features": to_lists(self.apply(to_matrix(batch["features"])))}
-
-        return map_batches(rows, reduce, ddl(rows))
+            return scaled
+        if not self.axes.size:
+            return derive(rows, **{column: "CAST(array() AS array<double>)"})
+        # Spark's own model does the matrix product. It does not centre, and PySpark has no constructor for it.
+        axes, shares = DenseMatrix(*self.axes.shape, self.axes.ravel("F")), DenseVector(self.variance_shares)
+        product = PCAModel._create_from_java_class("org.apache.spark.ml.feature.PCAModel", "projection", axes, shares)
+        product.setInputCol(column).set(product.k, self.axes.shape[1])
+        centred = Scaler(self.centre, np.ones(len(self.centre))).transform(scaled, column)
+        reduced = product.transform(centred.withColumn(column, array_to_vector(column)))
+        return reduced.withColumn(column, vector_to_array(product.getOutputCol())).drop(product.getOutputCol())
 
 
 # What a reducing recipe learns from no rows.

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from alertrisk.functions.expressions import derive, stack, vector_length, vector_literal
+from alertrisk.models.ml_stages import ScaleAndReduce
+from alertrisk.models.persistence import load_model, save_model
 from alertrisk.models.scorer import Scorer
 from alertrisk.operators.alerts import LABELLED
 from alertrisk.operators.clipping import DEFAULT_SHARES, fit_bounds, sketch_percentiles
@@ -94,14 +98,13 @@ def pca_by_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All alerts under each of the three named recipes, learnt from the labelled ones and saved."""
-    vectors, names = _named_vectors(spark, data_dir, ALL_FEATURES)
-    store, reduced = Store(spark, scratch_folder(spark, "recipes")), []
+    """All alerts under each of the three named recipes, from saved pipelines that learnt from the labelled ones."""
+    vectors, store, reduced = alert_vectors(spark, data_dir), Store(spark, scratch_folder(spark, "recipes")), []
     for name, recipe in RECIPES.items():
-        stages = Scorer(names, projection=recipe.fit(vectors.where(LABELLED)))
-        stages.save(store, name)
-        reduced.append(derive(stages.prepare(vectors), preprocess=f"'{name}'"))
-    return stack(reduced).selectExpr(
+        pipeline = Pipeline(stages=[ScaleAndReduce(scaling=recipe.scaling, variance=recipe.variance)])
+        save_model(store, name, pipeline.fit(vectors.where(LABELLED)))
+        reduced.append(derive(load_model(store, name).transform(vectors), preprocess=f"'{name}'"))
+    return stack(reduced).withColumn("features", vector_to_array("components")).selectExpr(
         "alert_key",
         "preprocess",
         "sar_flag",
