@@ -49,6 +49,12 @@ def array_of(names: Iterable[str], element: str = "{}") -> str:
     return f"array({', '.join(element.format(f'`{name}`') for name in names)})"
 
 
+def any_of(tests: Sequence[str]) -> str:
+    """SQL that holds if one of ``tests`` does, nested evenly so that hundreds of them stay shallow."""
+    half = len(tests) // 2
+    return f"({any_of(tests[:half])} OR {any_of(tests[half:])})" if half else tests[0]
+
+
 def double_literal(value: float | None) -> str:
     """SQL for exactly this double, or for a null one."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

@@ -20,8 +20,8 @@ class Extracts(Tables):
     """The eight extracts of one folder by name, each opened on first use.
 
     An extract is ``NAME.parquet``, ``NAME.csv`` or its entry in ``DELIVERED_AS``: a single file, or a
-    folder of files that share one layout. ``multi_line`` allows line breaks in quoted CSV fields, at
-    the price that each file is read by one task.
+    folder of files that share one layout. It may also be a table that ``load_extracts`` has stored.
+    ``multi_line`` allows line breaks in quoted CSV fields, at the price that each file is read by one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, multi_line: bool = False):
@@ -50,6 +50,8 @@ class Extracts(Tables):
         for candidate in candidates:
             if paths.exists(self._spark, f"{self._folder}/{candidate}"):
                 return f"{self._folder}/{candidate}"
+        if loaded := Store(self._spark, self._folder).location(name):
+            return loaded
         raise FileNotFoundError(f"{self._folder} holds no {' or '.join(candidates)}")
 
     def signature(self, *names: str) -> list[tuple]:
@@ -59,7 +61,7 @@ class Extracts(Tables):
 
 def read_extract(spark: SparkSession, layout: Layout, path: str, multi_line: bool = False) -> DataFrame:
     """One extract in its declared types. A malformed value or a differing header fails the read."""
-    if path.endswith(".parquet"):
+    if not path.endswith(".csv"):
         return conform(spark.read.parquet(path), layout)
     text = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multi_line, mode="FAILFAST")
     return conform(text.replace("NaN", None), layout)
@@ -90,7 +92,14 @@ def _typed(field: StructField | None, kind: DataType) -> str:
 
 
 def load_extracts(spark: SparkSession, input_dir: str, output_dir: str, multi_line: bool = False) -> Tables:
-    """Publish all eight extracts as typed Parquet tables, after checking every header."""
+    """Publish all eight extracts as typed Parquet tables, after checking every header.
+
+    Those with a ``cust_id`` are stored by customer, so that one customer's rows can be read without the rest.
+    The output folder can be the input of any other job.
+    """
     extracts, store = Extracts(spark, input_dir, multi_line).opened(), Store(spark, output_dir)
-    writes = [partial(store.publish, name, rows) for name, rows in extracts.items()]
-    return dict(zip(extracts, concurrently(spark, writes)))
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        return store.publish_by_key(name, rows, "cust_id") if "cust_id" in rows.columns else store.publish(name, rows)
+
+    return dict(zip(extracts, concurrently(spark, [partial(publish, *extract) for extract in extracts.items()])))

@@ -5,16 +5,23 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from alertrisk.functions.expressions import derive
+from alertrisk.functions.expressions import any_of, derive, stack
 from alertrisk.sources import paths
 
 DELETED = "deleted"
 DEFAULT_BUCKETS = 16
 MAX_CHANGES = 16
+# A lookup reads whole pages, and names its keys to Parquet one by one, a few hundred to a scan.
+PAGE_ROWS = 256
+MAX_LOOKUP_KEYS = 4096
+_KEYS_PER_SCAN = 256
+# A row's ``slot`` is its bucket, followed by this many bits of the hash of its first key.
+_HASH_BITS = 40
 
 _COMMIT = re.compile(r"(\d{10})-(snapshot|changes|compacted)-of-(\d+)")
 _BUCKET = re.compile(r"bucket=(\d+)")
@@ -27,6 +34,7 @@ class KeyedTable:
     Spark has marked its folder complete, so a stop leaves the old table or the new one. Changes hold whole
     rows, which makes repeating an upsert harmless. A bucket with over ``MAX_CHANGES`` of them is compacted
     by itself. The first write fixes the number of ``buckets``; choose it so that one holds about a gigabyte.
+    Its files are sorted by that hash and cut into short pages, so that a key can be read without its bucket.
 
     With a ``retention`` above 0, the folders that this object has written itself are removed that many
     upserts after a compaction has superseded them. Those of earlier runs always stay.
@@ -44,6 +52,8 @@ class KeyedTable:
         self._spark, self._root, self._keys, self._schema = spark, root, list(keys), schema
         self._buckets = next((int(commit[3]) for commit in self._commits()), buckets)
         self._bucket_of_row = f"int(pmod(xxhash64(string({self._keys[0]})), {self._buckets}))"
+        leading_bits = f"shiftrightunsigned(xxhash64(string({self._keys[0]})), {64 - _HASH_BITS})"
+        self._slot_of_row = f"shiftleft(bigint({self._bucket_of_row}), {_HASH_BITS}) + {leading_bits}"
         self._complete: dict[str, dict[int, str]] = {}
         self._retention = retention
         # The bucket folders written by this object, and for how many upserts each has been superseded.
@@ -57,10 +67,18 @@ class KeyedTable:
         """The current rows."""
         return self._merge(self._live_folders().values())
 
-    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of just those buckets in which the first keys of ``rows`` lie."""
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have a first key of ``rows``, and perhaps others; a join picks the wanted ones.
+
+        Up to ``MAX_LOOKUP_KEYS`` keys cost about a page each, whatever the size of the table. For more, the
+        buckets in which they lie are read whole.
+        """
+        live, slots = self._live_folders(), rows.selectExpr(self._slot_of_row).distinct().take(MAX_LOOKUP_KEYS + 1)
+        if 0 < len(slots) <= MAX_LOOKUP_KEYS:
+            scans = batched(sorted(row[0] for row in slots), _KEYS_PER_SCAN)
+            return stack(self._read_slots(own, live) for own in scans)
         wanted = {row[0] for row in rows.selectExpr(self._bucket_of_row).distinct().collect()}
-        return self._merge(folders for bucket, folders in self._live_folders().items() if bucket in wanted)
+        return self._merge(folders for bucket, folders in live.items() if bucket in wanted)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -84,17 +102,24 @@ class KeyedTable:
                 own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
                 del self._own_folders[folder]
 
-    def _merge(self, buckets: Iterable[list[str]]) -> DataFrame:
+    def _read_slots(self, slots: Sequence[int], live: dict[int, list[str]]) -> DataFrame:
+        """Parquet skips pages by equalities, but not by ``IN``. Files written without slots are read whole."""
+        pushed = any_of(["slot IS NULL", *(f"slot = {slot}L" for slot in slots)])
+        exact = f"{self._slot_of_row} IN ({', '.join(f'{slot}L' for slot in slots)})"
+        buckets = sorted({slot >> _HASH_BITS for slot in slots} & live.keys())
+        return self._merge([live[bucket] for bucket in buckets], f"{pushed} AND {exact}")
+
+    def _merge(self, buckets: Iterable[list[str]], wanted: str = "true") -> DataFrame:
         """Only the changes are ranked; the bases are merely filtered by their keys."""
         buckets = list(buckets)
-        schema = StructType(list(self._schema)).add(DELETED, "boolean").add("commit_no", "long")
-        rows = self._scan([folders[0] for folders in buckets], schema)
+        schema = StructType(list(self._schema)).add(DELETED, "boolean").add("commit_no", "long").add("slot", "long")
+        rows = self._scan([folders[0] for folders in buckets], schema).where(wanted)
         if later := [folder for folders in buckets for folder in folders[1:]]:
-            changes = self._scan(later, schema)
+            changes = self._scan(later, schema).where(wanted)
             newest = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY commit_no DESC)"
             latest = derive(changes, recency=newest).where("recency = 1").drop("recency")
             rows = latest.unionByName(rows.join(changes, self._keys, "left_anti"))
-        return rows.where(f"NOT {DELETED}").drop(DELETED, "commit_no")
+        return rows.where(f"NOT {DELETED}").drop(DELETED, "commit_no", "slot")
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*folders) if folders else self._spark.createDataFrame([], schema)
@@ -126,8 +151,9 @@ class KeyedTable:
         number = max((int(commit[1]) for commit in self._commits()), default=0) + 1
         name = f"{number:010d}-{kind}-of-{self._buckets}"
         marks = {DELETED: DELETED if DELETED in rows.columns else "false", "commit_no": f"{number}L"}
-        bucketed = derive(rows, **marks, bucket=self._bucket_of_row).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{self._root}/{name}")
+        placed = derive(rows, **marks, slot=self._slot_of_row, bucket=self._bucket_of_row)
+        writer = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "slot", *self._keys).write
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy("bucket").parquet(f"{self._root}/{name}")
         written = list(self._contents(name).values())
         self._own_folders |= dict.fromkeys(written, 0)
         return self._scan(written, rows.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,8 @@ from alertrisk.sources import paths
 log = logging.getLogger(__name__)
 
 _VERSION = re.compile(r"v(\d{6})(-[0-9a-f]+)?")
+# A filter on a sorted column reads whole pages of this many rows.
+LOOKUP_PAGE_ROWS = 2048
 
 
 def fingerprint(value: object) -> str:
@@ -49,6 +51,19 @@ class Store:
         """Replace a table with ``rows`` and return them as read back."""
         return self._write(self._next_folder(name), rows)
 
+    def publish_by_key(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Like ``publish``, but laid out so that a filter on one value of ``key`` skips nearly all other rows.
+
+        The rows of a key go to one file, or to several if they are too many for one. Each file is sorted, so
+        its statistics lead to a page or two, and a Bloom filter or dictionary spares the other files even that.
+        """
+        layout = {
+            f"parquet.bloom.filter.enabled#{key}": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.page.row.count.limit": LOOKUP_PAGE_ROWS,
+        }
+        return self._write(self._next_folder(name), rows.hint("rebalance", key).sortWithinPartitions(key), layout)
+
     def publish_csv(self, name: str, rows: DataFrame) -> str:
         """Replace a headed CSV export with ``rows`` and return its folder."""
         folder = self._next_folder(name)
@@ -65,8 +80,8 @@ class Store:
             return self.spark.read.parquet(current)
         return self._write(f"{self._next_folder(name)}-{mark}", build())
 
-    def _write(self, folder: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(folder)
+    def _write(self, folder: str, rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+        rows.write.options(**options or {}).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _versions(self, name: str) -> list[re.Match]:

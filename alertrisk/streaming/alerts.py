@@ -63,7 +63,7 @@ def score_listed_alerts(listed: DataFrame, model_dir: str, output_dir: str, pace
     """Upsert a score for each listed ``alert_key`` into ``scores``, with status ``scored`` or ``no_features``.
 
     ``model_dir`` holds the ``features`` and the ``model`` that ``train_scorer`` wrote. Nothing is fitted.
-    The features are bucketed by key once, so that a batch reads only the buckets of its alerts.
+    The features are stored by key once, so that a batch reads only the pages of its alerts.
     """
     store = Store(listed.sparkSession, model_dir)
     scorer, features = Scorer.load(store), store.read("features")
@@ -73,7 +73,7 @@ def score_listed_alerts(listed: DataFrame, model_dir: str, output_dir: str, pace
         by_key.replace(features)
 
     def scores_of(keys: DataFrame) -> DataFrame:
-        scored = scorer.score(by_key.read_buckets_of(keys).join(keys, "alert_key", "left_semi"))
+        scored = scorer.score(by_key.look_up(keys).join(keys, "alert_key", "left_semi"))
         status = "if(day IS NULL, 'no_features', 'scored') AS status"
         return keys.distinct().join(scored, "alert_key", "left").selectExpr("alert_key", status, "day", "sar_prob")
 

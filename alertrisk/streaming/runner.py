@@ -30,7 +30,7 @@ class Pace:
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped; without, until the files at hand
     are processed. Its first start fixes ``state_partitions`` for good; 0 takes the session's
     number of shuffle partitions. Every batch writes files for each of them. It also fixes the ``buckets``
-    of the stream's tables, of which a batch reads and compacts only those that it touches. For
+    of the stream's tables, of which a batch compacts only those that it touches. For
     ``retention``, see ``KeyedTable``.
     """
 

@@ -46,7 +46,7 @@ def maintain_baselines(
 
     def apply(changed: DataFrame) -> None:
         touched = aggregate(daily.upsert(changed), ["cust_id"], touched_from="min(day)")
-        revised = with_baselines(daily.read_buckets_of(touched).join(touched, "cust_id"), window)
+        revised = with_baselines(daily.look_up(touched).join(touched, "cust_id"), window)
         baselines.upsert(revised.where("day >= touched_from").drop("touched_from"))
 
     run_updates(totals, apply, f"{output_dir}/progress", pace)
