@@ -40,12 +40,12 @@ def nearest(vectors: np.ndarray, queries, corpus, k: int, power: float = 0.5) ->
     return np.array(positions), np.array(distances)
 
 
-def fidelity(vectors: np.ndarray, points: np.ndarray) -> float:
-    """The share of map neighbours that are among the ten nearest in the input too."""
+def fidelity(vectors: np.ndarray, points: np.ndarray, step: int = 1) -> float:
+    """The share of map neighbours that are among the ten nearest in the input too, for every ``step``-th row."""
     everyone = np.arange(len(vectors))
-    tenth = nearest(vectors, everyone, everyone, 10)[1][:, -1:]
-    on_map = nearest(points, everyone, everyone, 10)[0]
-    return np.mean(np.linalg.norm(vectors[on_map] - vectors[:, None], axis=2) <= tenth + 1e-9)
+    tenth = nearest(vectors, everyone[::step], everyone, 10)[1][:, -1:]
+    on_map = nearest(points, everyone[::step], everyone, 10)[0]
+    return np.mean(np.linalg.norm(vectors[on_map] - vectors[::step, None], axis=2) <= tenth + 1e-9)
 
 
 def dbscan(keys: np.ndarray, points: np.ndarray, eps: float, min_samples: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,15 +3,16 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from alertrisk.functions.tsne import affinities
+from alertrisk.functions.tsne import FarMasses, affinities
 from alertrisk.operators import cells, dbscan, joins, plane_grid
 from alertrisk.operators.cluster_stats import describe_clusters, label_density, with_cluster_rates
 from alertrisk.operators.components import label_components
 from alertrisk.operators.dbscan import cluster_sweep, density_clusters
 from alertrisk.operators.embedding import MapSettings, embed, embed_components
+from alertrisk.operators.far_field import GRID_CELLS, mass_grids
 from alertrisk.queries.maps import alert_embedding, class_embedding, map_density, positive_anchored_embedding
 from tests import brute_force
-from tests.support import Results, frame, vector_rows
+from tests.support import Results, feature_frame, frame, vector_rows
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +107,26 @@ def test_map_stays_faithful_when_a_third_of_the_alerts_are_equal(spark, alerts):
     assert (points[len(reduced) :] == points[0]).all() and brute_force.fidelity(reduced, points[: len(reduced)]) >= 0.55
 
 
+def test_the_grid_pushes_a_tile_nearly_as_all_other_points_do(spark):
+    rng = np.random.default_rng(26)
+    points, masses = rng.normal(size=(20_000, 2)) * 15 + rng.choice([-40, 30], (20_000, 2)), rng.integers(1, 4, 20_000)
+    table = pa.table({"space": np.zeros(20_000, np.int32), "x": points[:, 0], "y": points[:, 1], "copies": masses})
+    grid, inside = mass_grids(spark.createDataFrame(table), "copies")[0], (np.abs(points - 20) < 12).all(axis=1)
+    tile, far = points[(np.abs(points - 20) < 8).all(axis=1)], grid.beyond(points[inside], masses[inside])
+    kernel, push = far.felt_at(tile)
+    exact_kernel, exact_push = FarMasses(points[~inside], masses[~inside]).felt_at(tile)
+    assert len(far.masses) < 250 and len(grid.cells) <= (GRID_CELLS + 1) ** 2
+    assert far.masses.sum() == masses[~inside].sum() and kernel == pytest.approx(exact_kernel, rel=0.03)
+    assert np.linalg.norm(push - exact_push) < 0.1 * np.linalg.norm(exact_push)
+
+
+@pytest.mark.parametrize("settings", [MapSettings(), MapSettings(growth=4)], ids=["one level", "three levels"])
+def test_a_map_of_many_tiles_is_faithful(spark, large_dir, settings):
+    reduced, _ = brute_force.components(brute_force.min_max(brute_force.zero_filled(feature_frame(large_dir))), 0.9)
+    points = frame(embed(vector_rows(spark, reduced), settings))[["x", "y"]].to_numpy()
+    assert brute_force.fidelity(reduced, points, step=40) >= 0.5
+
+
 def test_map_does_not_depend_on_the_order_of_the_rows(spark):
     rows = vector_rows(spark, np.random.default_rng(13).integers(0, 5, (700, 6)))
     maps = (embed_components(each, settings=MapSettings(sweeps=1)) for each in (rows, rows.repartition(3).checkpoint()))
