@@ -10,8 +10,10 @@ from dataclasses import is_dataclass, replace
 
 from alertrisk.plans.cascade import run_cascade_backtest, run_cascade_scoring, run_review_list
 from alertrisk.plans.clustering import run_cluster_scoring, run_setting_search
+from alertrisk.plans.drilldown import run_drilldown
 from alertrisk.plans.experiments import run_grid, run_kfold_ensemble
 from alertrisk.plans.feature_table import run_feature_table, run_strict_feature_table
+from alertrisk.plans.model_search import run_model_search
 from alertrisk.plans.new_alerts import fit_two_stage_scorer, score_new_alerts
 from alertrisk.plans.refresh import refresh_features, store_features_as_of
 from alertrisk.plans.streams import stream_alerts, stream_baselines, stream_scores, stream_totals
@@ -24,6 +26,7 @@ from alertrisk.sources.extracts import load_extracts
 JOBS: dict[str, Callable] = {
     "load": load_extracts,
     "load-deliveries": load_deliveries,
+    "drilldown": run_drilldown,
     "features": run_feature_table,
     "strict-features": run_strict_feature_table,
     "features-as-of": store_features_as_of,
@@ -36,6 +39,7 @@ JOBS: dict[str, Callable] = {
     "fit-two-stage": fit_two_stage_scorer,
     "score-new": score_new_alerts,
     "window-search": run_window_search,
+    "model-search": run_model_search,
     "holdout": run_holdout_training,
     "prune": run_prune_and_refit,
     "train": train_scorer,

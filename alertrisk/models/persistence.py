@@ -1,8 +1,8 @@
 """Save and load fitted models without pickling them.
 
-A model is a tree of this package's dataclasses, with plain values, NumPy arrays and Spark ML models as
-leaves. It is published as one small table: a JSON document, and a row for each array. Spark ML models are
-written beside it first, each in a folder of its own, so all parts are replaced together or not at all.
+A model is a tree of this package's dataclasses, with plain values, NumPy arrays, Spark ML models and tables as
+leaves. It is published as one small table: a JSON document, and a row for each array. Spark ML models and tables
+are written beside it first, each in a folder of its own, so all parts are replaced together or not at all.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Transformer
+from pyspark.sql import DataFrame
 
 from alertrisk.sources.store import Store
 
@@ -29,9 +30,11 @@ def save_model(store: Store, name: str, model: Any) -> None:
     arrays: list[bytes] = []
 
     def describe(value: Any) -> Any:
-        kind = f"{type(value).__module__}:{type(value).__name__}"
+        kind, folder = f"{type(value).__module__}:{type(value).__name__}", f"{name}_parts/{uuid.uuid4().hex}"
+        if isinstance(value, DataFrame):
+            value.write.parquet(f"{store.root}/{folder}")
+            return {"table": folder}
         if isinstance(value, Transformer):
-            folder = f"{name}_parts/{uuid.uuid4().hex}"
             value.save(f"{store.root}/{folder}")
             return {"spark_model": kind, "folder": folder}
         if dataclasses.is_dataclass(value):
@@ -55,6 +58,8 @@ def load_model(store: Store, name: str) -> Any:
 
     def rebuild(description: Any) -> Any:
         match description:
+            case {"table": folder}:
+                return store.spark.read.parquet(f"{store.root}/{folder}")
             case {"spark_model": kind, "folder": folder}:
                 return _class(kind, _SPARK_MODULES).load(f"{store.root}/{folder}")
             case {"dataclass": kind, "fields": fields}:

@@ -50,17 +50,17 @@ def arranged(rows: DataFrame, count: int, min_rows_per_task: int = MIN_ROWS_PER_
 
 
 def fit_boosting(
-    rows: DataFrame, trees: int = 100, depth: int = 3, rate: float = 0.1, seed: int = DEFAULT_SEED
+    rows: DataFrame, trees: int = 100, depth: int = 3, rate: float = 0.1, seed: int = DEFAULT_SEED, bins: int = 32
 ) -> Model:
-    """Gradient-boosted trees on the log loss."""
+    """Gradient-boosted trees on the log loss, with ``bins`` thresholds to choose from per feature."""
     sizes = ClassSizes.of(rows)
-    estimator = GBTClassifier(**ML_COLUMNS, maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed)
+    estimator = GBTClassifier(**ML_COLUMNS, maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=bins, seed=seed)
     return sizes.constant_model() or SparkModel(estimator.fit(arranged(rows, sum(sizes))))
 
 
 def fit_deep_boosting(rows: DataFrame, trees: int = 100, seed: int = DEFAULT_SEED) -> Model:
     """Boosting with deeper trees and larger steps, which picks up interactions between features."""
-    return fit_boosting(rows, trees, depth=6, rate=0.3, seed=seed)
+    return fit_boosting(rows, trees, depth=6, rate=0.3, seed=seed, bins=256)
 
 
 def fit_network(rows: DataFrame, hidden: int = 100, max_rounds: int = 200, seed: int = DEFAULT_SEED) -> Model:

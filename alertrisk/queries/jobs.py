@@ -8,6 +8,7 @@ from alertrisk.operators.experiments import leaderboard
 from alertrisk.plans.cascade import run_cascade_backtest, run_cascade_scoring, run_review_list
 from alertrisk.plans.clustering import run_cluster_scoring, run_setting_search
 from alertrisk.plans.experiments import Grid, run_grid, run_kfold_ensemble
+from alertrisk.plans.model_search import run_model_search
 from alertrisk.plans.new_alerts import fit_two_stage_scorer, score_new_alerts
 from alertrisk.plans.training import run_holdout_training, run_prune_and_refit, score_waiting_alerts, train_scorer
 from alertrisk.plans.window_search import run_window_search
@@ -51,6 +52,11 @@ def rolling_window_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_window_search(spark, data_dir, scratch_folder(spark, "windows"))
 
 
+def best_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout trials of twelve pairs of recipe and classifier, and all alerts scored by the refitted winner."""
+    return run_model_search(spark, data_dir, scratch_folder(spark, "models"))
+
+
 def holdout_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clipped, scaled, reduced and oversampled logistic model's scores on its training and validation rows."""
     return run_holdout_training(spark, data_dir, scratch_folder(spark, "holdout")).scores

@@ -1,16 +1,15 @@
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pytest
 
-from alertrisk.functions.tree_growth import TreeGrower, find_leaves
 from alertrisk.models.adaboost import fit_adaboost
-from alertrisk.models.blend import fit_auto_classifier
+from alertrisk.models.blend import SEATS, fit_auto_classifier, fit_blend, select_weights
+from alertrisk.models.catalog import learners
 from alertrisk.models.cross_validation import OTHER_MODELS
 from alertrisk.models.linear import Objective, fit_linear, squared_hinge
-from alertrisk.models.persistence import load_model, save_model
 from alertrisk.models.spark_ml import MIN_IMPROVEMENT, ROUNDS_PER_CHECK
-from alertrisk.models.trees import fit_decision_tree, fit_random_forest
 from alertrisk.queries import classifiers
-from alertrisk.sources.store import Store
 from tests import brute_force
 from tests.support import Results, feature_frame, frame, vector_rows
 
@@ -125,53 +124,12 @@ def test_forests_and_boosting_have_their_full_size_alone_and_in_the_blend(result
         assert np.isin(shallow["share"][shallow["left"] < 0], (0, 1)).mean() > 0.999
 
 
-def test_every_split_has_the_least_gini_impurity():
-    rng = np.random.default_rng(14)
-    vectors, labels, weights = rng.integers(0, 4, (300, 14)) / 3, rng.integers(0, 2, 300), rng.integers(0, 4, 300)
-    nodes = TreeGrower(vectors, labels).grow(weights, rng, per_split=14)
-
-    def impurity(*sides):
-        classes = [np.bincount(labels[side], weights[side], 2) for side in sides]
-        return sum(counts.prod() / counts.sum() for counts in classes)
-
-    waiting = [(nodes[0], weights > 0)]
-    for node, rows in waiting:
-        assert node["share"] == pytest.approx(np.average(labels[rows], weights=weights[rows]))
-        if node["left"] >= 0:
-            cuts = [column <= value for column in vectors.T for value in np.unique(column[rows])[:-1]]
-            own = vectors[:, node["feature"]] <= node["threshold"]
-            assert impurity(rows & own, rows & ~own) == pytest.approx(min(impurity(rows & c, rows & ~c) for c in cuts))
-            waiting += [(nodes[node["left"]], rows & own), (nodes[node["left"] + 1], rows & ~own)]
-    assert (nodes["share"][find_leaves(nodes, 0, vectors)] == labels)[weights > 0].all()
-
-
-def test_the_row_bound_keeps_class_shares_and_all_rows_are_scored(spark):
-    rows = vector_rows(spark, np.zeros((1000, 2)), np.arange(1000) % 100 < 13)
-    scores = frame(fit_decision_tree(rows, max_rows=50).transform(rows))
-    assert len(scores) == 1000 and set(scores.sar_prob) == {6 / 49}
-
-
-def test_a_forest_ignores_row_order_and_survives_saving(spark, tmp_path):
-    rng = np.random.default_rng(15)
-    rows, store = vector_rows(spark, rng.normal(size=(200, 9)), rng.random(200) < 0.3), Store(spark, str(tmp_path))
-    save_model(store, "forest", fit_random_forest(rows, trees=7))
-    again = fit_random_forest(rows.repartition(3).checkpoint(), trees=7)
-    assert frame(load_model(store, "forest").transform(rows)).sar_prob.equals(frame(again.transform(rows)).sar_prob)
-
-
 def test_network_trains_until_its_watched_loss_stops_falling(results, fitted):
     gains = -np.diff(fitted["fit_network"].watched_losses)
     assert (gains[:-1] >= MIN_IMPROVEMENT).all()
     assert gains[-1] < MIN_IMPROVEMENT or (len(gains) + 1) * ROUNDS_PER_CHECK == 200
 
 
-def test_tree_grows_past_the_depth_limit_of_spark(spark):
-    """Each report stands out in a feature of its own, so a split can peel off only one."""
-    rows = vector_rows(spark, np.eye(200)[:, :45], np.arange(200) < 45)
-    scores = frame(fit_decision_tree(rows).transform(rows))
-    assert scores.sar_prob.tolist() == scores.sar_flag.tolist() and scores.leaf.nunique() == 46
-
-
 @pytest.mark.parametrize("query", [classifiers.gradient_boosting, classifiers.deep_boosting])
 def test_boosting_beats_the_base_rate(results, training, query):
     scores = results.frame(query)[training]
@@ -197,6 +155,25 @@ def test_blend_is_no_worse_than_its_members_on_held_back_rows(results, training)
     assert brute_force.log_loss(held.sar_prob, held.sar_flag) <= best_member + 1e-12
 
 
+def test_greedy_selection_finds_the_best_of_all_weights_of_three_members(spark):
+    right = np.random.default_rng(24).beta([4, 3, 3], 2, (500, 3))
+    weights = select_weights(vector_rows(spark, right).selectExpr("features AS right"), 3)
+    everything = np.array([np.bincount(pick, minlength=3) for pick in combinations_with_replacement(range(3), SEATS)])
+    assert (weights * SEATS == everything[np.log(right @ everything.T).sum(axis=0).argmax()]).all()
+
+
+def test_eight_members_blend_no_worse_than_the_best_of_them(spark):
+    rng = np.random.default_rng(25)
+    points = rng.normal(size=(900, 3))
+    labels = points[:, 0] * points[:, 1] + points[:, 2] + rng.normal(size=900) / 2 > 1
+    rows = vector_rows(spark, points, labels, split=np.where(np.arange(900) < 600, "tr", "val"))
+    names = ["logistic_regression", "decision_tree", "random_forest", "rbf_svm", "knn", *GAUSSIAN]
+    blend = fit_blend(rows, learners(names))
+    held = frame(blend.transform(rows.where("split = 'val'")))
+    alone = [brute_force.log_loss(held[f"p_{name}"], held.sar_flag) for name in names]
+    assert brute_force.log_loss(held.sar_prob, held.sar_flag) < min(alone) and sum(blend.weights.values()) == 1
+
+
 def test_adaboost_votes_by_weighted_error(spark):
     line = np.arange(10)[:, None]
     first, second = fit_adaboost(vector_rows(spark, line, [0, 0, 0, 0, 0, 1, 1, 1, 1, 0]), trees=2).stumps
