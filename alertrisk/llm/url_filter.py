@@ -135,19 +135,22 @@ def _without_dot_segments(rooted: Column) -> Column:
 
 
 def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add to distinct URLs the ``rule`` that decides each and its ``verdict``, by a join on host suffixes."""
+    """Add to distinct URLs the ``rule`` that decides each and its ``verdict``.
+
+    A URL looks up each suffix of its host, with its path cut to each length that the rules of that suffix have.
+    So its work does not grow with their number, and the rules of a host are never gathered in one row.
+    """
     rules = rules.select("verdict", F.translate("host", _UPPER, _LOWER).alias("suffix"), F.col("path").alias("prefix"))
-    choices = (
-        f"collect_set(struct(length(suffix || prefix) AS length, verdict = '{ALLOW}' AS allows,"
-        " suffix || prefix AS rule, verdict, prefix))"
-    )
-    size = f"sum({NARROW_ROW_BYTES} + 3 * octet_length(suffix || prefix))"
-    by_host = settle(aggregate(rules.dropna(), ["suffix"], choices=choices, size=size))
-    hosts, labels, mean_size = by_host.selectExpr("count(*)", r"max(size(split(suffix, '\\.')))", "avg(size)").first()
+    choice = f"struct(length(suffix || prefix), verdict = '{ALLOW}', suffix || prefix AS rule, verdict)"
+    rules = settle(aggregate(rules.dropna(), ["suffix", "prefix"], choice=f"max({choice})"))
+    size = f"avg({NARROW_ROW_BYTES} + 3 * octet_length(choice.rule))"
+    count, labels, mean_size = rules.selectExpr("count(*)", r"max(size(split(suffix, '\\.')))", size).first()
+    bound = {"row_bytes": round(mean_size or 1), "at_most": count}
 
     urls = urls.select("url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     suffixes = f"array_distinct(transform(sequence(1, {labels or 1}), n -> substring_index(host, '.', -n)))"
     suffixed = urls.selectExpr("url", "path", f"explode({suffixes}) AS suffix")
-    fitted = attach(suffixed, by_host.drop("size"), ["suffix"], "left", row_bytes=round(mean_size or 1), at_most=hosts)
-    best = aggregate(fitted, ["url"], best="max(array_max(filter(choices, each -> startswith(path, each.prefix))))")
+    lengths = rules.selectExpr("suffix", "length(prefix) AS length").distinct()
+    cut = derive(attach(suffixed, lengths, ["suffix"], "left", **bound), prefix="left(path, coalesce(length, 0))")
+    best = aggregate(attach(cut, rules, ["suffix", "prefix"], "left", **bound), ["url"], best="max(choice)")
     return best.select("url", "best.rule", "best.verdict")

@@ -7,6 +7,7 @@ import pytest
 
 from alertrisk.llm.queries import URL_RULES, URL_RULINGS_SQL, url_verdicts
 from alertrisk.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from alertrisk.operators import joins
 from tests.llm import brute_force
 from tests.llm.corpus import bag, run_sql
 from tests.support import assert_same_rows, plan_of
@@ -34,6 +35,15 @@ def test_the_longest_rule_decides_odd_and_repeated_urls(spark):
     assert bag(judge_urls(pages, rule_table(spark, URL_RULES)).drop("blocked_alias")) == bag(expected)
 
 
+def test_a_long_block_list_for_one_host_is_joined(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+    rules = spark.sql(f"SELECT '{BLOCK}' verdict, 'big.test' host, '/' || id || '/' path FROM range(0, 50000, 2)")
+    pages = spark.range(3_000).selectExpr("id AS page_id", "'http://www.big.test/' || 7 * id || '/page' AS url")
+    expected = [(n, None if n % 2 else f"big.test/{7 * n}/") for n in range(3_000)]
+    assert bag(judge_urls(pages, rules), "page_id", "rule") == bag(expected)
+
+
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     def canonical(url):
         return f'<LINK href="{url}" rel=canonical>'
