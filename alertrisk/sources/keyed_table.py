@@ -16,6 +16,8 @@ from alertrisk.sources import paths
 DELETED = "deleted"
 DEFAULT_BUCKETS = 16
 MAX_CHANGES = 16
+# A compaction spares the oldest folders while each is this many times larger than all later ones together.
+_SPARED_RATIO = 4
 # A lookup reads whole pages, and names its keys to Parquet one by one, a few hundred to a scan.
 PAGE_ROWS = 256
 MAX_LOOKUP_KEYS = 4096
@@ -23,7 +25,7 @@ _KEYS_PER_SCAN = 256
 # A row's ``slot`` is its bucket, followed by this many bits of the hash of its first key.
 _HASH_BITS = 40
 
-_COMMIT = re.compile(r"(\d{10})-(snapshot|changes|compacted)-of-(\d+)")
+_COMMIT = re.compile(r"(\d{10})-(snapshot|changes|compacted)(?:-after-(?P<spared>\d+))?-of-(?P<buckets>\d+)")
 _BUCKET = re.compile(r"bucket=(\d+)")
 
 
@@ -33,8 +35,10 @@ class KeyedTable:
     A row's bucket follows from a hash of its first key. An upsert writes only its own rows, and counts once
     Spark has marked its folder complete, so a stop leaves the old table or the new one. Changes hold whole
     rows, which makes repeating an upsert harmless. A bucket with over ``MAX_CHANGES`` of them is compacted
-    by itself. The first write fixes the number of ``buckets``; choose it so that one holds about a gigabyte.
-    Its files are sorted by that hash and cut into short pages, so that a key can be read without its bucket.
+    by itself, but its base is rewritten only once the changes have grown in proportion to it.
+
+    The first write fixes the number of ``buckets``; choose it so that one holds about a gigabyte. Files are
+    sorted by the hash of the first key and cut into short pages, so that a key can be read without its bucket.
 
     With a ``retention`` above 0, the folders that this object has written itself are removed that many
     upserts after a compaction has superseded them. Those of earlier runs always stay.
@@ -50,7 +54,7 @@ class KeyedTable:
         retention: int = 0,
     ):
         self._spark, self._root, self._keys, self._schema = spark, root, list(keys), schema
-        self._buckets = next((int(commit[3]) for commit in self._commits()), buckets)
+        self._buckets = next((int(commit["buckets"]) for commit in self._commits()), buckets)
         self._bucket_of_row = f"int(pmod(xxhash64(string({self._keys[0]})), {self._buckets}))"
         leading_bits = f"shiftrightunsigned(xxhash64(string({self._keys[0]})), {64 - _HASH_BITS})"
         self._slot_of_row = f"shiftleft(bigint({self._bucket_of_row}), {_HASH_BITS}) + {leading_bits}"
@@ -87,12 +91,26 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Apply at most one row per key, and return them as stored. A true ``DELETED`` column removes a key."""
         stored = self._commit("changes", changes)
-        if cluttered := [folders for folders in self._live_folders().values() if len(folders) > MAX_CHANGES]:
-            self._commit("compacted", self._merge(cluttered))
+        self._compact()
         if self._retention:
             self._expire_own_folders()
         return stored
 
+    def _compact(self) -> None:
+        """Merge the newer folders of cluttered buckets. Their deletions stay on record while older folders do."""
+        by_spared = defaultdict(list)
+        for folders in self._live_folders().values():
+            if len(folders) > MAX_CHANGES:
+                sizes, spared = [paths.signature(self._spark, folder)[0] for folder in folders], 0
+                while spared < len(folders) - 2 and sizes[spared] > _SPARED_RATIO * sum(sizes[spared + 1 :]):
+                    spared += 1
+                by_spared[spared].append(folders[spared:])
+        for spared, buckets in by_spared.items():
+            if spared:
+                self._commit(f"compacted-after-{spared}", self._latest(buckets))
+            else:
+                self._commit("compacted", self._merge(buckets))
+
     def _expire_own_folders(self) -> None:
         live = {folder for folders in self._live_folders().values() for folder in folders}
         for folder in self._own_folders.keys() - live:
@@ -110,7 +128,10 @@ class KeyedTable:
         return self._merge([live[bucket] for bucket in buckets], f"{pushed} AND {exact}")
 
     def _merge(self, buckets: Iterable[list[str]], wanted: str = "true") -> DataFrame:
-        """Only the changes are ranked; the bases are merely filtered by their keys."""
+        return self._latest(buckets, wanted).where(f"NOT {DELETED}").drop(DELETED)
+
+    def _latest(self, buckets: Iterable[list[str]], wanted: str = "true") -> DataFrame:
+        """The last row of each key. Only the changes are ranked; the bases are merely filtered by their keys."""
         buckets = list(buckets)
         schema = StructType(list(self._schema)).add(DELETED, "boolean").add("commit_no", "long").add("slot", "long")
         rows = self._scan([folders[0] for folders in buckets], schema).where(wanted)
@@ -119,7 +140,7 @@ class KeyedTable:
             newest = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY commit_no DESC)"
             latest = derive(changes, recency=newest).where("recency = 1").drop("recency")
             rows = latest.unionByName(rows.join(changes, self._keys, "left_anti"))
-        return rows.where(f"NOT {DELETED}").drop(DELETED, "commit_no", "slot")
+        return rows.drop("commit_no", "slot")
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*folders) if folders else self._spark.createDataFrame([], schema)
@@ -143,8 +164,9 @@ class KeyedTable:
                 continue
             if commit[2] == "snapshot":
                 live.clear()
+            spared = None if commit[2] == "changes" else int(commit["spared"] or 0)
             for bucket, folder in contents.items():
-                live[bucket] = [*live[bucket], folder] if commit[2] == "changes" else [folder]
+                live[bucket] = [*live[bucket][:spared], folder]
         return live
 
     def _commit(self, kind: str, rows: DataFrame) -> DataFrame:

@@ -55,6 +55,19 @@ def test_lookups_see_updates_and_deletes(spark, tmp_path, monkeypatch, max_keys)
     assert table.look_up(wanted.limit(0)).isEmpty()
 
 
+def test_small_changes_are_compacted_without_rewriting_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGES", 2)
+    table = KeyedTable(spark, str(tmp_path), ["cust_id", "day"], customer_days(spark, 1).schema, buckets=1)
+    table.replace(customer_days(spark, 3_000))
+    for day in range(3):
+        table.upsert(customer_days(spark, 1).where(f"day = {day}").selectExpr("*", "day != 1 AS deleted"))
+    reopened = KeyedTable(spark, str(tmp_path), ["cust_id", "day"], customer_days(spark, 1).schema)
+    assert len([*tmp_path.glob("*-compacted-after-1-*")]) == 2 and not any(tmp_path.glob("*-compacted-of-*"))
+    assert sorted(row.day for row in reopened.look_up(customer_days(spark, 1)).collect()) == [1, *range(3, 10)]
+    reopened.upsert(customer_days(spark, 2_000).where("day > 0"))
+    assert any(tmp_path.glob("*-compacted-of-*")) and reopened.read().count() == 29_999
+
+
 def test_files_without_slots_are_still_found(spark, tmp_path):
     rows = customer_days(spark, 3)
     stored = rows.selectExpr("*", "false AS deleted", "1L AS commit_no", "0 AS bucket")
