@@ -109,6 +109,10 @@ class Recipe:
     scaling: tuple[str, ...] = (MINMAX,)
     variance: float | None = 0.9
 
+    def simplified(self) -> Recipe:
+        """The same recipe without the scaling steps that the last one undoes."""
+        return replace(self, scaling=self.scaling[-1:])
+
     def fit(self, rows: DataFrame) -> Projection:
         """Learn the recipe from ``features`` in one pass."""
         nothing_learnt = Projection() if self.variance is None else _NO_AXES
