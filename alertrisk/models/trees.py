@@ -40,11 +40,12 @@ from alertrisk.operators.splits import draw_at_most
 from alertrisk.session import task_count
 
 MAX_TRAINING_ROWS = 200_000
-# Some 20 MB at 144 features. A smaller budget takes more passes over the rows, and a larger one more memory.
-BRANCH_ROWS = 16_384
+# Some 10 MB at 144 features. A smaller budget takes more passes over the rows, and a larger one more memory.
+BRANCH_ROWS = 8_192
 FOREST_DEPTH = 30
 
-_ROWS_PER_TASK = 10_000
+# A task's histograms are as large for few rows as for many, so the rows are not spread more thinly on a larger cluster.
+_ROWS_PER_TASK = 4_000
 _LOTS_PER_TASK = 16
 
 
@@ -111,7 +112,7 @@ def _width(rows: DataFrame) -> int:
 def _examples(rows: DataFrame, sizes: ClassSizes, max_rows: int, seed: int) -> DataFrame:
     """The rows of the fit, spread over the tasks, with a ``ticket`` drawn from their content."""
     examples = rows.selectExpr("features", "sar_flag", f"{shuffle_key(seed, 'trees', '*')} AS ticket")
-    tasks = task_count(rows.sparkSession, min(sum(sizes), max_rows), _ROWS_PER_TASK)
+    tasks = max(math.ceil(min(sum(sizes), max_rows) / _ROWS_PER_TASK), 2)
     return draw_at_most(examples, max_rows, dict(enumerate(sizes))).repartition(tasks, "ticket")
 
 
