@@ -8,4 +8,4 @@ def test_a_job_writes_its_result(spark, tiny_dir, tmp_path):
     main(["fingerprints", tiny_dir, str(tmp_path / "out")])
     written = pd.read_parquet(tmp_path / "out")
     assert sorted(written.doc_id) == sorted(doc_id for doc_id, _ in supplied_documents(tiny_dir))
-    assert list(written.columns) == ["doc_id", "fingerprint"]
+    assert list(written.columns) == ["doc_id", "fingerprint", "text_hash"]
