@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any, TypeVar
 
 import numpy as np
@@ -190,6 +190,11 @@ class Blocks:
     def __init__(self, rows: DataFrame):
         self._blocks = materialize(map_batches(rows, lambda batch: [{"block": [to_block(batch)]}], "block binary"))
 
+    @cached_property
+    def tasks(self) -> int:
+        """The number of tasks that a pass takes."""
+        return self._blocks.rdd.getNumPartitions()
+
     def sum(
         self,
         measure: Callable[[pa.Table], Iterable[tuple[Hashable, Summary]]],

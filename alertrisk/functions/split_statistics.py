@@ -5,6 +5,7 @@ Each is of bounded size, and merging them gives the same in any order and under
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +56,40 @@ def histogram(bins: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.n
     return np.array([np.bincount(cells, amount, np.prod(shape)).reshape(shape) for amount in amounts], np.int32)
 
 
+def tally(bins: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> bytes:
+    """Some rows as their ``histogram``, or as a list of their bins, weights and labels if that is shorter.
+
+    A task that has a few rows each of very many leaves thus sends bytes in proportion to its rows.
+    """
+    if len(weights) * (len(bins) + 2) >= _histogram_bytes(len(bins)):
+        return histogram(bins, weights, labels).tobytes()
+    return np.vstack([bins, weights.astype(np.uint8), labels.astype(np.uint8)]).tobytes("F")
+
+
+def merge_tallies(tallies: Iterable[bytes], features: int) -> bytes:
+    """One ``tally`` of the rows of several."""
+    tallies = list(tallies)
+    if sum(map(len, tallies)) < _histogram_bytes(features):
+        return b"".join(tallies)
+    return sum_tallies(tallies, features).tobytes()
+
+
+def sum_tallies(tallies: Iterable[bytes], features: int) -> np.ndarray:
+    """The ``histogram`` of the rows of several tallies."""
+    totals = np.zeros((3, features, CUTS + 1), np.int32)
+    for own in tallies:
+        if len(own) == totals.nbytes:
+            totals += np.frombuffer(own, np.int32).reshape(totals.shape)
+        else:
+            listed = np.frombuffer(own, np.uint8).reshape(-1, features + 2).T
+            totals += histogram(listed[:-2], *listed[-2:])
+    return totals
+
+
+def _histogram_bytes(features: int) -> int:
+    return 3 * features * (CUTS + 1) * np.dtype(np.int32).itemsize
+
+
 def best_split(totals: np.ndarray) -> Split | None:
     """The threshold of a ``histogram`` that leaves the least Gini impurity, if any parts its rows."""
     below = np.cumsum(totals, axis=2, dtype=np.int64)

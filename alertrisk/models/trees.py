@@ -4,16 +4,18 @@ All tasks grow the tops of the trees together, from summed histograms, until eac
 at most. The rows are then shuffled by tree and branch, and tasks finish the branches with exact thresholds. So
 no task holds more than that many training rows as a group, however many there are and however unevenly they split.
 
-A finished tree has about as many nodes as training rows, and scoring needs the whole model in every executor.
-``max_rows`` bounds that size: beyond it, a seeded draw from each class is used. No leaf is merged or given a
-minimum size, and every alert is scored.
+The nodes of a finished tree grow with its training rows, so the branches are measured where they are. Up to
+``shard_bytes`` of them are joined into a model that every task gets, which scores without a shuffle. More stay in
+a table and give the same scores as ``ShardedTrees``. Every task still needs the trunks, which have at most two
+nodes per level and ``branch_rows`` rows. ``max_rows`` bounds those: beyond it, a seeded draw from each class is
+used. No leaf is merged or given a minimum size, and every alert is scored.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -33,18 +35,21 @@ from alertrisk.functions.batches import (
     to_matrix,
 )
 from alertrisk.functions.draws import DEFAULT_SEED, shuffle_key
-from alertrisk.functions.tree_growth import NODE, TreeGrower, find_leaves, graft
+from alertrisk.functions.tree_growth import NODE, TreeGrower, find_leaves
 from alertrisk.models.base import ClassSizes, Model, with_score
+from alertrisk.models.tree_shards import ROUTING_NODE, ShardedTrees, grafted
 from alertrisk.models.trunks import Growth, Trunks, grow_trunks
+from alertrisk.operators.joins import attach
 from alertrisk.operators.splits import draw_at_most
-from alertrisk.session import task_count
+from alertrisk.session import materialize, task_count
 
-MAX_TRAINING_ROWS = 200_000
+MAX_TRAINING_ROWS = 5_000_000
+SHARD_BYTES = 32 << 20
 # Some 10 MB at 144 features. A smaller budget takes more passes over the rows, and a larger one more memory.
 BRANCH_ROWS = 8_192
 FOREST_DEPTH = 30
 
-# A task's histograms are as large for few rows as for many, so the rows are not spread more thinly on a larger cluster.
+# A histogram saves nothing on fewer rows, so they are not spread more thinly on a larger cluster.
 _ROWS_PER_TASK = 4_000
 _LOTS_PER_TASK = 16
 
@@ -79,14 +84,19 @@ class Forest:
 
 
 def fit_decision_tree(
-    rows: DataFrame, max_rows: int = MAX_TRAINING_ROWS, seed: int = DEFAULT_SEED, branch_rows: int = BRANCH_ROWS
+    rows: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    seed: int = DEFAULT_SEED,
+    branch_rows: int = BRANCH_ROWS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> Model:
     """One tree, grown until each leaf is pure or holds only equal vectors."""
     sizes = ClassSizes.of(rows)
     if constant := sizes.constant_model(leaf="0L"):
         return constant
     growth = Growth(1, False, _width(rows), math.inf, branch_rows, seed)
-    return Tree(_grow(_examples(rows, sizes, max_rows, seed), growth))
+    grown = _grow(_examples(rows, sizes, max_rows, seed), growth, shard_bytes)
+    return replace(grown, names_leaf=True) if isinstance(grown, ShardedTrees) else Tree(grown)
 
 
 def fit_random_forest(
@@ -96,13 +106,15 @@ def fit_random_forest(
     max_rows: int = MAX_TRAINING_ROWS,
     seed: int = DEFAULT_SEED,
     branch_rows: int = BRANCH_ROWS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> Model:
     """Trees on Poisson bootstrap samples, each split choosing among the square root of the features."""
     sizes = ClassSizes.of(rows)
     if constant := sizes.constant_model():
         return constant
     growth = Growth(trees, True, math.isqrt(_width(rows)), depth, branch_rows, seed)
-    return Forest(_grow(_examples(rows, sizes, max_rows, seed), growth), np.arange(trees))
+    grown = _grow(_examples(rows, sizes, max_rows, seed), growth, shard_bytes)
+    return grown if isinstance(grown, ShardedTrees) else Forest(grown, np.arange(trees))
 
 
 def _width(rows: DataFrame) -> int:
@@ -116,8 +128,11 @@ def _examples(rows: DataFrame, sizes: ClassSizes, max_rows: int, seed: int) -> D
     return draw_at_most(examples, max_rows, dict(enumerate(sizes))).repartition(tasks, "ticket")
 
 
-def _grow(examples: DataFrame, growth: Growth) -> np.ndarray:
-    """The nodes of all trees, starting with their roots. A group is a ``lot`` of branches that grow side by side."""
+def _grow(examples: DataFrame, growth: Growth, shard_bytes: int) -> np.ndarray | ShardedTrees:
+    """The nodes of all trees, starting with their roots, or their shards if they are too large.
+
+    A group is a ``lot`` of branches that grow side by side.
+    """
     spark, blocks = examples.sparkSession, Blocks(examples)
     trunks = grow_trunks(blocks, growth)
     branches, lots = _lots(trunks, task_count(spark))
@@ -136,13 +151,19 @@ def _grow(examples: DataFrame, growth: Growth) -> np.ndarray:
         grower = TreeGrower(to_matrix(members["features"]), members["label"].to_numpy())
         rng, depths = np.random.default_rng([growth.seed, leaves[0]]), growth.depth - trunks.nodes["depth"][leaves]
         nodes = grower.grow(members["weight"].to_numpy(), rng, growth.per_split, depths, roots)
-        return {"leaves": [leaves], "nodes": [nodes.tobytes()]}
+        return {"lot": lot["lot"][:1], "leaves": [leaves], "nodes": [nodes.tobytes()]}
 
     tasks = task_count(spark, lots.max(initial=0) + 1, _LOTS_PER_TASK)
     dealt = blocks.map(deal, "lot int, block binary").repartitionById(tasks, "lot")
-    grown = sorted(map_groups(dealt, "lot", finish, "leaves array<bigint>, nodes binary").collect())
-    tops = trunks.nodes[list(NODE.names)].astype(NODE)
-    return graft(tops, [(leaves, np.frombuffer(nodes, NODE)) for leaves, nodes in grown])
+    grown = materialize(map_groups(dealt, "lot", finish, "lot int, leaves array<bigint>, nodes binary"))
+    sizes = grown.selectExpr("lot", "octet_length(nodes) AS size").toArrow().sort_by("lot")["size"].to_pylist()
+    if sum(sizes) <= shard_bytes:
+        return grafted(trunks.nodes, grown.toArrow())
+
+    shards = _fill_in_turn(sizes, shard_bytes)
+    places = spark.createDataFrame(pa.table({"lot": np.arange(len(shards), dtype=np.int32), "shard": shards}))
+    grown = attach(grown, places, ["lot"], at_most=len(shards))
+    return ShardedTrees(_routing(trunks, branches, shards[lots]), growth.trees, grown)
 
 
 def _lots(trunks: Trunks, tasks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,8 +171,23 @@ def _lots(trunks: Trunks, tasks: int) -> tuple[np.ndarray, np.ndarray]:
     branches = np.flatnonzero(trunks.nodes["open"])
     branches = branches[np.argsort(trunks.nodes["tree"][branches], kind="stable")]
     sizes = trunks.nodes["rows"][branches].tolist()
-    room, lots, lot, load = min(trunks.growth.branch_rows, sum(sizes) / tasks), [], -1, math.inf
+    return branches, _fill_in_turn(sizes, min(trunks.growth.branch_rows, sum(sizes) / tasks))
+
+
+def _fill_in_turn(sizes: list[int], room: float) -> np.ndarray:
+    """The bin of each item, where a new bin is begun whenever the next item would exceed its ``room``."""
+    bins, current, load = [], -1, math.inf
     for size in sizes:
-        lot, load = (lot, load + size) if load + size <= room else (lot + 1, size)
-        lots.append(lot)
-    return branches, np.array(lots, np.int64)
+        current, load = (current, load + size) if load + size <= room else (current + 1, size)
+        bins.append(current)
+    return np.array(bins, np.int32)
+
+
+def _routing(trunks: Trunks, branches: np.ndarray, shards: np.ndarray) -> np.ndarray:
+    """The trunks with the shard of each branch. A closed leaf takes that of the branch before it."""
+    nodes, by_tree = np.zeros(len(trunks.nodes), ROUTING_NODE), np.argsort(trunks.nodes["tree"], kind="stable")
+    for name in (*NODE.names, "tree"):
+        nodes[name] = trunks.nodes[name]
+    nodes["shard"][branches] = shards
+    nodes["shard"][by_tree] = np.maximum.accumulate(nodes["shard"][by_tree])
+    return nodes

@@ -1,13 +1,14 @@
 """Grow the tops of many trees at once across tasks, until every branch is small enough for one task.
 
 The training rows stay where they are. In each pass, tasks send their rows down all trees and count them per
-crowded leaf, candidate feature and threshold. Those histograms are shuffled by leaf and summed, and only the
-chosen splits reach the driver. A row's weight in a bootstrap sample is a hash of its ticket and the tree, so
-it is never stored, and a task that runs again counts the same.
+crowded leaf, candidate feature and threshold. Those tallies are shuffled by leaf and summed in stages, so that
+not even a root's all meet in one task, and only the chosen splits reach the driver. A row's weight in a bootstrap
+sample is a hash of its ticket and the tree, so it is never stored, and a task that runs again counts the same.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from heapq import heappop, heappush
@@ -16,9 +17,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
-from alertrisk.functions.batches import Blocks, Columns, map_partitions, to_matrix
+from alertrisk.functions.batches import MERGE_FAN_IN, Blocks, Columns, map_partitions, to_matrix
 from alertrisk.functions.draws import poisson_counts
+from alertrisk.functions.expressions import derive
 from alertrisk.functions.split_statistics import (
     CUTS,
     REPORTS,
@@ -26,13 +29,16 @@ from alertrisk.functions.split_statistics import (
     WEIGHT,
     best_split,
     first_values,
-    histogram,
+    merge_tallies,
+    sum_tallies,
+    tally,
     to_bins,
 )
 from alertrisk.functions.tree_growth import NODE
 
 # ``rows`` counts a node's distinct training rows. A leaf is ``open`` while it may still be split.
 _TRUNK_NODE = np.dtype([*NODE.descr, ("tree", "i4"), ("depth", "i4"), ("rows", "i8"), ("open", "?")])
+_TALLIES = "leaf bigint, origin bigint, tally binary"
 _SPLITS = "leaf bigint, feature int, threshold double, sides array<bigint>"
 
 
@@ -73,18 +79,18 @@ class Trunks:
     def members(self, block: pa.Table, leaves: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Those ``leaves`` that rows of a block reach, by tree and number, with these rows' positions and weights."""
         columns, wanted = np.ascontiguousarray(to_matrix(block["features"]).T), set(leaves.tolist())
-        splits = self.nodes[["left", "feature", "threshold"]].tolist()
+        splits = self.nodes[["left", "feature", "threshold"]]
         for tree in np.unique(self.nodes["tree"][leaves]).tolist():
             weights = self.growth.weights(block, tree)
-            waiting = [(tree, weights > 0)]
+            waiting = [(tree, np.flatnonzero(weights))]
             while waiting:
-                node, reached = heappop(waiting)
-                left, feature, threshold = splits[node]
-                if left >= 0:
-                    low = columns[feature] <= threshold
-                    heappush(waiting, (left, reached & low))
-                    heappush(waiting, (left + 1, reached & ~low))
-                elif node in wanted and len(rows := np.flatnonzero(reached)):
+                node, rows = heappop(waiting)
+                left, feature, threshold = splits.item(node)
+                if len(rows) and left >= 0:
+                    low = columns[feature].take(rows) <= threshold
+                    heappush(waiting, (left, rows[low]))
+                    heappush(waiting, (left + 1, rows[~low]))
+                elif len(rows) and node in wanted:
                     yield node, rows, weights[rows]
 
     def candidates(self, leaf: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,22 +159,42 @@ def _best_splits(blocks: Blocks, trunks: Trunks, leaves: np.ndarray) -> pa.Table
 
     def count(block: pa.Table) -> Iterator[Columns]:
         vectors, labels = to_matrix(block["features"]), block["sar_flag"].to_numpy()
-        shared = to_bins(vectors, trunks.cuts)
+        shared, tallies = to_bins(vectors, trunks.cuts), {}
         for leaf, rows, weights in trunks.members(block, leaves):
             features, cuts = trunks.candidates(leaf)
             bins = to_bins(vectors[rows][:, features], cuts) if leaf in trunks.ranges else shared[features][:, rows]
-            yield {"leaf": [leaf], "totals": [histogram(bins, weights, labels[rows]).tobytes()]}
+            tallies[leaf] = tally(bins, weights, labels[rows])
+        origin = [TaskContext.get().partitionId()] * len(tallies)
+        yield {"leaf": list(tallies), "origin": origin, "tally": list(tallies.values())}
+
+    def merge(batches: Iterator[pa.Table]) -> Iterator[Columns]:
+        for (leaf, origin), tallies in _runs(batches):
+            merged = merge_tallies(tallies, len(trunks.candidates(leaf)[0]))
+            yield {"leaf": [leaf], "origin": [origin], "tally": [merged]}
 
     def choose(batches: Iterator[pa.Table]) -> Iterator[Columns]:
-        for leaf, parts in groupby((part for batch in batches for part in batch.to_pylist()), itemgetter("leaf")):
+        for (leaf, _), tallies in _runs(batches):
             features, cuts = trunks.candidates(leaf)
-            totals = sum(np.frombuffer(part["totals"], np.int32).astype(np.int64) for part in parts)
-            if split := best_split(totals.reshape(3, len(features), CUTS + 1)):
+            if split := best_split(sum_tallies(tallies, len(features))):
                 chosen = {"feature": [features[split.choice]], "threshold": [cuts[split.choice, split.cut]]}
                 yield {"leaf": [leaf], **chosen, "sides": [split.sides.ravel()]}
 
-    histograms = blocks.map(count, "leaf bigint, totals binary").repartition("leaf").sortWithinPartitions("leaf")
-    return map_partitions(histograms, choose, _SPLITS).toArrow().sort_by("leaf")
+    tallies, origins = blocks.map(count, _TALLIES), blocks.tasks
+    while origins > MERGE_FAN_IN:
+        tallies, origins = map_partitions(_gathered(tallies), merge, _TALLIES), math.ceil(origins / MERGE_FAN_IN)
+    return map_partitions(_gathered(tallies), choose, _SPLITS).toArrow().sort_by("leaf")
+
+
+def _gathered(tallies: DataFrame) -> DataFrame:
+    """Bring a leaf's tallies together, those of ``MERGE_FAN_IN`` origins in each place."""
+    tallies = derive(tallies, origin=f"origin DIV {MERGE_FAN_IN}")
+    return tallies.repartition("leaf", "origin").sortWithinPartitions("leaf", "origin")
+
+
+def _runs(batches: Iterator[pa.Table]) -> Iterator[tuple[tuple[int, int], Iterator[bytes]]]:
+    """The gathered tallies by leaf and origin."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return ((key, map(itemgetter("tally"), run)) for key, run in groupby(rows, itemgetter("leaf", "origin")))
 
 
 def _with_children(nodes: np.ndarray, splits: pa.Table, growth: Growth) -> np.ndarray:

@@ -1,4 +1,6 @@
 from collections import Counter
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -6,9 +8,9 @@ import pytest
 
 from alertrisk.functions.batches import from_block, map_batches
 from alertrisk.functions.draws import DEFAULT_SEED, poisson_counts, shuffle_key
-from alertrisk.functions.split_statistics import CUTS, first_values
+from alertrisk.functions.split_statistics import CUTS, first_values, histogram, merge_tallies, sum_tallies, tally
 from alertrisk.functions.tree_growth import TreeGrower, find_leaves
-from alertrisk.models import trees
+from alertrisk.models import tree_shards, trees, trunks
 from alertrisk.models.persistence import load_model, save_model
 from alertrisk.models.trees import fit_decision_tree, fit_random_forest
 from alertrisk.sources.store import Store
@@ -143,3 +145,60 @@ def test_tree_grows_past_the_depth_limit_of_spark(spark):
     rows = vector_rows(spark, np.eye(200)[:, :45], np.arange(200) < 45)
     scores = frame(fit_decision_tree(rows).transform(rows))
     assert scores.sar_prob.tolist() == scores.sar_flag.tolist() and scores.leaf.nunique() == 46
+
+
+def test_tallies_of_any_size_sum_to_the_histogram_and_are_no_larger_than_their_rows():
+    rng = np.random.default_rng(26)
+    bins, weights, labels = rng.integers(0, 256, (12, 9000), np.uint8), *rng.integers([1, 0], [17, 2], (9000, 2)).T
+    whole, parts = histogram(bins, weights, labels), np.split(np.arange(9000), [1, 40, 2673, 5307])
+    tallies = [tally(bins[:, part], weights[part], labels[part]) for part in parts]
+    assert [len(own) for own in tallies] == [min(14 * len(part), whole.nbytes) for part in parts]
+    for count in range(1, 6):
+        merged = merge_tallies(tallies[:count], 12)
+        assert len(merged) <= whole.nbytes and (sum_tallies([merged, *tallies[count:]], 12) == whole).all()
+
+
+def test_summing_tallies_in_stages_grows_the_same_trees(spark, monkeypatch):
+    rng = np.random.default_rng(27)
+    rows = vector_rows(spark, rng.normal(size=(500, 9)), rng.random(500) < 0.3)
+    monkeypatch.setattr(trees, "_ROWS_PER_TASK", 100)
+    at_once = fit_random_forest(rows, trees=3, depth=2, branch_rows=1)
+    monkeypatch.setattr(trunks, "MERGE_FAN_IN", 2)
+    assert fit_random_forest(rows, trees=3, depth=2, branch_rows=1).nodes.tolist() == at_once.nodes.tolist()
+
+
+@pytest.fixture(scope="module")
+def crowded_rows(spark):
+    """A third of these rows have one vector."""
+    rng = np.random.default_rng(28)
+    vectors = rng.normal(size=(900, 4)) * (np.arange(900) % 3 > 0)[:, None]
+    return vector_rows(spark, vectors, vectors[:, 0] + rng.normal(size=900) > 0.5)
+
+
+@pytest.mark.parametrize("fit", [fit_decision_tree, partial(fit_random_forest, trees=6)], ids=["tree", "forest"])
+def test_sharded_trees_score_like_whole_ones_also_after_saving(spark, crowded_rows, tmp_path, fit):
+    store, whole = Store(spark, str(tmp_path)), fit(crowded_rows, branch_rows=500)
+    save_model(store, "trees", fit(crowded_rows, branch_rows=500, shard_bytes=4_000))
+    sharded = load_model(store, "trees")
+    assert len(set(sharded.trunks["shard"])) > 1 and len(sharded.trunks) < len(whole.nodes) / 5
+
+    expected, scores = frame(whole.transform(crowded_rows)), frame(sharded.transform(crowded_rows))
+    assert list(scores) == list(expected) and scores.sar_prob[::3].nunique() == 1
+    np.testing.assert_allclose(scores.sar_prob, expected.sar_prob, rtol=1e-14)
+    if fit is fit_decision_tree:
+        assert (pd.factorize(scores.leaf)[0] == pd.factorize(expected.leaf)[0]).all()
+
+
+def test_a_busy_shard_has_many_servers_and_a_row_visits_it_once(crowded_rows, monkeypatch):
+    forest, meet, groups = fit_random_forest(crowded_rows, trees=20, shard_bytes=40_000), tree_shards.map_cogroups, []
+
+    def recording(visits, copies, keys, *others):
+        sizes = copies.selectExpr(*keys, "octet_length(nodes) AS size").groupBy(*keys).sum("size")
+        groups.extend(visits.groupBy(*keys).count().join(sizes, keys).drop(*keys).collect())
+        return meet(visits, copies, keys, *others)
+
+    monkeypatch.setattr(tree_shards, "map_cogroups", recording)
+    assert replace(forest, visitors_per_server=200).transform(crowded_rows.union(crowded_rows)).count() == 1800
+    (visitors, sizes), shards = zip(*groups), len(set(forest.trunks["shard"]))
+    assert max(visitors) < 260 and max(sizes) <= 40_000 and sum(visitors) == 1800 * shards and 1 < shards < 6
+    assert forest.transform(crowded_rows.where("alert_key < 0")).count() == 0
