@@ -15,6 +15,7 @@ from alertrisk.plans.experiments import run_grid, run_kfold_ensemble
 from alertrisk.plans.feature_table import run_feature_table, run_strict_feature_table
 from alertrisk.plans.model_search import run_model_search
 from alertrisk.plans.new_alerts import fit_two_stage_scorer, score_new_alerts
+from alertrisk.plans.precedents import run_precedents
 from alertrisk.plans.refresh import refresh_features, store_features_as_of
 from alertrisk.plans.streams import stream_alerts, stream_baselines, stream_scores, stream_totals
 from alertrisk.plans.training import run_holdout_training, run_prune_and_refit, score_waiting_alerts, train_scorer
@@ -27,6 +28,7 @@ JOBS: dict[str, Callable] = {
     "load": load_extracts,
     "load-deliveries": load_deliveries,
     "drilldown": run_drilldown,
+    "precedents": run_precedents,
     "features": run_feature_table,
     "strict-features": run_strict_feature_table,
     "features-as-of": store_features_as_of,

@@ -1,10 +1,13 @@
-"""The nearest-neighbour graph of a whole table, to a measured recall and at a bounded cost per row and pass.
+"""Near neighbours within a table or between two, to a measured recall and at a bounded cost per row and pass.
 
 An exact search visits more cells per row the more cells there are. Here, a pass cuts the rows into small cells
 along fresh random directions, and each cell gathers its residents and all their neighbours so far. Comparing
 those with each other tries the neighbours of neighbours (Dong, Charikar and Li, 2011), while a vector crosses
 the shuffle once per cell that wants it rather than once per pair.
 
+A join refines the graph of both tables together. A query outside the corpus is nobody's neighbour, so no other
+cell gathers it; its own cell makes up for that by also gathering the neighbours of its nearest finds.
+
 After each pass, a bounded sample of rows is held against its exact neighbours, which tells when to stop.
 """
 
@@ -12,7 +15,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,27 +24,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertrisk.functions.batches import Columns, columns_of, map_batches, map_groups, summarize, to_lists, to_matrix
-from alertrisk.functions.block_search import BlockSearch
+from alertrisk.functions.batches import (
+    Columns,
+    columns_of,
+    map_batches,
+    map_groups,
+    summarize,
+    to_lists,
+    to_matrix,
+    with_space,
+)
+from alertrisk.functions.block_search import NEIGHBOUR, BlockSearch
 from alertrisk.functions.draws import DEFAULT_SEED, shuffle_key
-from alertrisk.functions.expressions import aggregate, first_per_group
+from alertrisk.functions.expressions import aggregate, derive, first_per_group, stack
 from alertrisk.operators.cells import CellTree, fit_cells, leaf_size
 from alertrisk.operators.joins import NARROW_ROW_BYTES, attach
 from alertrisk.operators.neighbours import MAX_CELL_ROWS, nearest_neighbours, thin_copies
-from alertrisk.session import materialize, vector_task_count
+from alertrisk.session import concurrently, materialize, vector_task_count
 
 log = logging.getLogger(__name__)
 
 _EDGES = "alert_key bigint, neighbour_alert_key bigint, distance double, rank int"
 _DIRECTIONS = 32
 _CELLS_PER_REGION = 8
+# With fewer edges per row, the neighbours of neighbours lead too seldom to better ones.
+_MIN_EDGES = 10
+# A query outside the corpus tries the neighbours of this many of its nearest finds.
+_GUIDES = 4
 
 
 @dataclass(frozen=True)
 class GraphSettings:
     """Passes go on until ``probes`` random rows show at least this ``recall``, after two standard errors are taken off.
 
-    A cell has about ``cell_rows`` residents at most, and so gathers no more than ``k + 1`` times as many rows.
+    A cell has about ``cell_rows`` residents at most, and gathers a bounded number of rows for each of them.
     """
 
     recall: float = 0.95
@@ -72,34 +89,88 @@ def neighbour_graph(rows: DataFrame, k: int, settings: GraphSettings = GraphSett
     Rows that the passes leave short of neighbours get theirs by exact search, as do the many copies of one vector.
     So do all rows if ``max_passes`` do not reach the recall: a hard input costs time, but never quality.
     """
-    rows = rows.selectExpr("0 AS space", "alert_key", "features")
-    sites, sizes, widths = thin_copies(rows, ["alert_key"], k + 1)
-    edges, passes = rows.sparkSession.createDataFrame([], _EDGES), []
-    if sizes.get(0, 0) > k:
-        edges, passes = _Refinement(sites, sizes[0], widths[0], k, settings).run(edges)
-
-    complete = edges.where(f"rank = {k}").select("alert_key")
-    lacking = materialize(rows.join(complete, "alert_key", "left_anti"))
+    rows = _vectors(rows)
+    sites = thin_copies(rows, ["alert_key"], k + 1)[0]
+    return _search(derive(sites, asks="true", findable="true"), rows, rows, k, settings)
+
+
+def approximate_join(
+    queries: DataFrame, corpus: DataFrame, k: int, settings: GraphSettings = GraphSettings()
+) -> NeighbourGraph:
+    """Like ``neighbour_graph``, but only the ``queries`` get neighbours, and only rows of ``corpus`` are ones.
+
+    Keys are unique in each table, and a key in both names the same row, which is not its own neighbour. The
+    recall is that of the queries. Any number of them may crowd around one corpus row.
+    """
+    queries, corpus = _vectors(queries), _vectors(corpus)
+    asking, findable = (thin_copies(rows, ["alert_key"], k + 1)[0] for rows in (queries, corpus))
+    roles = stack([derive(asking, asks="true", findable="false"), derive(findable, asks="false", findable="true")])
+    sites = aggregate(
+        roles, ["space", "alert_key"], features="first(features)", asks="any(asks)", findable="any(findable)"
+    )
+    return _search(materialize(sites), queries, corpus, k, settings)
+
+
+def near_neighbours(
+    queries: DataFrame, corpus: DataFrame, k: int, recall: float = 1.0, vectors: bool = False
+) -> DataFrame:
+    """The columns of ``nearest_neighbours``, with at least the share ``recall`` of true neighbours in each space.
+
+    At 1 the search is exact. Below, it is an ``approximate_join``, whose cost grows more slowly with the corpus.
+    """
+    if recall >= 1:
+        return nearest_neighbours(queries, corpus, k, vectors=vectors)
+    queries, corpus = with_space(queries), with_space(corpus)
+    widths = dict(aggregate(queries, ["space"], width="max(size(features))").collect()) or {0: 0}
+
+    def within(space: int) -> DataFrame:
+        sides = (rows.where(f"space = {space}") for rows in (queries, corpus))
+        return derive(approximate_join(*sides, k, GraphSettings(recall)).edges, space=str(space))
+
+    edges = stack(concurrently(queries.sparkSession, [partial(within, space) for space in widths]))
+    own, other = (rows if vectors else rows.drop("features") for rows in (queries, corpus))
+    other = other.toDF(*(name if name == "space" else NEIGHBOUR + name for name in other.columns))
+    row_bytes = NARROW_ROW_BYTES + 8 * vectors * max(widths.values())
+    pairs = attach(edges, other, ["space", "neighbour_alert_key"], row_bytes=row_bytes)
+    columns = *own.columns, *other.drop("space").columns, "distance", "rank"
+    return own.join(pairs, ["space", "alert_key"]).select(*columns)
+
+
+def _vectors(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("0 AS space", "alert_key", "features")
+
+
+def _search(sites: DataFrame, queries: DataFrame, corpus: DataFrame, k: int, settings: GraphSettings) -> NeighbourGraph:
+    """Refine the edges of ``sites``, and search exactly for the queries that this leaves with fewer than ``k``."""
+    totals = "count(*)", "max(size(features))", "count_if(asks)", "count_if(findable)"
+    count, width, asking, findable = sites.selectExpr(*totals).first()
+    edges, passes = sites.sparkSession.createDataFrame([], _EDGES), []
+    if asking and findable > k:
+        edges, passes = _Refinement(sites, count, findable, width, k, settings).run(edges)
+
+    edges, complete = edges.where(f"rank <= {k}"), edges.where(f"rank = {k}").select("alert_key")
+    lacking = materialize(queries.join(complete, "alert_key", "left_anti"))
+    if asking < count:
+        edges = edges.join(queries, "alert_key", "left_semi")
     if not lacking.isEmpty():
-        exact = nearest_neighbours(lacking, rows, k).select(*edges.columns)
+        exact = nearest_neighbours(lacking, corpus, k).select(*edges.columns)
         edges = edges.join(complete, "alert_key", "left_semi").union(exact)
     return NeighbourGraph(edges, passes)
 
 
 class _Refinement:
-    """The passes over ``count`` rows, more than ``k``, among which no vector has many copies."""
+    """The passes over ``count`` rows, of which more than ``k`` are ``findable``. No vector has many copies."""
 
-    def __init__(self, sites: DataFrame, count: int, width: int, k: int, settings: GraphSettings):
-        self._sites, self._count, self._width, self._settings = sites, count, width, settings
-        self._search = BlockSearch(k, ("alert_key",), False, ("features",))
+    def __init__(self, sites: DataFrame, count: int, findable: int, width: int, k: int, settings: GraphSettings):
+        self._sites, self._count, self._width, self._k, self._settings = sites, count, width, k, settings
+        self._outsiders = sites.where("NOT findable").select("alert_key") if findable < count else None
+        self._search = BlockSearch(max(k, _MIN_EDGES), ("alert_key",), False, ("features",))
 
     def run(self, no_edges: DataFrame) -> NeighbourGraph:
         """The edges once they are good enough, or ``no_edges`` if they never are."""
         edges, passes, radii = no_edges, [], self._probe_radii()
         for number in range(self._settings.max_passes):
-            homes = self._homes(number)
-            guests = edges.join(homes, "alert_key").selectExpr("neighbour_alert_key", "cell")
-            members = materialize(homes.union(guests).distinct())
+            members = self._members(self._homes(number), edges)
             sizes = aggregate(members, ["cell"], size="count(*)")
             cells, copies, comparisons = sizes.selectExpr("count(*)", "sum(size)", "sum(size * size)").first()
             edges = self._improved(edges, members, copies)
@@ -133,14 +204,28 @@ class _Refinement:
         regions = regions.repartition(vector_task_count(rows.sparkSession, self._count * width), "cell")
         return materialize(map_groups(regions, "cell", cut, "alert_key bigint, cell bigint"))
 
+    def _members(self, homes: DataFrame, edges: DataFrame) -> DataFrame:
+        """``alert_key`` and ``cell`` for the residents of every cell and for the rows that it gathers."""
+        wanted = edges.join(homes, "alert_key")
+        members = homes.union(wanted.select("neighbour_alert_key", "cell"))
+        if self._outsiders is not None:
+            guides = wanted.where(f"rank <= {_GUIDES}").join(self._outsiders, "alert_key", "left_semi")
+            guides = guides.selectExpr("neighbour_alert_key AS guide", "cell").distinct()
+            onward = edges.selectExpr("alert_key AS guide", "neighbour_alert_key")
+            onward = attach(guides, onward, ["guide"], at_most=self._count * self._search.k)
+            members = members.union(onward.select("neighbour_alert_key", "cell"))
+        return materialize(members.distinct())
+
     def _improved(self, edges: DataFrame, members: DataFrame, copies: int) -> DataFrame:
         """The best of the known edges and of those within each cell. Tasks keep back what cannot improve on them."""
-        search = self._search
+        search, columns = self._search, edges.columns
 
         def compare(cell: pa.Table) -> Columns:
             cell = cell.sort_by("alert_key")
             gathered = cell.select(["alert_key", "features"])
-            return search.run(gathered, gathered, search.reach(cell["distance"].fill_null(np.inf).to_numpy()))[0]
+            if not len(findable := gathered.filter(cell["findable"])):
+                return dict.fromkeys(columns, [])
+            return search.run(gathered, findable, search.reach(cell["distance"].fill_null(np.inf).to_numpy()))[0]
 
         worst = edges.where(f"rank = {search.k}").select("alert_key", "distance")
         vectors, row_bytes = self._sites.join(worst, "alert_key", "left"), NARROW_ROW_BYTES + 8 * self._width
@@ -152,9 +237,10 @@ class _Refinement:
 
     def _probe_radii(self) -> dict[int, float]:
         """The distance of each probe's true k-th neighbour, from one pass of all rows against the probes."""
-        search, ticket = self._search, F.expr(shuffle_key(self._settings.seed, "probes", "alert_key"))
-        sites = self._sites.drop("space")
-        probes = sites.orderBy(ticket).limit(self._settings.probes).toArrow().sort_by("alert_key")
+        search = replace(self._search, k=self._k)
+        ticket = F.expr(shuffle_key(self._settings.seed, "probes", "alert_key"))
+        asking, findable = (self._sites.where(role).select("alert_key", "features") for role in ("asks", "findable"))
+        probes = asking.orderBy(ticket).limit(self._settings.probes).toArrow().sort_by("alert_key")
         keys = probes["alert_key"].to_numpy()
 
         def measure(batch: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
@@ -163,12 +249,12 @@ class _Refinement:
             nearest[np.searchsorted(keys, pairs["alert_key"]), pairs["rank"] - 1] = pairs["distance"]
             yield 0, nearest
 
-        nearest = summarize(sites, measure, lambda a, b: np.sort(np.hstack([a, b]))[:, : search.k])[0]
+        nearest = summarize(findable, measure, lambda a, b: np.sort(np.hstack([a, b]))[:, : search.k])[0]
         return dict(zip(keys.tolist(), nearest[:, -1]))
 
     def _hit_shares(self, edges: DataFrame, radii: dict[int, float]) -> np.ndarray:
         """For each probe, the share of its ``k`` places that hold a true neighbour."""
         hits = dict.fromkeys(radii, 0)
-        for edge in edges.where(f"alert_key IN ({', '.join(map(str, radii))})").collect():
+        for edge in edges.where(f"rank <= {self._k} AND alert_key IN ({', '.join(map(str, radii))})").collect():
             hits[edge.alert_key] += edge.distance <= radii[edge.alert_key]
-        return np.array(list(hits.values())) / self._search.k
+        return np.array(list(hits.values())) / self._k

@@ -22,6 +22,7 @@ from alertrisk.models.kernel_svm import KernelModel, fit_kernel_machines
 from alertrisk.operators.alerts import FALSE_ALARM, REPORTED
 from alertrisk.operators.categories import Binning
 from alertrisk.operators.joins import NARROW_ROW_BYTES, attach
+from alertrisk.operators.neighbour_graph import near_neighbours
 from alertrisk.operators.neighbours import NeighbourIndex, nearest_neighbours
 from alertrisk.operators.ranking import number_rows
 from alertrisk.session import computed_once, materialize, vector_task_count
@@ -68,12 +69,15 @@ class Resampler:
 
     Each space is a training set of its own. Oversamplers bring its reports up to ``ratio`` times its
     false alarms. Neighbour searches are shared between samplers, which may run in parallel threads.
+
+    With a ``recall`` below 1, the partners and surroundings between which new rows grow are searched approximately,
+    which is cheaper on large sets. Tomek links and the votes of ``smote_nominal`` are always exact.
     """
 
-    def __init__(self, rows: DataFrame, ratio: float = 1.0, seed: int = DEFAULT_SEED):
+    def __init__(self, rows: DataFrame, ratio: float = 1.0, seed: int = DEFAULT_SEED, recall: float = 1.0):
         self.rows = with_space(rows).select("space", "alert_key", "sar_flag", "features")
         self._reports = self.rows.where(f"sar_flag = {REPORTED}")
-        self._seed = seed
+        self._seed, self._recall = seed, recall
         spaces = aggregate(
             self.rows,
             ["space"],
@@ -148,7 +152,7 @@ class Resampler:
 
     def tomek_links(self) -> Resampling:
         """Drop each false alarm that forms a pair of mutual nearest neighbours with a report (Tomek, 1976)."""
-        dropped = _linked_false_alarms(self.rows, self._index(), self._surroundings().where("rank = 1"))
+        dropped = _linked_false_alarms(self.rows, self._index(), self._exact_surroundings().where("rank = 1"))
         return Resampling(dropped=dropped)
 
     def borderline_smote_tomek(self) -> Resampling:
@@ -207,12 +211,18 @@ class Resampler:
         return NeighbourIndex(self.rows, SURROUNDINGS)
 
     @computed_once
-    def _surroundings(self) -> DataFrame:
+    def _exact_surroundings(self) -> DataFrame:
         return materialize(self._index().search(self._reports, SURROUNDINGS))
 
+    @computed_once
+    def _surroundings(self) -> DataFrame:
+        if self._recall >= 1:
+            return self._exact_surroundings()
+        return materialize(near_neighbours(self._reports, self.rows, SURROUNDINGS, self._recall))
+
     @computed_once
     def _partners(self) -> DataFrame:
-        pairs = nearest_neighbours(self._reports, self._reports, PARTNERS, vectors=True)
+        pairs = near_neighbours(self._reports, self._reports, PARTNERS, self._recall, vectors=True)
         return materialize(
             pairs.selectExpr(*ANCHOR, "features", "neighbour_alert_key AS neighbour_key", "neighbour_features")
         )
