@@ -18,6 +18,8 @@ from alertrisk.llm.ragged import Ragged, ranges, runs
 TILE_WORDS = 64
 # The most pairs, or code points, that the tiles of one step hold.
 _CELLS_PER_STEP = 1 << 19
+# Tiles with fewer pairs than this compare several positions at once, or long words would take a step per letter.
+_MIN_CELLS_PER_STEP = 1 << 11
 _PADDING = -1
 
 
@@ -81,7 +83,15 @@ def _common_lengths(down: np.ndarray, across: np.ndarray) -> np.ndarray:
     """For each pair of a tile's places, the number of leading positions at which they agree."""
     agreeing = np.ones((down.shape[1], *across.shape[1:]), bool)
     common = np.zeros(agreeing.shape, np.min_scalar_type(2 * len(down)))
-    for own, other in zip(down, across):
-        agreeing &= own[:, None] == other
-        common += agreeing
+    stride = _MIN_CELLS_PER_STEP // agreeing.size
+    if stride < 2:
+        for own, other in zip(down, across):
+            agreeing &= own[:, None] == other
+            common += agreeing
+        return common
+    for start in range(0, len(down), stride):
+        step = slice(start, start + stride)
+        unbroken = np.logical_and.accumulate(down[step, :, None] == across[step, None]) & agreeing
+        common += unbroken.sum(axis=0, dtype=common.dtype)
+        agreeing = unbroken[-1]
     return common

@@ -1,4 +1,5 @@
 import random
+import time
 from itertools import product
 
 import numpy as np
@@ -32,6 +33,15 @@ def test_a_block_of_several_tiles():
     assert_tiles_agree_with_levenshtein(random.Random(22).sample(words, 2 * TILE_WORDS + 9), 7)
 
 
+def test_words_of_a_million_letters_are_compared_whole_and_quickly():
+    word = "".join(random.Random(26).choices("acgt", k=1_000_000))
+    words = [word, word[:400_000] + word[400_001:], word[:-1] + "x", "y" + word[1:-1] + "y"]
+    block, started = Blocks(*(np.array([value]) for value in (0, 4, len(word), 0, len(word)))), time.process_time()
+    counts, partners = near_words(ragged(words).code_points(), block)
+    assert time.process_time() - started < 4
+    assert counts.tolist() == [2, 1, 1, 0] and partners.tolist() == [1, 0, 0, 4]
+
+
 def occurrences_of(spark, words):
     rows = spark.createDataFrame([(word,) for word in words], "word string")
     return rows.selectExpr("word", *(f"0 AS {name}" for name in ("n", "form", "root", "text", "block")))
