@@ -45,10 +45,10 @@ _ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """The fit draws at most ``max_training_rows`` labelled ids by a seeded hash, and builds two dictionaries per fold.
+    """The fit draws at most ``max_training_rows`` labelled ids by a seeded hash, and as many of their texts.
 
-    All drawn texts calibrate. A dictionary takes whole texts, in the order of that hash, until it has
-    ``max_sample_bytes`` of them, which bounds the memory of its task.
+    All drawn texts calibrate. Each fold has two dictionaries, which take whole texts, in the order of that hash,
+    until they have ``max_sample_bytes`` of them. That bounds the memory of their tasks.
     """
 
     max_training_rows: int = 20_000
@@ -133,11 +133,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
     """
     examples = labelled_texts(docs, labels, "quality", settings.max_training_rows, settings.seed)
     examples = settle(derive(examples, ticket=f"xxhash64({settings.seed}, text)"))
-    bad, good = examples.selectExpr("count_if(quality = 0)", "count_if(quality = 1)").first()
+    # One id may have any number of texts, so the bound on ids does not yet bound what is broadcast.
+    drawn = examples.selectExpr("quality", "ticket", "octet_length(text) AS size")
+    drawn = settle(drawn.orderBy("ticket").limit(settings.max_training_rows))
+    bad, good = drawn.selectExpr("count_if(quality = 0)", "count_if(quality = 1)").first()
     prior, folds = good / (bad + good) if bad else 1.0, min(settings.folds, bad, good)
     if folds < 2:
         return QualityModel(prior)
-    examples = _dealt(examples, folds, settings.max_sample_bytes)
+    examples = examples.join(F.broadcast(_dealt(drawn, folds, settings.max_sample_bytes)), ["quality", "ticket"])
     dictionaries = _build_dictionaries(examples.where("sampled"), folds, settings)
     return QualityModel(prior, dictionaries, *_calibrate(examples, dictionaries, bad + good))
 
@@ -151,13 +154,11 @@ def cut_windows(texts: Ragged) -> tuple[np.ndarray, list[bytes]]:
     return rows, [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def _dealt(examples: DataFrame, folds: int, max_sample_bytes: int) -> DataFrame:
+def _dealt(drawn: DataFrame, folds: int, max_sample_bytes: int) -> DataFrame:
     """Add ``fold``, dealing each class in turn, and whether the text is ``sampled`` for its dictionary."""
-    places = examples.selectExpr("quality", "ticket", "octet_length(text) AS size")
-    places = derive(places, fold=f"row_number() OVER (PARTITION BY quality ORDER BY ticket) % {folds}")
+    drawn = derive(drawn, fold=f"row_number() OVER (PARTITION BY quality ORDER BY ticket) % {folds}")
     ahead = "sum(size) OVER (PARTITION BY quality, fold ORDER BY ticket) - size"
-    places = derive(places, sampled=f"{ahead} < {max_sample_bytes}")
-    return examples.join(F.broadcast(places), ["quality", "ticket"])
+    return derive(drawn, sampled=f"{ahead} < {max_sample_bytes}")
 
 
 def _build_dictionaries(examples: DataFrame, folds: int, settings: QualitySettings) -> Dictionaries:

@@ -82,6 +82,14 @@ def test_no_task_gets_more_labelled_text_than_its_bound(spark, documents, monkey
     assert len(sizes) == 8 and (sizes.sum() - sizes.max() < 9_000).all() and len(samples[0]) < 100
 
 
+def test_two_ids_with_many_texts_each_stay_within_the_row_bound(spark, documents, monkeypatch):
+    counts, calibrate = [], quality._calibrate
+    monkeypatch.setattr(quality, "_calibrate", lambda *given: counts.append(given[0].count()) or calibrate(*given))
+    docs = table_of(spark, [(int(n % 4 > 0), text) for n, text in documents])
+    model = fit_quality(docs, spark.createDataFrame([(0, 0), (1, 1)], LABELS), QualitySettings(max_training_rows=100))
+    assert counts == [100] and bag(model.keep_good(docs), "doc_id") == {(1,): 225}
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 1), ([(1, 0)], 0), ([(1, 1), (2, 0), (9, 0)], 0.5)])
 def test_without_two_texts_of_each_class_everything_scores_alike(spark, labels, score):
     docs = table_of(spark, [(1, "some text"), (2, None)])

@@ -6,8 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from alertrisk.llm.exact_dedup import exact_duplicates
+from alertrisk.llm.fill_in_middle import fill_in_middle
 from alertrisk.llm.jaccard_join import similar_groups
 from alertrisk.llm.line_dedup import remove_repeated_lines
+from alertrisk.llm.quality import fit_quality
+from alertrisk.llm.spelling_variants import group_variants, word_occurrences
 from alertrisk.llm.substring_dedup import remove_repeats
 from alertrisk.session import concurrently
 from tests.llm.corpus import bag, prose, table_of, with_words_changed
@@ -54,3 +57,19 @@ def test_results_survive_the_loss_of_shuffle_output(spark):
     with losing_shuffle_output(spark) as lost:
         found = concurrently(spark, runs)
     assert len(lost) > 20 and found == expected
+
+
+def test_cuts_spellings_and_quality_scores_survive_it_too(spark):
+    rng = random.Random(27)
+    texts = [prose(rng, 80).upper() if n % 3 == 0 else prose(rng, 80) for n in range(120)]
+    docs = table_of(spark, list(enumerate(texts))).select("doc_id", "text").repartition(4, "doc_id")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 > 0) AS quality")
+    runs = [
+        lambda: bag(fill_in_middle(docs)),
+        lambda: bag(group_variants(word_occurrences(docs))),
+        lambda: bag(fit_quality(docs, labels).score(docs)),
+    ]
+    expected = concurrently(spark, runs)
+    with losing_shuffle_output(spark) as lost:
+        found = concurrently(spark, runs)
+    assert len(lost) > 5 and found == expected
