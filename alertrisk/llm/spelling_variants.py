@@ -4,12 +4,12 @@ An edit leaves all before and after it as it was. So the positions of a word are
 block is the words that agree outside one window. Each word enters the blocks of its own length and of the next,
 and a near pair belongs to the one block whose window holds its first difference. A crowded block, as a common
 stem gives, is split by narrowing its window. Tasks compare the words of each block in dense tiles, and return
-a count and a best partner for each word, never the pairs.
+a count and a best partner for each word, never the pairs. In a large alphabet, a block may still be crowded when
+its window is one position. All its words are then near each other, so an aggregate gives the same answers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase
@@ -43,8 +43,7 @@ _COMPARED_BYTES = 8 << 20
 class VariantSettings:
     """A word needs ``min_length`` code points and ``min_count`` uses; its form, ``ratio`` times as many uses.
 
-    ``max_block`` changes only the plan: larger blocks are split until their window is a single position,
-    which leaves one word per letter of the alphabet at most.
+    ``max_block`` changes only the plan: no task is handed a block of more words, whatever their alphabet.
     """
 
     min_length: int = MIN_LENGTH
@@ -88,14 +87,17 @@ def group_variants(occurrences: DataFrame, settings: VariantSettings = VariantSe
     # As one test, this stays behind the aggregate, where it runs once for each distinct word.
     words = settle(words.where(f"if(n < {settings.min_count}, false, length(word) >= {settings.min_length})"))
 
+    small, cliques = _blocks(words, settings.max_block)
     finds = map_sorted_groups(
-        stack(_blocks(words, settings.max_block)),
+        stack(small),
         [*_BLOCK, "rarity", "text"],
         partial(_compare, ratio=settings.ratio),
         "word string, n_near bigint, rarity bigint, form string",
         _COMPARED_BYTES,
         task_count(words.sparkSession, words.count(), WORDS_PER_TASK),
     )
+    if cliques:
+        finds = finds.unionByName(settle(_clique_finds(settle(stack(cliques)), settings.ratio)))
     finds = aggregate(finds, ["word"], n_near="sum(n_near)", best="min(if(form IS NULL, NULL, struct(rarity, form)))")
     grouped = words.join(finds, "word", "left")
     grouped = settle(grouped.selectExpr("word", "best.form", "n", "nvl(n_near, 0) AS n_near", "-best.rarity AS form_n"))
@@ -103,19 +105,22 @@ def group_variants(occurrences: DataFrame, settings: VariantSettings = VariantSe
     return rooted.selectExpr("word", "form", "coalesce(root, word) AS root", "n", "n_near", "form_n")
 
 
-def _blocks(words: DataFrame, max_block: int) -> Iterator[DataFrame]:
-    """Yield, for ever narrower windows, the members of the blocks that are small enough to be compared."""
+def _blocks(words: DataFrame, max_block: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """For ever narrower windows: the members of small blocks, and those of crowded ones that cannot be narrowed."""
     widths = "explode(array(length(word), length(word) + 1)) AS width"
     members = derive(words.selectExpr("word AS text", "-n AS rarity", widths), start="0", end="width")
+    small, cliques = [], []
     while True:
         members = _narrowed(members)
-        sizes = aggregate(members.where("end - start > 1"), ["block"], size="count(*)")
+        sizes = aggregate(members, ["block"], size="count(*)")
         crowded = settle(sizes.where(f"size > {max_block}").select("block"))
         if not (count := crowded.count()):
-            yield members
-            return
-        yield attach(members, crowded, ["block"], "anti", at_most=count)
+            return [*small, members], cliques
+        small.append(attach(members, crowded, ["block"], "anti", at_most=count))
         members = settle(attach(members, crowded, ["block"], "semi", at_most=count))
+        if not (narrowest := members.where("end - start = 1")).isEmpty():
+            cliques.append(narrowest)
+        members = members.where("end - start > 1")
 
 
 def _narrowed(members: DataFrame) -> DataFrame:
@@ -138,6 +143,27 @@ def _compare(members: pa.Table, ratio: int) -> Columns:
     return {"word": members["text"].take(rows), "n_near": n_near[rows], "rarity": best["rarity"], "form": best["text"]}
 
 
+def _clique_finds(members: DataFrame, ratio: int) -> DataFrame:
+    """What ``_compare`` finds, for blocks whose words differ in one position only.
+
+    The word that lacks that position and the one that repeats the next letter in it are ``twins``. They are
+    near too, but first differ further on, so another block counts them.
+    """
+    members = derive(
+        members,
+        outside="concat(left(text, start), right(text, width - end))",
+        twin="length(text) < width OR substr(text, end, 1) = substr(text, end + 1, 1)",
+    )
+    keys = ["start", "outside"]
+    cliques = aggregate(members, keys, size="count(*)", twins="count_if(twin)", best="min(struct(rarity, text))")
+    return join_back(members, cliques, keys).selectExpr(
+        "text AS word",
+        "size - 1 - int(twin AND twins = 2) AS n_near",
+        "best.rarity",
+        f"if(best.rarity <= {ratio} * rarity, best.text, NULL) AS form",
+    )
+
+
 def _roots(grouped: DataFrame) -> DataFrame:
     """The ``root`` of each word that has a form. Every pass doubles the number of forms that are followed."""
     reached = grouped.where("form IS NOT NULL").selectExpr("word", "form AS root")

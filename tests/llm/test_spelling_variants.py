@@ -62,14 +62,42 @@ def test_chains_ties_and_the_very_ratio(spark):
     ])
 
 
-def test_a_stem_that_most_words_share_is_split_without_loss(spark, monkeypatch):
-    rng, compared, compare = random.Random(23), [], spelling_variants.map_sorted_groups
+@pytest.fixture
+def compared(monkeypatch):
+    """The members of the blocks that are handed to tasks, once for each grouping."""
+    tables, compare = [], spelling_variants.map_sorted_groups
+
+    def recording(members, *others):
+        tables.append(members)
+        return compare(members, *others)
+
+    monkeypatch.setattr(spelling_variants, "map_sorted_groups", recording)
+    return tables
+
+
+def test_a_stem_that_most_words_share_is_split_without_loss(spark, compared):
+    rng = random.Random(23)
     endings = ["".join(rng.choices("abé", [6, 2, 1], k=rng.randrange(1, 8))) for _ in range(6000)]
     words = [rng.choice(["", "averylongstemthatisshared" * 2]) + ending for ending in endings]
-    monkeypatch.setattr(spelling_variants, "map_sorted_groups", lambda *args: compared.append(args) or compare(*args))
     found = group_variants(occurrences_of(spark, words), VariantSettings(1, 1, 2, max_block=12))
     assert bag(found) == bag(brute_force.spelling_variants(words, 1, 1, 2))
-    assert max(bag(compared[0][0], "block").values()) <= 12
+    assert max(bag(compared[0], "block").values()) <= 12
+
+
+def test_blocks_of_one_position_are_aggregated_with_their_doubled_and_missing_letters(spark, compared):
+    rng = random.Random(29)
+    words = ["".join(rng.choices("ab漢😀", [9, 4, 2, 1], k=rng.randrange(1, 5))) for _ in range(900)]
+    found = group_variants(occurrences_of(spark, words), VariantSettings(1, 1, 2, max_block=2))
+    assert bag(found) == bag(brute_force.spelling_variants(words, 1, 1, 2))
+    assert max(bag(compared[0], "block").values()) <= 2
+
+
+def test_thousands_of_letters_in_one_position_never_meet_in_a_task(spark, compared):
+    usual, *rare = [f"pos{chr(0x4E00 + n)}ted" for n in range(12_000)]
+    found = group_variants(occurrences_of(spark, [usual] * 20 + rare * 2))
+    expected = [(usual, None, usual, 20, 11_999, None), *((word, usual, usual, 2, 11_999, 20) for word in rare)]
+    assert bag(found) == bag(expected)
+    assert max(bag(compared[0], "block").values()) <= VariantSettings().max_block
 
 
 def test_odd_documents_capitals_and_very_long_words(spark):
