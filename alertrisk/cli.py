@@ -12,6 +12,7 @@ from alertrisk.plans.cascade import run_cascade_backtest, run_cascade_scoring, r
 from alertrisk.plans.clustering import run_cluster_scoring, run_setting_search
 from alertrisk.plans.drilldown import run_drilldown
 from alertrisk.plans.experiments import run_grid, run_kfold_ensemble
+from alertrisk.plans.explanations import run_alert_reasons, run_feature_importance, run_out_of_bag
 from alertrisk.plans.feature_table import run_feature_table, run_strict_feature_table
 from alertrisk.plans.model_search import run_model_search
 from alertrisk.plans.new_alerts import fit_two_stage_scorer, score_new_alerts
@@ -46,6 +47,9 @@ JOBS: dict[str, Callable] = {
     "prune": run_prune_and_refit,
     "train": train_scorer,
     "score": score_waiting_alerts,
+    "out-of-bag": run_out_of_bag,
+    "importance": run_feature_importance,
+    "reasons": run_alert_reasons,
     "grid": run_grid,
     "kfold": run_kfold_ensemble,
     "stream-totals": stream_totals,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -114,6 +114,18 @@ def graft(trunks: np.ndarray, branches: Iterable[tuple[Sequence[int], np.ndarray
     return np.concatenate(parts)
 
 
+def descend(
+    nodes: np.ndarray, root: int, vectors: np.ndarray, rows: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Level by level: those ``rows`` that have not reached a leaf, the node that each leaves, and the one it enters."""
+    left, feature, threshold = nodes["left"], nodes["feature"], nodes["threshold"]
+    at = np.full(len(rows), root)
+    while (moving := left[at] >= 0).any():
+        rows, parents = rows[moving], at[moving]
+        at = left[parents] + (vectors[rows, feature[parents]] > threshold[parents])
+        yield rows, parents, at
+
+
 def find_leaves(nodes: np.ndarray, roots: np.ndarray | int, vectors: np.ndarray) -> np.ndarray:
     """The leaf that each vector reaches from its root."""
     left, feature, threshold = nodes["left"], nodes["feature"], nodes["threshold"]

@@ -8,7 +8,7 @@ visitors need, so a branch that a third of all rows reach makes no larger group
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +27,11 @@ VISITORS_PER_SERVER = 16_384
 # A trunk's node also names its ``tree``, and the ``shard`` that answers for the rows that end in it.
 ROUTING_NODE = np.dtype([*NODE.descr, ("tree", "i4"), ("shard", "i4")])
 
+# The root of each tree at hand, with a mask of the rows whose branch of that tree is at hand too.
+Trees = Iterable[tuple[int, np.ndarray]]
+# Turns a batch of rows, some nodes and their ``Trees`` into a vector per row, which is a sum over those trees.
+Measure = Callable[[pa.Table, np.ndarray, Trees], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ShardedTrees:
@@ -42,25 +47,39 @@ class ShardedTrees:
     visitors_per_server: int = VISITORS_PER_SERVER
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        routed = map_batches(rows, partial(_route, self.trunks, self.trees), f"{ddl(rows)}, shards array<int>")
-        routed = materialize(derive(routed, shards="array_distinct(shards)", visitor="monotonically_increasing_id()"))
+        routed = self._routed(rows)
+        answers = self._answers(routed, ["features"], partial(_serve, self.trunks), "shares double, leaf bigint")
         # A row has one answer per tree at most. Adding them in a fixed order gives equal rows equal scores.
         total = "aggregate(sort_array(collect_list(shares)), 0D, (total, shares) -> total + shares)"
-        scores = aggregate(self._answers(routed), ["visitor"], leaf="max(leaf)", sar_prob=f"{total} / {self.trees}")
+        scores = aggregate(answers, ["visitor"], leaf="max(leaf)", sar_prob=f"{total} / {self.trees}")
         scores = scores if self.names_leaf else scores.drop("leaf")
         return routed.join(scores, "visitor").drop("visitor", "shards")
 
-    def _answers(self, routed: DataFrame) -> DataFrame:
-        """Per visit: the sum of the ``shares`` of the leaves that the row reaches in that shard, and one such leaf."""
-        visits = routed.selectExpr("visitor", "features", "explode(shards) AS shard")
+    def summed(self, rows: DataFrame, inputs: Sequence[str], measure: Measure) -> DataFrame:
+        """Add ``totals``: the sum over all trees of ``measure``, which reads the columns ``inputs``."""
+        routed = self._routed(rows)
+        answers = self._answers(routed, inputs, partial(_measure, self.trunks, measure), "part array<double>")
+        parts = aggregate(answers, ["visitor"], parts="sort_array(collect_list(part))")
+        added = "(total, part) -> zip_with(total, part, (a, b) -> a + b)"
+        totals = parts.selectExpr("visitor", f"aggregate(slice(parts, 2, size(parts)), parts[0], {added}) AS totals")
+        return routed.join(totals, "visitor").drop("visitor", "shards")
+
+    def _routed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``shards`` that each row must visit, and its number as a ``visitor``."""
+        routed = map_batches(rows, partial(_route, self.trunks, self.trees), f"{ddl(rows)}, shards array<int>")
+        return materialize(derive(routed, shards="array_distinct(shards)", visitor="monotonically_increasing_id()"))
+
+    def _answers(self, routed: DataFrame, inputs: Sequence[str], serve: Callable, answer: str) -> DataFrame:
+        """Per visit: ``visitor`` and the columns ``answer``, which ``serve`` makes of the row's ``inputs``."""
+        visits = routed.selectExpr("visitor", *inputs, "explode(shards) AS shard")
         staff = materialize(aggregate(visits, ["shard"], servers=f"ceil(count(*) / {self.visitors_per_server})"))
         staffed = partial(attach, lookup=staff, keys=["shard"], at_most=int(self.trunks["shard"].max()) + 1)
         return map_cogroups(
             derive(staffed(visits), server="pmod(xxhash64(visitor), servers)"),
             derive(staffed(self.branches), server="explode(sequence(0L, servers - 1))"),
             ["shard", "server"],
-            partial(_serve, self.trunks),
-            "visitor bigint, shares double, leaf bigint",
+            serve,
+            f"visitor bigint, {answer}",
         )
 
 
@@ -77,7 +96,14 @@ def _route(trunks: np.ndarray, trees: int, batch: pa.Table) -> Iterator[Columns]
     yield columns_of(batch) | {"shards": to_lists(shards)}
 
 
+def _measure(trunks: np.ndarray, measure: Measure, visitors: pa.Table, branches: pa.Table) -> Iterator[Columns]:
+    own, vectors = trunks["shard"] == visitors["shard"][0].as_py(), to_matrix(visitors["features"])
+    trees = ((root, own[find_leaves(trunks, root, vectors)]) for root in np.unique(trunks["tree"][own]).tolist())
+    yield {"visitor": visitors["visitor"], "part": to_lists(measure(visitors, grafted(trunks, branches), trees))}
+
+
 def _serve(trunks: np.ndarray, visitors: pa.Table, branches: pa.Table) -> Iterator[Columns]:
+    """The sum of the ``shares`` of the leaves that each row reaches in one shard, and one such leaf."""
     shard, vectors, nodes = visitors["shard"][0].as_py(), to_matrix(visitors["features"]), grafted(trunks, branches)
     shares, leaves = np.zeros(len(vectors)), np.zeros(len(vectors), np.int64)
     for root in np.unique(trunks["tree"][trunks["shard"] == shard]):

@@ -117,13 +117,18 @@ def fit_random_forest(
     return grown if isinstance(grown, ShardedTrees) else Forest(grown, np.arange(trees))
 
 
+def row_ticket(seed: int) -> str:
+    """SQL for the random number, drawn from all columns of a training row, that decides its bootstrap weights."""
+    return shuffle_key(seed, "trees", "*")
+
+
 def _width(rows: DataFrame) -> int:
     return rows.selectExpr("size(features)").first()[0]
 
 
 def _examples(rows: DataFrame, sizes: ClassSizes, max_rows: int, seed: int) -> DataFrame:
     """The rows of the fit, spread over the tasks, with a ``ticket`` drawn from their content."""
-    examples = rows.selectExpr("features", "sar_flag", f"{shuffle_key(seed, 'trees', '*')} AS ticket")
+    examples = rows.selectExpr("features", "sar_flag", f"{row_ticket(seed)} AS ticket")
     tasks = max(math.ceil(min(sum(sizes), max_rows) / _ROWS_PER_TASK), 2)
     return draw_at_most(examples, max_rows, dict(enumerate(sizes))).repartition(tasks, "ticket")
 

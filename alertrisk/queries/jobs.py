@@ -8,6 +8,7 @@ from alertrisk.operators.experiments import leaderboard
 from alertrisk.plans.cascade import run_cascade_backtest, run_cascade_scoring, run_review_list
 from alertrisk.plans.clustering import run_cluster_scoring, run_setting_search
 from alertrisk.plans.experiments import Grid, run_grid, run_kfold_ensemble
+from alertrisk.plans.explanations import run_alert_reasons, run_feature_importance, run_out_of_bag
 from alertrisk.plans.model_search import run_model_search
 from alertrisk.plans.new_alerts import fit_two_stage_scorer, score_new_alerts
 from alertrisk.plans.training import run_holdout_training, run_prune_and_refit, score_waiting_alerts, train_scorer
@@ -74,6 +75,21 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_waiting_alerts(spark, data_dir, folder)
 
 
+def forest_out_of_bag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled alert scored by those of 100 trees that did not learn from it, with that ranking's precision."""
+    return run_out_of_bag(spark, data_dir, scratch_folder(spark, "out-of-bag"))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each of the 144 features helps a forest out of bag, how far it moves scores, and which way."""
+    return run_feature_importance(spark, data_dir, scratch_folder(spark, "importance"))
+
+
+def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every waiting alert, the five features that move its forest score most, with their values."""
+    return run_alert_reasons(spark, data_dir, scratch_folder(spark, "reasons"))
+
+
 def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of 12 feature sets, 8 samplers and 2 linear models on 4 folds, with their ensembles."""
     return run_grid(spark, data_dir, scratch_folder(spark, "grid")).drop("place")
