@@ -31,10 +31,10 @@ from alertrisk.functions.batches import (
     map_batches,
     map_groups,
     to_block,
-    to_lists,
     to_matrix,
 )
 from alertrisk.functions.draws import DEFAULT_SEED, shuffle_key
+from alertrisk.functions.sparse_rows import from_sparse, to_sparse
 from alertrisk.functions.tree_growth import NODE, TreeGrower, find_leaves
 from alertrisk.models.base import ClassSizes, Model, with_score
 from alertrisk.models.tree_shards import ROUTING_NODE, ShardedTrees, grafted
@@ -94,8 +94,9 @@ def fit_decision_tree(
     sizes = ClassSizes.of(rows)
     if constant := sizes.constant_model(leaf="0L"):
         return constant
-    growth = Growth(1, False, _width(rows), math.inf, branch_rows, seed)
-    grown = _grow(_examples(rows, sizes, max_rows, seed), growth, shard_bytes)
+    width = _width(rows)
+    growth = Growth(1, False, width, math.inf, branch_rows, seed)
+    grown = _grow(_examples(rows, sizes, max_rows, seed), width, growth, shard_bytes)
     return replace(grown, names_leaf=True) if isinstance(grown, ShardedTrees) else Tree(grown)
 
 
@@ -112,8 +113,9 @@ def fit_random_forest(
     sizes = ClassSizes.of(rows)
     if constant := sizes.constant_model():
         return constant
-    growth = Growth(trees, True, math.isqrt(_width(rows)), depth, branch_rows, seed)
-    grown = _grow(_examples(rows, sizes, max_rows, seed), growth, shard_bytes)
+    width = _width(rows)
+    growth = Growth(trees, True, math.isqrt(width), depth, branch_rows, seed)
+    grown = _grow(_examples(rows, sizes, max_rows, seed), width, growth, shard_bytes)
     return grown if isinstance(grown, ShardedTrees) else Forest(grown, np.arange(trees))
 
 
@@ -133,7 +135,7 @@ def _examples(rows: DataFrame, sizes: ClassSizes, max_rows: int, seed: int) -> D
     return draw_at_most(examples, max_rows, dict(enumerate(sizes))).repartition(tasks, "ticket")
 
 
-def _grow(examples: DataFrame, growth: Growth, shard_bytes: int) -> np.ndarray | ShardedTrees:
+def _grow(examples: DataFrame, width: int, growth: Growth, shard_bytes: int) -> np.ndarray | ShardedTrees:
     """The nodes of all trees, starting with their roots, or their shards if they are too large.
 
     A group is a ``lot`` of branches that grow side by side.
@@ -144,16 +146,16 @@ def _grow(examples: DataFrame, growth: Growth, shard_bytes: int) -> np.ndarray |
     lot_of = dict(zip(branches.tolist(), lots.tolist()))
 
     def deal(block: pa.Table) -> Iterator[Columns]:
-        vectors, labels = to_matrix(block["features"]), block["sar_flag"].to_numpy()
+        vectors, labels = to_sparse(to_matrix(block["features"])), block["sar_flag"].to_numpy()
         for lot, members in groupby(trunks.members(block, branches), lambda member: lot_of[member[0]]):
             branch, rows, weights = np.hstack([np.broadcast_arrays(*member) for member in members])
-            copies = {"branch": branch, "weight": weights, "label": labels[rows], "features": to_lists(vectors[rows])}
+            copies = {"branch": branch, "weight": weights, "label": labels[rows], **columns_of(vectors.take(rows))}
             yield {"lot": [lot], "block": [to_block(pa.table(copies))]}
 
     def finish(lot: pa.Table) -> Columns:
         members = pa.concat_tables(map(from_block, lot["block"]))
         leaves, roots = np.unique(members["branch"].to_numpy(), return_inverse=True)
-        grower = TreeGrower(to_matrix(members["features"]), members["label"].to_numpy())
+        grower = TreeGrower(from_sparse(members, width), members["label"].to_numpy())
         rng, depths = np.random.default_rng([growth.seed, leaves[0]]), growth.depth - trunks.nodes["depth"][leaves]
         nodes = grower.grow(members["weight"].to_numpy(), rng, growth.per_split, depths, roots)
         return {"lot": lot["lot"][:1], "leaves": [leaves], "nodes": [nodes.tobytes()]}

@@ -4,10 +4,12 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from alertrisk.functions.batches import from_block, map_batches
 from alertrisk.functions.draws import DEFAULT_SEED, poisson_counts, shuffle_key
+from alertrisk.functions.sparse_rows import from_sparse, to_sparse
 from alertrisk.functions.split_statistics import CUTS, first_values, histogram, merge_tallies, sum_tallies, tally
 from alertrisk.functions.tree_growth import TreeGrower, find_leaves
 from alertrisk.models import tree_shards, trees, trunks
@@ -87,6 +89,15 @@ def test_each_tree_holds_the_shares_of_its_own_bootstrap_sample_down_to_its_dept
             assert (node["left"] >= 0) == (0 < node["share"] < 1 and depth < 6)
 
 
+@pytest.mark.parametrize("width", [0, 1, 8, 13, 144])
+def test_vectors_come_back_exactly_from_their_sparse_form(width):
+    rng = np.random.default_rng(31)
+    vectors = rng.normal(size=(90, width)) * (rng.random((90, width)) < np.repeat([0, 0.1, 1], 30)[:, None])
+    sparse, rows = to_sparse(vectors), rng.integers(0, 90, 200)
+    assert np.array_equal(from_sparse(pa.concat_tables(map(sparse.take, np.split(rows, 4))), width), vectors[rows])
+    assert width < 144 or sparse.nbytes < vectors.nbytes / 2
+
+
 def test_thresholds_do_not_depend_on_how_the_rows_are_divided():
     rng = np.random.default_rng(18)
     values, tickets = rng.normal(size=(2, 9000)) * (rng.random(9000) < [[0.1], [0.01]]), rng.permutation(9000)
