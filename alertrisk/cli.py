@@ -18,6 +18,7 @@ from alertrisk.plans.model_search import run_model_search
 from alertrisk.plans.new_alerts import fit_two_stage_scorer, score_new_alerts
 from alertrisk.plans.precedents import run_precedents
 from alertrisk.plans.refresh import refresh_features, store_features_as_of
+from alertrisk.plans.rules import run_risk_rules
 from alertrisk.plans.streams import stream_alerts, stream_baselines, stream_scores, stream_totals
 from alertrisk.plans.training import run_holdout_training, run_prune_and_refit, score_waiting_alerts, train_scorer
 from alertrisk.plans.window_search import run_window_search
@@ -50,6 +51,7 @@ JOBS: dict[str, Callable] = {
     "out-of-bag": run_out_of_bag,
     "importance": run_feature_importance,
     "reasons": run_alert_reasons,
+    "rules": run_risk_rules,
     "grid": run_grid,
     "kfold": run_kfold_ensemble,
     "stream-totals": stream_totals,

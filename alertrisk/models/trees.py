@@ -89,13 +89,14 @@ def fit_decision_tree(
     seed: int = DEFAULT_SEED,
     branch_rows: int = BRANCH_ROWS,
     shard_bytes: int = SHARD_BYTES,
+    depth: float = math.inf,
 ) -> Model:
-    """One tree, grown until each leaf is pure or holds only equal vectors."""
+    """One tree, grown until each leaf is pure, holds only equal vectors or lies ``depth`` splits down."""
     sizes = ClassSizes.of(rows)
     if constant := sizes.constant_model(leaf="0L"):
         return constant
     width = _width(rows)
-    growth = Growth(1, False, width, math.inf, branch_rows, seed)
+    growth = Growth(1, False, width, depth, branch_rows, seed)
     grown = _grow(_examples(rows, sizes, max_rows, seed), width, growth, shard_bytes)
     return replace(grown, names_leaf=True) if isinstance(grown, ShardedTrees) else Tree(grown)
 

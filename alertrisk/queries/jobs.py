@@ -11,6 +11,7 @@ from alertrisk.plans.experiments import Grid, run_grid, run_kfold_ensemble
 from alertrisk.plans.explanations import run_alert_reasons, run_feature_importance, run_out_of_bag
 from alertrisk.plans.model_search import run_model_search
 from alertrisk.plans.new_alerts import fit_two_stage_scorer, score_new_alerts
+from alertrisk.plans.rules import run_risk_rules
 from alertrisk.plans.training import run_holdout_training, run_prune_and_refit, score_waiting_alerts, train_scorer
 from alertrisk.plans.window_search import run_window_search
 from alertrisk.session import scratch_folder
@@ -90,6 +91,11 @@ def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_alert_reasons(spark, data_dir, scratch_folder(spark, "reasons"))
 
 
+def risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 16 SQL conditions that sort all alerts by risk, with their reporting rates before and in the holdout."""
+    return run_risk_rules(spark, data_dir, scratch_folder(spark, "rules"))
+
+
 def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of 12 feature sets, 8 samplers and 2 linear models on 4 folds, with their ensembles."""
     return run_grid(spark, data_dir, scratch_folder(spark, "grid")).drop("place")
