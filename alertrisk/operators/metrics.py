@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from alertrisk.functions.expressions import aggregate, derive, first_per_group
 from alertrisk.operators.alerts import FALSE_ALARM, REPORTED
 from alertrisk.operators.joins import attach
+from alertrisk.operators.ranking import number_rows
 from alertrisk.session import materialize
 
 _OUTCOMES = {
@@ -68,6 +69,18 @@ def holdout_precision(masked: DataFrame, score: str = "sar_prob") -> float | Non
     return result.precision if result else None
 
 
+def ranking_auc(scores: DataFrame) -> float | None:
+    """The chance that a report outscores a false alarm among labelled alerts, or none if a class is missing.
+
+    A tie counts as half. No pairs are formed: the area under the ROC curve follows from the reports' ranks.
+    """
+    ranked = number_rows(scores.select("alert_key", "sar_flag", "sar_prob"), ["sar_prob", "alert_key"])
+    reported = f"count_if(sar_flag = {REPORTED})"
+    ties = aggregate(ranked, ["sar_prob"], place="avg(idx)", alerts="count(*)", reports=f"double({reported})")
+    wins = "sum(place * reports) - sum(reports) * (sum(reports) - 1) / 2"
+    return ties.selectExpr(f"try_divide({wins}, sum(reports) * sum(alerts - reports))").first()[0]
+
+
 def confusion(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the outcomes of predicting a report above 0.5, with ``accuracy`` and ``recall``."""
     return derive(aggregate(scores, by, **_OUTCOMES), **_OUTCOME_RATES)

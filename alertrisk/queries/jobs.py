@@ -77,7 +77,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_out_of_bag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled alert scored by those of 100 trees that did not learn from it, with that ranking's precision."""
+    """Every labelled alert scored by those of 100 trees that did not learn from it, with precision and AUC."""
     return run_out_of_bag(spark, data_dir, scratch_folder(spark, "out-of-bag"))
 
 
