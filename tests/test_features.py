@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from alertrisk.functions.expressions import derive
-from alertrisk.operators import joins
+from alertrisk.operators import customer_tasks, joins
 from alertrisk.operators.alerts import conflicting_alerts, resolve_alerts, unresolved_alerts, usable_alerts
+from alertrisk.operators.customer_tasks import CustomerTasks
 from alertrisk.operators.customers import customer_history, profile_statements
 from alertrisk.operators.daily import CARDS, daily_totals, deposit_source
 from alertrisk.operators.feature_sets import FEATURE_SETS, choose_features, feature_names, group_features, to_vectors
@@ -13,11 +14,17 @@ from alertrisk.operators.features import FeatureSettings, build_features
 from alertrisk.operators.rolling import with_baselines
 from alertrisk.plans.feature_table import compute_features, run_feature_table
 from alertrisk.plans.refresh import refresh_features, store_features_as_of
-from alertrisk.queries.features import FEATURES, alert_features
+from alertrisk.queries.features import (
+    ALERT_FEATURES_SQL,
+    CUSTOMER_DAY_PANEL_SQL,
+    FEATURES,
+    alert_features,
+    customer_day_panel,
+)
 from alertrisk.queries.transactions import deposit_rolling
 from alertrisk.sources.extracts import Extracts
 from alertrisk.sources.store import Store
-from tests.support import assert_same_rows, frame, plan_of, write_extracts
+from tests.support import assert_same_rows, frame, plan_of, run_sql, write_extracts
 
 SPENDING = {0: 10, 1: 20, 4: 40, 9: 70, 20: 5}
 TABLES = {
@@ -161,3 +168,21 @@ def test_refresh_inserts_updates_and_deletes_once(spark, folder, tmp_path, monke
     assert dict(changes.collect()) == {1: "deleted", 5: "inserted", 6: "updated"}
     assert refresh_features(spark, later_folder, output, since=365).isEmpty()
     assert_same_rows(table.read().toArrow(), compute_features(Extracts(spark, later_folder)).toArrow())
+
+
+def test_transactions_cross_one_shuffle_without_their_ids(tables):
+    plan = plan_of(build_features(usable_alerts(tables).checkpoint(), tables))
+    # The other two shuffles are those of the statements.
+    assert plan.count("Exchange") == 3 and "sha2" in plan.split("Union")[1]
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(alert_features, ALERT_FEATURES_SQL), (customer_day_panel, CUSTOMER_DAY_PANEL_SQL)],
+    ids=["alerts", "panel"],
+)
+def test_a_busy_customer_is_summed_before_the_shuffle_to_the_same_features(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(customer_tasks, "BUSY_TRANSACTIONS", 500)
+    monkeypatch.setattr(customer_tasks, "TRANSACTIONS_PER_TASK", 500)
+    assert CustomerTasks.of([Extracts(spark, odd_dir)["dp"]]) == CustomerTasks(6, ("hot",))
+    assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(sql, odd_dir))
