@@ -163,3 +163,15 @@ def test_anchored_map_uses_the_space_of_the_reports(results, alerts):
     reduced, _ = brute_force.components(brute_force.min_max(brute_force.zero_filled(cohort), reports), 0.9, reports)
     np.testing.assert_allclose(cohort.norm, np.linalg.norm(reduced, axis=1))
     assert brute_force.fidelity(reduced, cohort[["x", "y"]].to_numpy()) >= 0.5
+
+
+def test_a_site_is_joined_once_per_radius_whatever_the_densities(spark, monkeypatch):
+    points, sizes, join = np.random.default_rng(33).normal(size=(200, 2)) * 4, [], dbscan.attach
+
+    def recording(rows, lookup, *others, **options):
+        sizes.extend([rows.count(), lookup.count()])
+        return join(rows, lookup, *others, **options)
+
+    monkeypatch.setattr(dbscan, "attach", recording)
+    assert_sweep_matches_brute_force(spark, points, [1.0, 2.0], [2, 4, 8])
+    assert max(sizes) == 2 * len(points)
