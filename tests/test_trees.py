@@ -213,3 +213,15 @@ def test_a_busy_shard_has_many_servers_and_a_row_visits_it_once(crowded_rows, mo
     (visitors, sizes), shards = zip(*groups), len(set(forest.trunks["shard"]))
     assert max(visitors) < 260 and max(sizes) <= 40_000 and sum(visitors) == 1800 * shards and 1 < shards < 6
     assert forest.transform(crowded_rows.where("alert_key < 0")).count() == 0
+
+
+def test_more_rows_make_larger_blocks_before_they_make_more(spark, monkeypatch):
+    blocks, grow, rng = [], trees.grow_trunks, np.random.default_rng(32)
+
+    def recording(own, growth):
+        blocks.append(own.sum(lambda block: [(0, 1)])[0])
+        return grow(own, growth)
+
+    monkeypatch.setattr(trees, "grow_trunks", recording)
+    fit_decision_tree(vector_rows(spark, rng.normal(size=(60_000, 2)), rng.random(60_000) < 0.3), depth=1)
+    assert blocks == [spark.sparkContext.defaultParallelism]
