@@ -95,3 +95,18 @@ def test_approximate_graph_finds_nine_in_ten_true_neighbours(spark, data_dir, al
     for graph in (knn_graph_approx(spark, data_dir), NeighbourIndex(rows, 10, cell_rows=100).search(rows, 10, slack=1)):
         distances = frame(graph, "alert_key", "rank").distance.to_numpy().reshape(len(alerts), 10)
         assert (np.diff(distances) >= 0).all() and np.mean(distances <= tenth + 1e-9) >= 0.9
+
+
+def test_a_query_is_shuffled_to_few_cells_however_many_parts_it_searches(spark, monkeypatch):
+    vectors, visits, meet = np.random.default_rng(5).normal(size=(2000, 12)), [], neighbours._CellCorpus._meet
+    monkeypatch.setattr(neighbours._CellCorpus, "_meet", lambda *given: visits.append(given[1].count()) or meet(*given))
+    rows = vector_rows(spark, vectors)
+    assert_exact(NeighbourIndex(rows, 3, cell_rows=20).search(rows, 3), vectors, 3)
+    assert sum(visits) < 20 * len(vectors)
+
+
+def test_a_cell_of_several_parts_gives_only_its_best_finds(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_LEAVES", 2)
+    vectors = np.random.default_rng(6).normal(size=(300, 3))
+    rows = vector_rows(spark, vectors)
+    assert_exact(NeighbourIndex(rows, 3, cell_rows=20).search(rows, 3), vectors, 3)
