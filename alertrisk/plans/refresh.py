@@ -11,7 +11,7 @@ from alertrisk.functions.expressions import aggregate, array_of, derive, stack
 from alertrisk.operators.alerts import ALERT_COLUMNS, usable_alerts
 from alertrisk.operators.feature_sets import feature_names
 from alertrisk.operators.features import FeatureSettings, build_features
-from alertrisk.operators.joins import fits_broadcast
+from alertrisk.operators.joins import shuffle_join
 from alertrisk.plans.feature_table import compute_features
 from alertrisk.session import materialize
 from alertrisk.sources.extracts import Extracts
@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 # A feature that moves by no more than this has not changed.
 TOLERANCE = 1e-6
+# Customers are picked by their slot among this many, so the list that every executor gets is bounded.
+CUSTOMER_SLOTS = 1 << 22
 
 
 def _table(like: DataFrame, output_dir: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
@@ -71,9 +73,8 @@ def refresh_features(
         .where("known IS NULL OR day >= touched_from")
         .select(*alerts.columns)
     )
-    customers = materialize(stale.select("cust_id").distinct())
-    customers = F.broadcast(customers) if fits_broadcast(customers) else customers
-    fresh = build_features(stale, extracts, features.window, features.sources, customers=customers)
+    histories = _histories(extracts, ["ccba", *(source.name for source in features.sources)], stale)
+    fresh = build_features(stale, histories, features.window, features.sources)
 
     withdrawn = stored.select("alert_key").join(alerts, "alert_key", "left_anti")
     outdated = stored.join(stale.select("alert_key"), "alert_key", "left_semi")
@@ -83,12 +84,19 @@ def refresh_features(
     return written
 
 
+def _histories(extracts: Extracts, names: list[str], alerts: DataFrame) -> dict[str, DataFrame]:
+    """The named extracts, cut without a shuffle to the customers of ``alerts`` and those who share their slots."""
+    slot = F.expr(f"pmod(xxhash64(cust_id), {CUSTOMER_SLOTS})")
+    wanted = F.broadcast(materialize(alerts.select(slot.alias("slot")).distinct()))
+    return {name: extracts[name].join(wanted, slot == F.col("slot"), "left_semi") for name in names}
+
+
 def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of ``fresh`` that ``stored`` lacks or has with other values, with the kind of ``change``."""
     values = array_of(["day", "sar_flag", *feature_names(fresh)])
     same = f"coalesce(abs(now - was) <= {TOLERANCE}, now <=> was)"
     before = stored.selectExpr("alert_key", f"{values} AS before")
-    differing = fresh.join(before, "alert_key", "left").where(
+    differing = shuffle_join(fresh, before, "alert_key", "left").where(
         f"before IS NULL OR array_contains(zip_with({values}, before, (now, was) -> {same}), false)"
     )
     return differing.selectExpr("* EXCEPT (before)", "if(before IS NULL, 'inserted', 'updated') AS change")
