@@ -2,6 +2,7 @@ import numpy as np
 
 from alertrisk.models.base import ConstantModel
 from alertrisk.operators.features import FeatureSettings
+from alertrisk.operators.joins import attach
 from alertrisk.plans import cascade
 from alertrisk.queries.features import FEATURES
 from alertrisk.sources.store import Store
@@ -19,3 +20,9 @@ def test_stored_features_are_not_broadcast_to_their_clusters(spark, tmp_path, mo
     scores = frame(cascade.score_in_two_stages(clustered, table, FeatureSettings())[0])
     assert "SortMergeJoin [alert_key" in plans[0] and "BroadcastHashJoin [alert_key" not in plans[0]
     assert np.array_equal(scores.sar_prob, np.full(300, 0.5))
+
+
+def test_the_points_of_a_large_map_are_not_broadcast_to_their_alerts(spark):
+    alerts = spark.range(250_000).selectExpr("id AS alert_key", "md5(string(id)) AS digest")
+    placed = attach(alerts, alerts.selectExpr("digest", "alert_key / 2 AS x"), ["digest"], at_most=250_000)
+    assert "Broadcast" not in plan_of(placed) and placed.where("2 * x = alert_key").count() == 250_000
