@@ -1,6 +1,11 @@
 """Long jobs keep on disk only what their next steps need."""
 
+import numpy as np
+
+from alertrisk.models import trunks
+from alertrisk.models.trees import fit_random_forest
 from alertrisk.session import materialize
+from tests.support import vector_rows
 
 
 def live_shuffles(spark) -> set[str]:
@@ -13,3 +18,16 @@ def test_a_materialized_table_frees_its_shuffles_and_leaves_its_source_usable(sp
     before, stored = live_shuffles(spark), materialize(rows)
     assert live_shuffles(spark) <= before
     assert sorted(stored.collect()) == sorted(rows.collect()) == [(digit, 100) for digit in range(10)]
+
+
+def test_the_tallies_of_a_forest_do_not_pile_up_from_level_to_level(spark, monkeypatch):
+    rng, levels, run = np.random.default_rng(33), [], trunks.map_partitions
+
+    def recording(*given):
+        levels.append((live_shuffles(spark), run(*given)))
+        return levels[-1][1]
+
+    monkeypatch.setattr(trunks, "map_partitions", recording)
+    rows = vector_rows(spark, rng.normal(size=(400, 4)), rng.random(400) < 0.3)
+    fit_random_forest(rows, trees=2, depth=3, branch_rows=20)
+    assert len(levels) == 3 and levels[-1][0] <= levels[0][0]

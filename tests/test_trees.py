@@ -225,3 +225,16 @@ def test_more_rows_make_larger_blocks_before_they_make_more(spark, monkeypatch):
     monkeypatch.setattr(trees, "grow_trunks", recording)
     fit_decision_tree(vector_rows(spark, rng.normal(size=(60_000, 2)), rng.random(60_000) < 0.3), depth=1)
     assert blocks == [spark.sparkContext.defaultParallelism]
+
+
+def test_branches_grown_in_waves_make_the_same_forest(crowded_rows, monkeypatch):
+    at_once, copies, finish = fit_random_forest(crowded_rows, trees=8), [], trees.map_groups
+
+    def recording(dealt, *others):
+        copies.append(sum(len(from_block(block)) for block in dealt.toArrow()["block"]))
+        return finish(dealt, *others)
+
+    monkeypatch.setattr(trees, "map_groups", recording)
+    monkeypatch.setattr(trees, "_COPIES_PER_WAVE", 2_500)
+    assert fit_random_forest(crowded_rows, trees=8).nodes.tolist() == at_once.nodes.tolist()
+    assert max(copies) <= 2_500 < sum(copies)
