@@ -238,3 +238,12 @@ def test_branches_grown_in_waves_make_the_same_forest(crowded_rows, monkeypatch)
     monkeypatch.setattr(trees, "_COPIES_PER_WAVE", 2_500)
     assert fit_random_forest(crowded_rows, trees=8).nodes.tolist() == at_once.nodes.tolist()
     assert max(copies) <= 2_500 < sum(copies)
+
+
+def test_the_driver_gets_the_ranges_of_only_those_features_that_a_leaf_will_try(spark, monkeypatch):
+    ranges, measure, vectors = [], trunks._measure_ranges, np.zeros((200, 100))
+    vectors[:, 7] = np.arange(200)
+    monkeypatch.setattr(trunks, "_measure_ranges", lambda *given: ranges.append(measure(*given)) or ranges[-1])
+    forest = fit_random_forest(vector_rows(spark, vectors, vectors[:, 7] >= 120), trees=4, depth=1, branch_rows=20)
+    assert {np.size(own) for level in ranges for own in level.values()} == {3}
+    assert set(forest.nodes["feature"][forest.roots]) == {7} and set(forest.nodes["share"][4:]) == {0, 1}
