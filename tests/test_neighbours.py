@@ -110,3 +110,18 @@ def test_a_cell_of_several_parts_gives_only_its_best_finds(spark, monkeypatch):
     vectors = np.random.default_rng(6).normal(size=(300, 3))
     rows = vector_rows(spark, vectors)
     assert_exact(NeighbourIndex(rows, 3, cell_rows=20).search(rows, 3), vectors, 3)
+
+
+def test_many_visits_are_made_in_waves_and_find_the_same(spark, monkeypatch):
+    vectors, visits, meet = np.random.default_rng(7).normal(size=(400, 8)), [], neighbours._CellCorpus._meet
+    monkeypatch.setattr(neighbours._CellCorpus, "_meet", lambda *given: visits.append(given[1].count()) or meet(*given))
+    monkeypatch.setattr(neighbours, "NUMBERS_PER_WAVE", 8 * 1200)
+    rows = vector_rows(spark, vectors)
+    assert_exact(NeighbourIndex(rows, 3, cell_rows=20).search(rows, 3), vectors, 3)
+    assert max(visits) < 1600 < sum(visits[1:])
+
+
+def test_reading_votes_does_not_search_again(spark):
+    rows = vector_rows(spark, [[0], [1], [5]], [1, 0, 0])
+    scores = fit_neighbours(rows, 1).transform(rows)
+    assert "Arrow" not in plan_of(scores) and frame(scores).sar_prob.tolist() == [0, 1, 0]
