@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from alertrisk.functions import split_statistics
 from alertrisk.functions.batches import from_block, map_batches
 from alertrisk.functions.draws import DEFAULT_SEED, poisson_counts, shuffle_key
 from alertrisk.functions.sparse_rows import from_sparse, to_sparse
@@ -247,3 +248,12 @@ def test_the_driver_gets_the_ranges_of_only_those_features_that_a_leaf_will_try(
     forest = fit_random_forest(vector_rows(spark, vectors, vectors[:, 7] >= 120), trees=4, depth=1, branch_rows=20)
     assert {np.size(own) for level in ranges for own in level.values()} == {3}
     assert set(forest.nodes["feature"][forest.roots]) == {7} and set(forest.nodes["share"][4:]) == {0, 1}
+
+
+def test_many_short_tallies_are_counted_in_one_go(monkeypatch):
+    rng, calls = np.random.default_rng(34), []
+    bins, weights, labels = rng.integers(0, 256, (3, 400), np.uint8), rng.integers(1, 17, 400), rng.integers(0, 2, 400)
+    tallies = [tally(bins[:, part], weights[part], labels[part]) for part in np.split(np.arange(400), 40)]
+    monkeypatch.setattr(split_statistics, "histogram", lambda *given: calls.append(given) or histogram(*given))
+    expected = [[np.bincount(own, amount, CUTS + 1) for own in bins] for amount in (None, weights, weights * labels)]
+    assert np.array_equal(sum_tallies(tallies, 3), expected) and len(calls) == 1
