@@ -257,3 +257,14 @@ def test_many_short_tallies_are_counted_in_one_go(monkeypatch):
     monkeypatch.setattr(split_statistics, "histogram", lambda *given: calls.append(given) or histogram(*given))
     expected = [[np.bincount(own, amount, CUTS + 1) for own in bins] for amount in (None, weights, weights * labels)]
     assert np.array_equal(sum_tallies(tallies, 3), expected) and len(calls) == 1
+
+
+def test_only_the_values_that_are_not_zero_are_sorted(monkeypatch):
+    rng, sizes, unique = np.random.default_rng(35), [], np.unique
+    vectors = rng.integers(-3, 4, (300, 6)) / 3 * (rng.random((300, 6)) < 0.3)
+    labels, weights = (vectors.sum(axis=1) < -0.1).astype(int), np.ones(300, int)
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "unique", lambda values, **options: sizes.append(len(values)) or unique(values, **options))
+        grower = TreeGrower(vectors, labels)
+    assert sum(sizes) == np.count_nonzero(vectors) + 6
+    assert_least_impurity(grower.grow(weights, rng, per_split=6), vectors, labels, weights)
