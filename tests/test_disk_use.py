@@ -4,8 +4,9 @@ import numpy as np
 
 from alertrisk.models import trunks
 from alertrisk.models.trees import fit_random_forest
+from alertrisk.plans import window_search
 from alertrisk.session import materialize
-from tests.support import vector_rows
+from tests.support import plan_of, vector_rows
 
 
 def live_shuffles(spark) -> set[str]:
@@ -31,3 +32,13 @@ def test_the_tallies_of_a_forest_do_not_pile_up_from_level_to_level(spark, monke
     rows = vector_rows(spark, rng.normal(size=(400, 4)), rng.random(400) < 0.3)
     fit_random_forest(rows, trees=2, depth=3, branch_rows=20)
     assert len(levels) == 3 and levels[-1][0] <= levels[0][0]
+
+
+def test_all_windows_are_built_from_one_shuffle_of_the_transactions(spark, tiny_dir, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(window_search, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    window_search.run_window_search(spark, tiny_dir, str(tmp_path), windows=(5, 7))
+    (built,) = (rows for rows in stored if rows.inputFiles() and "features" in rows.columns)
+    built.collect()
+    steps = plan_of(built).split("== Initial Plan ==")[0].splitlines()
+    assert sum("FileScan" in step and "tx_amt" in step for step in steps) == 1
