@@ -1,11 +1,14 @@
 """Long jobs keep on disk only what their next steps need."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 
 from alertrisk.models import trunks
 from alertrisk.models.trees import fit_random_forest
-from alertrisk.plans import window_search
-from alertrisk.session import materialize
+from alertrisk.plans import experiments, window_search
+from alertrisk.session import concurrently, materialize, shared_folder, temporary_tables
 from tests.support import plan_of, vector_rows
 
 
@@ -42,3 +45,24 @@ def test_all_windows_are_built_from_one_shuffle_of_the_transactions(spark, tiny_
     built.collect()
     steps = plan_of(built).split("== Initial Plan ==")[0].splitlines()
     assert sum("FileScan" in step and "tx_amt" in step for step in steps) == 1
+
+
+def checkpoints(spark) -> set[Path]:
+    return set(Path(urlparse(shared_folder(spark)).path).glob("rdd-*"))
+
+
+def test_only_the_tables_made_within_the_block_are_temporary(spark):
+    kept = materialize(spark.range(5))
+    before = checkpoints(spark)
+    with temporary_tables():
+        made = [materialize(kept), *concurrently(spark, [lambda: materialize(kept.limit(0))])]
+        assert len(checkpoints(spark) - before) == 2 and [rows.count() for rows in made] == [5, 0]
+    assert checkpoints(spark) <= before and kept.count() == 5
+
+
+def test_a_batch_of_the_grid_leaves_no_training_sets_behind(spark, tiny_dir, tmp_path, monkeypatch):
+    found, fit = [], experiments.cross_validate
+    monkeypatch.setattr(experiments, "cross_validate", lambda *given: found.append(checkpoints(spark)) or fit(*given))
+    grid = experiments.Grid(("D",), samplers=("random_oversample",), models=("SGDC",), folds=2)
+    assert experiments.run_grid(spark, tiny_dir, str(tmp_path), grid, spaces_per_batch=1).count() == 10
+    assert len(found) == 2 and found[1] <= found[0]
