@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 
-from alertrisk.models import trunks
+from alertrisk.models import spark_ml, trunks
 from alertrisk.models.trees import fit_random_forest
 from alertrisk.plans import experiments, window_search
 from alertrisk.session import concurrently, materialize, shared_folder, temporary_tables
@@ -66,3 +66,12 @@ def test_a_batch_of_the_grid_leaves_no_training_sets_behind(spark, tiny_dir, tmp
     grid = experiments.Grid(("D",), samplers=("random_oversample",), models=("SGDC",), folds=2)
     assert experiments.run_grid(spark, tiny_dir, str(tmp_path), grid, spaces_per_batch=1).count() == 10
     assert len(found) == 2 and found[1] <= found[0]
+
+
+def test_boosting_on_a_million_rows_shuffles_one_set_of_histograms_per_core(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(spark_ml, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    rows = spark.range(1_000_000).selectExpr("array(double(id % 2)) AS features", "int(id % 2) AS sar_flag", "id")
+    scores = spark_ml.fit_deep_boosting(rows, trees=1).transform(rows.where("id < 10"))
+    assert stored[0].rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert scores.where("int(sar_prob > 0.5) = sar_flag").count() == 10
