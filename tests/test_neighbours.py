@@ -125,3 +125,9 @@ def test_reading_votes_does_not_search_again(spark):
     rows = vector_rows(spark, [[0], [1], [5]], [1, 0, 0])
     scores = fit_neighbours(rows, 1).transform(rows)
     assert "Arrow" not in plan_of(scores) and frame(scores).sar_prob.tolist() == [0, 1, 0]
+
+
+def test_the_cells_of_real_alerts_are_stored_in_a_fraction_of_their_size(spark, alerts):
+    vectors = brute_force.min_max(brute_force.zero_filled(alerts), (alerts.sar_flag < 2).to_numpy())
+    stored = NeighbourIndex(vector_rows(spark, vectors), 5)._corpus._cells
+    assert stored.selectExpr("sum(octet_length(block))").first()[0] < vectors.nbytes / 4
