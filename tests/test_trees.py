@@ -268,3 +268,20 @@ def test_only_the_values_that_are_not_zero_are_sorted(monkeypatch):
         grower = TreeGrower(vectors, labels)
     assert sum(sizes) == np.count_nonzero(vectors) + 6
     assert_least_impurity(grower.grow(weights, rng, per_split=6), vectors, labels, weights)
+
+
+def test_thresholds_are_drawn_from_all_rows_without_sorting_them_all(monkeypatch):
+    rng, sizes, lexsort = np.random.default_rng(36), [], np.lexsort
+    values = rng.normal(size=(3, 50_000)) * (rng.random(50_000) < [[1], [0.01], [0.001]])
+    tickets = rng.permutation(50_000)
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or lexsort(keys))
+    for own, cuts in zip(values[:, np.argsort(tickets)], first_values(values, tickets)[0]):
+        assert cuts[cuts < np.inf].tolist() == sorted(pd.unique(own)[:CUTS])
+    assert max(sizes) < 5_000
+
+
+def test_a_single_tree_learns_from_more_rows_than_the_bound_of_a_forest(spark, monkeypatch):
+    count, given = trees.MAX_TRAINING_ROWS + 2, []
+    monkeypatch.setattr(trees, "_grow", lambda examples, *_: given.append(examples.count()))
+    fit_decision_tree(spark.range(count).selectExpr("id", "array(0D) AS features", "int(id % 2) AS sar_flag"))
+    assert given == [count]
