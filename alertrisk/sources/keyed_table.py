@@ -8,9 +8,10 @@ from collections.abc import Iterable, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from alertrisk.functions.expressions import any_of, derive, stack
+from alertrisk.functions.expressions import aggregate, any_of, derive, stack
 from alertrisk.sources import paths
 
 DELETED = "deleted"
@@ -24,6 +25,8 @@ MAX_LOOKUP_KEYS = 4096
 _KEYS_PER_SCAN = 256
 # A row's ``slot`` is its bucket, followed by this many bits of the hash of its first key.
 _HASH_BITS = 40
+# The keys that occur more than once are flagged in a bitmap of this many 64-bit words, which every task gets.
+_BITMAP_WORDS = 1 << 18
 
 _COMMIT = re.compile(r"(\d{10})-(snapshot|changes|compacted)(?:-after-(?P<spared>\d+))?-of-(?P<buckets>\d+)")
 _BUCKET = re.compile(r"bucket=(\d+)")
@@ -137,11 +140,26 @@ class KeyedTable:
         rows = self._scan([folders[0] for folders in buckets], schema).where(wanted)
         if later := [folder for folders in buckets for folder in folders[1:]]:
             changes = self._scan(later, schema).where(wanted)
-            newest = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY commit_no DESC)"
-            latest = derive(changes, recency=newest).where("recency = 1").drop("recency")
-            rows = latest.unionByName(rows.join(changes, self._keys, "left_anti"))
+            rows = self._applied_to_repeats(rows, changes) if wanted == "true" else self._applied(rows, changes)
         return rows.drop("commit_no", "slot")
 
+    def _applied(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY commit_no DESC)"
+        latest = derive(changes, recency=newest).where("recency = 1").drop("recency")
+        return latest.unionByName(base.join(changes, self._keys, "left_anti"))
+
+    def _applied_to_repeats(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The same rows as ``_applied``, but of a key that was written once, as a rule only the hash is shuffled."""
+        key_hash = f"xxhash64({', '.join(self._keys)})"
+        word, bit = f"key_hash & {_BITMAP_WORDS - 1}", "shiftleft(1L, int(shiftrightunsigned(key_hash, 58)))"
+        parts = [derive(derive(part, key_hash=key_hash), key_word=word) for part in (base, changes)]
+        repeats = aggregate(stack(parts), ["key_hash"], writes="count(*)").where("writes > 1")
+        bitmap = F.broadcast(aggregate(derive(repeats, key_word=word), ["key_word"], key_bits=f"bit_or({bit})"))
+        parts = [part.join(bitmap, "key_word", "left") for part in parts]
+        flagged = f"coalesce(key_bits & {bit}, 0) != 0"
+        settled = self._applied(*(part.where(flagged) for part in parts))
+        return stack([*(part.where(f"NOT ({flagged})") for part in parts), settled]).select(*base.columns)
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*folders) if folders else self._spark.createDataFrame([], schema)
 
@@ -175,7 +193,8 @@ class KeyedTable:
         marks = {DELETED: DELETED if DELETED in rows.columns else "false", "commit_no": f"{number}L"}
         placed = derive(rows, **marks, slot=self._slot_of_row, bucket=self._bucket_of_row)
         writer = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "slot", *self._keys).write
-        writer.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy("bucket").parquet(f"{self._root}/{name}")
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy("bucket")
+        writer.parquet(f"{self._root}/{name}", compression="zstd")
         written = list(self._contents(name).values())
         self._own_folders |= dict.fromkeys(written, 0)
         return self._scan(written, rows.schema)

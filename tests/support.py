@@ -81,6 +81,11 @@ def plan_of(rows: DataFrame) -> str:
 
 def rows_scanned(rows: DataFrame) -> int:
     """Run a query for the first time, and count the rows that its scans took from files."""
+    return metric_total(rows, "Scan parquet", "numOutputRows")
+
+
+def metric_total(rows: DataFrame, step: str, metric: str) -> int:
+    """Run a query for the first time, and sum a metric over the steps of one kind."""
     rows.collect()
     nodes = [rows._jdf.queryExecution().executedPlan()]
     for node in nodes:
@@ -89,7 +94,7 @@ def rows_scanned(rows: DataFrame) -> int:
         elif node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
         nodes += [node.children().apply(n) for n in range(node.children().size())]
-    return sum(node.metrics().apply("numOutputRows").value() for node in nodes if "Scan parquet" in node.nodeName())
+    return sum(node.metrics().apply(metric).value() for node in nodes if node.nodeName().startswith(step))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

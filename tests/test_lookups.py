@@ -9,7 +9,7 @@ from alertrisk.sources import keyed_table
 from alertrisk.sources.extracts import Extracts, load_extracts
 from alertrisk.sources.keyed_table import PAGE_ROWS, KeyedTable
 from alertrisk.sources.store import LOOKUP_PAGE_ROWS, Store
-from tests.support import assert_same_rows, rows_scanned
+from tests.support import assert_same_rows, metric_total, rows_scanned
 
 
 def test_one_customer_is_read_from_a_small_share_of_the_loaded_tables(spark, large_dir, tmp_path):
@@ -74,3 +74,17 @@ def test_files_without_slots_are_still_found(spark, tmp_path):
     stored.write.partitionBy("bucket").parquet(str(tmp_path / "0000000001-snapshot-of-1"))
     found = KeyedTable(spark, str(tmp_path), ["cust_id", "day"], rows.schema).look_up(rows.where("total = 0"))
     assert sorted(found.collect()) == rows.where("total < 10").collect()
+
+
+def test_a_whole_read_does_not_shuffle_the_rows_that_were_written_once(spark, tmp_path, monkeypatch):
+    rows = customer_days(spark, 900).selectExpr("*", "repeat(cust_id, 30) AS note")
+    table = KeyedTable(spark, str(tmp_path), ["cust_id", "day"], rows.schema, buckets=2)
+    for batch in ("day < 3", "day >= 3"):
+        table.upsert(rows.where(batch))
+    table.upsert(rows.where("total < 200").selectExpr("cust_id", "day", "total", "'new' AS note", "day = 0 AS deleted"))
+    assert metric_total(table.read(), "Exchange", "dataSize") < 9000 * 200
+
+    expected = rows.where("total >= 200 OR day > 0").selectExpr("* EXCEPT (note)", "if(total < 200, 'new', note)")
+    for words in (keyed_table._BITMAP_WORDS, 2):
+        monkeypatch.setattr(keyed_table, "_BITMAP_WORDS", words)
+        assert sorted(table.read().collect()) == sorted(expected.collect())
