@@ -186,3 +186,9 @@ def test_a_busy_customer_is_summed_before_the_shuffle_to_the_same_features(spark
     monkeypatch.setattr(customer_tasks, "TRANSACTIONS_PER_TASK", 500)
     assert CustomerTasks.of([Extracts(spark, odd_dir)["dp"]]) == CustomerTasks(6, ("hot",))
     assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(sql, odd_dir))
+
+
+def test_transactions_cross_the_shuffle_without_their_codes(tables):
+    after_shuffle, _, before = plan_of(build_features(usable_alerts(tables).checkpoint(), tables)).partition("Union")
+    for code in ("cur_type", "country", "debit_credit", "info_asset_code", "cross_bank"):
+        assert code in before and code not in after_shuffle
