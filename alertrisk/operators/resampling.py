@@ -212,7 +212,7 @@ class Resampler:
 
     @computed_once
     def _exact_surroundings(self) -> DataFrame:
-        return materialize(self._index().search(self._reports, SURROUNDINGS))
+        return materialize(self._index().search_members(SURROUNDINGS, {"sar_flag": REPORTED}))
 
     @computed_once
     def _surroundings(self) -> DataFrame:
