@@ -222,7 +222,10 @@ class Resampler:
 
     @computed_once
     def _partners(self) -> DataFrame:
-        pairs = near_neighbours(self._reports, self._reports, PARTNERS, self._recall, vectors=True)
+        if self._recall >= 1:
+            pairs = NeighbourIndex(self._reports, PARTNERS).search_members(PARTNERS, vectors=True)
+        else:
+            pairs = near_neighbours(self._reports, self._reports, PARTNERS, self._recall, vectors=True)
         return materialize(
             pairs.selectExpr(*ANCHOR, "features", "neighbour_alert_key AS neighbour_key", "neighbour_features")
         )

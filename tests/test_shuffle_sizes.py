@@ -33,3 +33,7 @@ def test_members_searched_where_they_lie_find_what_outside_queries_find(spark, c
 def test_reports_search_their_own_cell_for_surroundings_without_a_shuffle(resampler, cell_shuffles):
     assert resampler.borderline_smote().draws.count() == 120
     assert resampler._index()._corpus not in cell_shuffles
+
+
+def test_reports_search_their_own_cell_for_partners_without_a_shuffle(resampler, cell_shuffles):
+    assert resampler.svm_smote().draws.count() == 120 and not cell_shuffles
