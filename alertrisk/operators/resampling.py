@@ -160,7 +160,7 @@ class Resampler:
         grown = self.borderline_smote()
         rows = materialize(self._numbered(grown).select(*self.rows.columns, *_ROW))
         index = NeighbourIndex(rows, 1, _ROW)
-        nearest = materialize(index.search(rows.where(f"sar_flag = {REPORTED}"), 1))
+        nearest = materialize(index.search_members(1, {"sar_flag": REPORTED}))
         return replace(grown, dropped=_linked_false_alarms(rows, index, nearest))
 
     @computed_once
@@ -192,7 +192,7 @@ class Resampler:
         """``training_rows`` with every row's nearest other row, and whether it is ``linked`` and ``kept``."""
         rows = materialize(self._numbered(plan))
         vectors = rows.select("space", *_ROW, "sar_flag", "features")
-        nearest = _mark_links(NeighbourIndex(vectors, 1, _ROW).search(vectors, 1), _ROW).selectExpr(
+        nearest = _mark_links(NeighbourIndex(vectors, 1, _ROW).search_members(1), _ROW).selectExpr(
             "space",
             *_ROW,
             "if(neighbour_added = 1, 'added', 'original') AS nearest_origin",

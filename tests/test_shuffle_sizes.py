@@ -37,3 +37,7 @@ def test_reports_search_their_own_cell_for_surroundings_without_a_shuffle(resamp
 
 def test_reports_search_their_own_cell_for_partners_without_a_shuffle(resampler, cell_shuffles):
     assert resampler.svm_smote().draws.count() == 120 and not cell_shuffles
+
+
+def test_tomek_links_search_a_rows_own_cell_without_a_shuffle(resampler, cell_shuffles):
+    assert resampler.with_tomek_links().where("nearest_row_id IS NOT NULL").count() == 300 and not cell_shuffles
