@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from alertrisk.operators import neighbours
+from alertrisk.operators import embedding, neighbours
 from alertrisk.operators.resampling import Resampler
 from tests.support import assert_same_rows, vector_rows
 
@@ -41,3 +41,12 @@ def test_reports_search_their_own_cell_for_partners_without_a_shuffle(resampler,
 
 def test_tomek_links_search_a_rows_own_cell_without_a_shuffle(resampler, cell_shuffles):
     assert resampler.with_tomek_links().where("nearest_row_id IS NOT NULL").count() == 300 and not cell_shuffles
+
+
+def test_the_sites_of_a_map_travel_under_a_digest_of_sixteen_bytes(spark, monkeypatch):
+    swept, sweep = [], embedding._sweep
+    monkeypatch.setattr(embedding, "_sweep", lambda *given: swept.append(given[0]) or sweep(*given))
+    rows = vector_rows(spark, np.tile(np.random.default_rng(45).normal(size=(40, 3)), (2, 1)))
+    points = embedding.embed(rows, embedding.MapSettings(sweeps=1, steps=5))
+    assert [row["count"] for row in points.groupBy("x", "y").count().collect()] == [2] * 40
+    assert {len(site.digest) for site in swept[0].collect()} == {16}
