@@ -5,6 +5,7 @@ import pytest
 
 from alertrisk.operators import embedding, neighbours
 from alertrisk.operators.resampling import Resampler
+from alertrisk.sources.store import Store
 from tests.support import assert_same_rows, vector_rows
 
 
@@ -50,3 +51,8 @@ def test_the_sites_of_a_map_travel_under_a_digest_of_sixteen_bytes(spark, monkey
     points = embedding.embed(rows, embedding.MapSettings(sweeps=1, steps=5))
     assert [row["count"] for row in points.groupBy("x", "y").count().collect()] == [2] * 40
     assert {len(site.digest) for site in swept[0].collect()} == {16}
+
+
+def test_the_stages_of_a_job_are_stored_with_zstd(spark, tmp_path):
+    stored = Store(spark, str(tmp_path)).stage("features", (), lambda: spark.range(100))
+    assert stored.count() == 100 and {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
