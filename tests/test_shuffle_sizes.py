@@ -5,8 +5,9 @@ import pytest
 
 from alertrisk.operators import embedding, neighbours
 from alertrisk.operators.resampling import Resampler
+from alertrisk.queries.features import customer_day_panel
 from alertrisk.sources.store import Store
-from tests.support import assert_same_rows, vector_rows
+from tests.support import assert_same_rows, plan_of, vector_rows, write_extracts
 
 
 @pytest.fixture
@@ -56,3 +57,20 @@ def test_the_sites_of_a_map_travel_under_a_digest_of_sixteen_bytes(spark, monkey
 def test_the_stages_of_a_job_are_stored_with_zstd(spark, tmp_path):
     stored = Store(spark, str(tmp_path)).stage("features", (), lambda: spark.range(100))
     assert stored.count() == 100 and {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
+
+
+@pytest.fixture
+def two_customers(tmp_path):
+    """Extracts made up for the tests: one customer has only an alert, the other only a purchase."""
+    return write_extracts(
+        tmp_path / "extracts",
+        custinfo=[{"alert_key": 1, "cust_id": "alerted"}],
+        public_alert=[{"alert_key": 1, "date": 370}],
+        cdtx=[{"cust_id": "active", "date": 3, "amt": 5, "load_date": 3}],
+    )
+
+
+def test_the_panel_resolves_the_alerts_once(spark, two_customers):
+    panel = customer_day_panel(spark, two_customers)
+    assert sum("FileScan" in step and "sar_flag" in step for step in plan_of(panel).splitlines()) == 1
+    assert sorted(panel.select("cust_id", "day").collect()) == [("active", 3), ("alerted", 370)]
