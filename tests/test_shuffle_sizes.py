@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from alertrisk.functions.batches import from_block, to_block
 from alertrisk.operators import embedding, joins, neighbours
 from alertrisk.operators.resampling import Resampler
 from alertrisk.queries.features import customer_day_panel
@@ -83,3 +84,11 @@ def test_a_report_is_shuffled_to_its_draws_once_for_all_partners(resampler, monk
     added = resampler.added_rows(plan)
     assert metric_total(added, "Exchange", "shuffleRecordsWritten") == 90 + 120
     assert_same_rows(added.toArrow(), expected, 0)
+
+
+def test_a_stored_cell_does_not_repeat_the_values_that_distant_rows_share(spark):
+    rng = np.random.default_rng(46)
+    vectors = np.hstack([np.tile(rng.random((1000, 100)), (3, 1)), rng.random((3000, 4))])
+    index = neighbours.NeighbourIndex(vector_rows(spark, vectors), 1, cell_rows=3000)
+    (block,) = index._corpus._cells.toArrow()["block"]
+    assert len(block.as_py()) < 0.6 * len(to_block(from_block(block), "zstd"))
