@@ -66,7 +66,7 @@ def score_listed_alerts(listed: DataFrame, model_dir: str, output_dir: str, pace
     The features are stored by key once, so that a batch reads only the pages of its alerts.
     """
     store = Store(listed.sparkSession, model_dir)
-    scorer, features = Scorer.load(store), store.read("features")
+    scorer, features = Scorer.load(store), store.read("features").drop("cust_id", "sar_flag_nunique")
     folder = f"{output_dir}/features_by_key/{fingerprint(store.location('features'))}"
     by_key = pace.table(folder, ["alert_key"], features)
     if not by_key.exists():

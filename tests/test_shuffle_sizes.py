@@ -1,11 +1,15 @@
 """Vectors and long ids cross a shuffle, or are written, no more often than they must."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from alertrisk.functions.batches import from_block, to_block
+from alertrisk.models.base import ConstantModel
+from alertrisk.models.scorer import Scorer
 from alertrisk.operators import embedding, joins, neighbours
 from alertrisk.operators.resampling import Resampler
+from alertrisk.plans.streams import stream_scores
 from alertrisk.queries.features import customer_day_panel
 from alertrisk.sources.store import Store
 from tests.support import assert_same_rows, metric_total, plan_of, vector_rows, write_extracts
@@ -92,3 +96,15 @@ def test_a_stored_cell_does_not_repeat_the_values_that_distant_rows_share(spark)
     index = neighbours.NeighbourIndex(vector_rows(spark, vectors), 1, cell_rows=3000)
     (block,) = index._corpus._cells.toArrow()["block"]
     assert len(block.as_py()) < 0.6 * len(to_block(from_block(block), "zstd"))
+
+
+def test_a_stream_copies_features_for_its_lookups_without_customer_ids(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "model"))
+    alerts = spark.range(3).selectExpr("id AS alert_key", "370 AS day", "2 AS sar_flag")
+    store.publish("features", alerts.selectExpr("*", "string(alert_key) AS cust_id", "1D AS AGE_Profile"))
+    Scorer(["AGE_Profile"], model=ConstantModel(0.5)).save(store)
+    alerts.selectExpr("alert_key", "day AS date").coalesce(1).write.parquet(str(tmp_path / "in"))
+    scores = stream_scores(spark, str(tmp_path / "in"), str(tmp_path / "out"), model_dir=store.root)
+    assert scores.read().where("sar_prob = 0.5").count() == 3
+    copied = [pq.read_schema(path).names for path in (tmp_path / "out" / "features_by_key").rglob("*.parquet")]
+    assert any("AGE_Profile" in names for names in copied) and not any("cust_id" in names for names in copied)
