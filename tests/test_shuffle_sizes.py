@@ -8,9 +8,12 @@ from alertrisk.functions.batches import from_block, to_block
 from alertrisk.models.base import ConstantModel
 from alertrisk.models.scorer import Scorer
 from alertrisk.operators import embedding, joins, neighbours
+from alertrisk.operators.feature_sets import to_vectors
 from alertrisk.operators.resampling import Resampler
+from alertrisk.plans.feature_table import compute_features
 from alertrisk.plans.streams import stream_scores
 from alertrisk.queries.features import customer_day_panel
+from alertrisk.sources.extracts import Extracts
 from alertrisk.sources.store import Store
 from tests.support import assert_same_rows, metric_total, plan_of, vector_rows, write_extracts
 
@@ -108,3 +111,9 @@ def test_a_stream_copies_features_for_its_lookups_without_customer_ids(spark, tm
     assert scores.read().where("sar_prob = 0.5").count() == 3
     copied = [pq.read_schema(path).names for path in (tmp_path / "out" / "features_by_key").rglob("*.parquet")]
     assert any("AGE_Profile" in names for names in copied) and not any("cust_id" in names for names in copied)
+
+
+def test_vectors_are_built_without_carrying_customer_ids_along(spark, two_customers):
+    table = compute_features(Extracts(spark, two_customers))
+    assert "plain_cust_id" in plan_of(table) and "plain_cust_id" not in plan_of(to_vectors(table))
+    assert table.select("cust_id", "alert_key").collect() == [("alerted", 1)]
