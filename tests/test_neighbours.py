@@ -131,3 +131,25 @@ def test_the_cells_of_real_alerts_are_stored_in_a_fraction_of_their_size(spark,
     vectors = brute_force.min_max(brute_force.zero_filled(alerts), (alerts.sar_flag < 2).to_numpy())
     stored = NeighbourIndex(vector_rows(spark, vectors), 5)._corpus._cells
     assert stored.selectExpr("sum(octet_length(block))").first()[0] < vectors.nbytes / 4
+
+
+def test_a_query_does_not_visit_a_cell_whose_box_is_empty_around_it(spark, monkeypatch):
+    rng, visits, meet = np.random.default_rng(8), [], neighbours._CellCorpus._meet
+    monkeypatch.setattr(neighbours._CellCorpus, "_meet", lambda *given: visits.append(given[1].count()) or meet(*given))
+    monkeypatch.setattr(neighbours, "_CELLS_PER_CORE", 0.25)
+    # Two cells side by side. The rows of the right one lie far above and below those of the left one.
+    left = rng.random((400, 2)) * [4, 0.01] - [4, 0]
+    right = np.column_stack([rng.random(400) * 4, np.tile([-1, 1], 200)])
+    queries = np.column_stack([np.full(30, -0.1), np.linspace(0.2, 0.3, 30)])
+    index = NeighbourIndex(vector_rows(spark, np.vstack([left, right])), 3, cell_rows=50, stored_rows=600)
+    found = frame(index.search(vector_rows(spark, queries, alert_key=np.arange(30) + 800), 3), "alert_key", "rank")
+    positions, _ = brute_force.nearest(np.vstack([left, right, queries]), np.arange(800, 830), np.arange(800), 3)
+    assert found.neighbour_alert_key.tolist() == positions.ravel().tolist()
+    assert visits == [30, 0]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_the_boxes_of_a_cells_parts_are_few_and_hold_all_its_rows(awkward, parts):
+    _, lows, highs = cells.Boxes.of_parts(awkward, parts)
+    boxes, everyone = cells.Boxes(np.zeros(len(lows), int), lows, highs), np.arange(len(awkward))
+    assert len(lows) <= parts and boxes.reached(awkward, everyone * 0.0, everyone, everyone * 0).all()
