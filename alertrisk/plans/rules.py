@@ -14,7 +14,6 @@ from alertrisk.operators.feature_sets import ALL_FEATURES, choose_features, to_v
 from alertrisk.operators.features import FeatureSettings
 from alertrisk.operators.splits import Holdout
 from alertrisk.plans.feature_table import stage_features
-from alertrisk.session import materialize
 from alertrisk.sources.extracts import Extracts
 from alertrisk.sources.store import Store
 
@@ -42,8 +41,8 @@ def run_risk_rules(
     store = Store(spark, output_dir)
     table = stage_features(Extracts(spark, input_dir), store, features)
     names = choose_features(table, feature_set)
-    vectors = materialize(to_vectors(table, names))
-    tree = fit_decision_tree(vectors.where(holdout.training_rows), depth=depth)
+    vectors = to_vectors(table, names)
+    tree = fit_decision_tree(vectors.where(holdout.training_rows), depth=depth, spread=False)
     Scorer(names, model=tree, settings=features).save(store)
     conditions = leaf_rules(tree, names)
     rules = spark.createDataFrame(pa.table({"leaf": list(conditions), "rule": list(conditions.values())}))

@@ -5,12 +5,13 @@ import numpy as np
 import pytest
 
 from alertrisk.functions.tree_growth import NODE
+from alertrisk.models import trees
 from alertrisk.models.base import ConstantModel
 from alertrisk.models.rules import leaf_rules
 from alertrisk.models.trees import Tree, fit_decision_tree
 from alertrisk.plans.rules import MAX_DEPTH, run_risk_rules
 from alertrisk.sources.store import Store
-from tests.support import frame, vector_rows
+from tests.support import frame, plan_of, vector_rows
 
 
 def test_a_rule_keeps_the_tightest_bounds_of_each_feature():
@@ -53,3 +54,18 @@ def test_the_stored_rules_select_what_they_count(spark, odd_dir, tmp_path):
 def test_a_depth_without_readable_rules_is_refused(spark, depth):
     with pytest.raises(ValueError, match="depth"):
         run_risk_rules(spark, "extracts", "results", depth)
+
+
+def test_rules_are_learnt_from_the_stored_features_without_a_copy_or_a_shuffle(spark, odd_dir, tmp_path, monkeypatch):
+    plans, blocks = [], trees.Blocks
+    monkeypatch.setattr(trees, "Blocks", lambda rows, *given: plans.append(plan_of(rows)) or blocks(rows, *given))
+    assert run_risk_rules(spark, odd_dir, str(tmp_path)).count() > 1
+    (plan,) = plans
+    assert "FileScan" in plan and "Exchange" not in plan and "ExistingRDD" not in plan
+
+
+def test_rows_left_where_they_lie_give_the_same_rules(spark):
+    rng, names = np.random.default_rng(47), list("abcd")
+    rows = vector_rows(spark, rng.integers(0, 9, (900, 4)), rng.random(900) < 0.3)
+    spread, in_place = (fit_decision_tree(rows, branch_rows=300, depth=4, spread=own) for own in (True, False))
+    assert leaf_rules(spread, names) == leaf_rules(in_place, names)
